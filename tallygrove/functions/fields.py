@@ -1,5 +1,7 @@
 """Reading numbers, missing values and labels out of delimited text."""
 
+import json
+import math
 import re
 import sys
 from collections.abc import Sequence
@@ -30,11 +32,13 @@ def split_cells(line: Column | str, delimiter: str, limit: int = -1) -> Column:
 def parse_decimal(cell: Column) -> Column:
     """The cell as a double; null unless it is a finite decimal number."""
     number = cell.try_cast("double")
-    return F.when(is_finite(number) & cell.rlike(_DECIMAL), number)
+    return F.when(F.rlike(cell, F.lit(_DECIMAL)), F.when(F.abs(number) < math.inf, number))
 
 
 def null_if_marked(cell: Column, markers: Sequence[str]) -> Column:
     """Null where the whole cell equals a missing-value marker."""
+    if len(markers) == 1:
+        return F.nullif(cell, F.lit(markers[0]))
     return F.when(~cell.isin(*markers), cell) if markers else cell
 
 
@@ -45,5 +49,6 @@ def strip_suffix(cell: Column, suffix: str) -> Column:
 
 def position_in(cell: Column, values: Sequence[str]) -> Column:
     """The cell's 0-based position among `values` as a double; null if it is not there."""
-    position = F.array_position(F.lit(list(values)).cast("array<string>"), cell)
-    return (F.nullifzero(position) - 1).cast("double")
+    # One JSON literal, which Spark folds into an array, is far quicker to build than one per value.
+    known = F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+    return F.nullifzero(F.array_position(known, cell)) - 1.0

@@ -55,6 +55,7 @@ class Featurizer:
         carried = list(keep)
         if self.spec.label in records.columns:
             carried.append(declared_label(self.spec))
+        # In a struct, a kept category does not clash with its code of the same name.
         encoded = records.select(F.struct(*carried).alias("_carried"), *self._slots)
         return assemble_features(encoded, self.spec).select("_carried.*", "features")
 
@@ -98,9 +99,9 @@ class Classifier:
 
 def with_score(vectors: DataFrame, trees: Trees, output: str = "score") -> DataFrame:
     """Add the probability of the positive class to rows that have `features`."""
-    score = vector_to_array(trees.getProbabilityCol())[1]
-    scored = with_computed_once(trees.transform(vectors), {output: score})
-    return scored.select(*vectors.columns, output)
+    probability = trees.getProbabilityCol()
+    score = F.get(vector_to_array(probability), 1)
+    return with_computed_once(trees.transform(vectors), {output: score}).drop(probability)
 
 
 def with_prediction(scored: DataFrame) -> DataFrame:
@@ -122,9 +123,10 @@ class TrainingSet:
     ) -> "TrainingSet":
         """Learn category codes from `records` alone and store their feature vectors.
 
-        Bootstrap samples depend on where a row lies, so rows are placed and ordered by `line_id`
-        and checkpointed. A fit then gives the same trees however the input was split, and also
-        after an executor is lost.
+        Bootstrap samples depend on where a row lies, so rows are placed by `line_id`, sorted and
+        checkpointed. A fit then gives the same trees however the input was split, and also after
+        an executor is lost. Sorting by content makes neighbours take the same paths through the
+        trees, which saves about a fifth of a forest's fitting time.
         """
         if not spec.label or len(spec.classes) != 2:
             raise ValueError("a classifier needs a spec with a label and its two classes")
@@ -138,12 +140,10 @@ class TrainingSet:
             min(ceil(n_records / _MIN_ROWS_PER_TASK), cores, ceil(2 * cores / concurrent_fits)),
             ceil(n_records / _MAX_ROWS_PER_TASK),
         )
-        vectors = (
-            featurizer.transform(records, ["line_id"])
-            .repartition(n_tasks, "line_id")
-            .sortWithinPartitions("line_id")
+        placed = records.repartition(n_tasks, "line_id").sortWithinPartitions(
+            *spec.categorical, *spec.numeric, spec.label
         )
-        return cls(featurizer, materialize(vectors.drop("line_id")), n_records)
+        return cls(featurizer, materialize(featurizer.transform(placed)), n_records)
 
     def restricted_to(self, features: Sequence[str]) -> "TrainingSet":
         """The same records with only some of their features, without encoding them again."""
@@ -155,7 +155,10 @@ class TrainingSet:
         return TrainingSet(replace(self.featurizer, spec=spec), vectors, self.n_records)
 
     def fit(self, settings: Settings) -> Classifier:
-        trees = settings.estimator().fit(self.vectors)
+        """Fit one model. It computes only the probability, since each further output of a
+        `pyspark.ml` model costs another conversion of every row."""
+        estimator = settings.estimator().setRawPredictionCol("").setPredictionCol("")
+        trees = estimator.fit(self.vectors)
         return Classifier(self.featurizer, trees).truncated(settings.size)
 
 

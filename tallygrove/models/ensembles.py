@@ -45,6 +45,7 @@ class Forest:
             maxDepth=self.max_depth,
             maxBins=self.max_bins,
             seed=self.seed,
+            cacheNodeIds=True,
         )
 
 

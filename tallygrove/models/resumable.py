@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.models.ensembles import Settings
-from tallygrove.models.tuning import CrossValidation, FoldResult, fixed_settings, settings_schema
+from tallygrove.models.tuning import CrossValidation, FoldFit, fixed_settings, settings_schema
 from tallygrove.session import materialize, small_table
 from tallygrove.sources.incremental import IncrementalTable
 
@@ -48,10 +48,10 @@ def resume_search(
     finished = {(row[:n_settings], row["fold"]) for row in stored}
     run_no = max((row["run_no"] for row in stored), default=0) + 1
 
-    def store(results: list[FoldResult]) -> None:
+    def store(fit: FoldFit) -> None:
         rows = [
             (*astuple(r.candidate), r.fold, r.n_fit, r.n_held_out, run_no, r.value, fingerprint)
-            for r in results
+            for r in validation.judge([fit])
         ]
         table.apply(uuid.uuid4().hex, small_table(spark, rows, schema))
 
@@ -59,7 +59,7 @@ def resume_search(
         fold: [candidate for candidate in grid if (astuple(candidate), fold) not in finished]
         for fold in (range(validation.n_folds) if folds is None else folds)
     }
-    validation.evaluate(records, missing, store)
+    validation.fit_folds(records, missing, store)
     return table.read().drop("fingerprint", *fixed_settings(grid))
 
 

@@ -1,5 +1,6 @@
 """Choices made on records that a model was not fitted on: features, rounds and cut-offs."""
 
+from dataclasses import replace
 from functools import reduce
 from itertools import count
 
@@ -74,19 +75,29 @@ def stop_early(
     spec: TableSpec,
     settings: Boosting,
     min_gain: float = 0.001,
+    first_attempt: int = 20,
 ) -> tuple[Classifier, DataFrame]:
     """Boost until a round fails to lower the validation loss by `min_gain`, or `settings` end.
 
     Returns the model with the lowest loss up to there, and the history: `iteration`, `n_fit`,
     `n_valid`, `valid_loss` and `is_kept`.
+
+    Spark can neither continue a fit nor report the round at which its own early stop gave up. So
+    `first_attempt` rounds are grown, and twice as many each time the loss is still falling.
     """
-    n_valid = validation.count()
+    training = TrainingSet.prepare(fitting, spec, settings.max_bins)
+    held_out = materialize(training.featurizer.transform(validation))
+    n_valid = held_out.count()
     if not n_valid:
         raise ValueError("early stopping needs validation records")
-    training = TrainingSet.prepare(fitting, spec, settings.max_bins)
-    classifier = training.fit(settings)
-    losses = loss_history(classifier, training.featurizer.transform(validation))
-    losses = losses[: stalled_round(losses, min_gain)]
+    for attempt in count():
+        n_rounds = min(first_attempt * 2**attempt, settings.num_rounds)
+        classifier = training.fit(replace(settings, num_rounds=n_rounds))
+        losses = loss_history(classifier, held_out)
+        last_round = stalled_round(losses, min_gain)
+        if last_round or n_rounds == settings.num_rounds:
+            break
+    losses = losses[:last_round]
     kept = losses.index(min(losses)) + 1
     history = small_table(
         fitting.sparkSession,

@@ -7,6 +7,7 @@ grid that makes 3 fits per fold instead of 27, and 6 for the boosting grid.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import astuple, dataclass, fields
+from functools import reduce
 from statistics import fmean
 from typing import NamedTuple
 
@@ -50,6 +51,15 @@ def measure(scored: DataFrame, metric: str, by: Sequence[str] = ()) -> DataFrame
     return summary.select(*by, n_rows.alias("n_rows"), value.alias("value"))
 
 
+class FoldFit(NamedTuple):
+    """One fit, the candidates that it serves, and their `(label, size, score)` on held-out rows."""
+
+    family: Sequence[Settings]
+    fold: int
+    n_fit: int
+    scores: DataFrame
+
+
 class FoldResult(NamedTuple):
     """How one candidate did on one fold; `value` is None where the metric is undefined."""
 
@@ -125,7 +135,8 @@ class CrossValidation:
         if len({type(candidate) for candidate in grid}) != 1:
             raise ValueError("a grid needs candidates of exactly one model family")
         records = materialize(records)
-        results = self.evaluate(records, dict.fromkeys(range(self.n_folds), grid))
+        by_fold = dict.fromkeys(range(self.n_folds), grid)
+        results = self.judge(self.fit_folds(records, by_fold))
         means = {}
         for candidate in grid:
             values = [r.value for r in results if r.candidate == candidate and r.value is not None]
@@ -134,16 +145,16 @@ class CrossValidation:
         training = TrainingSet.prepare(records, self.spec, best.max_bins)
         return Tuned(self.metric, means, best, training.fit(best), training.n_records)
 
-    def evaluate(
+    def fit_folds(
         self,
         records: DataFrame,
         candidates_by_fold: Mapping[int, Sequence[Settings]],
-        on_results: Callable[[list[FoldResult]], object] | None = None,
-    ) -> list[FoldResult]:
-        """Judge each fold's candidates on its held-out records.
+        on_fitted: Callable[[FoldFit], object] = lambda fit: None,
+    ) -> list[FoldFit]:
+        """Fit each fold's candidates without its held-out records, and score those.
 
-        Each fold learns its own category codes. `on_results` hears of results as soon as the fit
-        behind them is judged, possibly from several threads.
+        Each fold learns its own category codes. `on_fitted` hears of each fit as soon as it is
+        done, possibly from several threads at once.
         """
         spark = records.sparkSession
         fits = [
@@ -153,45 +164,47 @@ class CrossValidation:
         ]
         # The longest fits go first so that none is left running alone at the end.
         fits.sort(key=lambda fit: fit[1][0].size * fit[1][0].max_depth, reverse=True)
-        concurrent = min(self.parallelism, len(fits))
+        concurrent_fits = min(self.parallelism, len(fits))
 
-        def prepare(key: tuple[int, int]) -> TrainingSet:
+        def prepare(key: tuple[int, int]) -> tuple[TrainingSet, DataFrame]:
             fold, max_bins = key
-            fitting, _ = split_fold(records, fold, self.n_folds)
-            return TrainingSet.prepare(fitting, self.spec, max_bins, concurrent)
+            fitting, held_out = split_fold(records, fold, self.n_folds)
+            training = TrainingSet.prepare(fitting, self.spec, max_bins, concurrent_fits)
+            return training, materialize(training.featurizer.transform(held_out))
 
         keys = sorted({(fold, family[0].max_bins) for fold, family in fits})
         prepared = dict(zip(keys, run_concurrently(spark, prepare, keys), strict=True))
 
-        def judge(fit: tuple[int, list[Settings]]) -> list[FoldResult]:
+        def fit_family(fit: tuple[int, list[Settings]]) -> FoldFit:
             fold, family = fit
-            _, held_out = split_fold(records, fold, self.n_folds)
-            results = self._judge(prepared[fold, family[0].max_bins], held_out, fold, family)
-            if on_results:
-                on_results(results)
-            return results
-
-        batches = run_concurrently(spark, judge, fits, self.parallelism)
-        return [result for batch in batches for result in batch]
-
-    def _judge(
-        self, training: TrainingSet, held_out: DataFrame, fold: int, family: Sequence[Settings]
-    ) -> list[FoldResult]:
-        """Fit the family's largest member, then score all its sizes in one pass."""
-        largest = training.fit(family[0])
-        sizes = sorted({candidate.size for candidate in family})
-        scored = training.featurizer.transform(held_out)
-        for size in sizes:
-            scored = with_score(scored, largest.truncated(size).trees, str(size))
-        scores = F.posexplode(F.array(*map(str, sizes))).alias("position", "score")
-        rows = measure(scored.select("label", scores), self.metric, ["position"]).collect()
-        outcomes = {sizes[position]: (n_rows, value) for position, n_rows, value in rows}
+            training, held_out = prepared[fold, family[0].max_bins]
+            scores = _score_sizes(training.fit(family[0]), {c.size for c in family}, held_out)
+            fitted = FoldFit(family, fold, training.n_records, materialize(scores))
+            on_fitted(fitted)
+            return fitted
+
+        return run_concurrently(spark, fit_family, fits, self.parallelism)
+
+    def judge(self, fits: Sequence[FoldFit]) -> list[FoldResult]:
+        """The metric of every candidate behind `fits`, all from one grouped query."""
+        tagged = [fit.scores.withColumn("fit", F.lit(number)) for number, fit in enumerate(fits)]
+        rows = measure(reduce(DataFrame.union, tagged), self.metric, ["fit", "size"]).collect()
+        outcomes = {(number, size): (n_rows, value) for number, size, n_rows, value in rows}
         return [
-            FoldResult(member, fold, training.n_records, *outcomes.get(member.size, (0, None)))
-            for member in family
+            FoldResult(member, fit.fold, fit.n_fit, *outcomes.get((number, member.size), (0, None)))
+            for number, fit in enumerate(fits)
+            for member in fit.family
         ]
 
 
+def _score_sizes(classifier: Classifier, sizes: set[int], vectors: DataFrame) -> DataFrame:
+    """`(label, size, score)`: the vectors scored by the first trees, for each size in one pass."""
+    for size in sizes:
+        vectors = with_score(vectors, classifier.truncated(size).trees, str(size))
+    scores = vectors.unpivot("label", [str(size) for size in sizes], "size", "score")
+    return scores.withColumn("size", F.col("size").cast("int"))
+
+
 def share_fits(candidates: Sequence[Settings], n_features: int) -> list[list[Settings]]:
     """Group the candidates that one fit can serve; each group starts with its largest member."""
     families: dict[Settings, list[Settings]] = {}

@@ -17,7 +17,7 @@ from tallygrove.functions.fields import is_finite, position_in
 from tallygrove.operators.frequencies import sum_counts
 from tallygrove.operators.joins import join_lookup
 from tallygrove.operators.ranking import by_falling, with_rank
-from tallygrove.operators.records import cast_numeric, label_class, null_markers
+from tallygrove.operators.records import cast_numeric, is_valid_class, label_class, null_markers
 from tallygrove.session import materialize, small_table
 from tallygrove.spec import TableSpec
 
@@ -143,8 +143,8 @@ def conform(table: DataFrame, spec: TableSpec) -> DataFrame:
     for name in spec.numeric:
         records = records.where(is_finite(F.col(name)))
     for name in labels:
-        is_valid = F.col(name).isin(*spec.classes) if spec.classes else F.col(name).isNotNull()
-        records = records.withColumn(name, label_class(spec)).where(is_valid)
+        records = records.withColumn(name, label_class(spec))
+        records = records.where(is_valid_class(F.col(name), spec))
     return records
 
 

@@ -7,17 +7,13 @@ from pyspark.sql import functions as F
 
 
 def with_computed_once(table: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like `withColumns`, for costly expressions that a later filter may refer to.
+    """Add new columns whose costly expressions a later filter may refer to.
 
     Spark pushes a filter below a projection by pasting in the expression at every mention, which
     would split a line or score a record many times over. It cannot do that with the output of a
     generator, so the columns are produced by one that yields a single row.
     """
-    if not columns:
-        return table
-    computed = F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()])))
-    unchanged = [name for name in table.columns if name not in columns]
-    return table.select(*unchanged, computed).select(*dict.fromkeys([*table.columns, *columns]))
+    return table.select("*", F.stack(F.lit(1), *columns.values()).alias(*columns))
 
 
 def rename_columns(

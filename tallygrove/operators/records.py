@@ -21,7 +21,7 @@ from tallygrove.spec import TableSpec
 
 OnMalformed = Literal["drop", "error"]
 
-_IS_SHORT = "_is_short"
+_CELLS = "_cells"
 
 
 def non_blank(lines: DataFrame) -> DataFrame:
@@ -31,8 +31,8 @@ def non_blank(lines: DataFrame) -> DataFrame:
 
 def split_fields(lines: DataFrame, names: Sequence[str], delimiter: str = ", ") -> DataFrame:
     """Add one text column per name. Fields that a line lacks are null; extra ones are ignored."""
-    split = with_computed_once(lines, {"_cells": split_cells("value", delimiter, len(names) + 1)})
-    return split.select(*lines.columns, *[F.get("_cells", i).alias(n) for i, n in enumerate(names)])
+    cells = {name: F.get(_CELLS, position) for position, name in enumerate(names)}
+    return _with_cells(lines, len(names), delimiter).withColumns(cells).drop(_CELLS)
 
 
 def null_markers(table: DataFrame, columns: Sequence[str], markers: Sequence[str]) -> DataFrame:
@@ -42,12 +42,12 @@ def null_markers(table: DataFrame, columns: Sequence[str], markers: Sequence[str
 
 def cast_numeric(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn text columns into doubles; what is not a finite decimal number becomes null."""
-    return with_computed_once(table, {name: parse_decimal(F.col(name)) for name in columns})
+    return table.withColumns({name: parse_decimal(F.col(name)) for name in columns})
 
 
 def typed_fields(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """Add the declared fields with their types, and nulls for whatever is missing or unreadable."""
-    return _typed(split_fields(lines, spec.names, spec.delimiter), spec)
+    return _with_typed_cells(lines, spec).drop(_CELLS)
 
 
 def label_class(spec: TableSpec) -> Column:
@@ -55,28 +55,32 @@ def label_class(spec: TableSpec) -> Column:
     return null_if_marked(strip_suffix(F.col(spec.label), spec.label_suffix), spec.missing_markers)
 
 
+def is_valid_class(label: Column, spec: TableSpec) -> Column:
+    """True for a declared class, or for any class if the spec declares none."""
+    return label.isin(*spec.classes) if spec.classes else label.isNotNull()
+
+
 def validate(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """`typed_fields` with the label reduced to its class, plus each line's first fault.
 
     `reason` is null for a usable line, else 'too_few_fields', 'bad_number' or 'bad_label'.
     For the last two, `field` names the field at fault.
     """
-    cells = split_fields(lines, spec.names, spec.delimiter)
-    fields = _typed(cells.withColumn(_IS_SHORT, F.col(spec.names[-1]).isNull()), spec)
-    faults = [F.when(F.col(name).isNull(), name) for name in spec.numeric]
+    fields = _with_typed_cells(lines, spec)
+    faults = [F.when(F.isnull(name), name) for name in spec.numeric]
     if spec.label:
         fields = fields.withColumn(spec.label, label_class(spec))
-        label = F.col(spec.label)
-        is_known = label.isin(*spec.classes) if spec.classes else label.isNotNull()
-        faults.append(F.when(is_known, None).otherwise(spec.label))
-    field = F.when(~F.col(_IS_SHORT), F.coalesce(*faults, F.lit(None).cast("string")))
+        faults.append(F.when(is_valid_class(F.col(spec.label), spec), None).otherwise(spec.label))
+    bad_field = F.coalesce(*faults) if faults else F.lit(None).cast("string")
+    is_short = F.isnull(F.get(_CELLS, len(spec.fields) - 1))
     reason = (
-        F.when(F.col(_IS_SHORT), "too_few_fields")
-        .when(F.col("field") == spec.label, "bad_label")
-        .when(F.col("field").isNotNull(), "bad_number")
+        F.when(is_short, "too_few_fields")
+        .when(F.isnull(bad_field), None)
+        .when(bad_field == spec.label, "bad_label")
+        .otherwise("bad_number")
     )
-    checked = with_computed_once(fields, {"field": field})
-    return checked.select(*cells.columns, reason.alias("reason"), "field")
+    verdict = {"reason": reason, "field": F.when(~is_short, bad_field)}
+    return with_computed_once(fields, verdict).drop(_CELLS)
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -105,5 +109,15 @@ def parse_records(
     return accepted(checked)
 
 
-def _typed(cells: DataFrame, spec: TableSpec) -> DataFrame:
-    return cast_numeric(null_markers(cells, spec.names, spec.missing_markers), spec.numeric)
+def _with_cells(lines: DataFrame, n_fields: int, delimiter: str) -> DataFrame:
+    """Splitting stops after the wanted fields, however many more a damaged line has."""
+    return with_computed_once(lines, {_CELLS: split_cells("value", delimiter, n_fields + 1)})
+
+
+def _with_typed_cells(lines: DataFrame, spec: TableSpec) -> DataFrame:
+    fields = {
+        name: null_if_marked(F.get(_CELLS, position), spec.missing_markers)
+        for position, name in enumerate(spec.names)
+    }
+    fields |= {name: parse_decimal(fields[name]) for name in spec.numeric}
+    return with_computed_once(_with_cells(lines, len(fields), spec.delimiter), fields)

@@ -35,7 +35,9 @@ def spread(scan: DataFrame) -> DataFrame:
     """Deal out a scan that is too small or too coarsely split to keep every core busy.
 
     A compressed text file or a Parquet row group is read by one task, which would then do all
-    the parsing as well. An input with more splits than there are cores is not shuffled.
+    the parsing as well. An input with enough splits or files for all cores is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+    if scan.rdd.getNumPartitions() > cores or len(scan.inputFiles()) >= cores:
+        return scan
+    return scan.repartition(cores)
