@@ -51,7 +51,7 @@ def tune_on_files(
     spec: TableSpec = CENSUS,
     on_malformed: OnMalformed = "drop",
 ) -> DataFrame:
-    """Cross-validate a grid on the training files; judge the refitted winner on the test files."""
+    """Cross-validate a grid on the training files; try the refitted winner on the test files."""
     train = read_records(spark, train_path, spec, on_malformed)
     test = read_records(spark, test_path, spec, on_malformed)
     return search_report(CrossValidation(spec, metric).tune(train, grid), test, metric)

@@ -24,6 +24,7 @@ from tallygrove.operators.encoding import (
     field_cells,
     inline_code,
 )
+from tallygrove.operators.frequencies import most_frequent
 from tallygrove.operators.projection import with_computed_once
 from tallygrove.operators.ranking import by_falling, top_k_per_group
 from tallygrove.session import materialize
@@ -128,9 +129,7 @@ class TrainingSet:
         an executor is lost. Sorting by content makes neighbours take the same paths through the
         trees, which saves about a fifth of a forest's fitting time.
         """
-        if not spec.label or len(spec.classes) != 2:
-            raise ValueError("a classifier needs a spec with a label and its two classes")
-        spec.require_columns(records.columns)
+        spec = with_two_classes(spec, records)
         values, n_records = _frequent_values(records, spec, max_bins - 1)
         if not n_records:
             raise ValueError("there are no usable records to fit a model on")
@@ -162,6 +161,18 @@ class TrainingSet:
         return Classifier(self.featurizer, trees).truncated(settings.size)
 
 
+def with_two_classes(spec: TableSpec, records: DataFrame) -> TableSpec:
+    """The spec, checked for fitting on `records`. If it declares no classes, they are taken from
+    the records, and the rarer one becomes the positive class."""
+    spec.require_columns(records.columns)
+    if spec.label and not spec.classes:
+        head = most_frequent(records.groupBy(spec.label).count(), spec.label, 3).orderBy("rank")
+        spec = replace(spec, classes=[row[spec.label] for row in head.collect()])
+    if not spec.label or len(spec.classes) != 2:
+        raise ValueError(f"a classifier needs a label with two classes, not {spec.classes}")
+    return spec
+
+
 def _frequent_values(
     records: DataFrame, spec: TableSpec, limit: int
 ) -> tuple[dict[str, list[str]], int]:

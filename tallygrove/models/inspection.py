@@ -1,8 +1,9 @@
 """What a fitted classifier has learned, as tables."""
 
+from collections.abc import Mapping
 from itertools import zip_longest
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.functions.metrics import Confusion
@@ -12,6 +13,7 @@ from tallygrove.operators.confusion import confusion_counts
 from tallygrove.operators.curves import area_under_roc, f_measure, roc_points, threshold_counts
 from tallygrove.operators.encoding import field_cells
 from tallygrove.operators.ranking import with_running_sums
+from tallygrove.operators.sketches import quantile_cuts
 from tallygrove.session import materialize, small_table
 
 
@@ -89,6 +91,39 @@ def errors_by_category(classifier: Classifier, records: DataFrame) -> DataFrame:
     )
 
 
+def partial_dependence(classifier: Classifier, records: DataFrame, n_bins: int = 5) -> DataFrame:
+    """`(feature, value, n_records, mean_score)`: the mean score if every record had that value.
+
+    Importances say how much a numeric feature matters; this shows in which direction. The values
+    tried are the feature's extremes and the cuts between its `n_bins` equally filled bins.
+    """
+    features = classifier.spec.numeric
+    cuts = quantile_cuts(records, features, n_bins, with_extremes=True)
+    trials = cuts.select("feature", "cut_value").distinct().collect()
+    if not trials:
+        raise ValueError("partial dependence needs records")
+    each_trial = F.stack(F.lit(len(trials)), *[F.lit(cell) for trial in trials for cell in trial])
+    variants = _replace_named_feature(
+        records.select("*", each_trial.alias("feature", "value")),
+        dict.fromkeys(features, F.col("value")),
+    )
+    return (
+        classifier.predict(variants, ["feature", "value"])
+        .groupBy("feature", "value")
+        .agg(F.count("*").alias("n_records"), F.avg("score").alias("mean_score"))
+    )
+
+
+def _replace_named_feature(variants: DataFrame, replacements: Mapping[str, Column]) -> DataFrame:
+    """In each row, replace the one feature that its `feature` column names."""
+    return variants.withColumns(
+        {
+            name: F.when(F.col("feature") == name, replacement).otherwise(F.col(name))
+            for name, replacement in replacements.items()
+        }
+    )
+
+
 def with_donors(records: DataFrame, columns: list[str], seed: int) -> DataFrame:
     """Add `_donor`, a struct with the `columns` of another record; each record donates once.
 
@@ -109,17 +144,13 @@ def permutation_importance(classifier: Classifier, records: DataFrame, seed: int
     `rank` goes by falling `auc_drop`, ties by name.
     """
     features = classifier.spec.features
-    variants = with_donors(records, features, seed).withColumn(
-        "_shuffled", F.explode(F.lit([None, *features]))
-    )
-    variants = variants.withColumns(
-        {
-            name: F.when(F.col("_shuffled") == name, F.col("_donor")[name]).otherwise(F.col(name))
-            for name in features
-        }
+    each_feature = F.explode(F.lit([None, *features]))
+    variants = _replace_named_feature(
+        with_donors(records, features, seed).withColumn("feature", each_feature),
+        {name: F.col("_donor")[name] for name in features},
     )
-    areas = measure(classifier.predict(variants, ["_shuffled"]), "auc", ["_shuffled"]).collect()
-    auc = {row["_shuffled"]: row["value"] for row in areas}
+    areas = measure(classifier.predict(variants, ["feature"]), "auc", ["feature"]).collect()
+    auc = {row["feature"]: row["value"] for row in areas}
     if auc.get(None) is None:
         raise ValueError("permutation importance needs records of both classes")
     drops = {name: auc[None] - auc[name] for name in features}

@@ -15,7 +15,7 @@ from tallygrove.sources.incremental import IncrementalTable
 
 
 class SearchChangedError(ValueError):
-    """The stored results belong to other records, another grid or another way of judging."""
+    """The stored results belong to other records, another grid or other validation settings."""
 
 
 def resume_search(
@@ -51,7 +51,7 @@ def resume_search(
     def store(fit: FoldFit) -> None:
         rows = [
             (*astuple(r.candidate), r.fold, r.n_fit, r.n_held_out, run_no, r.value, fingerprint)
-            for r in validation.judge([fit])
+            for r in validation.evaluate([fit])
         ]
         table.apply(uuid.uuid4().hex, small_table(spark, rows, schema))
 

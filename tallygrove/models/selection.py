@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.functions.metrics import Confusion
-from tallygrove.models.classifier import Classifier, TrainingSet, fit_classifier
+from tallygrove.models.classifier import Classifier, TrainingSet, with_two_classes
 from tallygrove.models.ensembles import Boosting, Settings
 from tallygrove.models.inspection import importance_by_feature, loss_history
 from tallygrove.models.tuning import fold_of, measure, split_fold
@@ -23,6 +23,7 @@ def out_of_fold_scores(
 ) -> DataFrame:
     """`(line_id, fold, label, score)`: every record scored by a model that never saw its fold."""
     records = materialize(records.withColumn("fold", fold_of(n_folds)))
+    spec = with_two_classes(spec, records)
 
     def score_fold(fold: int) -> DataFrame:
         fitting, held_out = split_fold(records, fold, n_folds)

@@ -15,7 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.functions.metrics import SUMMARY_METRICS, Confusion
-from tallygrove.models.classifier import Classifier, TrainingSet, with_prediction, with_score
+from tallygrove.models.classifier import (
+    Classifier,
+    TrainingSet,
+    with_prediction,
+    with_score,
+    with_two_classes,
+)
 from tallygrove.models.ensembles import Settings
 from tallygrove.operators.confusion import confusion_counts
 from tallygrove.operators.curves import roc_auc, threshold_counts
@@ -111,7 +117,7 @@ def fixed_settings(grid: Sequence[Settings]) -> list[str]:
 
 @dataclass(frozen=True)
 class CrossValidation:
-    """How candidates are judged.
+    """How candidates are evaluated.
 
     Attributes:
         parallelism: the number of fits that run at once. Tree levels are short jobs with pauses
@@ -136,7 +142,7 @@ class CrossValidation:
             raise ValueError("a grid needs candidates of exactly one model family")
         records = materialize(records)
         by_fold = dict.fromkeys(range(self.n_folds), grid)
-        results = self.judge(self.fit_folds(records, by_fold))
+        results = self.evaluate(self.fit_folds(records, by_fold))
         means = {}
         for candidate in grid:
             values = [r.value for r in results if r.candidate == candidate and r.value is not None]
@@ -157,10 +163,12 @@ class CrossValidation:
         done, possibly from several threads at once.
         """
         spark = records.sparkSession
+        # Settled before the folds are cut, so that the positive class is the same in all.
+        spec = with_two_classes(self.spec, records)
         fits = [
             (fold, family)
             for fold, candidates in candidates_by_fold.items()
-            for family in share_fits(candidates, len(self.spec.features))
+            for family in share_fits(candidates, len(spec.features))
         ]
         # The longest fits go first so that none is left running alone at the end.
         fits.sort(key=lambda fit: fit[1][0].size * fit[1][0].max_depth, reverse=True)
@@ -169,7 +177,7 @@ class CrossValidation:
         def prepare(key: tuple[int, int]) -> tuple[TrainingSet, DataFrame]:
             fold, max_bins = key
             fitting, held_out = split_fold(records, fold, self.n_folds)
-            training = TrainingSet.prepare(fitting, self.spec, max_bins, concurrent_fits)
+            training = TrainingSet.prepare(fitting, spec, max_bins, concurrent_fits)
             return training, materialize(training.featurizer.transform(held_out))
 
         keys = sorted({(fold, family[0].max_bins) for fold, family in fits})
@@ -185,7 +193,7 @@ class CrossValidation:
 
         return run_concurrently(spark, fit_family, fits, self.parallelism)
 
-    def judge(self, fits: Sequence[FoldFit]) -> list[FoldResult]:
+    def evaluate(self, fits: Sequence[FoldFit]) -> list[FoldResult]:
         """The metric of every candidate behind `fits`, all from one grouped query."""
         tagged = [fit.scores.withColumn("fit", F.lit(number)) for number, fit in enumerate(fits)]
         rows = measure(reduce(DataFrame.union, tagged), self.metric, ["fit", "size"]).collect()

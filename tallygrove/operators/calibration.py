@@ -67,7 +67,7 @@ class _Fit:
         return self.weights + self.step
 
     @property
-    def converged(self) -> bool:
+    def done(self) -> bool:
         small_step = np.abs(self.step) <= _STEP_TOLERANCE * (1 + np.abs(self.weights))
         return self.objective < inf and bool(small_step.all())
 
@@ -99,7 +99,7 @@ def _fit_block(counts: DataFrame) -> DataFrame:
     fits = {model: _Fit(n_rows, scale) for model, n_rows, scale in sizes.collect()}
     newton_sums = _newton_sums()
     for _ in range(_MAX_PASSES):
-        trials = [(m, fit.scale, *fit.trial.tolist()) for m, fit in fits.items() if not fit.converged]
+        trials = [(model, fit.scale, *fit.trial) for model, fit in fits.items() if not fit.done]
         if not trials:
             return small_table(
                 spark,

@@ -1,11 +1,17 @@
-"""Reports on categorical fields and labels: codes per fold, drift and outcome rates."""
+"""Reports on categorical fields and labels: codes per fold, drift, outcome rates, overlap."""
+
+from collections.abc import Sequence
+from itertools import combinations
+from math import comb
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.operators.encoding import field_cells, with_codes
+from tallygrove.operators.joins import join_lookup
 from tallygrove.operators.ranking import by_falling, with_running_sums
 from tallygrove.operators.records import label_class, split_fields
+from tallygrove.session import materialize
 from tallygrove.spec import TableSpec
 
 
@@ -105,3 +111,33 @@ def class_rates(records: DataFrame, spec: TableSpec, label: str, weight: str) ->
             (hit_weight / F.sum("_weight")).alias(f"weighted_{label}_rate"),
         )
     )
+
+
+def association(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """`(field_a, field_b, n_records, cramers_v)` for each two of `fields`, from one pass.
+
+    Cramér's V runs from 0 for independent fields to 1 if one determines the other. Missing counts
+    as a value, and V is null if a field has only one.
+    """
+    combinations_of_record = [
+        column for a, b in combinations(fields, 2) for column in (F.lit(a), F.lit(b), a, b)
+    ]
+    pair = ["field_a", "field_b"]
+    cells = records.select(
+        F.stack(F.lit(comb(len(fields), 2)), *combinations_of_record).alias(*pair, "a", "b")
+    )
+    # Quoting keeps every value distinct from the empty text that stands for a missing one.
+    joinable = {side: F.coalesce(F.quote(side), F.lit("")) for side in ("a", "b")}
+    table = counts = materialize(cells.groupBy(*cells.columns).count().withColumns(joinable))
+    for side in ("a", "b"):
+        margins = counts.groupBy(*pair, side).agg(F.sum("count").alias(f"count_{side}"))
+        table = join_lookup(table, margins, *pair, side)
+
+    share_of_a, share_of_b = F.col("count") / F.col("count_a"), F.col("count") / F.col("count_b")
+    phi_squared = F.greatest(F.sum(share_of_a * share_of_b) - 1, F.lit(0.0))
+    # The shares of each value add up to 1, so their sum is the number of values.
+    degrees = F.round(F.least(F.sum(share_of_a), F.sum(share_of_b))) - 1
+    return table.groupBy(*pair).agg(
+        F.sum("count").alias("n_records"),
+        F.sqrt(F.try_divide(phi_squared, degrees)).alias("cramers_v"),
+    )

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallygrove.functions.metrics import SUMMARY_METRICS
 from tallygrove.operators.confusion import classified, confusion_counts, with_summary_metrics
-from tallygrove.operators.curves import rankable, roc_auc, threshold_counts
+from tallygrove.operators.curves import placements, rankable, roc_auc, threshold_counts
+from tallygrove.operators.joins import join_lookup
 from tallygrove.operators.ranking import by_falling, latest_per_key, with_rank
 from tallygrove.session import materialize
 
@@ -39,6 +40,48 @@ def metric_rows(comparison: DataFrame) -> DataFrame:
     return comparison.unpivot("model", ["auc", *SUMMARY_METRICS], "metric", "value")
 
 
+def auc_difference(log: DataFrame, model_a: str, model_b: str) -> DataFrame:
+    """Whether one model's lead in ROC area over another is more than chance: DeLong's paired test.
+
+    It uses the records of `on_shared_records` whose two calls agree on the label. The one result
+    row has `n_records`, `auc_a`, `auc_b`, their `difference`, its `std_error`, and `z`, which is
+    beyond 1.96 either way for a difference that is significant at the 5% level.
+    """
+    shared = on_shared_records(log, [model_a, model_b])
+    n_alike = F.count("*").over(Window.partitionBy("record_id", "label"))
+    calls = materialize(shared.withColumn("n_alike", n_alike).where(F.col("n_alike") == 2))
+
+    as_positive, as_negative = placements()
+    places = threshold_counts(calls, ["model"]).select(
+        "model",
+        F.col("threshold").alias("score"),
+        as_positive.alias("as_positive"),
+        as_negative.alias("as_negative"),
+    )
+    place = F.when(F.col("label") == 1, F.col("as_positive")).otherwise(F.col("as_negative"))
+    records = (
+        join_lookup(calls, places, "model", "score")
+        .groupBy("record_id", "label")
+        .agg(
+            F.max(F.when(F.col("model") == model_a, place)).alias("a"),
+            F.max(F.when(F.col("model") == model_b, place)).alias("b"),
+        )
+    )
+    leads = [F.when(F.col("label") == label, F.col("a") - F.col("b")) for label in (0, 1)]
+    std_error = F.sqrt(sum(F.try_divide(F.var_samp(lead), F.count(lead)) for lead in leads))
+    difference = F.avg("a") - F.avg("b")
+    return records.agg(
+        F.lit(model_a).alias("model_a"),
+        F.lit(model_b).alias("model_b"),
+        F.count("*").alias("n_records"),
+        F.avg("a").alias("auc_a"),
+        F.avg("b").alias("auc_b"),
+        difference.alias("difference"),
+        std_error.alias("std_error"),
+        F.try_divide(difference, std_error).alias("z"),
+    )
+
+
 def disagreement(log: DataFrame) -> DataFrame:
     """For each two models, how their latest predictions fare on the records that both scored.
 

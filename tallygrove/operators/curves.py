@@ -6,6 +6,7 @@ are neither rounded nor binned.
 """
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,6 +73,73 @@ def roc_auc(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def placements() -> tuple[Column, Column]:
+    """On a row of `threshold_counts`: the share of negatives that a positive with this score
+    beats, and the share of positives that beat a negative with it. Each averages to the area."""
+    return (
+        1 - F.try_divide(F.col("fp") - F.col("neg") / 2, "n_neg"),
+        F.try_divide(F.col("tp") - F.col("pos") / 2, "n_pos"),
+    )
+
+
+def roc_auc_interval(
+    counts: DataFrame, by: Sequence[str] = (), confidence: float = 0.95
+) -> DataFrame:
+    """`(*by, auc, std_error, lower, upper)` from `threshold_counts`.
+
+    The standard error is that of DeLong, DeLong and Clarke-Pearson (1988), which needs no
+    resampling. It is null unless each class has two rows.
+    """
+    auc = area_under_roc()
+    of_positives, of_negatives = (
+        F.try_divide(F.try_divide(F.sum(rows * place**2), F.sum(rows)) - auc**2, F.sum(rows) - 1)
+        for rows, place in zip((F.col("pos"), F.col("neg")), placements(), strict=True)
+    )
+    # Rounding can leave a variance of zero slightly negative.
+    std_error = F.sqrt(F.abs(of_positives + of_negatives))
+    margin = NormalDist().inv_cdf((1 + confidence) / 2) * F.col("std_error")
+    lower, upper = F.col("auc") - margin, F.col("auc") + margin
+    return (
+        counts.groupBy(*by)
+        .agg(auc.alias("auc"), std_error.alias("std_error"))
+        .withColumn("lower", F.when(lower < 0, 0.0).otherwise(lower))
+        .withColumn("upper", F.when(upper > 1, 1.0).otherwise(upper))
+    )
+
+
+def average_precision(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """`(*by, positive_rate, average_precision)` from `threshold_counts`.
+
+    Average precision is the step-wise area under the precision-recall curve; a model without
+    skill gets the positive rate. It is null without positive rows.
+    """
+    precision = F.col("tp") / (F.col("tp") + F.col("fp"))
+    return counts.groupBy(*by).agg(
+        (F.sum("pos") / (F.sum("pos") + F.sum("neg"))).alias("positive_rate"),
+        F.try_divide(F.sum(F.col("pos") * precision), F.sum("pos")).alias("average_precision"),
+    )
+
+
+def cumulative_gains(counts: DataFrame, by: Sequence[str] = (), n_steps: int = 10) -> DataFrame:
+    """What acting on the best-scored `step / n_steps` of the rows yields, from `threshold_counts`.
+
+    Each step has the highest `threshold` that flags at least that share (ties are never split),
+    `n_flagged`, the `recall` there, and the `lift` of the precision over the positive rate.
+    """
+    flagged, n_rows = F.col("tp") + F.col("fp"), F.col("n_pos") + F.col("n_neg")
+    reached = F.floor(flagged * n_steps / n_rows).cast("int")
+    reached_before = F.floor((flagged - F.col("pos") - F.col("neg")) * n_steps / n_rows).cast("int")
+    recall = F.try_divide("tp", "n_pos")
+    return counts.where(reached > reached_before).select(
+        *by,
+        F.explode(F.sequence(reached_before + 1, reached)).alias("step"),
+        "threshold",
+        flagged.alias("n_flagged"),
+        recall.alias("recall"),
+        (recall * n_rows / flagged).alias("lift"),
+    )
+
+
 def roc_points(counts: DataFrame) -> DataFrame:
     """`threshold_counts` plus `fpr` and `tpr`, which are null if their class is absent.
 

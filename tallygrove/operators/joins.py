@@ -1,5 +1,8 @@
 """A lookup join that is safe whatever the lookup's size and however skewed the keys are."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,11 +11,12 @@ from tallygrove.session import materialize, shuffle_partitions
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 
 _BYTES_PER_CELL = 16
-_SHARDS_PER_TASK = 4
+# Shards reach tasks by hash, so they even out only if each task gets many.
+_SHARDS_PER_TASK = 32
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: str, broadcast_limit: int = BROADCAST_LIMIT_BYTES
+    rows: DataFrame, lookup: DataFrame, *keys: str, broadcast_limit: int = BROADCAST_LIMIT_BYTES
 ) -> DataFrame:
     """Left-join `rows` to `lookup`, which has flat columns and at most one row per key.
 
@@ -21,8 +25,8 @@ def join_lookup(
     """
     lookup = materialize(lookup)
     if _size_in_bytes(lookup) <= broadcast_limit:
-        return rows.join(F.broadcast(lookup), on, "left")
-    return _salted_join(rows, lookup, on)
+        return rows.join(F.broadcast(lookup), list(keys), "left")
+    return _salted_join(rows, lookup, list(keys))
 
 
 def _size_in_bytes(table: DataFrame) -> int:
@@ -31,23 +35,21 @@ def _size_in_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(row_size)).first()[0] or 0
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, on: str) -> DataFrame:
+def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str]) -> DataFrame:
     """Deal each hot key's rows over several shards and copy its lookup row to all of them."""
     n_shards = _SHARDS_PER_TASK * shuffle_partitions(rows.sparkSession)
     counts = rows.groupBy(on).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     # Fewer than `n_shards` keys can each hold over 1/n_shards of the rows, which bounds this.
-    hot_keys = F.broadcast(
-        materialize(
-            counts.select(on, F.ceil(share * n_shards).alias("_shards")).where("_shards > 1")
-        )
-    )
+    hot_keys = counts.select(*on, F.ceil(share * n_shards).alias("_shards")).where("_shards > 1")
+    hot_keys = F.broadcast(materialize(hot_keys))
     # Null keys match nothing, so their rows can go anywhere.
-    shards = F.when(F.col(on).isNull(), n_shards).otherwise(F.coalesce("_shards", F.lit(1)))
+    has_null = reduce(or_, map(F.isnull, on))
+    shards = F.when(has_null, n_shards).otherwise(F.coalesce("_shards", F.lit(1)))
     dealt = rows.join(hot_keys, on, "left").select(
         *rows.columns, F.pmod(F.xxhash64(*rows.columns), shards).alias("_shard")
     )
     copied = lookup.join(hot_keys, on, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), shards - 1)).alias("_shard")
     )
-    return dealt.join(copied.hint("merge"), [on, "_shard"], "left").drop("_shard")
+    return dealt.join(copied.hint("merge"), [*on, "_shard"], "left").drop("_shard")

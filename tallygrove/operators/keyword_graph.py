@@ -3,13 +3,16 @@
 The method is TextRank (Mihalcea and Tarau, 2004).
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.operators.joins import join_lookup
 from tallygrove.session import cached, materialize, shuffle_partitions
 
-_ITERATIONS_PER_CHECKPOINT = 5
+# Scores are two numbers per word, so this many make a broadcast of some tens of megabytes.
+BROADCAST_LIMIT_WORDS = 1_000_000
+
+_ITERATIONS_PER_CHECKPOINT = 2
 
 
 def undirected_edges(pairs: DataFrame) -> DataFrame:
@@ -27,44 +30,50 @@ def undirected_edges(pairs: DataFrame) -> DataFrame:
 
 
 def rank_keywords(
-    pairs: DataFrame, iterations: int = 20, damping: float = 0.85, shard_size: int = 2000
+    pairs: DataFrame,
+    iterations: int = 20,
+    damping: float = 0.85,
+    broadcast_limit: int = BROADCAST_LIMIT_WORDS,
+    shard_size: int = 10_000,
 ) -> DataFrame:
     """`(word, strength, score)` after exactly `iterations` steps from a score of 1.
 
-    Edges are shuffled once, into neighbour lists of about `shard_size` entries; a hub's lists
-    spread over many tasks. An iteration moves only scores and per-task partial sums.
+    The edges are placed once and stay; only scores move. With at most `broadcast_limit` words,
+    edges are placed by target and scores are broadcast, so a step needs no shuffle, and no word
+    can have more edges than that limit. With more words, edges are placed by source, a hub's in
+    shards of about `shard_size`, and a step shuffles scores and per-task partial sums.
     """
     edges = materialize(undirected_edges(pairs))
-    scores = materialize(_gather(edges, F.lit(1.0)))
-
+    words = materialize(
+        edges.groupBy("word")
+        .agg(F.sum("weight").alias("strength"), F.count("*").alias("degree"))
+        .withColumn("source", F.monotonically_increasing_id())
+    )
+    is_small = words.count() <= broadcast_limit
     n_shards = F.ceil(F.col("degree") / shard_size)
-    hubs = scores.select("word", n_shards.alias("n_shards")).where(F.col("n_shards") > 1)
-    shard = F.pmod(F.xxhash64("neighbour"), F.coalesce("n_shards", F.lit(1)))
-    neighbour_lists = (
-        join_lookup(edges, hubs, "word")
-        .withColumn("shard", shard)
-        .repartition(shuffle_partitions(pairs.sparkSession), "word", "shard")
-        .groupBy("word", "shard")
-        .agg(F.collect_list(F.struct(F.col("neighbour").alias("word"), "weight")).alias("edges"))
-        .sortWithinPartitions("word", "shard")
+
+    targets = words.select(F.col("word").alias("neighbour"), F.col("source").alias("target"))
+    links = join_lookup(join_lookup(edges, words, "word"), targets, "neighbour").select(
+        "source",
+        F.pmod(F.xxhash64("target"), n_shards).alias("shard"),
+        "target",
+        (F.col("weight") / F.col("strength")).alias("share"),
     )
+    placement = ["target"] if is_small else ["source", "shard"]
+    n_tasks = shuffle_partitions(pairs.sparkSession)
+    links = materialize(links).repartition(n_tasks, *placement).sortWithinPartitions(*placement)
 
-    offer = (F.col("score") / F.col("strength")).alias("offer")
-    every_shard = F.explode(F.sequence(F.lit(0), n_shards - 1)).alias("shard")
-    next_score = (1 - damping) + damping * F.sum(F.col("offer") * F.col("weight"))
-    with cached(neighbour_lists):
+    every_shard = F.explode(F.sequence(F.lit(0), n_shards - 1))
+    next_score = (1 - damping) + damping * F.sum(F.col("score") * F.col("share"))
+    scores = words.select("source", "degree", F.lit(1.0).alias("score"))
+    with cached(links):
         for iteration in range(1, iterations + 1):
-            offers = scores.select("word", every_shard, offer).hint("merge")
-            received = neighbour_lists.join(offers, ["word", "shard"])
-            scores = _gather(received.select(F.inline_outer("edges"), "offer"), next_score)
+            if is_small:
+                flows = links.join(F.broadcast(scores), "source")
+            else:
+                flows = links.join(scores.withColumn("shard", every_shard).hint("merge"), placement)
+            # The graph is symmetric, so counting a word's incoming edges gives its degree again.
+            scores = flows.groupBy("target").agg(F.count("*"), next_score).toDF(*scores.columns)
             if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
                 scores = materialize(scores)
-    return scores.select("word", "strength", "score")
-
-
-def _gather(edges: DataFrame, score: Column) -> DataFrame:
-    """One row per word. The graph is symmetric, so the edges that bring a word its score also
-    give its strength and degree, and no iteration has to join those back in."""
-    return edges.groupBy("word").agg(
-        F.sum("weight").alias("strength"), F.count("*").alias("degree"), score.alias("score")
-    )
+    return words.join(scores, "source").select("word", "strength", "score")

@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.functions.fields import null_if_marked, parse_decimal
-from tallygrove.operators.encoding import field_cells
+from tallygrove.operators.curves import area_under_roc, threshold_counts
+from tallygrove.operators.encoding import declared_label, field_cells
 from tallygrove.operators.records import non_blank, split_fields
+from tallygrove.session import small_table
 from tallygrove.spec import TableSpec
 
 
@@ -59,6 +61,17 @@ def field_profile(lines: DataFrame, spec: TableSpec, by: Sequence[str] = ()) ->
     )
 
 
+def numeric_separation(records: DataFrame, spec: TableSpec) -> DataFrame:
+    """`(feature, n_values, auc)`: the exact ROC area of each numeric feature used as the score."""
+    numbers = records.select(declared_label(spec), *spec.numeric)
+    counts = threshold_counts(numbers.unpivot("label", None, "feature", "score"), ["feature"])
+    areas = counts.groupBy("feature").agg(
+        F.count("*").alias("n_values"), area_under_roc().alias("auc")
+    )
+    features = small_table(records.sparkSession, [(n,) for n in spec.numeric], "feature string")
+    return features.join(areas, "feature", "left").fillna({"n_values": 0})
+
+
 def _cells_with(column: str) -> Column:
     """The number of cells for which `column` is not null."""
     return F.sum(F.when(F.col(column).isNotNull(), F.col("count")).otherwise(0))

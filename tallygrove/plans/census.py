@@ -4,17 +4,16 @@ A record is a line with all its fields, a finite decimal in every numeric one an
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallygrove.jobs.preparation import prepare_table, quarantine
 from tallygrove.models.tuning import fold_of
 from tallygrove.operators import categories, encoding, profiling
-from tallygrove.operators.curves import area_under_roc, threshold_counts
 from tallygrove.operators.projection import rename_columns
-from tallygrove.operators.records import non_blank, parse_records, typed_fields
+from tallygrove.operators.records import non_blank, split_fields, typed_fields
 from tallygrove.operators.sketches import quantile_cuts
+from tallygrove.plans.inputs import census_lines, held_out_records, training_records
 from tallygrove.session import scratch_path
-from tallygrove.sources.tables import read_table, spread
+from tallygrove.sources.tables import read_table
 from tallygrove.spec import CENSUS, Role, TableSpec
 
 ORDERS = TableSpec(
@@ -28,23 +27,22 @@ ORDERS = TableSpec(
 )
 
 
-def _lines(spark: SparkSession, data_dir: str, source: str, *keep: str) -> DataFrame:
-    table = read_table(spark, data_dir, f"census_{source}")
-    return spread(table.select("line_id", *keep, "value"))
-
-
 def _all_lines(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    return categories.by_source(*[_lines(spark, data_dir, s, *keep) for s in ("train", "test")])
+    train, test = (census_lines(spark, data_dir, source, *keep) for source in ("train", "test"))
+    return categories.by_source(train, test)
 
 
-def training_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed records of the training table."""
-    return parse_records(_lines(spark, data_dir, "train"), CENSUS)
+def record_width_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record width of each table as a whole: what a spec for it has to declare."""
+    return profiling.record_widths(_all_lines(spark, data_dir), CENSUS.delimiter, ["source"])
 
 
-def held_out_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed records of the test table."""
-    return parse_records(_lines(spark, data_dir, "test"), CENSUS)
+def positional_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training lines as text columns `col0`, `col1`, ..., as many as most lines have: a way
+    to look at files for which there is no spec yet."""
+    lines = non_blank(census_lines(spark, data_dir, "train"))
+    width = profiling.record_widths(lines, CENSUS.delimiter).first()["n_fields"] or 0
+    return split_fields(lines, [f"col{i}" for i in range(width)], CENSUS.delimiter).drop("value")
 
 
 def record_width_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +74,7 @@ def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label classes by training frequency, exposing those missing or unknown to training."""
-    train, test = (_lines(spark, data_dir, source) for source in ("train", "test"))
+    train, test = (census_lines(spark, data_dir, source) for source in ("train", "test"))
     return categories.label_codes(train, test, CENSUS)
 
 
@@ -106,13 +104,12 @@ def income_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each numeric feature alone separates the classes: a baseline for any model."""
-    numbers = training_records(spark, data_dir).select(
-        encoding.declared_label(CENSUS), *CENSUS.numeric
-    )
-    counts = threshold_counts(numbers.unpivot("label", None, "feature", "score"), ["feature"])
-    return counts.groupBy("feature").agg(
-        F.count("*").alias("n_values"), area_under_roc().alias("auc")
-    )
+    return profiling.numeric_separation(training_records(spark, data_dir), CENSUS)
+
+
+def category_association(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each two categorical features overlap, which is when they share their importance."""
+    return categories.association(training_records(spark, data_dir), CENSUS.categorical)
 
 
 def approx_numeric_bins(spark: SparkSession, data_dir: str) -> DataFrame:

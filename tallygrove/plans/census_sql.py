@@ -58,18 +58,22 @@ NEWEST_MESSAGES = f"""(
     QUALIFY row_number() OVER (
         PARTITION BY record_id ORDER BY sent_at DESC NULLS LAST, message_id DESC) = 1)"""
 
-RECORD_WIDTH_BY_FILE = f"""
-    WITH widths AS (
-        SELECT source, file_name, line_id, CAST(len(string_split(value, ', ')) AS INTEGER) AS width
-        FROM {_LINES}),
-    commonest AS (
-        SELECT source, file_name, width AS n_fields FROM widths GROUP BY source, file_name, width
-        QUALIFY row_number() OVER (
-            PARTITION BY source, file_name ORDER BY count(*) DESC, width) = 1)
-    SELECT source, file_name, count(*) AS n_lines, n_fields,
-           arg_min(width, line_id) AS first_line_fields,
-           count(*) FILTER (width <> n_fields) AS n_other_width
-    FROM widths JOIN commonest USING (source, file_name) GROUP BY ALL"""
+
+def _record_widths(per: str) -> str:
+    return f"""
+        WITH widths AS (
+            SELECT *, CAST(len(string_split(value, ', ')) AS INTEGER) AS width FROM {_LINES}),
+        commonest AS (
+            SELECT {per}, width AS n_fields FROM widths GROUP BY {per}, width
+            QUALIFY row_number() OVER (PARTITION BY {per} ORDER BY count(*) DESC, width) = 1)
+        SELECT {per}, count(*) AS n_lines, n_fields, arg_min(width, line_id) AS first_line_fields,
+               count(*) FILTER (width <> n_fields) AS n_other_width
+        FROM widths JOIN commonest USING ({per}) GROUP BY ALL"""
+
+
+RECORD_WIDTH_BY_TABLE = _record_widths("source")
+
+RECORD_WIDTH_BY_FILE = _record_widths("source, file_name")
 
 CENSUS_TYPED_FIELDS = f"""
     SELECT source, line_id, {", ".join(CENSUS.names)} FROM {typed_lines_of(_LINES)}"""
@@ -179,6 +183,22 @@ NUMERIC_FEATURE_AUC = f"""
         WINDOW by_score AS (PARTITION BY feature ORDER BY score)) USING (feature)
     GROUP BY feature"""
 
+CATEGORY_ASSOCIATION = f"""
+    WITH cells AS (
+        SELECT line_id, field, coalesce(value, '?') AS value FROM {cells_of(TRAINING_RECORDS)}),
+    observed AS (
+        SELECT x.field AS field_a, y.field AS field_b, x.value AS a, y.value AS b, count(*) AS n,
+               sum(count(*)) OVER (PARTITION BY x.field, y.field, x.value) AS n_a,
+               sum(count(*)) OVER (PARTITION BY x.field, y.field, y.value) AS n_b
+        FROM cells AS x JOIN cells AS y USING (line_id)
+        WHERE list_position({CENSUS.categorical}, x.field)
+              < list_position({CENSUS.categorical}, y.field)
+        GROUP BY x.field, y.field, x.value, y.value)
+    SELECT field_a, field_b, CAST(sum(n) AS BIGINT) AS n_records,
+           sqrt(greatest(sum(n * n / (n_a * n_b)) - 1, 0)
+                / nullif(least(count(DISTINCT a), count(DISTINCT b)) - 1, 0)) AS cramers_v
+    FROM observed GROUP BY ALL"""
+
 ORDERS_PREPARE_BY_SPEC = f"""
     WITH kept AS (
         SELECT o_orderkey, o_totalprice, o_orderpriority AS priority,

@@ -1,4 +1,4 @@
-"""Queries that fit income classifiers on the census tables. Test records only ever judge."""
+"""Queries that fit income classifiers on the census tables; no fit sees a test record."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,8 +17,8 @@ from tallygrove.models.resumable import resume_search
 from tallygrove.models.tuning import CrossValidation, split_fold
 from tallygrove.operators.curves import roc_points, threshold_counts
 from tallygrove.operators.projection import rename_columns
-from tallygrove.plans.census import held_out_records, training_records
-from tallygrove.session import run_concurrently, scratch_path, small_table
+from tallygrove.plans.inputs import held_out_records, training_records
+from tallygrove.session import run_concurrently, scratch_path
 from tallygrove.sources.tables import read_table, spread
 from tallygrove.spec import CENSUS
 
@@ -121,6 +121,12 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.permutation_importance(forest, held_out_records(spark, data_dir))
 
 
+def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the default forest's mean test score moves as each numeric feature rises."""
+    forest = _fit(spark, data_dir, DEFAULT_FOREST)
+    return inspection.partial_dependence(forest, held_out_records(spark, data_dir))
+
+
 def backward_feature_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forests on ever fewer features, each validated on a third of the training records."""
     fitting, validation = split_fold(training_records(spark, data_dir), fold=0, n_folds=3)

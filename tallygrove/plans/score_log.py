@@ -35,6 +35,21 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketched_roc_auc(_log(spark, data_dir), _PER_MODEL)
 
 
+def roc_auc_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's ROC area with its standard error and 95% confidence interval."""
+    return curves.roc_auc_interval(_threshold_counts(spark, data_dir), _PER_MODEL)
+
+
+def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The area under each model's precision-recall curve, which suits a rare positive class."""
+    return curves.average_precision(_threshold_counts(spark, data_dir), _PER_MODEL)
+
+
+def cumulative_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of all positives among each model's best-scored tenth, two tenths and so on."""
+    return curves.cumulative_gains(_threshold_counts(spark, data_dir), _PER_MODEL)
+
+
 def weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's accuracy and class-weighted F1, precision, true and false positive rate."""
     return confusion.weighted_metrics(_log(spark, data_dir), _PER_MODEL)
@@ -91,6 +106,11 @@ def logged_model_report(
     return write_report(report, report_path or scratch_path(spark, "model-report"))
 
 
+def paired_auc_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the forest's and the boosted trees' ROC areas differ by more than chance."""
+    return comparison.auc_difference(_log(spark, data_dir), "forest", "boosting")
+
+
 def fold_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models ranked by the mean of their ROC areas per validation fold."""
     return comparison.rank_by_fold_auc(_log(spark, data_dir))

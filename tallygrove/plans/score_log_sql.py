@@ -1,6 +1,6 @@
 """The scoring-log queries stated in DuckDB SQL, over a view named like the table."""
 
-_RANKABLE = "(SELECT * FROM model_scores WHERE label IN (0, 1) AND isfinite(score))"
+RANKABLE = "(SELECT * FROM model_scores WHERE label IN (0, 1) AND isfinite(score))"
 CLASSIFIED = "(SELECT * FROM model_scores WHERE label IN (0, 1) AND prediction IN (0, 1))"
 
 _IS_LATEST = "row_number() OVER (PARTITION BY model, record_id ORDER BY score_id DESC) = 1"
@@ -45,10 +45,57 @@ _THRESHOLDS = f"""(
     SELECT DISTINCT model, score AS threshold,
            sum(label) OVER at_least AS tp, sum(1 - label) OVER at_least AS fp,
            sum(label) OVER whole AS n_pos, sum(1 - label) OVER whole AS n_neg
-    FROM {_RANKABLE}
+    FROM {RANKABLE}
     WINDOW at_least AS (PARTITION BY model ORDER BY score DESC), whole AS (PARTITION BY model))"""
 
-ROC_AUC = _areas_of(_RANKABLE)
+ROC_AUC = _areas_of(RANKABLE)
+
+
+def _placements_of(rows: str) -> str:
+    """A subquery that gives each row the share of the other class that it is in order with."""
+    return f"""(
+        SELECT *, CASE label WHEN 1 THEN below ELSE 1 - below END AS place
+        FROM (
+            SELECT *, (rank() OVER overall + count(*) OVER overall
+                       - rank() OVER own - count(*) OVER own) / 2
+                      / nullif(count(*) OVER (PARTITION BY model)
+                               - count(*) OVER (PARTITION BY model, label), 0) AS below
+            FROM {rows}
+            WINDOW overall AS (PARTITION BY model ORDER BY score),
+                   own AS (PARTITION BY model, label ORDER BY score)))"""
+
+
+def _standard_error(value: str) -> str:
+    variances = (
+        f"var_samp({value}) FILTER (label = {label}) / count(*) FILTER (label = {label})"
+        for label in (0, 1)
+    )
+    return f"sqrt({' + '.join(variances)})"
+
+
+ROC_AUC_INTERVAL = f"""
+    SELECT * EXCLUDE (margin),
+           CASE WHEN margin > auc THEN 0 ELSE auc - margin END AS lower,
+           CASE WHEN auc + margin > 1 THEN 1 ELSE auc + margin END AS upper
+    FROM (
+        SELECT model, avg(place) AS auc, {_standard_error("place")} AS std_error,
+               1.959963984540054 * std_error AS margin
+        FROM {_placements_of(RANKABLE)} GROUP BY model)"""
+
+AVERAGE_PRECISION = f"""
+    SELECT model, avg(label) AS positive_rate, avg(so_far) FILTER (label = 1) AS average_precision
+    FROM (
+        SELECT *, avg(label) OVER (PARTITION BY model ORDER BY score DESC) AS so_far
+        FROM {RANKABLE})
+    GROUP BY model"""
+
+CUMULATIVE_GAINS = f"""
+    SELECT model, CAST(step AS INTEGER) AS step, threshold, CAST(tp + fp AS BIGINT) AS n_flagged,
+           tp / nullif(n_pos, 0) AS recall,
+           (tp / (tp + fp)) / nullif(n_pos / (n_pos + n_neg), 0) AS lift
+    FROM (SELECT *, unnest(range(1, 11)) AS step FROM {_THRESHOLDS})
+    WHERE 10 * (tp + fp) >= step * (n_pos + n_neg)
+    QUALIFY row_number() OVER (PARTITION BY model, step ORDER BY threshold DESC) = 1"""
 
 WEIGHTED_METRICS = _weighted_metrics_of(CLASSIFIED)
 
@@ -66,7 +113,7 @@ HARD_LABEL_AUC = f"""
 ROC_CURVE = f"""
     SELECT model, threshold, fp / nullif(n_neg, 0) AS fpr, tp / nullif(n_pos, 0) AS tpr
     FROM {_THRESHOLDS}
-    UNION ALL SELECT DISTINCT model, NULL, 0, 0 FROM {_RANKABLE}"""
+    UNION ALL SELECT DISTINCT model, NULL, 0, 0 FROM {RANKABLE}"""
 
 F_MEASURE_BY_THRESHOLD = f"""
     SELECT model, threshold, tp / (tp + fp) AS "precision", tp / nullif(n_pos, 0) AS recall,
@@ -82,15 +129,30 @@ APPLY_BEST_THRESHOLD = f"""
            CASE WHEN isfinite(score) THEN CAST(score >= threshold AS DOUBLE) END AS new_prediction
     FROM model_scores LEFT JOIN ({BEST_THRESHOLD}) USING (model)"""
 
-LOGGED_MODEL_REPORT = f"""
-    WITH latest AS (
+_SHARED_CALLS = f"""
+    latest AS (
         SELECT * FROM {CLASSIFIED} WHERE isfinite(score) AND model IN ('forest', 'boosting')
         QUALIFY {_IS_LATEST}),
     shared AS (
         SELECT * FROM latest
-        WHERE record_id IN (SELECT record_id FROM latest GROUP BY ALL HAVING count(*) = 2))
+        WHERE record_id IN (SELECT record_id FROM latest GROUP BY ALL HAVING count(*) = 2))"""
+
+PAIRED_AUC_TEST = f"""
+    WITH {_SHARED_CALLS},
+    agreed AS (SELECT * FROM shared QUALIFY avg(label) OVER (PARTITION BY record_id) = label),
+    placed AS {_placements_of("agreed")}
+    SELECT 'forest' AS model_a, 'boosting' AS model_b, count(*) AS n_records,
+           avg(a.place) AS auc_a, avg(b.place) AS auc_b, auc_a - auc_b AS difference,
+           {_standard_error("a.place - b.place")} AS std_error,
+           difference / nullif(std_error, 0) AS z
+    FROM placed AS a JOIN placed AS b USING (record_id, label)
+    WHERE a.model = 'forest' AND b.model = 'boosting'"""
+
+LOGGED_MODEL_REPORT = f"""
+    WITH {_SHARED_CALLS}
     SELECT model, metric, value
-    FROM (SELECT * FROM ({_areas_of("shared")}) JOIN ({_weighted_metrics_of("shared")}) USING (model))
+    FROM (
+        SELECT * FROM ({_areas_of("shared")}) JOIN ({_weighted_metrics_of("shared")}) USING (model))
     UNPIVOT INCLUDE NULLS (value FOR metric IN (
         auc, accuracy, weighted_f1, weighted_precision, weighted_tpr, weighted_fpr))"""
 
@@ -98,7 +160,7 @@ FOLD_MODEL_SELECTION = f"""
     SELECT model, CAST(count(*) AS INTEGER) AS n_folds, avg(auc) AS mean_auc,
            min(auc) AS min_auc, max(auc) AS max_auc,
            CAST(row_number() OVER (ORDER BY avg(auc) DESC, model) AS INTEGER) AS rank
-    FROM ({_areas_of(_RANKABLE, per="model, fold")})
+    FROM ({_areas_of(RANKABLE, per="model, fold")})
     WHERE fold IS NOT NULL AND auc IS NOT NULL GROUP BY model"""
 
 MODEL_DISAGREEMENT = f"""
@@ -116,4 +178,4 @@ SCORE_CALIBRATION = f"""
     SELECT model, CAST(least(floor(10 * score), 9) AS INTEGER) AS band, count(*) AS n_rows,
            count(*) FILTER (label = 1) AS n_pos, avg(score) AS mean_score,
            n_pos / n_rows AS positive_rate
-    FROM {_RANKABLE} WHERE score BETWEEN 0 AND 1 GROUP BY model, band"""
+    FROM {RANKABLE} WHERE score BETWEEN 0 AND 1 GROUP BY model, band"""

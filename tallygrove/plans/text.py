@@ -6,38 +6,22 @@ and stripped of all but a-z and white space, and a row that was delivered twice
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallygrove.functions.text import CASED_WORDS, UNICODE_WORDS
+from tallygrove.functions.text import CASED_WORDS, UNICODE_WORDS, fold_case, strip_non_letters
 from tallygrove.jobs.text import frequency_report
-from tallygrove.operators import frequencies, phrases, sketches
+from tallygrove.operators import frequencies, phrases, sketches, word_usage
 from tallygrove.operators.keyword_graph import rank_keywords
 from tallygrove.operators.ranking import by_falling, top_k_per_group
 from tallygrove.operators.stop_words import content_pairs, expand_stop_words, remove_stop_words
-from tallygrove.operators.tokens import explode_lines, next_tokens, with_line_id
+from tallygrove.operators.tokens import explode_chars, next_tokens, with_line_id
+from tallygrove.plans.inputs import document_lines, english_stop_words, post_lines, uploaded_lines
 from tallygrove.session import scratch_path
-from tallygrove.sources.stop_words import builtin_stop_words, stop_words_of
-from tallygrove.sources.tables import read_table, spread
-
-
-def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "post_lines"))
-
-
-def _uploaded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explode_lines(read_table(spark, data_dir, "post_files"), "content", ["file_id"])
-
-
-def _document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(explode_lines(read_table(spark, data_dir, "documents"), "text", ["lang"]))
-
-
-def english_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored English stop list."""
-    return stop_words_of(read_table(spark, data_dir, "stop_words"), "en")
+from tallygrove.sources.stop_words import builtin_stop_words
+from tallygrove.sources.tables import read_table
 
 
 def file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded files as a table of lines, numbered within their file and each with an id."""
-    lines = with_line_id(_uploaded_lines(spark, data_dir))
+    lines = with_line_id(uploaded_lines(spark, data_dir))
     return lines.select("file_id", "line_no", "line_id", "value")
 
 
@@ -48,14 +32,31 @@ def token_successors(spark: SparkSession, data_dir: str) -> DataFrame:
     return next_tokens(lines, keep=["line_id"])
 
 
+def numbered_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents' lines with ids that are the same in every run, however the input is split."""
+    lines = with_line_id(document_lines(spark, data_dir).drop("lang"), keys=["doc_id", "line_no"])
+    return lines.select("doc_id", "line_no", "line_id", "value")
+
+
+def normalized_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post line as the word counts see it: lower-cased, then stripped of non-letters."""
+    folded = post_lines(spark, data_dir).select("line_id", fold_case("value").alias("folded"))
+    return folded.withColumn("stripped", strip_non_letters("folded"))
+
+
+def character_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often every character occurs in lower-cased posts, including all that counts ignore."""
+    return explode_chars(post_lines(spark, data_dir)).groupBy("char").count()
+
+
 def letter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each of a to z occurs in the documents."""
-    return frequencies.letter_counts(_document_lines(spark, data_dir))
+    return frequencies.letter_counts(document_lines(spark, data_dir))
 
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete word frequency table of the documents."""
-    return frequencies.word_counts(_document_lines(spark, data_dir))
+    return frequencies.word_counts(document_lines(spark, data_dir))
 
 
 def top_content_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,23 +67,23 @@ def top_content_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_counts_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts' whole vocabulary by frequency, with the share of the text covered so far."""
-    return frequencies.sort_by_count(frequencies.word_counts(_posts(spark, data_dir)), "word")
+    return frequencies.sort_by_count(frequencies.word_counts(post_lines(spark, data_dir)), "word")
 
 
 def bigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete frequency table of adjacent word pairs in posts."""
-    return frequencies.bigram_counts(_posts(spark, data_dir))
+    return frequencies.bigram_counts(post_lines(spark, data_dir))
 
 
 def trigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete frequency table of three-word runs within the lines of documents."""
-    return frequencies.ngram_counts(_document_lines(spark, data_dir), 3, "trigram")
+    return frequencies.ngram_counts(document_lines(spark, data_dir), 3, "trigram")
 
 
 def content_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete frequency table of the posts' words that are not English stop words."""
     stop_words = english_stop_words(spark, data_dir)
-    return frequencies.content_word_counts(_posts(spark, data_dir), stop_words)
+    return frequencies.content_word_counts(post_lines(spark, data_dir), stop_words)
 
 
 def expanded_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +94,7 @@ def expanded_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def cased_content_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts with case kept, so names stand apart; plain and capitalized stop words go."""
     stop_words = expand_stop_words(english_stop_words(spark, data_dir))
-    return frequencies.content_word_counts(_posts(spark, data_dir), stop_words, CASED_WORDS)
+    return frequencies.content_word_counts(post_lines(spark, data_dir), stop_words, CASED_WORDS)
 
 
 def text_files_report(
@@ -101,7 +102,7 @@ def text_files_report(
 ) -> DataFrame:
     """Save the letter, word, bigram and content-word tables of the uploads; return their heads."""
     return frequency_report(
-        spread(_uploaded_lines(spark, data_dir)),
+        uploaded_lines(spark, data_dir),
         english_stop_words(spark, data_dir),
         output_path or scratch_path(spark, "text-report"),
     )
@@ -110,14 +111,27 @@ def text_files_report(
 def top_words_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's 20 most frequent content words; posts without an account form one group."""
     counts = frequencies.content_word_counts(
-        _posts(spark, data_dir), english_stop_words(spark, data_dir), by=["account_id"]
+        post_lines(spark, data_dir), english_stop_words(spark, data_dir), by=["account_id"]
     )
     return top_k_per_group(counts, ["account_id"], by_falling("count", "word"), 20)
 
 
+def distinctive_words_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's 10 most characteristic words: frequent with it and rare among the others."""
+    counts = frequencies.word_counts(post_lines(spark, data_dir), by=["account_id"])
+    return word_usage.distinctive_words(counts, "account_id")
+
+
+def stop_word_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that half of all accounts use and that the English stop list lacks."""
+    counts = frequencies.word_counts(post_lines(spark, data_dir), by=["account_id"])
+    stop_words = english_stop_words(spark, data_dir)
+    return word_usage.stop_word_candidates(counts, "account_id", stop_words)
+
+
 def top_words_per_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document language's 20 most frequent words outside its own stop list, accents kept."""
-    counts = frequencies.word_counts(_document_lines(spark, data_dir), UNICODE_WORDS, ["lang"])
+    counts = frequencies.word_counts(document_lines(spark, data_dir), UNICODE_WORDS, ["lang"])
     content = remove_stop_words(counts, read_table(spark, data_dir, "stop_words"), per=["lang"])
     return top_k_per_group(content, ["lang"], by_falling("count", "word"), 20)
 
@@ -125,23 +139,23 @@ def top_words_per_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account, the totals behind the four text counts and the size of its vocabulary."""
     stop_words = english_stop_words(spark, data_dir)
-    return frequencies.text_profile(_posts(spark, data_dir), stop_words, ["account_id"])
+    return frequencies.text_profile(post_lines(spark, data_dir), stop_words, ["account_id"])
 
 
 def next_word_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every word in posts, its three commonest followers and how likely each is."""
-    return phrases.likely_followers(frequencies.pair_counts(_posts(spark, data_dir)))
+    return phrases.likely_followers(frequencies.pair_counts(post_lines(spark, data_dir)))
 
 
 def bigram_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set phrases in posts: how much more often two content words meet than chance predicts."""
-    pairs = frequencies.pair_counts(_posts(spark, data_dir))
+    pairs = frequencies.pair_counts(post_lines(spark, data_dir))
     return phrases.collocations(pairs, english_stop_words(spark, data_dir))
 
 
 def weekly_rising_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each week of posting, the 20 content words whose count rose most since the last."""
-    lines = frequencies.with_week(_posts(spark, data_dir), "posted_at")
+    lines = frequencies.with_week(post_lines(spark, data_dir), "posted_at")
     stop_words = english_stop_words(spark, data_dir)
     counts = frequencies.content_word_counts(lines, stop_words, by=["week_start"])
     return frequencies.rising_words(counts)
@@ -149,16 +163,16 @@ def weekly_rising_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keywords scored by their place in the graph of adjacent content words."""
-    pairs = frequencies.pair_counts(_posts(spark, data_dir))
+    pairs = frequencies.pair_counts(post_lines(spark, data_dir))
     return rank_keywords(content_pairs(pairs, english_stop_words(spark, data_dir)))
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words and bigrams that make up at least one in 2,000, found without a full count."""
-    return sketches.frequent_terms(_posts(spark, data_dir))
+    return sketches.frequent_terms(post_lines(spark, data_dir))
 
 
 def approx_vocabulary_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct words and bigrams per week of posting, and the vocabulary's growth."""
-    lines = frequencies.with_week(_posts(spark, data_dir), "posted_at")
+    lines = frequencies.with_week(post_lines(spark, data_dir), "posted_at")
     return sketches.vocabulary_growth(lines, "week_start")

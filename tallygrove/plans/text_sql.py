@@ -65,6 +65,30 @@ _PAIRS = f"""(
     SELECT word, next_word, count(*) AS count
     FROM {_POST_TOKENS} WHERE next_word IS NOT NULL GROUP BY ALL)"""
 
+NUMBERED_DOCUMENT_LINES = r"""
+    SELECT doc_id, line_no, row_number() OVER (ORDER BY doc_id, line_no) AS line_id, value
+    FROM (
+        SELECT doc_id, generate_subscripts(lines, 1) - 1 AS line_no, unnest(lines) AS value,
+               len(lines) - 1 AS last_no
+        FROM (
+            SELECT doc_id, regexp_split_to_array(
+                regexp_replace(text, '^\x{FEFF}', ''), '\r\n|\r|\n') AS lines
+            FROM documents))
+    WHERE line_no < last_no OR value <> ''"""
+
+# DuckDB drops the dot of U+0130 when it lower-cases; Unicode's full rules keep it as U+0307.
+_FOLDED = "lower(replace(value, chr(304), 'i' || chr(775)))"
+
+NORMALIZED_LINES = f"""
+    SELECT line_id, {_FOLDED} AS folded,
+           regexp_replace(folded, '[^a-z{_SPACE}]', '', 'g') AS stripped
+    FROM post_lines"""
+
+CHARACTER_COUNTS = f"""
+    SELECT "char", count(*) AS count
+    FROM (SELECT unnest(regexp_extract_all({_FOLDED}, '(?s).')) AS "char" FROM post_lines)
+    GROUP BY ALL"""
+
 LETTER_COUNTS = letter_counts_of(_DOCUMENT_LINES)
 
 WORD_COUNTS = word_counts_of(_DOCUMENT_LINES)
@@ -117,6 +141,23 @@ TOP_WORDS_PER_ACCOUNT = head_of(
     per="account_id",
 )
 
+_ACCOUNT_WORDS = f"""(
+    SELECT account_id, word, count(*) AS count, count(*) OVER (PARTITION BY word) AS n_groups,
+           count(DISTINCT [account_id]) OVER () AS all_groups
+    FROM {_POST_TOKENS} GROUP BY account_id, word)"""
+
+DISTINCTIVE_WORDS_PER_ACCOUNT = f"""
+    SELECT *, CAST(row_number() OVER (PARTITION BY account_id ORDER BY tf_idf DESC, word)
+                   AS INTEGER) AS rank
+    FROM (
+        SELECT * EXCLUDE (all_groups), round(count * ln(all_groups / n_groups), 6) AS tf_idf
+        FROM {_ACCOUNT_WORDS})
+    QUALIFY rank <= 10"""
+
+STOP_WORD_CANDIDATES = f"""
+    SELECT word, CAST(sum(count) AS BIGINT) AS count, n_groups, n_groups / all_groups AS group_share
+    FROM {_ACCOUNT_WORDS} WHERE 2 * n_groups >= all_groups AND {IS_CONTENT_WORD} GROUP BY ALL"""
+
 TOP_WORDS_PER_LANGUAGE = head_of(
     rf"""SELECT lang, word, count(*) AS count
          FROM (

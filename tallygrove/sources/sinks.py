@@ -8,13 +8,15 @@ from tallygrove.sources.storage import list_names
 _TABLE_ENTRIES = ("part-", "_SUCCESS", "_temporary", ".part-", "._SUCCESS", ".spark-staging")
 
 # With these, a CSV file gives back outer white space, quotes and line breaks unchanged.
-_CSV_OPTIONS = {
+_CSV_WRITING = {
     "header": True,
     "escape": '"',
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# An empty cell is null anyway; naming another null text keeps a quoted empty string from being one.
+_CSV_READING = _CSV_WRITING | {"nullValue": "\0"}
 
 
 def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
@@ -26,9 +28,9 @@ def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> Dat
     spark = rows.sparkSession
     if others := [name for name in list_names(spark, path) if not name.startswith(_TABLE_ENTRIES)]:
         raise FileExistsError(f"{path} is not an earlier result: it holds {others[0]}")
-    options = _CSV_OPTIONS if file_format == "csv" else {}
-    rows.write.save(path, format=file_format, mode="overwrite", **options)
-    return spark.read.load(path, format=file_format, schema=rows.schema, **options)
+    is_csv = file_format == "csv"
+    rows.write.save(path, file_format, mode="overwrite", **(_CSV_WRITING if is_csv else {}))
+    return spark.read.load(path, file_format, rows.schema, **(_CSV_READING if is_csv else {}))
 
 
 def write_report(rows: DataFrame, path: str, file_format: str = "csv") -> DataFrame:

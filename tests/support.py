@@ -3,9 +3,12 @@
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
+from string import ascii_lowercase, whitespace
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tallygrove.session import small_table
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -77,3 +80,21 @@ def pairwise_auc(rows: Iterable[tuple[float, float]]) -> float | None:
         return None
     wins = sum((p > n) + (p == n) / 2 for p in positives for n in negatives)
     return wins / (len(positives) * len(negatives))
+
+
+def words_of(line: str | None) -> list[str]:
+    """The default tokenizer's rule in plain Python."""
+    kept = [char for char in (line or "").lower() if char in ascii_lowercase + whitespace]
+    return [word for word in "".join(kept).split(" ") if word]
+
+
+def lines_table(spark: SparkSession, lines: Iterable[str | None]) -> DataFrame:
+    """`(line_id, value)` with ids from 0."""
+    return small_table(spark, enumerate(lines), "line_id bigint, value string")
+
+
+def write_lines(path: Path, lines: Iterable[str | None]) -> str:
+    """Write a text file and return the name of its folder."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines if line is not None), encoding="utf-8")
+    return str(path.parent)
