@@ -30,7 +30,7 @@ from tallygrove.streaming.score_log import DailyModelMetrics
 Command = Callable[[SparkSession, Namespace], DataFrame]
 
 _DEFAULT_SETTINGS = {"forest": ensembles.DEFAULT_FOREST, "boosting": ensembles.DEFAULT_BOOSTING}
-_QUERIES = {
+QUERIES = {
     name: function
     for module in (text_plans, census, models, score_log)
     for name, function in inspect.getmembers(module, inspect.isfunction)
@@ -47,7 +47,7 @@ _ARGUMENTS = {
     "load_name": {"help": "the name under which the load is recorded"},
     "inbox": {"help": "the folder in which Parquet files arrive"},
     "state": {"help": "the folder that holds this job's tables and progress"},
-    "name": {"choices": sorted(_QUERIES), "metavar": "name", "help": "one of %(choices)s"},
+    "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of %(choices)s"},
     "data_dir": {"help": "the folder of Parquet tables"},
     "--top": {"type": int, "help": "the number of rows wanted (default: %(default)s)"},
     "--language": {"default": "english", "help": "which of Spark's stop lists to use"},
@@ -228,7 +228,7 @@ def _score(spark, args):
 @_command("query", "name", "data_dir")
 def _query(spark, args):
     """Run a named query on a folder of Parquet tables."""
-    return _QUERIES[args.name](spark, args.data_dir)
+    return QUERIES[args.name](spark, args.data_dir)
 
 
 @_command("stream-words", *_STREAM)

@@ -12,8 +12,7 @@ ASCII_LETTERS = string.ascii_letters
 WHITE_SPACE = r" \t\n\x0B\f\r"
 UNICODE_LETTERS = r"\p{L}"
 
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
-_LINE = r"(?!\z)([^\r\n]*)(?:\r\n|\r|\n|\z)"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def fold_case(text: Column | str) -> Column:
@@ -36,13 +35,14 @@ def join_words(first: Column | str, *others: Column | str) -> Column:
     return F.concat(first, *[part for word in others for part in (F.lit(" "), word)])
 
 
-def split_lines(content: Column | str) -> Column:
-    """The lines of a whole file, cut as Spark's text reader cuts them.
+def split_at_line_breaks(content: Column) -> Column:
+    """The pieces between CRLF, CR and LF, without a leading byte order mark.
 
-    CRLF, CR and LF end a line, a final break opens no further line, and one leading byte order
-    mark is dropped.
+    Plain replacements and a one-character split are several times faster than a pattern.
     """
-    return F.regexp_extract_all(F.regexp_replace(content, _BYTE_ORDER_MARK, ""), F.lit(_LINE), 1)
+    body = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2)))
+    unified = F.replace(body.otherwise(content), F.lit("\r\n"), F.lit("\n"))
+    return F.split(F.replace(unified, F.lit("\r"), F.lit("\n")), "\n")
 
 
 @dataclass(frozen=True)

@@ -9,13 +9,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrove.functions.text import PLAIN_WORDS, Tokenizer, fold_case, join_words, split_lines
+from tallygrove.functions.text import (
+    PLAIN_WORDS,
+    Tokenizer,
+    fold_case,
+    join_words,
+    split_at_line_breaks,
+)
 from tallygrove.operators.ranking import with_rank
 
 
 def explode_lines(texts: DataFrame, content: str, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per line of each text, blank ones included: `line_no` from 0 and `value`."""
-    lines = texts.select(*keep, F.posexplode(split_lines(content)).alias("line_no", "value"))
+    """One row per line of each text, blank ones included: `line_no` from 0 and `value`.
+
+    Lines are cut as Spark's text reader cuts them: a final break opens no further line.
+    """
+    split = texts.select(*keep, split_at_line_breaks(F.col(content)).alias("_pieces"))
+    n_lines = F.size("_pieces") - (F.element_at("_pieces", -1) == "").cast("int")
+    each_line = F.posexplode(F.slice("_pieces", 1, n_lines))
+    lines = split.select(*keep, each_line.alias("line_no", "value"))
     return lines.withColumn("line_no", F.col("line_no").cast("bigint"))
 
 

@@ -5,24 +5,24 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygrove.operators.records import parse_records
 from tallygrove.operators.tokens import explode_lines
 from tallygrove.sources.stop_words import stop_words_of
-from tallygrove.sources.tables import read_table, spread
+from tallygrove.sources.tables import read_spread_table, read_table
 from tallygrove.spec import CENSUS
 
 
 def post_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered lines of short posts."""
-    return spread(read_table(spark, data_dir, "post_lines"))
+    return read_spread_table(spark, data_dir, "post_lines")
 
 
 def uploaded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """`(file_id, line_no, value)` for the lines of uploaded files."""
-    return spread(explode_lines(read_table(spark, data_dir, "post_files"), "content", ["file_id"]))
+    return explode_lines(read_table(spark, data_dir, "post_files"), "content", ["file_id"])
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """`(doc_id, lang, line_no, value)` for the lines of documents."""
-    documents = read_table(spark, data_dir, "documents")
-    return spread(explode_lines(documents, "text", ["doc_id", "lang"]))
+    documents = read_spread_table(spark, data_dir, "documents")
+    return explode_lines(documents, "text", ["doc_id", "lang"])
 
 
 def english_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def english_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def census_lines(spark: SparkSession, data_dir: str, source: str, *keep: str) -> DataFrame:
     """`(line_id, *keep, value)` for the raw lines of `source`, which is 'train' or 'test'."""
-    return spread(read_table(spark, data_dir, f"census_{source}").select("line_id", *keep, "value"))
+    return read_spread_table(spark, data_dir, f"census_{source}").select("line_id", *keep, "value")
 
 
 def training_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from tallygrove.operators.curves import roc_points, threshold_counts
 from tallygrove.operators.projection import rename_columns
 from tallygrove.plans.inputs import held_out_records, training_records
 from tallygrove.session import run_concurrently, scratch_path
-from tallygrove.sources.tables import read_table, spread
+from tallygrove.sources.tables import read_spread_table
 from tallygrove.spec import CENSUS
 
 
@@ -91,7 +91,7 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the default forest, then score the newest intake versions from the saved copy alone."""
     folder = scratch_path(spark, "saved-model")
     _fit(spark, data_dir, DEFAULT_FOREST).save(spark, f"{folder}/model")
-    messages = spread(read_table(spark, data_dir, "census_intake").drop("received_at"))
+    messages = read_spread_table(spark, data_dir, "census_intake").drop("received_at")
     return score_newest_versions(messages, f"{folder}/model", f"{folder}/scores")
 
 

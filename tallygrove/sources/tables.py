@@ -1,6 +1,7 @@
 """The Parquet tables that the named queries and the streams read."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _CENSUS_LINES = "line_id bigint, file_name string, value string"
 
@@ -31,13 +32,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that is too small or too coarsely split to keep every core busy.
+def read_spread_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """`read_table` for queries that do much work per row; see `spread`."""
+    return spread(read_table(spark, data_dir, name), splits_may_be_empty=True)
+
+
+def spread(scan: DataFrame, splits_may_be_empty: bool = False) -> DataFrame:
+    """Deal out the rows of a scan that would leave half of the cores or more without work.
 
     A compressed text file or a Parquet row group is read by one task, which would then do all
-    the parsing as well. An input with enough splits or files for all cores is not shuffled.
+    the parsing as well. An input with enough splits is never shuffled.
+
+    Spark cuts a small Parquet table into one split per core even if it has a single row group.
+    `splits_may_be_empty` has the splits with rows counted then, which reads only file footers.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() > cores or len(scan.inputFiles()) >= cores:
-        return scan
-    return scan.repartition(cores)
+    n_splits = scan.rdd.getNumPartitions()
+    if splits_may_be_empty and cores / 2 < n_splits <= 2 * cores:
+        n_splits = scan.select(F.spark_partition_id()).distinct().count()
+    return scan if n_splits > cores / 2 else scan.repartition(cores)

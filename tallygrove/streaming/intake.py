@@ -9,7 +9,7 @@ from tallygrove.operators.intake import newest_versions, validate_messages
 from tallygrove.operators.records import accepted, rejected
 from tallygrove.session import cached, materialize
 from tallygrove.sources.incremental import IncrementalTable
-from tallygrove.sources.tables import SCHEMAS
+from tallygrove.sources.tables import SCHEMAS, spread
 from tallygrove.spec import CENSUS, TableSpec
 from tallygrove.streaming.feed import StreamJob, first_deliveries
 
@@ -40,12 +40,12 @@ class RecordUpsert(StreamJob):
         self.quarantine = _quarantine_table(spark, state_path)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return validate_messages(arrivals.drop("received_at"), self.spec, require_record_id=True)
+        return arrivals.drop("received_at")
 
     def store(self, batch: str, rows: DataFrame) -> bool:
-        with cached(rows):
-            self.quarantine.apply(batch, rejected(rows, ["message_id"]).distinct())
-            return self.records.apply(batch, newest_versions(accepted(rows)))
+        with cached(validate_messages(spread(rows), self.spec, require_record_id=True)) as checked:
+            self.quarantine.apply(batch, rejected(checked, ["message_id"]).distinct())
+            return self.records.apply(batch, newest_versions(accepted(checked)))
 
     def result(self) -> DataFrame:
         return self.records.read()

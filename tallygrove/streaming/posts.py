@@ -16,7 +16,7 @@ from tallygrove.operators.frequencies import (
 from tallygrove.operators.ranking import by_falling, top_k_per_group
 from tallygrove.session import cached
 from tallygrove.sources.incremental import IncrementalTable
-from tallygrove.sources.tables import SCHEMAS
+from tallygrove.sources.tables import SCHEMAS, spread
 from tallygrove.streaming.feed import StreamJob, first_deliveries
 
 
@@ -38,7 +38,7 @@ class WordCounts(StreamJob):
         return arrivals.select("value")
 
     def store(self, batch: str, rows: DataFrame) -> bool:
-        return self.counts.apply(batch, word_counts(rows))
+        return self.counts.apply(batch, word_counts(spread(rows)))
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -87,7 +87,7 @@ class DailyTopWords(StreamJob):
         return dated.dropna()
 
     def store(self, batch: str, rows: DataFrame) -> bool:
-        counts = content_word_counts(rows, self.stop_words, by=["day"])
+        counts = content_word_counts(spread(rows), self.stop_words, by=["day"])
         # Stored in order of day, so that the scan below skips the pages of other days.
         with cached(counts.sortWithinPartitions("day")) as new_counts:
             self.counts.apply(batch, new_counts)
