@@ -1,6 +1,6 @@
 """Model jobs over headerless delimited files. Test files never affect a fit or a choice."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from types import MappingProxyType
 
@@ -21,7 +21,7 @@ from tallygrove.models.tuning import CrossValidation, Tuned, measure
 from tallygrove.operators.comparison import compare_models
 from tallygrove.operators.intake import newest_versions, validate_messages
 from tallygrove.operators.records import OnMalformed, accepted
-from tallygrove.session import run_concurrently
+from tallygrove.session import materialize, run_concurrently
 from tallygrove.sources.sinks import write_report, write_table
 from tallygrove.sources.text_files import read_records
 from tallygrove.spec import CENSUS, TableSpec
@@ -42,6 +42,17 @@ def search_report(tuned: Tuned, test: DataFrame, test_metric: str) -> DataFrame:
     return tuned.table(test.sparkSession).withColumn(f"test_{test_metric}", on_test)
 
 
+def _read_both(
+    spark: SparkSession, train_path: str, test_path: str, spec: TableSpec, on_malformed: OnMalformed
+) -> list[DataFrame]:
+    """Parse both inputs up front, so that a bad test file fails before the search, not after."""
+    return run_concurrently(
+        spark,
+        lambda path: materialize(read_records(spark, path, spec, on_malformed)),
+        [train_path, test_path],
+    )
+
+
 def tune_on_files(
     spark: SparkSession,
     train_path: str,
@@ -52,8 +63,7 @@ def tune_on_files(
     on_malformed: OnMalformed = "drop",
 ) -> DataFrame:
     """Cross-validate a grid on the training files; try the refitted winner on the test files."""
-    train = read_records(spark, train_path, spec, on_malformed)
-    test = read_records(spark, test_path, spec, on_malformed)
+    train, test = _read_both(spark, train_path, test_path, spec, on_malformed)
     return search_report(CrossValidation(spec, metric).tune(train, grid), test, metric)
 
 
@@ -87,7 +97,7 @@ def training_curves(
     on_malformed: OnMalformed = "drop",
 ) -> DataFrame:
     """A model's ROC curve, ROC area and F-measure by threshold on its own training records."""
-    train = read_records(spark, train_path, spec, on_malformed)
+    train = materialize(read_records(spark, train_path, spec, on_malformed))
     return curve_report(fit_classifier(train, spec, settings), train)
 
 
@@ -105,13 +115,12 @@ def run_study(
     CSV reports under `report_path` replace earlier ones: `comparison`, `best_params` (the winning
     grid values), `model_params` (every parameter) and `importances`.
     """
-    train = read_records(spark, train_path, spec, on_malformed)
-    test = read_records(spark, test_path, spec, on_malformed)
+    train, test = _read_both(spark, train_path, test_path, spec, on_malformed)
     validation = CrossValidation(spec)
     searches = run_concurrently(spark, lambda grid: validation.tune(train, grid), grids.values())
     winners = dict(zip(grids, searches, strict=True))
 
-    def per_winner(table_of) -> DataFrame:
+    def per_winner(table_of: Callable[[Tuned], DataFrame]) -> DataFrame:
         return by_model({name: table_of(tuned) for name, tuned in winners.items()})
 
     comparison = compare_models(per_winner(lambda tuned: tuned.classifier.predict(test)))
@@ -122,8 +131,10 @@ def run_study(
         "model_params": per_winner(lambda tuned: model_params(spark, tuned.classifier)),
         "importances": per_winner(lambda tuned: feature_importances(spark, tuned.classifier)),
     }
-    saved = {name: write_report(table, f"{report_path}/{name}") for name, table in reports.items()}
-    return saved["comparison"]
+    saved_comparison, *_ = run_concurrently(
+        spark, lambda name: write_report(reports[name], f"{report_path}/{name}"), reports
+    )
+    return saved_comparison
 
 
 def score_newest_versions(messages: DataFrame, model_path: str, output_path: str) -> DataFrame:

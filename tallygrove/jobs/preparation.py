@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygrove.operators.categories import by_source
 from tallygrove.operators.encoding import TableEncoder, conform
 from tallygrove.operators.records import OnMalformed, accepted, non_blank, rejected, validate
+from tallygrove.session import cached
 from tallygrove.sources.sinks import write_table
 from tallygrove.sources.text_files import read_records
 from tallygrove.spec import CENSUS, TableSpec
@@ -36,7 +37,7 @@ def prepare_table(table: DataFrame, spec: TableSpec) -> DataFrame:
 def quarantine(lines: DataFrame, spec: TableSpec, output_path: str) -> DataFrame:
     """Sort non-blank lines into the tables `accepted` (typed) and `rejected` (raw, with the
     reason) under `output_path`, replacing earlier ones, and return the rejected lines."""
-    checked = validate(non_blank(lines), spec)
-    write_table(accepted(checked), f"{output_path}/accepted")
     keys = [name for name in lines.columns if name != "value"]
-    return write_table(rejected(checked, keys), f"{output_path}/rejected")
+    with cached(validate(non_blank(lines), spec)) as checked:
+        write_table(accepted(checked), f"{output_path}/accepted")
+        return write_table(rejected(checked, keys), f"{output_path}/rejected")

@@ -34,7 +34,7 @@ from tallygrove.spec import TableSpec
 # Every task builds and ships a full set of histograms for each tree level, so tiny tasks waste
 # time; huge ones do not stay cached.
 _MIN_ROWS_PER_TASK = 5_000
-_MAX_ROWS_PER_TASK = 1_000_000
+MAX_ROWS_PER_TASK = 250_000
 
 _TREE_TYPES = {"forest": RandomForestClassificationModel, "boosting": GBTClassificationModel}
 
@@ -135,10 +135,7 @@ class TrainingSet:
             raise ValueError("there are no usable records to fit a model on")
         featurizer = Featurizer(spec, values)
         cores = records.sparkSession.sparkContext.defaultParallelism
-        n_tasks = max(
-            min(ceil(n_records / _MIN_ROWS_PER_TASK), cores, ceil(2 * cores / concurrent_fits)),
-            ceil(n_records / _MAX_ROWS_PER_TASK),
-        )
+        n_tasks = _task_count(n_records, min(cores, ceil(2 * cores / concurrent_fits)))
         placed = records.repartition(n_tasks, "line_id").sortWithinPartitions(
             *spec.categorical, *spec.numeric, spec.label
         )
@@ -161,6 +158,12 @@ class TrainingSet:
         return Classifier(self.featurizer, trees).truncated(settings.size)
 
 
+def _task_count(n_records: int, cores: int) -> int:
+    """Whole waves of tasks on `cores`, or less than one wave if the tasks would be tiny."""
+    waves = ceil(n_records / (cores * MAX_ROWS_PER_TASK))
+    return min(waves * cores, ceil(n_records / _MIN_ROWS_PER_TASK))
+
+
 def with_two_classes(spec: TableSpec, records: DataFrame) -> TableSpec:
     """The spec, checked for fitting on `records`. If it declares no classes, they are taken from
     the records, and the rarer one becomes the positive class."""
@@ -194,7 +197,7 @@ def _frequent_values(
 
 def fit_classifier(records: DataFrame, spec: TableSpec, settings: Settings) -> Classifier:
     """Fit a random forest or boosted trees, as `settings` say, on all of `records`."""
-    return TrainingSet.prepare(records, spec, settings.max_bins).fit(settings)
+    return TrainingSet.prepare(materialize(records), spec, settings.max_bins).fit(settings)
 
 
 def build_pipeline(spec: TableSpec, settings: Settings) -> Pipeline:

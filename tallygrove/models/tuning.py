@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallygrove.functions.metrics import SUMMARY_METRICS, Confusion
 from tallygrove.models.classifier import (
+    MAX_ROWS_PER_TASK,
     Classifier,
     TrainingSet,
     with_prediction,
@@ -120,9 +121,9 @@ class CrossValidation:
     """How candidates are evaluated.
 
     Attributes:
-        parallelism: the number of fits that run at once. Tree levels are short jobs with pauses
-            between them, which other fits can fill. Each running fit caches its own binned copy
-            of the records, so lower this when those are large for the cluster's memory.
+        parallelism: the most fits that run at once. Tree levels are short jobs with pauses
+            between them, which other fits can fill. But each running fit caches its own copy of
+            the records, so fewer run as the records come to fill the cluster by themselves.
     """
 
     spec: TableSpec
@@ -172,7 +173,8 @@ class CrossValidation:
         ]
         # The longest fits go first so that none is left running alone at the end.
         fits.sort(key=lambda fit: fit[1][0].size * fit[1][0].max_depth, reverse=True)
-        concurrent_fits = min(self.parallelism, len(fits))
+        room = spark.sparkContext.defaultParallelism * MAX_ROWS_PER_TASK // max(records.count(), 1)
+        concurrent_fits = max(1, min(self.parallelism, len(fits), room))
 
         def prepare(key: tuple[int, int]) -> tuple[TrainingSet, DataFrame]:
             fold, max_bins = key
@@ -191,7 +193,7 @@ class CrossValidation:
             on_fitted(fitted)
             return fitted
 
-        return run_concurrently(spark, fit_family, fits, self.parallelism)
+        return run_concurrently(spark, fit_family, fits, concurrent_fits)
 
     def evaluate(self, fits: Sequence[FoldFit]) -> list[FoldResult]:
         """The metric of every candidate behind `fits`, all from one grouped query."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.operators.joins import join_lookup
-from tallygrove.session import cached, materialize, shuffle_partitions
+from tallygrove.session import cached, materialize
 
 # Scores are two numbers per word, so this many make a broadcast of some tens of megabytes.
 BROADCAST_LIMIT_WORDS = 1_000_000
@@ -60,8 +60,9 @@ def rank_keywords(
         (F.col("weight") / F.col("strength")).alias("share"),
     )
     placement = ["target"] if is_small else ["source", "shard"]
-    n_tasks = shuffle_partitions(pairs.sparkSession)
-    links = materialize(links).repartition(n_tasks, *placement).sortWithinPartitions(*placement)
+    links = materialize(links)
+    n_tasks = max(links.rdd.getNumPartitions(), 1)
+    links = links.repartition(n_tasks, *placement).sortWithinPartitions(*placement)
 
     every_shard = F.explode(F.sequence(F.lit(0), n_shards - 1))
     next_score = (1 - damping) + damping * F.sum(F.col("score") * F.col("share"))

@@ -18,21 +18,26 @@ from tallygrove.models.tuning import CrossValidation, split_fold
 from tallygrove.operators.curves import roc_points, threshold_counts
 from tallygrove.operators.projection import rename_columns
 from tallygrove.plans.inputs import held_out_records, training_records
-from tallygrove.session import run_concurrently, scratch_path
+from tallygrove.session import materialize, run_concurrently, scratch_path
 from tallygrove.sources.tables import read_spread_table
 from tallygrove.spec import CENSUS
 
 
+def _stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training records, parsed once for the several passes that follow."""
+    return materialize(training_records(spark, data_dir))
+
+
 def _fit(spark: SparkSession, data_dir: str, settings: Settings) -> Classifier:
-    return fit_classifier(training_records(spark, data_dir), CENSUS, settings)
+    return fit_classifier(_stored_records(spark, data_dir), CENSUS, settings)
 
 
 def _training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
-    return TrainingSet.prepare(training_records(spark, data_dir), CENSUS, DEFAULT_FOREST.max_bins)
+    return TrainingSet.prepare(_stored_records(spark, data_dir), CENSUS, DEFAULT_FOREST.max_bins)
 
 
 def _tune_by_f1(spark: SparkSession, data_dir: str, grid: tuple[Settings, ...]) -> DataFrame:
-    tuned = CrossValidation(CENSUS, "weighted_f1").tune(training_records(spark, data_dir), grid)
+    tuned = CrossValidation(CENSUS, "weighted_f1").tune(_stored_records(spark, data_dir), grid)
     report = search_report(tuned, held_out_records(spark, data_dir), "accuracy")
     return rename_columns(report, {"mean_weighted_f1": "mean_f1"})
 
@@ -61,7 +66,7 @@ def boosting_tuning_by_f1(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """A record of a forest search: every parameter of the winner, its value and its meaning."""
-    tuned = CrossValidation(CENSUS).tune(training_records(spark, data_dir), FOREST_GRID)
+    tuned = CrossValidation(CENSUS).tune(_stored_records(spark, data_dir), FOREST_GRID)
     return inspection.model_params(spark, tuned.classifier)
 
 
@@ -83,7 +88,7 @@ def held_out_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_threshold_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's cut-off with the best training F-measure against 0.5, on the test records."""
-    train, test = training_records(spark, data_dir), held_out_records(spark, data_dir)
+    train, test = _stored_records(spark, data_dir), held_out_records(spark, data_dir)
     return selection.compare_cutoffs(fit_classifier(train, CENSUS, DEFAULT_FOREST), train, test)
 
 
@@ -97,12 +102,12 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training record's score from a forest that never saw it."""
-    return selection.out_of_fold_scores(training_records(spark, data_dir), CENSUS, DEFAULT_FOREST)
+    return selection.out_of_fold_scores(_stored_records(spark, data_dir), CENSUS, DEFAULT_FOREST)
 
 
 def resumable_forest_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest search in two instalments: the first does fold 0, the second what is missing."""
-    records, validation = training_records(spark, data_dir), CrossValidation(CENSUS)
+    records, validation = _stored_records(spark, data_dir), CrossValidation(CENSUS)
     grid = [forest for forest in FOREST_GRID if forest.feature_subset == "auto"]
     path = scratch_path(spark, "forest-search")
     resume_search(records, validation, grid, path, folds=[0])
@@ -129,12 +134,12 @@ def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backward_feature_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forests on ever fewer features, each validated on a third of the training records."""
-    fitting, validation = split_fold(training_records(spark, data_dir), fold=0, n_folds=3)
+    fitting, validation = split_fold(_stored_records(spark, data_dir), fold=0, n_folds=3)
     return selection.eliminate_features(fitting, validation, CENSUS, DEFAULT_FOREST)
 
 
 def boosting_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation loss of up to 50 boosting rounds, until it stops falling."""
-    fitting, validation = split_fold(training_records(spark, data_dir), fold=0, n_folds=3)
+    fitting, validation = split_fold(_stored_records(spark, data_dir), fold=0, n_folds=3)
     _, history = selection.stop_early(fitting, validation, CENSUS, Boosting(num_rounds=50))
     return history

@@ -14,9 +14,9 @@ from tallygrove.operators.ranking import by_falling, top_k_per_group
 from tallygrove.operators.stop_words import content_pairs, expand_stop_words, remove_stop_words
 from tallygrove.operators.tokens import explode_chars, next_tokens, with_line_id
 from tallygrove.plans.inputs import document_lines, english_stop_words, post_lines, uploaded_lines
-from tallygrove.session import scratch_path, shuffle_partitions
+from tallygrove.session import scratch_path
 from tallygrove.sources.stop_words import builtin_stop_words
-from tallygrove.sources.tables import read_table
+from tallygrove.sources.tables import read_table, spread
 
 
 def file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,9 +101,9 @@ def text_files_report(
     spark: SparkSession, data_dir: str, output_path: str | None = None
 ) -> DataFrame:
     """Save the letter, word, bigram and content-word tables of the uploads; return their heads."""
-    # One upload can be a large part of all text, so lines are dealt out before tokenizing.
+    # One upload is one row. Unless there are many splits, it can outweigh all the others.
     return frequency_report(
-        uploaded_lines(spark, data_dir).repartition(shuffle_partitions(spark)),
+        spread(uploaded_lines(spark, data_dir), splits_per_core=8),
         english_stop_words(spark, data_dir),
         output_path or scratch_path(spark, "text-report"),
     )

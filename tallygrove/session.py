@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -18,6 +19,8 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_materialized: WeakSet[DataFrame] = WeakSet()
+
 
 def session_builder(app_name: str = "tallygrove") -> SparkSession.Builder:
     """Recommended settings. The library also works in a session that has none of them."""
@@ -51,9 +54,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` once into the shared folder, where they outlive any executor.
+
+    A result of this function is returned as it is, so steps need not know who came before them.
+    """
+    if rows not in _materialized:
+        shared_folder(rows.sparkSession)
+        rows = rows.checkpoint()
+        _materialized.add(rows)
+    return rows
 
 
 @contextmanager

@@ -33,21 +33,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`read_table` for queries that do much work per row; see `spread`."""
-    return spread(read_table(spark, data_dir, name), splits_may_be_empty=True)
+    """`read_table` followed by `spread`, for queries that do much work per row.
 
+    Spark cuts a small Parquet table into one split per core even if it has a single row group.
+    So for such a table the splits that have rows are counted, which reads only file footers.
+    """
+    scan = read_table(spark, data_dir, name)
+    cores, n_splits = spark.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    if cores / 2 < n_splits <= 2 * cores:
+        n_splits = scan.select(F.spark_partition_id()).distinct().count()
+    return spread(scan, n_splits=n_splits)
 
-def spread(scan: DataFrame, splits_may_be_empty: bool = False) -> DataFrame:
-    """Deal out the rows of a scan that would leave half of the cores or more without work.
 
-    A compressed text file or a Parquet row group is read by one task, which would then do all
-    the parsing as well. An input with enough splits is never shuffled.
+def spread(scan: DataFrame, splits_per_core: float = 0.5, n_splits: int | None = None) -> DataFrame:
+    """Deal the rows of a scan out to all cores, unless it has more than `splits_per_core`.
 
-    Spark cuts a small Parquet table into one split per core even if it has a single row group.
-    `splits_may_be_empty` has the splits with rows counted then, which reads only file footers.
+    A compressed text file or a Parquet row group is read by one task, which would then do all
+    the parsing as well. A large input has splits enough and is never shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    n_splits = scan.rdd.getNumPartitions()
-    if splits_may_be_empty and cores / 2 < n_splits <= 2 * cores:
-        n_splits = scan.select(F.spark_partition_id()).distinct().count()
-    return scan if n_splits > cores / 2 else scan.repartition(cores)
+    if n_splits is None:
+        n_splits = scan.rdd.getNumPartitions()
+    return scan if n_splits > splits_per_core * cores else scan.repartition(cores)

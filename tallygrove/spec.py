@@ -7,7 +7,8 @@ from enum import StrEnum
 
 # Columns that the library adds beside a table's own fields.
 RESERVED_NAMES = frozenset(
-    "features field fold label line_id prediction reason score source value".split()
+    {"line_id", "source", "value", "reason", "field"}
+    | {"feature", "features", "fold", "label", "probability", "score", "prediction"}
 )
 
 

@@ -20,9 +20,9 @@ from tallygrove.sources.tables import SCHEMAS, spread
 from tallygrove.streaming.feed import StreamJob, first_deliveries
 
 
-def _count_table(spark: SparkSession, state_path: str, **keys: str) -> IncrementalTable:
-    schema = ", ".join(f"{name} {kind}" for name, kind in {**keys, "count": "bigint"}.items())
-    return IncrementalTable(spark, f"{state_path}/counts", schema, lambda c: sum_counts(c, *keys))
+def _count_table(spark: SparkSession, state_path: str, term: str) -> IncrementalTable:
+    schema = f"{term} string, count bigint"
+    return IncrementalTable(spark, f"{state_path}/counts", schema, lambda c: sum_counts(c, term))
 
 
 class WordCounts(StreamJob):
@@ -32,7 +32,7 @@ class WordCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, state_path: str) -> None:
         super().__init__(spark, state_path)
-        self.counts = _count_table(spark, state_path, word="string")
+        self.counts = _count_table(spark, state_path, "word")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.select("value")
@@ -51,7 +51,7 @@ class BigramCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, state_path: str) -> None:
         super().__init__(spark, state_path)
-        self.counts = _count_table(spark, state_path, bigram="string")
+        self.counts = _count_table(spark, state_path, "bigram")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return first_deliveries(arrivals.select("line_id", "value"), "line_id")
@@ -78,9 +78,11 @@ class DailyTopWords(StreamJob):
         super().__init__(spark, state_path)
         self.stop_words = stop_words
         self.top = top
-        self.counts = _count_table(spark, state_path, day="date", word="string")
-        schema = "day date, word string, count bigint, rank int, revision int"
-        self.rankings = IncrementalTable(spark, f"{state_path}/rankings", schema, _last_revisions)
+        schema = "day date, word string, count bigint"
+        self.counts = IncrementalTable(spark, f"{state_path}/counts", schema, _merge_daily_counts)
+        self.rankings = IncrementalTable(
+            spark, f"{state_path}/rankings", f"{schema}, rank int, revision int", _last_revisions
+        )
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         dated = arrivals.select(F.to_date("posted_at").alias("day"), "value")
@@ -102,6 +104,10 @@ class DailyTopWords(StreamJob):
         return self.rankings.read().drop("revision")
 
 
+def _merge_daily_counts(counts: DataFrame) -> DataFrame:
+    return sum_counts(counts, "day", "word").sortWithinPartitions("day")
+
+
 def _last_revisions(rankings: DataFrame) -> DataFrame:
     is_last = F.col("revision") == F.max("revision").over(Window.partitionBy("day"))
     return rankings.withColumn("is_last", is_last).where("is_last").drop("is_last")
