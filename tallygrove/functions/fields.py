@@ -48,7 +48,7 @@ def strip_suffix(cell: Column, suffix: str) -> Column:
 
 
 def position_in(cell: Column, values: Sequence[str]) -> Column:
-    """The cell's 0-based position among `values` as a double; null if it is not there."""
+    """The cell's position among `values`, counted from 1; 0 if it is null or not among them."""
     # One JSON literal, which Spark folds into an array, is far quicker to build than one per value.
     known = F.from_json(F.lit(json.dumps(list(values))), "array<string>")
-    return F.nullifzero(F.array_position(known, cell)) - 1.0
+    return F.zeroifnull(F.array_position(known, cell))

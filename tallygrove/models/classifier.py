@@ -13,17 +13,12 @@ from math import ceil
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler, VectorSlicer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.models.ensembles import Settings, Trees, first_trees
-from tallygrove.operators.encoding import (
-    assemble_features,
-    declared_label,
-    field_cells,
-    inline_code,
-)
+from tallygrove.operators.encoding import declared_label, field_cells, inline_code
 from tallygrove.operators.frequencies import most_frequent
 from tallygrove.operators.projection import with_computed_once
 from tallygrove.operators.ranking import by_falling, top_k_per_group
@@ -47,18 +42,31 @@ class Featurizer:
     values: Mapping[str, Sequence[str]]
 
     @cached_property
-    def _slots(self) -> list[Column | str]:
+    def _slots(self) -> Column:
         codes = [inline_code(field, self.values[field]) for field in self.spec.categorical]
-        return [*self.spec.numeric, *codes]
+        return F.array(*self.spec.numeric, *codes).alias("features")
+
+    def encode(self, records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The `keep` columns, `label` if the records have one, and `features` as an array."""
+        label = [declared_label(self.spec)] if self.spec.label in records.columns else []
+        return records.select(*keep, *label, self._slots)
+
+    def vectorize(self, encoded: DataFrame) -> DataFrame:
+        """Turn `features` into vectors whose categorical slots are marked as unordered.
+
+        The vectors are always dense: a tree reads single slots, which is slow in a sparse one.
+        """
+        slots = [{"idx": slot, "name": name} for slot, name in enumerate(self.spec.features)]
+        n_numeric = len(self.spec.numeric)
+        nominal = [s | {"num_vals": len(self.values[s["name"]]) + 1} for s in slots[n_numeric:]]
+        attributes = {"numeric": slots[:n_numeric], "nominal": nominal}
+        return encoded.withColumn("features", array_to_vector("features")).withMetadata(
+            "features", {"ml_attr": {"attrs": attributes, "num_attrs": len(slots)}}
+        )
 
     def transform(self, records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """The `keep` columns as they are, `label` if the records have one, and `features`."""
-        carried = list(keep)
-        if self.spec.label in records.columns:
-            carried.append(declared_label(self.spec))
-        # In a struct, a kept category does not clash with its code of the same name.
-        encoded = records.select(F.struct(*carried).alias("_carried"), *self._slots)
-        return assemble_features(encoded, self.spec).select("_carried.*", "features")
+        """`encode`, then `vectorize`."""
+        return self.vectorize(self.encode(records, keep))
 
 
 @dataclass(frozen=True)
@@ -79,7 +87,11 @@ class Classifier:
     def predict(self, records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The `keep` columns, `label` if the records have one, `score`, which is the probability
         of the positive class, and `prediction`, which is 1 above 0.5. Works on streams too."""
-        scored = with_score(self.featurizer.transform(records, keep), self.trees)
+        return self.predict_encoded(self.featurizer.encode(records, keep))
+
+    def predict_encoded(self, encoded: DataFrame) -> DataFrame:
+        """`predict` for rows that `Featurizer.encode` has made."""
+        scored = with_score(self.featurizer.vectorize(encoded), self.trees)
         return with_prediction(scored.drop("features"))
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -127,7 +139,7 @@ class TrainingSet:
         Bootstrap samples depend on where a row lies, so rows are placed by `line_id`, sorted and
         checkpointed. A fit then gives the same trees however the input was split, and also after
         an executor is lost. Sorting by content makes neighbours take the same paths through the
-        trees, which saves about a fifth of a forest's fitting time.
+        trees, which saves about a quarter of a forest's fitting time.
         """
         spec = with_two_classes(spec, records)
         values, n_records = _frequent_values(records, spec, max_bins - 1)
@@ -136,10 +148,11 @@ class TrainingSet:
         featurizer = Featurizer(spec, values)
         cores = records.sparkSession.sparkContext.defaultParallelism
         n_tasks = _task_count(n_records, min(cores, ceil(2 * cores / concurrent_fits)))
-        placed = records.repartition(n_tasks, "line_id").sortWithinPartitions(
-            *spec.categorical, *spec.numeric, spec.label
-        )
-        return cls(featurizer, materialize(featurizer.transform(placed)), n_records)
+        encoded = featurizer.encode(records, ["line_id"]).repartition(n_tasks, "line_id")
+        slots = [spec.features.index(name) for name in spec.categorical + spec.numeric]
+        placed = encoded.sortWithinPartitions(*[F.get("features", i) for i in slots], "label")
+        vectors = featurizer.vectorize(placed.select("label", "features"))
+        return cls(featurizer, materialize(vectors), n_records)
 
     def restricted_to(self, features: Sequence[str]) -> "TrainingSet":
         """The same records with only some of their features, without encoding them again."""

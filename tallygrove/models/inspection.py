@@ -1,6 +1,5 @@
 """What a fitted classifier has learned, as tables."""
 
-from collections.abc import Mapping
 from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +13,7 @@ from tallygrove.operators.curves import area_under_roc, f_measure, roc_points, t
 from tallygrove.operators.encoding import field_cells
 from tallygrove.operators.ranking import with_running_sums
 from tallygrove.operators.sketches import quantile_cuts
-from tallygrove.session import materialize, small_table
+from tallygrove.session import materialize, shuffle_partitions, small_table
 
 
 def model_params(spark: SparkSession, classifier: Classifier) -> DataFrame:
@@ -97,35 +96,37 @@ def partial_dependence(classifier: Classifier, records: DataFrame, n_bins: int =
     Importances say how much a numeric feature matters; this shows in which direction. The values
     tried are the feature's extremes and the cuts between its `n_bins` equally filled bins.
     """
-    features = classifier.spec.numeric
-    cuts = quantile_cuts(records, features, n_bins, with_extremes=True)
-    trials = cuts.select("feature", "cut_value").distinct().collect()
+    spec, records = classifier.spec, materialize(records)
+    cuts = quantile_cuts(records, spec.numeric, n_bins, with_extremes=True)
+    trials = [
+        F.struct(*map(F.lit, (name, spec.features.index(name), value)))
+        for name, value in cuts.select("feature", "cut_value").distinct().collect()
+    ]
     if not trials:
         raise ValueError("partial dependence needs records")
-    each_trial = F.stack(F.lit(len(trials)), *[F.lit(cell) for trial in trials for cell in trial])
-    variants = _replace_named_feature(
-        records.select("*", each_trial.alias("feature", "value")),
-        dict.fromkeys(features, F.col("value")),
+    variants = classifier.featurizer.encode(records).select(
+        "features", F.inline(F.array(*trials)).alias("feature", "slot", "value")
     )
     return (
-        classifier.predict(variants, ["feature", "value"])
+        _predict_with_slot_replaced(classifier, variants, F.col("value"))
         .groupBy("feature", "value")
         .agg(F.count("*").alias("n_records"), F.avg("score").alias("mean_score"))
     )
 
 
-def _replace_named_feature(variants: DataFrame, replacements: Mapping[str, Column]) -> DataFrame:
-    """In each row, replace the one feature that its `feature` column names."""
-    return variants.withColumns(
-        {
-            name: F.when(F.col("feature") == name, replacement).otherwise(F.col(name))
-            for name, replacement in replacements.items()
-        }
-    )
+def _predict_with_slot_replaced(
+    classifier: Classifier, encoded: DataFrame, replacement: Column
+) -> DataFrame:
+    """Score encoded rows after replacing the one feature that each row's `slot` names."""
+    slots = [
+        F.when(F.col("slot") == slot, replacement).otherwise(F.get("features", slot))
+        for slot in range(len(classifier.spec.features))
+    ]
+    return classifier.predict_encoded(encoded.withColumn("features", F.array(*slots)))
 
 
-def with_donors(records: DataFrame, columns: list[str], seed: int) -> DataFrame:
-    """Add `_donor`, a struct with the `columns` of another record; each record donates once.
+def with_donors(records: DataFrame, column: str, seed: int) -> DataFrame:
+    """Add `donated`, the `column` of another record; each record donates exactly once.
 
     Records are put in a random circle by a hash of their `line_id` and take from their neighbour.
     That is a permutation of the whole table, made with one sort and a one-to-one join.
@@ -133,7 +134,7 @@ def with_donors(records: DataFrame, columns: list[str], seed: int) -> DataFrame:
     shuffled = records.withColumns({"_lot": F.xxhash64("line_id", F.lit(seed)), "_seats": F.lit(1)})
     seated = with_running_sums(shuffled, ["_lot", "line_id"], ["_seats"])
     seat, n_seats = F.col("running__seats"), F.col("total__seats")
-    donors = seated.select((seat % n_seats + 1).alias("_seat"), F.struct(*columns).alias("_donor"))
+    donors = seated.select((seat % n_seats + 1).alias("_seat"), F.col(column).alias("donated"))
     return seated.select(*records.columns, seat.alias("_seat")).join(donors, "_seat").drop("_seat")
 
 
@@ -144,13 +145,15 @@ def permutation_importance(classifier: Classifier, records: DataFrame, seed: int
     `rank` goes by falling `auc_drop`, ties by name.
     """
     features = classifier.spec.features
-    each_feature = F.explode(F.lit([None, *features]))
-    variants = _replace_named_feature(
-        with_donors(records, features, seed).withColumn("feature", each_feature),
-        {name: F.col("_donor")[name] for name in features},
+    encoded = materialize(classifier.featurizer.encode(records, ["line_id"]))
+    # Few bytes turn into much work here, which Spark cannot see when it sizes the tasks.
+    paired = with_donors(encoded, "features", seed).repartition(
+        shuffle_partitions(records.sparkSession), "line_id"
     )
-    areas = measure(classifier.predict(variants, ["feature"]), "auc", ["feature"]).collect()
-    auc = {row["feature"]: row["value"] for row in areas}
+    variants = paired.withColumn("slot", F.explode(F.lit([None, *range(len(features))])))
+    scored = _predict_with_slot_replaced(classifier, variants, F.get("donated", "slot"))
+    areas = measure(scored, "auc", ["slot"]).collect()
+    auc = {None if slot is None else features[slot]: area for slot, _, area in areas}
     if auc.get(None) is None:
         raise ValueError("permutation importance needs records of both classes")
     drops = {name: auc[None] - auc[name] for name in features}

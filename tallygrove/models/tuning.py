@@ -180,6 +180,8 @@ class CrossValidation:
             fold, max_bins = key
             fitting, held_out = split_fold(records, fold, self.n_folds)
             training = TrainingSet.prepare(fitting, spec, max_bins, concurrent_fits)
+            # Every task that scores has to unpack the models first, so few tasks are best.
+            held_out = held_out.coalesce(training.vectors.rdd.getNumPartitions())
             return training, materialize(training.featurizer.transform(held_out))
 
         keys = sorted({(fold, family[0].max_bins) for fold, family in fits})

@@ -56,13 +56,15 @@ def inline_code(field: str, values: Sequence[str]) -> Column:
 
     The column is marked as nominal, which makes trees treat the codes as unordered.
     """
-    code = F.coalesce(position_in(F.col(field), values), F.lit(float(len(values))))
-    return code.alias(field, metadata=_nominal(len(values) + 1))
+    n_codes = len(values) + 1
+    # Position 0, which missing and unseen values have, wraps around to the last code.
+    code = F.pmod(position_in(F.col(field), values) - 1, F.lit(n_codes)).cast("double")
+    return code.alias(field, metadata=_nominal(n_codes))
 
 
 def declared_label(spec: TableSpec) -> Column:
     """`label`: the position of a record's class among the spec's classes."""
-    code = position_in(F.col(spec.label), spec.classes)
+    code = F.nullifzero(position_in(F.col(spec.label), spec.classes)) - 1.0
     return code.alias("label", metadata=_nominal(len(spec.classes)))
 
 

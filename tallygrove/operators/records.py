@@ -3,7 +3,8 @@
 Columns beside `value`, such as line ids, are carried along.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import cache
 from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame
@@ -67,20 +68,9 @@ def validate(lines: DataFrame, spec: TableSpec) -> DataFrame:
     For the last two, `field` names the field at fault.
     """
     fields = _with_typed_cells(lines, spec)
-    faults = [F.when(F.isnull(name), name) for name in spec.numeric]
     if spec.label:
         fields = fields.withColumn(spec.label, label_class(spec))
-        faults.append(F.when(is_valid_class(F.col(spec.label), spec), None).otherwise(spec.label))
-    bad_field = F.coalesce(*faults) if faults else F.lit(None).cast("string")
-    is_short = F.isnull(F.get(_CELLS, len(spec.fields) - 1))
-    reason = (
-        F.when(is_short, "too_few_fields")
-        .when(F.isnull(bad_field), None)
-        .when(bad_field == spec.label, "bad_label")
-        .otherwise("bad_number")
-    )
-    verdict = {"reason": reason, "field": F.when(~is_short, bad_field)}
-    return with_computed_once(fields, verdict).drop(_CELLS)
+    return with_computed_once(fields, _fault_columns(spec)).drop(_CELLS)
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -115,9 +105,33 @@ def _with_cells(lines: DataFrame, n_fields: int, delimiter: str) -> DataFrame:
 
 
 def _with_typed_cells(lines: DataFrame, spec: TableSpec) -> DataFrame:
-    fields = {
+    cells = _with_cells(lines, len(spec.fields), spec.delimiter)
+    return with_computed_once(cells, _field_columns(spec))
+
+
+# Building these wide expressions takes about half a second, which a stream would pay per batch.
+
+
+@cache
+def _field_columns(spec: TableSpec) -> Mapping[str, Column]:
+    cells = {
         name: null_if_marked(F.get(_CELLS, position), spec.missing_markers)
         for position, name in enumerate(spec.names)
     }
-    fields |= {name: parse_decimal(fields[name]) for name in spec.numeric}
-    return with_computed_once(_with_cells(lines, len(fields), spec.delimiter), fields)
+    return cells | {name: parse_decimal(cells[name]) for name in spec.numeric}
+
+
+@cache
+def _fault_columns(spec: TableSpec) -> Mapping[str, Column]:
+    faults = [F.when(F.isnull(name), name) for name in spec.numeric]
+    if spec.label:
+        faults.append(F.when(is_valid_class(F.col(spec.label), spec), None).otherwise(spec.label))
+    bad_field = F.coalesce(*faults) if faults else F.lit(None).cast("string")
+    is_short = F.isnull(F.get(_CELLS, len(spec.fields) - 1))
+    reason = (
+        F.when(is_short, "too_few_fields")
+        .when(F.isnull(bad_field), None)
+        .when(bad_field == spec.label, "bad_label")
+        .otherwise("bad_number")
+    )
+    return {"reason": reason, "field": F.when(~is_short, bad_field)}

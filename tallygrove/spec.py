@@ -21,7 +21,7 @@ class Role(StrEnum):
     PASS_THROUGH = "pass_through"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TableSpec:
     """Names, roles and text conventions of a table.
 
@@ -55,6 +55,13 @@ class TableSpec:
             if reserved or not name or name.startswith("_") or set(name) & set(".`"):
                 raise ValueError(f"{name!r} cannot be the name of a field")
 
+    def __eq__(self, other: object) -> bool:
+        """Unlike equality of mappings, this takes the order of the fields into account."""
+        return isinstance(other, TableSpec) and self.to_json() == other.to_json()
+
+    def __hash__(self) -> int:
+        return hash(self.to_json())
+
     def named(self, role: Role) -> list[str]:
         """The fields that have `role`, in file order."""
         return [name for name, field_role in self.fields.items() if field_role == role]

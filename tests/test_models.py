@@ -195,7 +195,7 @@ def test_a_resumed_search_fits_only_what_is_missing(fruit, tmp_path, fits):
 
 
 def test_donors_are_a_permutation_of_the_whole_table(fruit, many_partitions):
-    pairs = inspection.with_donors(fruit, ["line_id"], seed=1).select("line_id", "_donor.line_id")
+    pairs = inspection.with_donors(fruit, "line_id", seed=1).select("line_id", "donated")
     takers, donors = zip(*pairs.collect(), strict=True)
     assert sorted(takers) == sorted(donors) == list(range(-50, 350))
     assert abs(np.corrcoef(takers, donors)[0, 1]) < 0.15

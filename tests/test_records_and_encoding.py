@@ -1,5 +1,7 @@
 """Specs, parsing and category codes. The damaged lines are made up for the tests."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.ml.feature import StringIndexer
@@ -30,6 +32,7 @@ def test_spec_survives_json_with_its_field_order():
     copy = TableSpec.from_json(CENSUS.to_json())
     assert copy == CENSUS
     assert copy.names == CENSUS.names
+    assert replace(CENSUS, fields=dict(reversed(CENSUS.fields.items()))) != CENSUS
     assert PETS.features == ["weight-kg", "kind"]
 
 
