@@ -62,13 +62,14 @@ _ARGUMENTS = {
     "--metric": {"choices": METRICS, "default": "auc"},
     "--interval": {"help": 'keep running, with a batch every "1 minute" or the like'},
     "--max-batch-bytes": {"type": int, "help": "cut a backlog into batches of this size"},
+    "--partitions": {"type": int, "help": "of shuffles and state; fixed by the first run"},
     "--output": {"help": "save the whole result here instead of showing its first rows"},
     "--format": {"choices": ["parquet", "csv", "json", "orc"], "default": "parquet"},
 }
 _STOP_LIST = ("--language", "--stop-words")
 _PARSING = ("--spec", "--on-malformed")
 _SEARCH = ("--family", "--grid", "--metric")
-_STREAM = ("inbox", "state", "--interval", "--max-batch-bytes")
+_STREAM = ("inbox", "state", "--interval", "--max-batch-bytes", "--partitions")
 
 _SHOWN_ROWS = 100
 
@@ -110,8 +111,12 @@ def _grid(family: str, options: dict | None) -> Sequence[ensembles.Settings]:
 
 
 def _follow(job: StreamJob, args: Namespace) -> DataFrame:
-    job.start(args.inbox, args.interval, args.max_batch_bytes).awaitTermination()
-    return job.result()
+    return job.catch_up(
+        args.inbox,
+        interval=args.interval,
+        max_batch_bytes=args.max_batch_bytes,
+        partitions=args.partitions,
+    )
 
 
 @_command("letters", "input")

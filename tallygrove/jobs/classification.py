@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.functions.metrics import Confusion
-from tallygrove.models.classifier import Classifier, fit_classifier
+from tallygrove.models.classifier import Classifier
 from tallygrove.models.ensembles import (
     BOOSTING_GRID,
     DEFAULT_FOREST,
@@ -17,6 +17,7 @@ from tallygrove.models.ensembles import (
     Settings,
 )
 from tallygrove.models.inspection import curve_report, feature_importances, model_params
+from tallygrove.models.training import fit_classifier
 from tallygrove.models.tuning import CrossValidation, Tuned, measure
 from tallygrove.operators.comparison import compare_models
 from tallygrove.operators.intake import newest_versions, validate_messages

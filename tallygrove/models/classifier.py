@@ -1,36 +1,24 @@
-"""Fitting a binary classifier on typed records, scoring with it, and saving it.
+"""A fitted binary classifier: scoring with it, saving it and loading it.
 
-Records hold a `line_id` and the spec's fields as `parse_records` returns them. A classifier
-carries its own category codes, so it scores records that were never encoded.
+It carries its own spec and category codes, so it scores typed records that were never encoded.
 """
 
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
-from math import ceil
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
-from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrove.models.ensembles import Settings, Trees, first_trees
-from tallygrove.operators.encoding import declared_label, field_cells, inline_code
-from tallygrove.operators.frequencies import most_frequent
+from tallygrove.models.ensembles import Trees, first_trees
+from tallygrove.operators.encoding import declared_label, inline_code
 from tallygrove.operators.projection import with_computed_once
-from tallygrove.operators.ranking import by_falling, top_k_per_group
-from tallygrove.session import materialize
 from tallygrove.sources.storage import create_file, read_file
 from tallygrove.spec import TableSpec
 
-# Every task builds and ships a full set of histograms for each tree level, so tiny tasks waste
-# time; huge ones do not stay cached.
-_MIN_ROWS_PER_TASK = 5_000
-MAX_ROWS_PER_TASK = 250_000
-
 _TREE_TYPES = {"forest": RandomForestClassificationModel, "boosting": GBTClassificationModel}
 
 
@@ -120,110 +108,3 @@ def with_score(vectors: DataFrame, trees: Trees, output: str = "score") -> DataF
 def with_prediction(scored: DataFrame) -> DataFrame:
     """Add the more probable class; a tie goes to class 0."""
     return scored.withColumn("prediction", (F.col("score") > 0.5).cast("double"))
-
-
-@dataclass(frozen=True)
-class TrainingSet:
-    """Records encoded once, for any number of fits."""
-
-    featurizer: Featurizer
-    vectors: DataFrame
-    n_records: int
-
-    @classmethod
-    def prepare(
-        cls, records: DataFrame, spec: TableSpec, max_bins: int, concurrent_fits: int = 1
-    ) -> "TrainingSet":
-        """Learn category codes from `records` alone and store their feature vectors.
-
-        Bootstrap samples depend on where a row lies, so rows are placed by `line_id`, sorted and
-        checkpointed. A fit then gives the same trees however the input was split, and also after
-        an executor is lost. Sorting by content makes neighbours take the same paths through the
-        trees, which saves about a quarter of a forest's fitting time.
-        """
-        spec = with_two_classes(spec, records)
-        values, n_records = _frequent_values(records, spec, max_bins - 1)
-        if not n_records:
-            raise ValueError("there are no usable records to fit a model on")
-        featurizer = Featurizer(spec, values)
-        cores = records.sparkSession.sparkContext.defaultParallelism
-        n_tasks = _task_count(n_records, min(cores, ceil(2 * cores / concurrent_fits)))
-        encoded = featurizer.encode(records, ["line_id"]).repartition(n_tasks, "line_id")
-        slots = [spec.features.index(name) for name in spec.categorical + spec.numeric]
-        placed = encoded.sortWithinPartitions(*[F.get("features", i) for i in slots], "label")
-        vectors = featurizer.vectorize(placed.select("label", "features"))
-        return cls(featurizer, materialize(vectors), n_records)
-
-    def restricted_to(self, features: Sequence[str]) -> "TrainingSet":
-        """The same records with only some of their features, without encoding them again."""
-        slots = self.featurizer.spec.features
-        spec = self.featurizer.spec.ignoring(set(slots) - set(features))
-        indices = [slots.index(name) for name in spec.features]
-        slicer = VectorSlicer(inputCol="features", outputCol="sliced", indices=indices)
-        vectors = slicer.transform(self.vectors).select("label", F.col("sliced").alias("features"))
-        return TrainingSet(replace(self.featurizer, spec=spec), vectors, self.n_records)
-
-    def fit(self, settings: Settings) -> Classifier:
-        """Fit one model. It computes only the probability, since each further output of a
-        `pyspark.ml` model costs another conversion of every row."""
-        estimator = settings.estimator().setRawPredictionCol("").setPredictionCol("")
-        trees = estimator.fit(self.vectors)
-        return Classifier(self.featurizer, trees).truncated(settings.size)
-
-
-def _task_count(n_records: int, cores: int) -> int:
-    """Whole waves of tasks on `cores`, or less than one wave if the tasks would be tiny."""
-    waves = ceil(n_records / (cores * MAX_ROWS_PER_TASK))
-    return min(waves * cores, ceil(n_records / _MIN_ROWS_PER_TASK))
-
-
-def with_two_classes(spec: TableSpec, records: DataFrame) -> TableSpec:
-    """The spec, checked for fitting on `records`. If it declares no classes, they are taken from
-    the records, and the rarer one becomes the positive class."""
-    spec.require_columns(records.columns)
-    if spec.label and not spec.classes:
-        head = most_frequent(records.groupBy(spec.label).count(), spec.label, 3).orderBy("rank")
-        spec = replace(spec, classes=[row[spec.label] for row in head.collect()])
-    if not spec.label or len(spec.classes) != 2:
-        raise ValueError(f"a classifier needs a label with two classes, not {spec.classes}")
-    return spec
-
-
-def _frequent_values(
-    records: DataFrame, spec: TableSpec, limit: int
-) -> tuple[dict[str, list[str]], int]:
-    """Each categorical field's `limit` most frequent values, and the number of records.
-
-    A tree has one bin per code. If a field has more values than there are bins, the rarest share
-    the code of missing and unseen values; that also bounds what is collected here.
-    """
-    cells = field_cells(records, [*spec.categorical, spec.label])
-    counts = cells.where(F.col("value").isNotNull()).groupBy("field", "value").count()
-    head = top_k_per_group(counts, ["field"], by_falling("count", "value"), max(limit, 2)).collect()
-    head.sort(key=lambda row: row["rank"])
-    values = {
-        field: [row["value"] for row in head if row["field"] == field][:limit]
-        for field in spec.categorical
-    }
-    return values, sum(row["count"] for row in head if row["field"] == spec.label)
-
-
-def fit_classifier(records: DataFrame, spec: TableSpec, settings: Settings) -> Classifier:
-    """Fit a random forest or boosted trees, as `settings` say, on all of `records`."""
-    return TrainingSet.prepare(materialize(records), spec, settings.max_bins).fit(settings)
-
-
-def build_pipeline(spec: TableSpec, settings: Settings) -> Pipeline:
-    """The same encoding and model as an unfitted `pyspark.ml` pipeline, for use with other tools.
-
-    Its indexer collects whole dictionaries, so every field must have fewer values than bins.
-    """
-    codes = [f"{field}_code" for field in spec.categorical]
-    return Pipeline(
-        stages=[
-            StringIndexerModel.from_labels(list(spec.classes), spec.label, "label"),
-            StringIndexer(inputCols=spec.categorical, outputCols=codes, handleInvalid="keep"),
-            VectorAssembler(inputCols=spec.numeric + codes, outputCol="features"),
-            settings.estimator(),
-        ]
-    )

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.functions.metrics import Confusion
-from tallygrove.models.classifier import Classifier, TrainingSet
+from tallygrove.models.classifier import Classifier
+from tallygrove.models.training import TrainingSet
 from tallygrove.models.tuning import measure
 from tallygrove.operators.confusion import confusion_counts
 from tallygrove.operators.curves import area_under_roc, f_measure, roc_points, threshold_counts
 from tallygrove.operators.encoding import field_cells
-from tallygrove.operators.ranking import with_running_sums
+from tallygrove.operators.ranking import by_falling, top_k, with_running_sums
 from tallygrove.operators.sketches import quantile_cuts
 from tallygrove.session import materialize, shuffle_partitions, small_table
 
@@ -153,16 +154,12 @@ def permutation_importance(classifier: Classifier, records: DataFrame, seed: int
     variants = paired.withColumn("slot", F.explode(F.lit([None, *range(len(features))])))
     scored = _predict_with_slot_replaced(classifier, variants, F.get("donated", "slot"))
     areas = measure(scored, "auc", ["slot"]).collect()
-    auc = {None if slot is None else features[slot]: area for slot, _, area in areas}
-    if auc.get(None) is None:
-        raise ValueError("permutation importance needs records of both classes")
-    drops = {name: auc[None] - auc[name] for name in features}
-    rows = [
-        (name, areas[0]["n_rows"], auc[None], auc[name], drops[name], rank)
-        for rank, name in enumerate(sorted(features, key=lambda name: (-drops[name], name)), 1)
-    ]
-    schema = (
-        "feature string, n_test bigint, base_auc double, shuffled_auc double, auc_drop double, "
-        "rank int"
+    n_test = areas[0]["n_rows"] if areas else 0
+    auc = {row["slot"]: row["value"] for row in areas}
+    results = small_table(
+        records.sparkSession,
+        [(name, n_test, auc.get(None), auc.get(slot)) for slot, name in enumerate(features)],
+        "feature string, n_test bigint, base_auc double, shuffled_auc double",
     )
-    return small_table(records.sparkSession, rows, schema)
+    drops = results.withColumn("auc_drop", F.col("base_auc") - F.col("shuffled_auc"))
+    return top_k(drops, by_falling("auc_drop", "feature"), len(features))

@@ -3,7 +3,7 @@
 import hashlib
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import astuple, fields
+from dataclasses import astuple, fields, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,9 +64,9 @@ def resume_search(
 
 
 def _fingerprint(records: DataFrame, validation: CrossValidation, grid: Sequence[Settings]) -> str:
-    """A digest of all that the results depend on. The order of records does not enter it."""
+    """A digest of all that the results depend on. Row order and parallelism do not count."""
     # JSON keeps track of which field is null; hashing the columns directly would not.
     row_hash = F.xxhash64(F.to_json(F.struct("line_id", *validation.spec.names)))
     count, checksum = records.agg(F.count("*"), F.sum(row_hash.cast("decimal(38, 0)"))).first()
-    parts = [count, checksum, validation.spec.to_json(), validation.metric, validation.n_folds]
-    return hashlib.sha256(repr([*parts, *sorted(set(map(repr, grid)))]).encode()).hexdigest()
+    settings = [repr(replace(validation, parallelism=1)), *sorted(set(map(repr, grid)))]
+    return hashlib.sha256(repr([count, checksum, *settings]).encode()).hexdigest()

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.functions.metrics import Confusion
-from tallygrove.models.classifier import Classifier, TrainingSet, with_two_classes
+from tallygrove.models.classifier import Classifier
 from tallygrove.models.ensembles import Boosting, Settings
 from tallygrove.models.inspection import importance_by_feature, loss_history
+from tallygrove.models.training import TrainingSet, with_two_classes
 from tallygrove.models.tuning import fold_of, measure, split_fold
 from tallygrove.operators.confusion import CELLS, confusion_counts
 from tallygrove.operators.curves import apply_threshold, best_threshold, f_measure, threshold_counts

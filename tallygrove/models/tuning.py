@@ -15,15 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.functions.metrics import SUMMARY_METRICS, Confusion
-from tallygrove.models.classifier import (
-    MAX_ROWS_PER_TASK,
-    Classifier,
-    TrainingSet,
-    with_prediction,
-    with_score,
-    with_two_classes,
-)
+from tallygrove.models.classifier import Classifier, with_prediction, with_score
 from tallygrove.models.ensembles import Settings
+from tallygrove.models.training import TrainingSet, room_for_fits, with_two_classes
 from tallygrove.operators.confusion import confusion_counts
 from tallygrove.operators.curves import roc_auc, threshold_counts
 from tallygrove.session import materialize, run_concurrently, small_table
@@ -35,15 +29,20 @@ METRICS = ("auc", "accuracy", "weighted_f1", "weighted_precision")
 _SQL_TYPES = {int: "int", float: "double", str: "string"}
 
 
-def fold_of(n_folds: int) -> Column:
-    """The fold in which a record is held out. It depends on `line_id` alone, so every candidate
-    and every rerun sees the same folds."""
-    return F.pmod("line_id", F.lit(n_folds)).cast("int")
+def fold_of(n_folds: int, hashed: bool = False) -> Column:
+    """The fold in which a record is held out: its `line_id` modulo the number of folds.
+
+    So every candidate and every rerun sees the same folds. With `hashed`, the id is hashed first,
+    which gives even folds whatever pattern the ids follow.
+    """
+    return F.pmod(F.xxhash64("line_id") if hashed else "line_id", F.lit(n_folds)).cast("int")
 
 
-def split_fold(records: DataFrame, fold: int, n_folds: int) -> tuple[DataFrame, DataFrame]:
+def split_fold(
+    records: DataFrame, fold: int, n_folds: int, hashed: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """The fitting and the held-out records of a fold."""
-    is_held_out = fold_of(n_folds) == fold
+    is_held_out = fold_of(n_folds, hashed) == fold
     return records.where(~is_held_out), records.where(is_held_out)
 
 
@@ -61,7 +60,7 @@ def measure(scored: DataFrame, metric: str, by: Sequence[str] = ()) -> DataFrame
 class FoldFit(NamedTuple):
     """One fit, the candidates that it serves, and their `(label, size, score)` on held-out rows."""
 
-    family: Sequence[Settings]
+    candidates: Sequence[Settings]
     fold: int
     n_fit: int
     scores: DataFrame
@@ -121,6 +120,7 @@ class CrossValidation:
     """How candidates are evaluated.
 
     Attributes:
+        hashed_folds: whether line ids are hashed before they choose a fold; see `fold_of`.
         parallelism: the most fits that run at once. Tree levels are short jobs with pauses
             between them, which other fits can fill. But each running fit caches its own copy of
             the records, so fewer run as the records come to fill the cluster by themselves.
@@ -129,6 +129,7 @@ class CrossValidation:
     spec: TableSpec
     metric: str = "auc"
     n_folds: int = 3
+    hashed_folds: bool = True
     parallelism: int = 9
 
     def __post_init__(self) -> None:
@@ -167,35 +168,34 @@ class CrossValidation:
         # Settled before the folds are cut, so that the positive class is the same in all.
         spec = with_two_classes(self.spec, records)
         fits = [
-            (fold, family)
+            (fold, group)
             for fold, candidates in candidates_by_fold.items()
-            for family in share_fits(candidates, len(spec.features))
+            for group in share_fits(candidates, len(spec.features))
         ]
         # The longest fits go first so that none is left running alone at the end.
         fits.sort(key=lambda fit: fit[1][0].size * fit[1][0].max_depth, reverse=True)
-        room = spark.sparkContext.defaultParallelism * MAX_ROWS_PER_TASK // max(records.count(), 1)
-        concurrent_fits = max(1, min(self.parallelism, len(fits), room))
+        concurrent_fits = min(self.parallelism, max(len(fits), 1), room_for_fits(records))
 
         def prepare(key: tuple[int, int]) -> tuple[TrainingSet, DataFrame]:
             fold, max_bins = key
-            fitting, held_out = split_fold(records, fold, self.n_folds)
+            fitting, held_out = split_fold(records, fold, self.n_folds, self.hashed_folds)
             training = TrainingSet.prepare(fitting, spec, max_bins, concurrent_fits)
             # Every task that scores has to unpack the models first, so few tasks are best.
             held_out = held_out.coalesce(training.vectors.rdd.getNumPartitions())
             return training, materialize(training.featurizer.transform(held_out))
 
-        keys = sorted({(fold, family[0].max_bins) for fold, family in fits})
+        keys = sorted({(fold, group[0].max_bins) for fold, group in fits})
         prepared = dict(zip(keys, run_concurrently(spark, prepare, keys), strict=True))
 
-        def fit_family(fit: tuple[int, list[Settings]]) -> FoldFit:
-            fold, family = fit
-            training, held_out = prepared[fold, family[0].max_bins]
-            scores = _score_sizes(training.fit(family[0]), {c.size for c in family}, held_out)
-            fitted = FoldFit(family, fold, training.n_records, materialize(scores))
+        def fit_group(fit: tuple[int, list[Settings]]) -> FoldFit:
+            fold, group = fit
+            training, held_out = prepared[fold, group[0].max_bins]
+            scores = _score_sizes(training.fit(group[0]), {c.size for c in group}, held_out)
+            fitted = FoldFit(group, fold, training.n_records, materialize(scores))
             on_fitted(fitted)
             return fitted
 
-        return run_concurrently(spark, fit_family, fits, concurrent_fits)
+        return run_concurrently(spark, fit_group, fits, concurrent_fits)
 
     def evaluate(self, fits: Sequence[FoldFit]) -> list[FoldResult]:
         """The metric of every candidate behind `fits`, all from one grouped query."""
@@ -205,7 +205,7 @@ class CrossValidation:
         return [
             FoldResult(member, fit.fold, fit.n_fit, *outcomes.get((number, member.size), (0, None)))
             for number, fit in enumerate(fits)
-            for member in fit.family
+            for member in fit.candidates
         ]
 
 
@@ -219,7 +219,7 @@ def _score_sizes(classifier: Classifier, sizes: set[int], vectors: DataFrame) ->
 
 def share_fits(candidates: Sequence[Settings], n_features: int) -> list[list[Settings]]:
     """Group the candidates that one fit can serve; each group starts with its largest member."""
-    families: dict[Settings, list[Settings]] = {}
+    groups: dict[Settings, list[Settings]] = {}
     for candidate in sorted(dict.fromkeys(candidates), key=lambda c: c.size, reverse=True):
-        families.setdefault(candidate.growth_rule(n_features), []).append(candidate)
-    return list(families.values())
+        groups.setdefault(candidate.growth_rule(n_features), []).append(candidate)
+    return list(groups.values())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallygrove.functions.metrics import is_class
 from tallygrove.operators.curves import score_counts
-from tallygrove.session import materialize, small_table
+from tallygrove.session import cached, materialize, small_table
 
 _MAX_PASSES = 200
 _STEP_TOLERANCE = 1e-9
@@ -41,12 +41,12 @@ def fit_logistic_curves(scored: DataFrame, models_per_pass: int = 10_000) -> Dat
     aggregate over the distinct scores that serves all models at once. Only a few numbers per model
     are collected and broadcast, and for no more than about `models_per_pass` models at a time.
     """
-    counts = materialize(score_counts(scored, ["model"]))
-    n_blocks = max(1, ceil(counts.select("model").distinct().count() / models_per_pass))
-    if n_blocks == 1:
-        return _fit_block(counts)
-    block = F.pmod(F.xxhash64("model"), F.lit(n_blocks))
-    curves = [materialize(_fit_block(counts.where(block == i))) for i in range(n_blocks)]
+    with cached(materialize(score_counts(scored, ["model"]))) as counts:
+        n_blocks = ceil(counts.select("model").distinct().count() / models_per_pass)
+        if n_blocks <= 1:
+            return _fit_block(counts)
+        block = F.pmod(F.xxhash64("model"), F.lit(n_blocks))
+        curves = [materialize(_fit_block(counts.where(block == i))) for i in range(n_blocks)]
     return reduce(DataFrame.union, curves)
 
 

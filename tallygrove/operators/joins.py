@@ -22,6 +22,7 @@ def join_lookup(
 
     The lookup is computed and measured first. If it is within `broadcast_limit` bytes it is
     broadcast and `rows` stay where they are; otherwise both are shuffled with hot keys split.
+    A hot key's rows are told apart by their other columns, so keep a row id among those.
     """
     lookup = materialize(lookup)
     if _size_in_bytes(lookup) <= broadcast_limit:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallygrove.jobs.classification import by_model, score_newest_versions, search_report
 from tallygrove.models import inspection, selection
-from tallygrove.models.classifier import Classifier, TrainingSet, fit_classifier
+from tallygrove.models.classifier import Classifier
 from tallygrove.models.ensembles import (
     BOOSTING_GRID,
     DEFAULT_BOOSTING,
@@ -14,6 +14,7 @@ from tallygrove.models.ensembles import (
     Settings,
 )
 from tallygrove.models.resumable import resume_search
+from tallygrove.models.training import TrainingSet, fit_classifier
 from tallygrove.models.tuning import CrossValidation, split_fold
 from tallygrove.operators.curves import roc_points, threshold_counts
 from tallygrove.operators.projection import rename_columns
@@ -107,7 +108,8 @@ def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resumable_forest_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest search in two instalments: the first does fold 0, the second what is missing."""
-    records, validation = _stored_records(spark, data_dir), CrossValidation(CENSUS)
+    records = _stored_records(spark, data_dir)
+    validation = CrossValidation(CENSUS, hashed_folds=False)
     grid = [forest for forest in FOREST_GRID if forest.feature_subset == "auto"]
     path = scratch_path(spark, "forest-search")
     resume_search(records, validation, grid, path, folds=[0])

@@ -9,7 +9,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrove.session import small_table
-from tallygrove.sources.storage import create_file, list_names
+from tallygrove.sources.storage import count_entries, create_file, list_names
 
 # Every 8th batch is merged with the 7 before it, every 64th with the 63 before it, and so on.
 # So both the folders that a reader opens and the rewrites of a row grow only logarithmically.
@@ -82,6 +82,8 @@ class IncrementalTable:
                 rows = self._merge(rows.unionByName(self._scan(absorbed)))
             commit = _Commit(number, first, uuid.uuid4().hex, batch)
             rows.write.parquet(self._data_path(commit.folder))
+            if count_entries(self._spark, f"{self._path}/commits") != len(self._commits):
+                raise RuntimeError(f"another writer has changed {self._path} since it was opened")
             create_file(self._spark, f"{self._path}/commits/{commit.marker()}")
             self._commits = [*self._commits, commit]
             return True
@@ -100,7 +102,7 @@ class IncrementalTable:
 
     def _read_commits(self) -> list[_Commit]:
         markers = list_names(self._spark, f"{self._path}/commits")
-        commits = [_Commit.from_marker(name) for name in markers if name.endswith(".done")]
+        commits = [_Commit.from_marker(marker) for marker in markers]
         if [commit.number for commit in commits] != list(range(1, len(commits) + 1)):
             raise RuntimeError(f"{self._path} has lost a commit or had two writers at once")
         return commits

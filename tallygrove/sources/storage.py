@@ -16,6 +16,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def count_entries(spark: SparkSession, folder: str) -> int:
+    """`len(list_names(...))` without fetching the names."""
+    file_system, location = _locate(spark, folder)
+    return len(file_system.listStatus(location)) if file_system.exists(location) else 0
+
+
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small new file; fail if it exists."""
     file_system, location = _locate(spark, path)

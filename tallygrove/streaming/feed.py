@@ -46,18 +46,29 @@ class StreamJob(ABC):
         """The job's main table as of the last finished batch."""
 
     def start(
-        self, input_path: str, interval: str | None = None, max_batch_bytes: int | None = None
+        self,
+        input_path: str,
+        interval: str | None = None,
+        max_batch_bytes: int | None = None,
+        partitions: int | None = None,
     ) -> StreamingQuery:
         """Continue from the saved progress.
 
-        With an `interval` such as "1 minute" the query keeps running; without, it ends when the
-        files that are there now are done. `max_batch_bytes` cuts a backlog into several batches.
+        Args:
+            interval: keep running, with a batch every "1 minute" or the like. Without it, the
+                query ends when the files that are there now are done.
+            max_batch_bytes: cut a backlog into batches of about this size.
+            partitions: the number of shuffle and state partitions, if not the session's. Spark
+                keeps the number of the first start for good.
         """
         reader = self.spark.readStream.schema(self.input_schema)
         if max_batch_bytes:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _default_settings(self.spark, _STATE_SETTINGS):
+        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        with _settings_in_force(self.spark, settings):
             return (
                 self.transform(reader.parquet(input_path))
                 .writeStream.outputMode("update")
@@ -67,9 +78,9 @@ class StreamJob(ABC):
                 .start()
             )
 
-    def catch_up(self, input_path: str, max_batch_bytes: int | None = None) -> DataFrame:
-        """Process the files that have arrived since the last run, stop, and return `result`."""
-        self.start(input_path, max_batch_bytes=max_batch_bytes).awaitTermination()
+    def catch_up(self, input_path: str, **options) -> DataFrame:
+        """`start` with its options, wait for the query to end, and return `result`."""
+        self.start(input_path, **options).awaitTermination()
         return self.result()
 
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
@@ -94,13 +105,16 @@ def first_deliveries(arrivals: DataFrame, key: str) -> DataFrame:
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment. A query copies the session's settings as it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _settings_in_force(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings for a moment. A query copies the session's settings as it starts."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -10,9 +10,10 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tallygrove.models import inspection, selection
-from tallygrove.models.classifier import Classifier, TrainingSet, build_pipeline, fit_classifier
+from tallygrove.models.classifier import Classifier
 from tallygrove.models.ensembles import BOOSTING_GRID, FOREST_GRID, Boosting, Forest, param_grid
 from tallygrove.models.resumable import SearchChangedError, resume_search
+from tallygrove.models.training import TrainingSet, build_pipeline, fit_classifier
 from tallygrove.models.tuning import CrossValidation, share_fits, split_fold
 from tallygrove.session import small_table
 from tallygrove.spec import TableSpec
@@ -154,7 +155,7 @@ def test_a_search_equals_fitting_every_candidate_on_every_fold(spark, fruit, fit
     assert len(fits) == 2 * 2 + 1
 
     expected = dict.fromkeys(grid, 0.0)
-    for fitting, held_out in (split_fold(fruit, fold, 2) for fold in (0, 1)):
+    for fitting, held_out in (split_fold(fruit, fold, 2, hashed=True) for fold in (0, 1)):
         training = TrainingSet.prepare(fitting, FRUIT, 100)
         for candidate in grid:
             rows = scores(training.fit(candidate), held_out)
@@ -168,7 +169,14 @@ def test_a_search_equals_fitting_every_candidate_on_every_fold(spark, fruit, fit
 
 
 def test_a_fold_without_held_out_records_is_left_out_of_the_mean(fruit):
-    tuned = CrossValidation(FRUIT).tune(fruit.where("line_id % 3 <> 0"), SMALL_MODELS[:1])
+    validation = CrossValidation(FRUIT, hashed_folds=False)
+    tuned = validation.tune(fruit.where("line_id % 3 <> 0"), SMALL_MODELS[:1])
+    assert tuned.means[tuned.best] > 0.85
+
+
+def test_a_search_does_not_mind_ids_that_are_all_multiples_of_the_fold_count(fruit):
+    records = fruit.withColumn("line_id", 3 * F.col("line_id"))
+    tuned = CrossValidation(FRUIT).tune(records, SMALL_MODELS[:1])
     assert tuned.means[tuned.best] > 0.85
 
 
@@ -201,6 +209,13 @@ def test_donors_are_a_permutation_of_the_whole_table(fruit, many_partitions):
     assert abs(np.corrcoef(takers, donors)[0, 1]) < 0.15
 
 
+def test_permutation_importance_is_undefined_with_one_class(fruit):
+    classifier = fit_classifier(fruit, FRUIT, SMALL_MODELS[0])
+    table = inspection.permutation_importance(classifier, fruit.where("state = 'ripe'"))
+    expected = [("colour", None, 1), ("noise", None, 2), ("size", None, 3)]
+    assert_rows(table.select("feature", "auc_drop", "rank"), expected)
+
+
 def test_partial_dependence_equals_rescoring_with_each_value(fruit):
     classifier = fit_classifier(fruit, FRUIT, SMALL_MODELS[0])
     table = inspection.partial_dependence(classifier, fruit, n_bins=2).collect()

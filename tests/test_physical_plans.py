@@ -66,6 +66,11 @@ def test_a_census_line_is_split_once(spark, typical_dir):
     assert final_plan(training_records(spark, typical_dir)).count("split(") == 1
 
 
+def test_small_dictionaries_become_constants_instead_of_joins(spark, typical_dir):
+    plan = final_plan(census.feature_vectors(spark, typical_dir))
+    assert not re.search("from_json|Join", plan)
+
+
 def test_groups_are_cut_to_their_head_before_they_are_shuffled(spark, typical_dir):
     for query in (text.next_word_table, text.top_words_per_account, text.weekly_rising_words):
         assert re.search("WindowGroupLimit.*Partial", final_plan(query(spark, typical_dir)))

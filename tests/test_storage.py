@@ -72,11 +72,12 @@ def test_a_stop_before_the_commit_leaves_no_trace(spark, tmp_path, monkeypatch):
     assert_rows(table.read(), [("word", 2)])
 
 
-def test_two_writers_are_noticed(spark, tmp_path):
-    for name, table in [(name, open_counts(spark, tmp_path)) for name in "ab"]:
-        table.apply(name, small_table(spark, [], COUNTS))
-    with pytest.raises(RuntimeError, match="two writers"):
-        open_counts(spark, tmp_path)
+def test_a_second_writer_is_refused(spark, tmp_path):
+    first, second = open_counts(spark, tmp_path), open_counts(spark, tmp_path)
+    first.apply("a", small_table(spark, [("a", 1)], COUNTS))
+    with pytest.raises(RuntimeError, match="another writer"):
+        second.apply("b", small_table(spark, [("b", 1)], COUNTS))
+    assert_rows(open_counts(spark, tmp_path).read(), [("a", 1)])
 
 
 def test_word_store_ignores_the_order_and_repeats_of_loads(spark, tmp_path):

@@ -8,8 +8,8 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallygrove.models.classifier import fit_classifier
 from tallygrove.models.ensembles import Boosting
+from tallygrove.models.training import fit_classifier
 from tallygrove.operators.records import parse_records
 from tallygrove.plans.inputs import training_records
 from tallygrove.session import small_table
@@ -77,7 +77,7 @@ def test_a_backlog_is_cut_into_batches_and_leaves_the_session_as_it_was(spark, t
         write_rows(tmp_path / "inbox" / f"{i}.parquet", "post_lines", [post(i, "a")] * i)
     settings = spark.conf.getAll
     job = WordCounts(spark, str(tmp_path / "state"))
-    assert_rows(job.catch_up(str(tmp_path / "inbox"), max_batch_bytes=1), [("a", 3)])
+    assert_rows(job.catch_up(str(tmp_path / "inbox"), max_batch_bytes=1, partitions=2), [("a", 3)])
     assert len(job.counts.applied_batches()) == 3
     assert spark.conf.getAll == settings
 
