@@ -7,9 +7,6 @@ from pyspark.sql import SparkSession
 from tallygrove.session import session_builder
 from tests.awkward import write_awkward_tables, write_empty_tables
 
-# Tests run many tiny jobs, for which the optimizing compiler costs more than it gains.
-_QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -18,7 +15,6 @@ def spark(tmp_path_factory) -> SparkSession:
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", _QUICK_START_JVM)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

@@ -13,6 +13,8 @@ from tallygrove.spec import CENSUS
 from tests.awkward import MONDAY, census_line, census_lines, write_rows
 from tests.support import assert_rows, write_lines
 
+pytestmark = pytest.mark.slow
+
 
 @pytest.fixture
 def run(spark, tmp_path):

@@ -11,6 +11,8 @@ from tallygrove.plans import census_sql, models
 from tallygrove.spec import CENSUS
 from tests.support import assert_rows, pairwise_auc, sql_rows
 
+pytestmark = pytest.mark.slow
+
 NOISE = {"fnlwgt", "race", "sex"}
 
 

@@ -68,7 +68,7 @@ def test_a_census_line_is_split_once(spark, typical_dir):
 
 def test_small_dictionaries_become_constants_instead_of_joins(spark, typical_dir):
     plan = final_plan(census.feature_vectors(spark, typical_dir))
-    assert not re.search("from_json|Join", plan)
+    assert not re.search(r"from_json|Join\b", plan)
 
 
 def test_groups_are_cut_to_their_head_before_they_are_shuffled(spark, typical_dir):

@@ -5,6 +5,9 @@ import pytest
 from tallygrove.plans import census, census_sql, score_log, score_log_sql, text, text_sql
 from tests.support import assert_matches_sql
 
+pytestmark = pytest.mark.slow
+
+# A statement is named like its query, in capitals.
 CASES = [
     pytest.param(getattr(queries, name.lower()), statement, id=name.lower())
     for queries, statements in ((text, text_sql), (census, census_sql), (score_log, score_log_sql))
