@@ -1,7 +1,7 @@
 """The two model families, random forests and gradient-boosted trees, and their search grids."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
 from itertools import product
 from math import ceil, log2, sqrt
 
@@ -85,6 +85,9 @@ Settings = Forest | Boosting
 
 def param_grid(base: Settings, **options: Sequence) -> tuple[Settings, ...]:
     """`base` with every combination of the options; the last option varies fastest."""
+    known = [field.name for field in fields(base)]
+    if unknown := [name for name in options if name not in known]:
+        raise ValueError(f"unknown settings {unknown}; choose from {known}")
     combinations = product(*options.values())
     return tuple(replace(base, **dict(zip(options, row, strict=True))) for row in combinations)
 

@@ -4,11 +4,12 @@
 """
 
 from collections.abc import Sequence
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallygrove.session import materialize
+from tallygrove.session import materialize, small_table
 
 Order = Sequence[Column | str]
 
@@ -23,8 +24,9 @@ def by_falling(measure: str, *ties: str) -> list[Column]:
 
 def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
     """The first `k` rows with their `rank` from 1. Each task passes on only its own first `k`."""
-    head = rows.orderBy(*order).limit(k)
-    return head.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    # The `k` survivors are numbered in one sorted partition, whose row ids are 0, 1, 2, ...
+    head = rows.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+    return head.withColumn("rank", (F.monotonically_increasing_id() + 1).cast("int"))
 
 
 def top_k_per_group(rows: DataFrame, by: Sequence[str], order: Order, k: int) -> DataFrame:
@@ -66,24 +68,14 @@ def with_running_sums(
 
     The sorted rows are cut into slices of similar size, so a large group spans many tasks. Each
     group's piece in a slice gets an opening row that carries the sums of its earlier pieces;
-    a window over the piece alone then yields exact sums. The only window over a whole group
-    sees one row per slice.
+    a window over the piece alone then yields exact sums. Counts are integers and never null.
     """
     # Range bounds come from a random sample, so both uses below must read one stored copy.
     sliced = materialize(
         rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id())
     )
     pieces = sliced.groupBy(_SLICE, *by).agg(*[F.sum(name).alias(name) for name in counts])
-    group = Window.partitionBy(*by).orderBy(_SLICE)
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    openings = pieces.withColumns(
-        {
-            _OPENING: F.lit(True),
-            **{f"total_{name}": F.sum(name).over(whole) for name in counts},
-            **{name: F.sum(name).over(earlier) for name in counts},
-        }
-    )
+    openings = _openings(pieces, counts, by).withColumn(_OPENING, F.lit(True))
     so_far = (
         Window.partitionBy(_SLICE, *by)
         .orderBy(F.asc_nulls_last(_OPENING), *order)
@@ -101,3 +93,24 @@ def with_running_sums(
         .where(F.col(_OPENING).isNull())
         .drop(_SLICE, _OPENING)
     )
+
+
+def _openings(pieces: DataFrame, counts: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Replace each piece's sums by those of the pieces before it, and add its group's totals.
+
+    A group has at most one piece per slice here, however many rows it has.
+    """
+    if by:
+        group = Window.partitionBy(*by).orderBy(_SLICE)
+        earlier = group.rowsBetween(Window.unboundedPreceding, -1)
+        whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        totals = {f"total_{name}": F.sum(name).over(whole) for name in counts}
+        return pieces.withColumns(totals | {name: F.sum(name).over(earlier) for name in counts})
+
+    starts, sums = [], [0] * len(counts)
+    for slice_no, *own in sorted(pieces.collect()):
+        starts.append((slice_no, *sums))
+        sums = list(map(add, sums, own))
+    columns = [f"{prefix}{name} bigint" for prefix in ("", "total_") for name in counts]
+    rows = [(*start, *sums) for start in starts]
+    return small_table(pieces.sparkSession, rows, ", ".join([f"{_SLICE} int", *columns]))

@@ -141,6 +141,11 @@ def test_loss_history_is_the_log_loss_of_each_shorter_model(fruit):
     assert inspection.loss_history(boosted, training.vectors) == pytest.approx(expected)
 
 
+def test_a_grid_refuses_settings_of_the_other_family():
+    with pytest.raises(ValueError, match="num_rounds.*choose from"):
+        param_grid(Forest(), num_rounds=[5])
+
+
 def test_default_grids_share_their_fits():
     assert [len(family) for family in share_fits(FOREST_GRID, 14)] == [9, 9, 9]
     assert sorted(len(family) for family in share_fits(BOOSTING_GRID, 14)) == [3, 3, 3, 6, 6, 6]

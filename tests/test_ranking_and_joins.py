@@ -11,6 +11,7 @@ from tallygrove.operators.projection import rename_columns
 from tallygrove.operators.ranking import (
     by_falling,
     latest_per_key,
+    top_k,
     top_k_per_group,
     with_rank,
     with_running_sums,
@@ -54,6 +55,14 @@ def test_one_group_is_ranked_by_all_tasks(spark):
     assert largest_partition_share(ranked.where(F.col("rank") > 0)) < 0.2
 
 
+@pytest.mark.parametrize("k", [0, 7, 5000])
+def test_top_k_keeps_its_ranks_under_later_steps(spark, k):
+    head = top_k(small_table(spark, ROWS, SCHEMA), by_falling("n", "id"), k)
+    expected = enumerate([row[1] for row in sorted(ROWS, key=lambda r: (-r[2], r[1]))][:k], 1)
+    regrouped = head.where("id % 2 = 0").groupBy("rank").agg(F.max("id"))
+    assert_rows(regrouped, [(rank, row_id) for rank, row_id in expected if row_id % 2 == 0])
+
+
 @pytest.mark.parametrize("threshold", ["1000", "2"])
 def test_top_k_per_group_with_and_without_the_optimizers_help(spark, configure, threshold):
     configure("spark.sql.optimizer.windowGroupLimitThreshold", threshold)
