@@ -4,9 +4,10 @@ Columns beside `value`, such as line ids, are carried along.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import cache
+from functools import lru_cache
 from typing import Literal, get_args
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,7 +71,8 @@ def validate(lines: DataFrame, spec: TableSpec) -> DataFrame:
     fields = _with_typed_cells(lines, spec)
     if spec.label:
         fields = fields.withColumn(spec.label, label_class(spec))
-    return with_computed_once(fields, _fault_columns(spec)).drop(_CELLS)
+    _, faults = _parsing_columns(spec, lines.sparkSession.sparkContext)
+    return with_computed_once(fields, faults).drop(_CELLS)
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -106,13 +108,17 @@ def _with_cells(lines: DataFrame, n_fields: int, delimiter: str) -> DataFrame:
 
 def _with_typed_cells(lines: DataFrame, spec: TableSpec) -> DataFrame:
     cells = _with_cells(lines, len(spec.fields), spec.delimiter)
-    return with_computed_once(cells, _field_columns(spec))
+    fields, _ = _parsing_columns(spec, lines.sparkSession.sparkContext)
+    return with_computed_once(cells, fields)
 
 
-# Building these wide expressions takes about half a second, which a stream would pay per batch.
+@lru_cache(maxsize=16)
+def _parsing_columns(spec: TableSpec, _context: SparkContext) -> tuple[Mapping[str, Column], ...]:
+    """Building these wide expressions takes about half a second, which a stream would pay per
+    batch. They are objects in the JVM, so they are reused only within one Spark context."""
+    return _field_columns(spec), _fault_columns(spec)
 
 
-@cache
 def _field_columns(spec: TableSpec) -> Mapping[str, Column]:
     cells = {
         name: null_if_marked(F.get(_CELLS, position), spec.missing_markers)
@@ -121,7 +127,6 @@ def _field_columns(spec: TableSpec) -> Mapping[str, Column]:
     return cells | {name: parse_decimal(cells[name]) for name in spec.numeric}
 
 
-@cache
 def _fault_columns(spec: TableSpec) -> Mapping[str, Column]:
     faults = [F.when(F.isnull(name), name) for name in spec.numeric]
     if spec.label:

@@ -1,8 +1,10 @@
 """Results stay the same when everything that executors hold is lost again and again."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallygrove.plans import census, models, score_log, text
+from tallygrove.session import cached
 from tests.support import assert_rows
 
 
@@ -15,6 +17,15 @@ def lose_executor_data(spark) -> None:
         environment.blockManager().master().removeRdd(rdd_id, True)
 
 
+def test_the_simulated_loss_forces_work_to_be_redone(spark):
+    clock = F.reflect(F.lit("java.lang.System"), F.lit("nanoTime"))
+    with cached(spark.range(1).select(clock).repartition(2)) as moment:
+        first = moment.collect()
+        assert moment.collect() == first
+        lose_executor_data(spark)
+        assert moment.collect() != first
+
+
 @pytest.mark.slow
 @pytest.mark.parametrize(
     "query",
