@@ -47,7 +47,8 @@ class Featurizer:
         slots = [{"idx": slot, "name": name} for slot, name in enumerate(self.spec.features)]
         n_numeric = len(self.spec.numeric)
         nominal = [s | {"num_vals": len(self.values[s["name"]]) + 1} for s in slots[n_numeric:]]
-        attributes = {"numeric": slots[:n_numeric], "nominal": nominal}
+        kinds = {"numeric": slots[:n_numeric], "nominal": nominal}
+        attributes = {kind: members for kind, members in kinds.items() if members}
         return encoded.withColumn("features", array_to_vector("features")).withMetadata(
             "features", {"ml_attr": {"attrs": attributes, "num_attrs": len(slots)}}
         )

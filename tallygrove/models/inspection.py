@@ -12,7 +12,7 @@ from tallygrove.models.tuning import measure
 from tallygrove.operators.confusion import confusion_counts
 from tallygrove.operators.curves import area_under_roc, f_measure, roc_points, threshold_counts
 from tallygrove.operators.encoding import field_cells
-from tallygrove.operators.ranking import by_falling, top_k, with_running_sums
+from tallygrove.operators.ranking import by_falling, top_k, with_rank
 from tallygrove.operators.sketches import quantile_cuts
 from tallygrove.session import materialize, shuffle_partitions, small_table
 
@@ -132,11 +132,12 @@ def with_donors(records: DataFrame, column: str, seed: int) -> DataFrame:
     Records are put in a random circle by a hash of their `line_id` and take from their neighbour.
     That is a permutation of the whole table, made with one sort and a one-to-one join.
     """
-    shuffled = records.withColumns({"_lot": F.xxhash64("line_id", F.lit(seed)), "_seats": F.lit(1)})
-    seated = with_running_sums(shuffled, ["_lot", "line_id"], ["_seats"])
-    seat, n_seats = F.col("running__seats"), F.col("total__seats")
-    donors = seated.select((seat % n_seats + 1).alias("_seat"), F.col(column).alias("donated"))
-    return seated.select(*records.columns, seat.alias("_seat")).join(donors, "_seat").drop("_seat")
+    records = materialize(records)
+    drawn = records.withColumn("lot", F.xxhash64("line_id", F.lit(seed)))
+    seated = with_rank(drawn, ["lot", "line_id"])
+    next_seat = F.col("rank") % records.count() + 1
+    donors = seated.select(next_seat.alias("rank"), F.col(column).alias("donated"))
+    return seated.join(donors.hint("merge"), "rank").drop("lot", "rank")
 
 
 def permutation_importance(classifier: Classifier, records: DataFrame, seed: int = 42) -> DataFrame:
@@ -146,7 +147,7 @@ def permutation_importance(classifier: Classifier, records: DataFrame, seed: int
     `rank` goes by falling `auc_drop`, ties by name.
     """
     features = classifier.spec.features
-    encoded = materialize(classifier.featurizer.encode(records, ["line_id"]))
+    encoded = classifier.featurizer.encode(records, ["line_id"])
     # Few bytes turn into much work here, which Spark cannot see when it sizes the tasks.
     paired = with_donors(encoded, "features", seed).repartition(
         shuffle_partitions(records.sparkSession), "line_id"

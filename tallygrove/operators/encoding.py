@@ -86,7 +86,7 @@ class TableEncoder:
     ) -> "TableEncoder":
         spec.require_columns(records.columns)
         codes = materialize(learn_codes(records, _coded_fields(spec)))
-        heads = values_by_field(codes.where(F.col("code") <= inline_limit), "code")
+        heads = _values_in_code_order(codes.where(F.col("code") <= inline_limit))
         complete = {field: values[:-1] for field, values in heads.items() if values[-1] is None}
         return cls(spec, codes, complete)
 
@@ -114,10 +114,10 @@ class TableEncoder:
         return join_lookup(records, lookup, field).withColumn(field, code).drop("_code")
 
 
-def values_by_field(head: DataFrame, position: str) -> dict[str, list[str | None]]:
-    """Collect the bounded head of some dictionaries: each field's values by `position`."""
+def _values_in_code_order(head: DataFrame) -> dict[str, list[str | None]]:
+    """Collect the bounded head of the dictionaries. A field whose list ends in None is complete."""
     values: dict[str, list[str | None]] = {}
-    for field, _, value in sorted(head.select("field", position, "value").collect()):
+    for field, _, value in sorted(head.select("field", "code", "value").collect()):
         values.setdefault(field, []).append(value)
     return values
 

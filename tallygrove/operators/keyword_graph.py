@@ -77,4 +77,4 @@ def rank_keywords(
             scores = flows.groupBy("target").agg(F.count("*"), next_score).toDF(*scores.columns)
             if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
                 scores = materialize(scores)
-    return words.join(scores, "source").select("word", "strength", "score")
+    return words.join(scores.hint("merge"), "source").select("word", "strength", "score")

@@ -12,11 +12,12 @@ from tallygrove.session import materialize
 def likely_followers(pairs: DataFrame, k: int = 3) -> DataFrame:
     """Each word's `k` most frequent followers, with their `probability` among all of them.
 
-    Followers are cut to `k` before they meet the totals, so the join has no hot key.
+    Followers are cut to `k` before they meet the totals, so the join has no hot key. Both of its
+    sides are already partitioned by word.
     """
     best = top_k_per_group(pairs, ["word"], by_falling("count", "next_word"), k)
     probability = F.col("count") / F.col("total")
-    return best.join(_totals(pairs, "word", "total"), "word").select(
+    return best.join(_totals(pairs, "word", "total").hint("merge"), "word").select(
         "word", "next_word", "count", probability.alias("probability"), "rank"
     )
 

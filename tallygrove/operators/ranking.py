@@ -81,9 +81,11 @@ def with_running_sums(
         .orderBy(F.asc_nulls_last(_OPENING), *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    # One task per slice. With at least two, a small input gets the same plan as a large one.
+    n_tasks = max(sliced.rdd.getNumPartitions(), 2)
     return (
         sliced.unionByName(openings, allowMissingColumns=True)
-        .repartitionById(max(sliced.rdd.getNumPartitions(), 1), _SLICE)
+        .repartitionById(n_tasks, _SLICE)
         .withColumns(
             {
                 **{f"running_{name}": F.sum(name).over(so_far) for name in counts},

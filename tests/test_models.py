@@ -96,6 +96,18 @@ def test_a_single_record_with_a_missing_category_can_be_fitted(spark, settings):
     assert row.prediction == 0
 
 
+@pytest.mark.parametrize("ignored", [FRUIT.numeric, FRUIT.categorical])
+def test_features_may_all_be_of_one_kind(fruit, ignored):
+    classifier = fit_classifier(fruit, FRUIT.ignoring(ignored), SMALL_MODELS[0])
+    assert auc(scores(classifier, fruit)) > 0.7
+
+
+def test_trees_treat_categories_as_unordered(fruit):
+    description = fit_classifier(fruit, FRUIT, SMALL_MODELS[1]).trees.toDebugString
+    assert "feature 2 in {" in description
+    assert "feature 2 <=" not in description
+
+
 def test_fits_without_records_or_classes_are_refused(fruit):
     with pytest.raises(ValueError, match="no usable records"):
         fit_classifier(fruit.limit(0), FRUIT, Forest())

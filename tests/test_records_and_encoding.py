@@ -102,6 +102,12 @@ def test_codes_come_from_training_whether_inlined_or_joined(spark, inline_limit)
     )
 
 
+def test_a_table_without_categories_needs_no_dictionaries(spark):
+    spec = replace(PETS.ignoring(["kind"]), classes=["flat", "house"])
+    table = pets(spark, "cat|4|x|house")
+    assert_rows(TableEncoder.fit(table, spec).transform(table), [(0, "cat", "x", 4.0, 1.0)])
+
+
 def test_codes_agree_with_mllib(spark, typical_dir):
     train, test = training_records(spark, typical_dir), held_out_records(spark, typical_dir)
     codes = [f"{field}_code" for field in CENSUS.categorical]
