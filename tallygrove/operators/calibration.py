@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
-from math import ceil, inf
+from math import ceil, inf, sqrt
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -52,39 +52,50 @@ def fit_logistic_curves(scored: DataFrame, models_per_pass: int = 10_000) -> Dat
 
 @dataclass
 class _Fit:
-    """One model's damped Newton search. Scores are divided by `scale` so that squares of them
-    cannot overflow; `weights` are the slope for the scaled scores and the intercept."""
+    """One model's damped Newton search.
+
+    Scores are divided by `scale`, the root of the largest, so that their squares neither overflow
+    nor vanish. `weights` are the slope for these scaled scores and the intercept.
+    """
 
     n_rows: int
     scale: float
     weights: np.ndarray = field(default_factory=lambda: np.zeros(2))
-    step: np.ndarray = field(default_factory=lambda: np.zeros(2))
+    direction: np.ndarray = field(default_factory=lambda: np.zeros(2))
+    stride: float = 1.0
     loss: float = inf
     objective: float = inf
 
     @property
     def trial(self) -> np.ndarray:
-        return self.weights + self.step
+        """The next point to try. A short stride shortens the whole step, a long one lengthens
+        only the slope's part."""
+        return self.weights + self.direction * [self.stride, min(self.stride, 1.0)]
 
     @property
     def done(self) -> bool:
-        small_step = np.abs(self.step) <= _STEP_TOLERANCE * (1 + np.abs(self.weights))
-        return self.objective < inf and bool(small_step.all())
+        """Whether the next step would barely change the logit of even the largest score."""
+        step, size = np.abs([self.trial - self.weights, self.weights]) * [self.scale, 1]
+        return self.objective < inf and bool(np.all(step <= _STEP_TOLERANCE * (1 + size)))
 
     def advance(self, sums: Row) -> None:
         """Take the sums at the trial point: accept it and aim again, or else halve the step."""
         trial = self.trial
         penalty = np.array([self.scale**-2, 1.0])
         objective = sums["loss"] + penalty @ trial**2 / 2
-        if objective > self.objective * (1 + _ROUNDING_SLACK):
-            self.step = self.step / 2
-            return
         gradient = np.array([sums["g_slope"], sums["g_intercept"]]) + penalty * trial
+        overshot = self.stride > 1 and gradient[0] * self.direction[0] > 0
+        if overshot or objective > self.objective * (1 + _ROUNDING_SLACK):
+            self.stride /= 2
+            return
         hessian = np.array(
             [[sums["h_slope"], sums["h_mixed"]], [sums["h_mixed"], sums["h_intercept"]]]
         )
         self.weights, self.loss, self.objective = trial, sums["loss"], objective
-        self.step = -np.linalg.solve(hessian + np.diag(penalty), gradient)
+        direction = -np.linalg.solve(hessian + np.diag(penalty), gradient)
+        # A far outlier makes Newton's method crawl in equal steps; longer strides get past it.
+        is_crawling = abs(direction[0] - self.direction[0]) < 0.1 * abs(direction[0])
+        self.direction, self.stride = direction, 2 * self.stride if is_crawling else 1.0
 
     def result(self) -> tuple[int, float, float, float]:
         slope, intercept = self.weights.tolist()
@@ -96,7 +107,7 @@ def _fit_block(counts: DataFrame) -> DataFrame:
     sizes = counts.groupBy("model").agg(
         F.sum(F.col("pos") + F.col("neg")), F.greatest(F.max(F.abs("score")), F.lit(1.0))
     )
-    fits = {model: _Fit(n_rows, scale) for model, n_rows, scale in sizes.collect()}
+    fits = {model: _Fit(n_rows, sqrt(largest)) for model, n_rows, largest in sizes.collect()}
     newton_sums = _newton_sums()
     for _ in range(_MAX_PASSES):
         trials = [(model, fit.scale, *fit.trial) for model, fit in fits.items() if not fit.done]

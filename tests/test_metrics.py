@@ -110,6 +110,9 @@ def test_recalibration_of_extreme_scores_a_few_models_at_a_time(spark):
         "huge_constant": [(label, 1e12) for label, _ in NOISY],
         "offset": [(label, score + 1e6) for label, score in NOISY],
         "outlier": [*NOISY, (1.0, 1e9)],
+        "far_outlier": [*NOISY, (1.0, 1e300)],
+        "contrary_outlier": [*NOISY, (0.0, 1e30)],
+        "far_contrary_outlier": [*NOISY, (0.0, 1e100)],
         "zeros": [(1.0, 0.0)],
     }
     rows = [(model, *row) for model, calls in models.items() for row in calls]
