@@ -1,4 +1,4 @@
-"""A lookup join that is safe whatever the lookup's size and however skewed the keys are."""
+"""Joins that are safe whatever the size of the smaller side and however skewed the keys are."""
 
 from functools import reduce
 from operator import or_
@@ -18,7 +18,7 @@ _SHARDS_PER_TASK = 32
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, *keys: str, broadcast_limit: int = BROADCAST_LIMIT_BYTES
 ) -> DataFrame:
-    """Left-join `rows` to `lookup`, which has flat columns and at most one row per key.
+    """Left-join `rows` to `lookup`, which has at most one row per key.
 
     The lookup is computed and measured first. If it is within `broadcast_limit` bytes it is
     broadcast and `rows` stay where they are; otherwise both are shuffled with hot keys split.
@@ -30,8 +30,19 @@ def join_lookup(
     return _salted_join(rows, lookup, list(keys))
 
 
+def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Store and measure one side of a join: broadcast within `limit` bytes, shuffled beyond."""
+    table = materialize(table)
+    return table.hint("broadcast" if _size_in_bytes(table) <= limit else "merge")
+
+
 def _size_in_bytes(table: DataFrame) -> int:
-    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
+    """Roughly what the rows take in memory. A nested cell counts as long as its text."""
+    texts = [
+        F.zeroifnull(F.octet_length(F.col(name).cast("string")))
+        for name, kind in table.dtypes
+        if kind.startswith(("string", "binary", "array", "map", "struct"))
+    ]
     row_size = sum(texts, F.lit(_BYTES_PER_CELL * len(table.columns)).cast("bigint"))
     return table.agg(F.sum(row_size)).first()[0] or 0
 

@@ -19,6 +19,8 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_ROW_GROUP_BYTES = 16 * 2**20
+
 _materialized: WeakSet[DataFrame] = WeakSet()
 
 
@@ -65,6 +67,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `materialize`, as a compressed Parquet table: for large results that are read in part.
+
+    Row groups are kept small, because every task holds a whole one while it writes or reads.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, purpose)
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` in executor storage for the length of a `with` block."""
