@@ -1,15 +1,16 @@
 """A Parquet table that grows by named batches, each applied exactly once."""
 
+import json
 import threading
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable
 from typing import NamedTuple
-from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrove.session import small_table
-from tallygrove.sources.storage import count_entries, create_file, list_names
+from tallygrove.sources.storage import exists, list_names, publish_file, read_file
 
 # Every 8th batch is merged with the 7 before it, every 64th with the 63 before it, and so on.
 # So both the folders that a reader opens and the rewrites of a row grow only logarithmically.
@@ -17,29 +18,20 @@ _MERGE_FAN_IN = 8
 
 
 class _Commit(NamedTuple):
-    """Batch `number`, called `batch`, left the rows of batches `first..number` in `folder`."""
+    """Commit `number` left the rows of `batches`, the last of which is its own, in `folder`."""
 
     number: int
-    first: int
     folder: str
-    batch: str
-
-    def marker(self) -> str:
-        return f"{self.number:010d}-{self.first}-{self.folder}-{quote(self.batch, safe='')}.done"
-
-    @classmethod
-    def from_marker(cls, marker: str) -> "_Commit":
-        number, first, folder, batch = marker.removesuffix(".done").split("-", 3)
-        return cls(int(number), int(first), folder, unquote(batch))
+    batches: list[str]
 
 
 class IncrementalTable:
     """A stored table whose updates are atomic and safe to repeat.
 
-    A batch is written to a new folder under `data/` and takes effect when its empty marker file
-    appears under `commits/`. A stop before that leaves the table as it was, and the markers are
-    the record of applied batches. One process writes at a time; any number may read. Nothing is
-    ever deleted: `unused_folders` tells a retention job what may go.
+    A batch is written to a new folder under `data/` and takes effect when the marker file with
+    the next number appears under `commits/`. A stop before that leaves the table as it was. Only
+    one writer can publish a number, so a second one is refused and does no harm. Any number of
+    processes may read. Nothing is ever deleted: `unused_folders` tells a retention job what may go.
 
     Args:
         schema: the table's columns, as DDL.
@@ -60,11 +52,11 @@ class IncrementalTable:
         self._schema = schema
         self._merge = merge or (lambda rows: rows)
         self._lock = threading.Lock()
-        self._commits = self._read_commits()
+        self._live = self._read_live_commits()
 
     def applied_batches(self) -> list[str]:
         """The names of the batches in the table, oldest first."""
-        return [commit.batch for commit in self._commits]
+        return [batch for commit in self._live for batch in commit.batches]
 
     def apply(self, batch: str, rows: DataFrame, compact: bool = False) -> bool:
         """Add a batch unless one of this name is already in; tell whether it was added.
@@ -73,49 +65,65 @@ class IncrementalTable:
         rewritten into one folder, which makes later reads a plain scan.
         """
         with self._lock:
-            if batch in self.applied_batches():
+            applied = self.applied_batches()
+            if batch in applied:
                 return False
-            number = len(self._commits) + 1
-            first = 1 if compact else number - _merge_span(number) + 1
-            if absorbed := [commit for commit in self._live() if commit.number >= first]:
-                first = absorbed[0].first
+            number = len(applied) + 1
+            last_kept = 0 if compact else number - _merge_span(number)
+            kept = [commit for commit in self._live if commit.number <= last_kept]
+            if absorbed := self._live[len(kept) :]:
                 rows = self._merge(rows.unionByName(self._scan(absorbed)))
-            commit = _Commit(number, first, uuid.uuid4().hex, batch)
+            batches = [name for commit in absorbed for name in commit.batches]
+            commit = _Commit(number, f"{number}-{uuid.uuid4().hex}", [*batches, batch])
             rows.write.parquet(self._data_path(commit.folder))
-            if count_entries(self._spark, f"{self._path}/commits") != len(self._commits):
+            if not publish_file(self._spark, self._marker(number), json.dumps(commit._asdict())):
                 raise RuntimeError(f"another writer has changed {self._path} since it was opened")
-            create_file(self._spark, f"{self._path}/commits/{commit.marker()}")
-            self._commits = [*self._commits, commit]
+            self._live = [*kept, commit]
             return True
 
     def read(self) -> DataFrame:
         """The table as of the last batch that this object has seen or applied."""
-        live = self._live()
+        live = self._live
         if not live:
             return small_table(self._spark, [], self._schema)
         return self._merge(self._scan(live)) if len(live) > 1 else self._scan(live)
 
     def unused_folders(self) -> list[str]:
-        """Data folders that a later merge has replaced."""
-        live = set(self._live())
-        return [self._data_path(commit.folder) for commit in self._commits if commit not in live]
-
-    def _read_commits(self) -> list[_Commit]:
-        markers = list_names(self._spark, f"{self._path}/commits")
-        commits = [_Commit.from_marker(marker) for marker in markers]
-        if [commit.number for commit in commits] != list(range(1, len(commits) + 1)):
-            raise RuntimeError(f"{self._path} has lost a commit or had two writers at once")
-        return commits
-
-    def _live(self) -> list[_Commit]:
-        """The commits whose folders together hold every batch once, oldest first."""
-        commits, live = self._commits, []
-        number = len(commits)
+        """Data folders that a later merge has replaced, or whose commit never came."""
+        live = self._live
+        in_use, latest = {commit.folder for commit in live}, live[-1].number if live else 0
+        return [
+            self._data_path(folder)
+            for folder in list_names(self._spark, f"{self._path}/data")
+            if folder not in in_use and int(folder.partition("-")[0]) <= latest
+        ]
+
+    def _read_live_commits(self) -> list[_Commit]:
+        """The few commits whose folders together hold every batch once, oldest first."""
+        live, number = [], self._latest_number()
         while number:
-            live.insert(0, commits[number - 1])
-            number = live[0].first - 1
+            live.insert(0, _Commit(**json.loads(read_file(self._spark, self._marker(number)))))
+            number -= len(live[0].batches)
         return live
 
+    def _latest_number(self) -> int:
+        """Markers are numbered without gaps, so doubling and halving finds the last one."""
+
+        def is_free(number: int) -> bool:
+            return not exists(self._spark, self._marker(number))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        if free > 1:
+            return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+        if any(name[0] != "." for name in list_names(self._spark, f"{self._path}/commits")):
+            raise RuntimeError(f"{self._path} has commits, but its first is lost or unreadable")
+        return 0
+
+    def _marker(self, number: int) -> str:
+        return f"{self._path}/commits/{number:010d}.json"
+
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         folders = [self._data_path(commit.folder) for commit in commits]
         return self._spark.read.schema(self._schema).parquet(*folders)

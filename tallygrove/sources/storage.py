@@ -1,5 +1,8 @@
 """The few file operations that DataFrames lack, on any file system Spark can reach."""
 
+import os
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -8,6 +11,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside `folder`; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -16,22 +24,38 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def count_entries(spark: SparkSession, folder: str) -> int:
-    """`len(list_names(...))` without fetching the names."""
-    file_system, location = _locate(spark, folder)
-    return len(file_system.listStatus(location)) if file_system.exists(location) else 0
-
-
-def create_file(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a small new file; fail if it exists."""
+def create_file(spark: SparkSession, path: str, text: str = "", replace: bool = False) -> None:
+    """Write a small file; fail if it exists, unless told to `replace` it."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, False)
+    stream = file_system.create(location, replace)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
 
 
+def publish_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a small file appear with all its content, unless `path` is taken; tell whether it did.
+
+    Of racing callers exactly one succeeds, on a local disk and wherever renaming is atomic, as on
+    HDFS. An object store that renames by copying gives no such guarantee.
+    """
+    folder, _, name = path.rpartition("/")
+    draft_path = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    create_file(spark, draft_path, text)
+    (file_system, draft), (_, target) = _locate(spark, draft_path), _locate(spark, path)
+    try:
+        if file_system.getUri().getScheme() != "file":
+            return not file_system.exists(target) and file_system.rename(draft, target)
+        # A local rename would silently replace the target. A link refuses to.
+        os.link(*(file_system.makeQualified(end).toUri().getPath() for end in (draft, target)))
+        return True
+    except FileExistsError:
+        return False
+    finally:
+        file_system.delete(draft, False)
+
+
 def read_file(spark: SparkSession, path: str) -> str:
     """The content of a small file, such as a table spec."""
     file_system, location = _locate(spark, path)

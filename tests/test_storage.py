@@ -1,7 +1,9 @@
 """Result tables, incrementally kept tables and the shared folder."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -13,6 +15,7 @@ from tallygrove.session import scratch_path, shared_folder, small_table
 from tallygrove.sources import incremental
 from tallygrove.sources.incremental import IncrementalTable
 from tallygrove.sources.sinks import write_report, write_table
+from tallygrove.sources.storage import publish_file
 from tests.support import assert_rows
 
 COUNTS = "word string, count bigint"
@@ -64,7 +67,7 @@ def test_a_stop_before_the_commit_leaves_no_trace(spark, tmp_path, monkeypatch):
     rows = small_table(spark, [("word", 1)], COUNTS)
     open_counts(spark, tmp_path).apply("first", rows)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(incremental, "create_file", stop)
+        patch.setattr(incremental, "publish_file", stop)
         open_counts(spark, tmp_path).apply("second", rows, compact=True)
     table = open_counts(spark, tmp_path)
     assert_rows(table.read(), [("word", 1)])
@@ -80,6 +83,41 @@ def test_a_second_writer_is_refused(spark, tmp_path):
     assert_rows(open_counts(spark, tmp_path).read(), [("a", 1)])
 
 
+def test_of_racing_writers_exactly_one_commits(spark, tmp_path, monkeypatch):
+    names, all_ready = list("abcd"), Barrier(4)
+
+    def publish_together(*arguments):
+        all_ready.wait(timeout=120)
+        return publish_file(*arguments)
+
+    def write(name):
+        return open_counts(spark, tmp_path).apply(name, small_table(spark, [(name, 1)], COUNTS))
+
+    monkeypatch.setattr(incremental, "publish_file", publish_together)
+    with ThreadPoolExecutor(len(names)) as pool:
+        attempts = {name: pool.submit(write, name) for name in names}
+    (winner,) = [name for name, attempt in attempts.items() if not attempt.exception()]
+    assert all("another writer" in str(attempts[n].exception()) for n in names if n != winner)
+    assert_rows(open_counts(spark, tmp_path).read(), [(winner, 1)])
+    assert len(list((tmp_path / "commits").iterdir())) == 1
+
+
+def test_a_table_with_commits_is_opened_and_extended_without_listing(spark, tmp_path, monkeypatch):
+    rows = small_table(spark, [("word", 1)], COUNTS)
+    open_counts(spark, tmp_path).apply("first", rows)
+    monkeypatch.delattr(incremental, "list_names")
+    for name in ("second", "third", "first"):
+        open_counts(spark, tmp_path).apply(name, rows)
+    assert_rows(open_counts(spark, tmp_path).read(), [("word", 3)])
+
+
+def test_unreadable_commits_are_not_taken_for_an_empty_table(spark, tmp_path):
+    (tmp_path / "commits").mkdir()
+    (tmp_path / "commits" / "0000000002.json").touch()
+    with pytest.raises(RuntimeError, match="lost or unreadable"):
+        open_counts(spark, tmp_path)
+
+
 def test_word_store_ignores_the_order_and_repeats_of_loads(spark, tmp_path):
     rows = [
         (datetime(2024, 12, 31, 23, 59, 59, 999_999), "old and"),
