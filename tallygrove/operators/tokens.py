@@ -6,7 +6,7 @@ row. Neighbouring words are paired inside their line's array, so tokenizing neve
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.functions.text import (
@@ -16,7 +16,9 @@ from tallygrove.functions.text import (
     join_words,
     split_at_line_breaks,
 )
-from tallygrove.operators.ranking import with_rank
+from tallygrove.operators.joins import join_lookup
+from tallygrove.operators.ranking import with_running_sums
+from tallygrove.session import materialize
 
 
 def explode_lines(texts: DataFrame, content: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -25,24 +27,35 @@ def explode_lines(texts: DataFrame, content: str, keep: Sequence[str] = ()) -> D
     Lines are cut as Spark's text reader cuts them: a final break opens no further line.
     """
     split = texts.select(*keep, split_at_line_breaks(F.col(content)).alias("_pieces"))
-    n_lines = F.size("_pieces") - (F.element_at("_pieces", -1) == "").cast("int")
-    each_line = F.posexplode(F.slice("_pieces", 1, n_lines))
+    each_line = F.posexplode(F.slice("_pieces", 1, _line_count("_pieces")))
     lines = split.select(*keep, each_line.alias("line_no", "value"))
     return lines.withColumn("line_no", F.col("line_no").cast("bigint"))
 
 
-def with_line_id(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Give each line a `line_id` of its own.
+def _line_count(pieces: str) -> Column:
+    return F.zeroifnull(F.array_size(pieces) - (F.element_at(pieces, -1) == "").cast("int"))
 
-    By default the id is the line's place in its partition, which is free but depends on how the
-    input is split. With `keys` that identify a line, it is the line's rank in key order, which
-    takes a sort but is the same in every run.
-    """
-    if keys:
-        return with_rank(lines, keys).withColumnRenamed("rank", "line_id")
+
+def with_line_id(lines: DataFrame) -> DataFrame:
+    """Give each line a `line_id` of its own. That is free, but depends on the file splits."""
     return lines.withColumn("line_id", F.monotonically_increasing_id())
 
 
+def numbered_lines(texts: DataFrame, content: str, key: str) -> DataFrame:
+    """`(key, line_no, line_id, value)`, with ids from 1 in the order of the texts' unique `key`.
+
+    Only the texts' line counts are sorted and stored, so this is cheap and the same in every run.
+    """
+    split = texts.select(key, split_at_line_breaks(F.col(content)).alias("_pieces"))
+    counts = materialize(split.select(key, _line_count("_pieces").alias("lines")))
+    first_id = (F.col("running_lines") - F.col("lines") + 1).alias("_first_id")
+    firsts = with_running_sums(counts, [key], ["lines"]).select(key, first_id)
+    placed = join_lookup(texts.select(key, content), firsts, key)
+    line_id = (F.col("_first_id") + F.col("line_no")).alias("line_id")
+    lines = explode_lines(placed, content, [key, "_first_id"])
+    return lines.select(key, "line_no", line_id, "value")
+
+
 def explode_chars(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One `char` row per character of the lower-cased line."""
     chars = lines.select(*keep, F.explode(F.split(fold_case("value"), "")).alias("char"))

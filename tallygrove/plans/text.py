@@ -12,7 +12,7 @@ from tallygrove.operators import frequencies, phrases, sketches, word_usage
 from tallygrove.operators.keyword_graph import rank_keywords
 from tallygrove.operators.ranking import by_falling, top_k_per_group
 from tallygrove.operators.stop_words import content_pairs, expand_stop_words, remove_stop_words
-from tallygrove.operators.tokens import explode_chars, next_tokens, with_line_id
+from tallygrove.operators.tokens import explode_chars, next_tokens, numbered_lines, with_line_id
 from tallygrove.plans.inputs import document_lines, english_stop_words, post_lines, uploaded_lines
 from tallygrove.session import scratch_path
 from tallygrove.sources.stop_words import builtin_stop_words
@@ -34,8 +34,7 @@ def token_successors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numbered_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents' lines with ids that are the same in every run, however the input is split."""
-    lines = with_line_id(document_lines(spark, data_dir).drop("lang"), keys=["doc_id", "line_no"])
-    return lines.select("doc_id", "line_no", "line_id", "value")
+    return numbered_lines(read_table(spark, data_dir, "documents"), "text", "doc_id")
 
 
 def normalized_lines(spark: SparkSession, data_dir: str) -> DataFrame:

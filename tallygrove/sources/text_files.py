@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygrove.operators.joins import join_lookup
+from tallygrove.operators.ranking import with_running_sums
 from tallygrove.operators.records import OnMalformed, parse_records
-from tallygrove.operators.tokens import with_line_id
+from tallygrove.session import store
 from tallygrove.sources.tables import spread
 from tallygrove.spec import TableSpec
 
@@ -18,8 +20,8 @@ def read_identified_lines(spark: SparkSession, path: str, numbered: bool = False
     """`(line_id, value)` for every line.
 
     With `numbered`, each line starts with its own id and a tab, as `cat -n` writes it, so that
-    results can be traced back to their source. Otherwise ids follow the order of the scan; they
-    are given before any shuffle, so a repeated task gives every line the same id again.
+    results can be traced back to their source. Otherwise lines are numbered from 1 through
+    all files in the order of their paths, however the files are split.
     """
     scan = spark.read.text(path)
     if numbered:
@@ -31,10 +33,29 @@ def read_identified_lines(spark: SparkSession, path: str, numbered: bool = False
             F.coalesce(F.get(parts, 1), complaint).alias("value"),
         )
     else:
-        lines = with_line_id(scan).select("line_id", "value")
+        lines = _number_lines(scan)
     return spread(lines)
 
 
+def _number_lines(scan: DataFrame) -> DataFrame:
+    """A line's place in its split, plus the lines of all earlier splits."""
+    split = ["file_path", "file_block_start"]
+    # Spark may cut the files differently each time it plans a scan, so they are read only once.
+    placed = store(
+        scan.select(
+            *[F.col("_metadata")[name].alias(name) for name in split],
+            F.monotonically_increasing_id().alias("place"),
+            "value",
+        ),
+        "lines",
+    )
+    splits = placed.groupBy(split).agg(F.count("*").alias("lines"), F.max("place").alias("last"))
+    shift = (F.col("running_lines") - F.col("last")).alias("shift")
+    shifts = with_running_sums(splits, split, ["lines"]).select(*split, shift)
+    line_id = (F.col("place") + F.col("shift")).alias("line_id")
+    return join_lookup(placed, shifts, *split).select(line_id, "value")
+
+
 def read_records(
     spark: SparkSession,
     path: str,

@@ -97,3 +97,12 @@ def test_an_input_with_enough_splits_is_not_dealt_out(spark, typical_dir, config
     configure("spark.sql.files.maxPartitionBytes", "1KB")
     lines = spread(read_table(spark, typical_dir, "post_lines"))
     assert "RoundRobin" not in str(frequencies.word_counts(lines)._jdf.queryExecution())
+
+
+def test_numbering_lines_neither_stores_nor_sorts_text(spark, typical_dir, monkeypatch):
+    frame, stored = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: stored.append(rows) or checkpoint(rows))
+    plan = final_plan(text.numbered_document_lines(spark, typical_dir))
+    assert {kind for rows in stored for _, kind in rows.dtypes} == {"int", "bigint"}
+    assert (shuffles(plan), "Sort" in plan) == (0, False)
