@@ -5,11 +5,14 @@ A record is a line with all its fields, a finite decimal in every numeric one an
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallygrove.functions.dates import week_start
 from tallygrove.jobs.preparation import prepare_table, quarantine
 from tallygrove.models.tuning import fold_of
 from tallygrove.operators import categories, encoding, profiling
+from tallygrove.operators.drift import feature_drift
+from tallygrove.operators.intake import validate_messages
 from tallygrove.operators.projection import rename_columns
-from tallygrove.operators.records import non_blank, split_fields, typed_fields
+from tallygrove.operators.records import accepted, non_blank, split_fields, typed_fields
 from tallygrove.operators.sketches import quantile_cuts
 from tallygrove.plans.inputs import census_lines, held_out_records, training_records
 from tallygrove.session import scratch_path
@@ -117,6 +120,16 @@ def approx_numeric_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return quantile_cuts(training_records(spark, data_dir), CENSUS.numeric)
 
 
+def weekly_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of each week's valid intake messages lies from the training records."""
+    intake = read_table(spark, data_dir, "census_intake")
+    # Rows that share a message id are copies.
+    messages = intake.select("message_id", week_start("received_at").alias("week"), "value")
+    records = accepted(validate_messages(messages.distinct(), CENSUS))
+    drift = feature_drift(training_records(spark, data_dir), records, CENSUS, ["week"])
+    return rename_columns(drift, {"n_records": "n_messages", "n_reference": "n_train"})
+
+
 def orders_prepare_by_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders as an all-numeric table, with customers as a category and status as the label."""
     prepared = prepare_table(read_table(spark, data_dir, "orders"), ORDERS)

@@ -199,6 +199,33 @@ CATEGORY_ASSOCIATION = f"""
                 / nullif(least(count(DISTINCT a), count(DISTINCT b)) - 1, 0)) AS cramers_v
     FROM observed GROUP BY ALL"""
 
+WEEKLY_FEATURE_DRIFT = f"""
+    WITH messages AS (
+        SELECT CAST(date_trunc('week', received_at) AS DATE) AS week, {", ".join(CENSUS.features)}
+        FROM {VALID_MESSAGES}),
+    sides AS (
+        SELECT 1 AS is_new, * FROM messages UNION ALL
+        SELECT 0, week, {", ".join(CENSUS.features)}
+        FROM (SELECT DISTINCT week FROM messages), {TRAINING_RECORDS}),
+    cells AS (
+        SELECT is_new, week, unnest({CENSUS.numeric}) AS feature,
+               unnest([{", ".join(CENSUS.numeric)}]) AS number, NULL AS category
+        FROM sides UNION ALL
+        SELECT is_new, week, field, NULL, value FROM {cells_of("sides")}),
+    counts AS (
+        SELECT week, feature, number, sum(is_new) AS a, sum(1 - is_new) AS b,
+               sum(a) OVER (PARTITION BY week, feature) AS n_a,
+               sum(b) OVER (PARTITION BY week, feature) AS n_b
+        FROM cells GROUP BY week, feature, number, category),
+    gaps AS (
+        SELECT *, a / n_a - b / nullif(n_b, 0) AS gap,
+               sum(gap) OVER (PARTITION BY week, feature ORDER BY number) AS gap_so_far
+        FROM counts)
+    SELECT week, feature, CAST(n_a AS BIGINT) AS n_messages, CAST(n_b AS BIGINT) AS n_train,
+           CASE WHEN feature IN {CENSUS.numeric} THEN max(abs(gap_so_far))
+                ELSE sum(abs(gap)) / 2 END AS distance
+    FROM gaps GROUP BY week, feature, n_a, n_b"""
+
 ORDERS_PREPARE_BY_SPEC = f"""
     WITH kept AS (
         SELECT o_orderkey, o_totalprice, o_orderpriority AS priority,
