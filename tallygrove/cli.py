@@ -4,12 +4,11 @@ import inspect
 import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrove.jobs import classification, preparation, text, word_store
-from tallygrove.models import ensembles
+from tallygrove.models import anatomy, ensembles
 from tallygrove.models.classifier import Classifier
 from tallygrove.models.inspection import model_params
 from tallygrove.models.resumable import resume_search
@@ -43,6 +42,7 @@ _ARGUMENTS = {
     "test": {"help": "the test files"},
     "report": {"help": "the folder for the saved tables; earlier ones are replaced"},
     "model": {"help": "the folder of a saved model"},
+    "predictions": {"help": "the folder for each test record's classes; earlier ones are replaced"},
     "load": {"help": "a Parquet table with received_at and value"},
     "load_name": {"help": "the name under which the load is recorded"},
     "inbox": {"help": "the folder in which Parquet files arrive"},
@@ -55,6 +55,9 @@ _ARGUMENTS = {
     "--spec": {"help": "a JSON table spec (default: the census layout)"},
     "--on-malformed": {"choices": ["drop", "error"], "default": "drop"},
     "--numbered": {"action": "store_true", "help": "each line starts with its id and a tab"},
+    "--labelled": {"action": "store_true", "help": "the lines hold the label field too"},
+    "--target": {"help": "a categorical field to predict instead of the spec's label"},
+    "--save-model": {"help": "save the winner in this folder, in place of an earlier model"},
     "--family": {"choices": list(_DEFAULT_SETTINGS), "default": "forest"},
     "--settings": {"type": json.loads, "default": {}, "help": 'such as {"max_depth": 6}'},
     "--grid": {"type": json.loads, "help": 'such as {"num_trees": [10, 50], "max_depth": [4, 6]}'},
@@ -104,6 +107,13 @@ def _parsing(spark: SparkSession, args: Namespace) -> dict:
     return {"spec": _spec(spark, args), "on_malformed": args.on_malformed}
 
 
+def _settings(args: Namespace) -> ensembles.Settings:
+    (settings,) = ensembles.param_grid(
+        _DEFAULT_SETTINGS[args.family], **{name: [value] for name, value in args.settings.items()}
+    )
+    return settings
+
+
 def _grid(family: str, options: dict | None) -> Sequence[ensembles.Settings]:
     if options:
         return ensembles.param_grid(_DEFAULT_SETTINGS[family], **options)
@@ -173,13 +183,12 @@ def _prepare(spark, args):
     )
 
 
-@_command("tune", "train", "test", *_SEARCH, *_PARSING)
+@_command("tune", "train", "test", "--save-model", *_SEARCH, *_PARSING)
 def _tune(spark, args):
     """Cross-validate a grid and evaluate the winner on the test files."""
     grid = _grid(args.family, args.grid)
-    return classification.tune_on_files(
-        spark, args.train, args.test, grid, args.metric, **_parsing(spark, args)
-    )
+    options = {"model_path": args.save_model, **_parsing(spark, args)}
+    return classification.tune_on_files(spark, args.train, args.test, grid, args.metric, **options)
 
 
 @_command("search", "train", "state", "--numbered", *_SEARCH, *_PARSING)
@@ -205,29 +214,69 @@ def _curves(spark, args):
 
 @_command("study", "train", "test", "report", "--grids", *_PARSING)
 def _study(spark, args):
-    """Tune a forest and boosted trees, compare them and save the report."""
+    """Tune a forest and boosted trees, compare them, and save the winners and reports."""
     grids = {family: _grid(family, args.grids.get(family)) for family in _DEFAULT_SETTINGS}
     return classification.run_study(
         spark, args.train, args.test, args.report, grids, **_parsing(spark, args)
-    )
+    )["comparison"]
 
 
 @_command("train", "train", "model", "--family", "--settings", *_PARSING)
 def _train(spark, args):
     """Fit one model and save it in a new folder."""
-    settings = replace(_DEFAULT_SETTINGS[args.family], **args.settings)
+    settings = _settings(args)
     classifier = classification.fit_on_files(spark, args.train, settings, **_parsing(spark, args))
     classifier.save(spark, args.model)
     return model_params(spark, classifier)
 
 
-@_command("score", "input", "model", "--numbered", "--on-malformed")
+@_command("score", "input", "model", "--numbered", "--labelled", "--on-malformed")
 def _score(spark, args):
-    """Score files of unlabelled records with a saved model."""
-    classifier = Classifier.load(spark, args.model)
-    spec = classifier.spec.unlabelled()
+    """Score files of records with a saved model."""
+    return classification.score_files(
+        spark, args.input, args.model, args.on_malformed, args.numbered, args.labelled
+    )
+
+
+@_command("nodes", "model")
+def _nodes(spark, args):
+    """List every node of a saved forest."""
+    return anatomy.tree_nodes(spark, Classifier.load(spark, args.model))
+
+
+@_command("explain", "input", "model", "--numbered", "--on-malformed")
+def _explain(spark, args):
+    """Split a saved forest's score of each unlabelled record into a part per feature."""
+    forest = Classifier.load(spark, args.model)
+    spec = forest.spec.unlabelled()
     records = read_records(spark, args.input, spec, args.on_malformed, args.numbered)
-    return classifier.predict(records, keep=records.columns)
+    return anatomy.score_contributions(forest, records, ["line_id"])
+
+
+@_command("export", "train", "test", "model", "--family", "--settings", *_PARSING)
+def _export(spark, args):
+    """Fit and save one model that plain Spark can load, and score the test files with it."""
+    parsing = _parsing(spark, args)
+    train, test = (read_records(spark, path, **parsing) for path in (args.train, args.test))
+    return classification.export_portable_model(
+        train, test, args.model, parsing["spec"], _settings(args)
+    )
+
+
+@_command(
+    "classify", "train", "test", "predictions", "--target", "--settings", *_PARSING, family="forest"
+)
+def _classify(spark, args):
+    """Fit a forest for any number of classes and judge it on the test files."""
+    return classification.classify_files(
+        spark,
+        args.train,
+        args.test,
+        output_path=args.predictions,
+        target=args.target,
+        settings=_settings(args),
+        **_parsing(spark, args),
+    )
 
 
 @_command("query", "name", "data_dir")

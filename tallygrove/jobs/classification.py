@@ -8,23 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.functions.metrics import Confusion
-from tallygrove.models.classifier import Classifier
+from tallygrove.models.classifier import MODEL_ENTRIES, Classifier, with_prediction
 from tallygrove.models.ensembles import (
     BOOSTING_GRID,
     DEFAULT_FOREST,
     FOREST_GRID,
     TUNED_FOREST,
+    Forest,
     Settings,
 )
 from tallygrove.models.inspection import curve_report, feature_importances, model_params
-from tallygrove.models.training import fit_classifier
+from tallygrove.models.multiclass import fit_multiclass, predict_classes
+from tallygrove.models.portable import fit_pipeline, save_pipeline, with_pipeline_score
+from tallygrove.models.training import fit_classifier, with_two_classes
 from tallygrove.models.tuning import CrossValidation, Tuned, measure
 from tallygrove.operators.comparison import compare_models
+from tallygrove.operators.confusion import class_report
+from tallygrove.operators.curves import model_curves
+from tallygrove.operators.encoding import declared_label
 from tallygrove.operators.intake import newest_versions, validate_messages
-from tallygrove.operators.records import OnMalformed, accepted
+from tallygrove.operators.records import OnMalformed, accepted, parse_records
 from tallygrove.session import materialize, run_concurrently
-from tallygrove.sources.sinks import write_report, write_table
-from tallygrove.sources.text_files import read_records
+from tallygrove.sources.sinks import require_only, write_report, write_table
+from tallygrove.sources.text_files import read_lines, read_records
 from tallygrove.spec import CENSUS, TableSpec
 
 STUDY_GRIDS = MappingProxyType({"forest": FOREST_GRID, "boosting": BOOSTING_GRID})
@@ -43,15 +49,24 @@ def search_report(tuned: Tuned, test: DataFrame, test_metric: str) -> DataFrame:
     return tuned.table(test.sparkSession).withColumn(f"test_{test_metric}", on_test)
 
 
+def held_out_curves(classifiers: Mapping[str, Classifier], test: DataFrame) -> DataFrame:
+    """The ROC and F-measure curves of named models on the same records."""
+    scored = by_model({name: classifier.predict(test) for name, classifier in classifiers.items()})
+    return model_curves(scored, list(classifiers))
+
+
 def _read_both(
     spark: SparkSession, train_path: str, test_path: str, spec: TableSpec, on_malformed: OnMalformed
 ) -> list[DataFrame]:
-    """Parse both inputs up front, so that a bad test file fails before the search, not after."""
-    return run_concurrently(
-        spark,
-        lambda path: materialize(read_records(spark, path, spec, on_malformed)),
-        [train_path, test_path],
-    )
+    """Parse both inputs up front, so that a bad test file fails before the search, not after.
+
+    Only the training records get ids.
+    """
+    readers = [
+        lambda: read_records(spark, train_path, spec, on_malformed),
+        lambda: parse_records(read_lines(spark, test_path), spec, on_malformed),
+    ]
+    return run_concurrently(spark, lambda read: materialize(read()), readers)
 
 
 def tune_on_files(
@@ -62,10 +77,19 @@ def tune_on_files(
     metric: str = "auc",
     spec: TableSpec = CENSUS,
     on_malformed: OnMalformed = "drop",
+    model_path: str | None = None,
 ) -> DataFrame:
-    """Cross-validate a grid on the training files; try the refitted winner on the test files."""
+    """Cross-validate a grid on the training files; try the refitted winner on the test files.
+
+    With `model_path`, the winner is saved there in place of an earlier model.
+    """
+    if model_path:
+        require_only(spark, model_path, MODEL_ENTRIES)
     train, test = _read_both(spark, train_path, test_path, spec, on_malformed)
-    return search_report(CrossValidation(spec, metric).tune(train, grid), test, metric)
+    tuned = CrossValidation(spec, metric).tune(train, grid)
+    if model_path:
+        tuned.classifier.save(spark, model_path, overwrite=True)
+    return search_report(tuned, test, metric)
 
 
 def fit_on_files(
@@ -110,32 +134,105 @@ def run_study(
     grids: Mapping[str, Sequence[Settings]] = STUDY_GRIDS,
     spec: TableSpec = CENSUS,
     on_malformed: OnMalformed = "drop",
-) -> DataFrame:
-    """Tune each model family, compare the winners on the test files and return the comparison.
+) -> dict[str, DataFrame]:
+    """Tune each model family, save the winners, and judge the saved copies on the test files.
 
-    CSV reports under `report_path` replace earlier ones: `comparison`, `best_params` (the winning
-    grid values), `model_params` (every parameter) and `importances`.
+    The winners go to `<report_path>/models/<family>`. The reports are returned by name and saved
+    as CSV beside them: `comparison`, `curves` (held-out ROC and F-measure), `best_params` (the
+    winning grid values), `model_params` (every parameter) and `importances`. All of this replaces
+    an earlier study.
     """
     train, test = _read_both(spark, train_path, test_path, spec, on_malformed)
-    validation = CrossValidation(spec)
-    searches = run_concurrently(spark, lambda grid: validation.tune(train, grid), grids.values())
-    winners = dict(zip(grids, searches, strict=True))
+    searches = CrossValidation(spec).tune_each(train, list(grids.values()))
+    tuned = dict(zip(grids, searches, strict=True))
+
+    def save_and_reload(name: str) -> Classifier:
+        tuned[name].classifier.save(spark, f"{report_path}/models/{name}", overwrite=True)
+        return Classifier.load(spark, f"{report_path}/models/{name}")
 
-    def per_winner(table_of: Callable[[Tuned], DataFrame]) -> DataFrame:
-        return by_model({name: table_of(tuned) for name, tuned in winners.items()})
+    winners = dict(zip(grids, run_concurrently(spark, save_and_reload, grids), strict=True))
 
-    comparison = compare_models(per_winner(lambda tuned: tuned.classifier.predict(test)))
+    def per_winner(table_of: Callable[[str], DataFrame]) -> DataFrame:
+        return by_model({name: table_of(name) for name in grids})
+
+    scored = materialize(per_winner(lambda name: winners[name].predict(test)))
+    comparison = compare_models(scored)
     n_test = Confusion.of_columns().total().alias("n_test")
     reports = {
         "comparison": comparison.select("model", n_test, *comparison.drop("model").columns),
-        "best_params": per_winner(lambda tuned: tuned.best_params(spark)),
-        "model_params": per_winner(lambda tuned: model_params(spark, tuned.classifier)),
-        "importances": per_winner(lambda tuned: feature_importances(spark, tuned.classifier)),
+        "curves": model_curves(scored, list(grids)),
+        "best_params": per_winner(lambda name: tuned[name].best_params(spark)),
+        "model_params": per_winner(lambda name: model_params(spark, winners[name])),
+        "importances": per_winner(lambda name: feature_importances(spark, winners[name])),
     }
-    saved_comparison, *_ = run_concurrently(
+    saved = run_concurrently(
         spark, lambda name: write_report(reports[name], f"{report_path}/{name}"), reports
     )
-    return saved_comparison
+    return dict(zip(reports, saved, strict=True))
+
+
+def score_files(
+    spark: SparkSession,
+    input_path: str,
+    model_path: str,
+    on_malformed: OnMalformed = "drop",
+    numbered: bool = False,
+    labelled: bool = False,
+) -> DataFrame:
+    """The records of files with the `score` and `prediction` of a saved model; nothing is fitted.
+
+    With `labelled`, the lines hold the label field too, and the result has their `label`.
+    """
+    classifier = Classifier.load(spark, model_path)
+    spec = classifier.spec if labelled else classifier.spec.unlabelled()
+    records = read_records(spark, input_path, spec, on_malformed, numbered)
+    return classifier.predict(records, [name for name in records.columns if name != spec.label])
+
+
+def classify_files(
+    spark: SparkSession,
+    train_path: str,
+    test_path: str,
+    spec: TableSpec,
+    output_path: str,
+    target: str | None = None,
+    settings: Forest = DEFAULT_FOREST,
+    on_malformed: OnMalformed = "drop",
+) -> DataFrame:
+    """Fit a forest for any number of classes and return its `class_report` on the test files.
+
+    Each test record's predicted class and probabilities replace earlier ones at `output_path`.
+    The class is the spec's label, or else its categorical field `target`. Records without a
+    target are then skipped, and the label only serves to validate lines.
+    """
+    model_spec = spec.predicting(target) if target else spec
+    train, test = (
+        read_records(spark, path, spec, on_malformed).dropna(subset=model_spec.label)
+        for path in (train_path, test_path)
+    )
+    forest = fit_multiclass(train, model_spec, settings)
+    predictions = write_table(predict_classes(forest, test, ["line_id"]), output_path)
+    return class_report(predictions, forest.spec.classes)
+
+
+def export_portable_model(
+    train: DataFrame,
+    test: DataFrame,
+    model_path: str,
+    spec: TableSpec = CENSUS,
+    settings: Settings = DEFAULT_FOREST,
+) -> DataFrame:
+    """Fit and save a model that plain Spark can load, and show that saving changed nothing.
+
+    Each test record gets its `fitted_score`, and `score` and `prediction` from the reloaded model.
+    """
+    train = materialize(train)
+    spec = with_two_classes(spec, train)
+    fitted = fit_pipeline(train, spec, settings)
+    reloaded = save_pipeline(train.sparkSession, fitted, model_path)
+    scored = with_pipeline_score(test, fitted, "fitted_score")
+    scored = with_pipeline_score(scored, reloaded, "score")
+    return with_prediction(scored.select("line_id", declared_label(spec), "fitted_score", "score"))
 
 
 def score_newest_versions(messages: DataFrame, model_path: str, output_path: str) -> DataFrame:

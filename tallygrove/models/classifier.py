@@ -1,8 +1,9 @@
-"""A fitted binary classifier: scoring with it, saving it and loading it.
+"""A fitted classifier: scoring with it, saving it and loading it.
 
 It carries its own spec and category codes, so it scores typed records that were never encoded.
 """
 
+import hashlib
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -16,9 +17,13 @@ from pyspark.sql import functions as F
 from tallygrove.models.ensembles import Trees, first_trees
 from tallygrove.operators.encoding import declared_label, inline_code
 from tallygrove.operators.projection import with_computed_once
+from tallygrove.sources.sinks import require_only
 from tallygrove.sources.storage import create_file, read_file
 from tallygrove.spec import TableSpec
 
+# What the folder of a saved model holds, checksum files included.
+MODEL_ENTRIES = ("trees", "spec.json", "model.json", ".spec.json.crc", ".model.json.crc")
+
 _TREE_TYPES = {"forest": RandomForestClassificationModel, "boosting": GBTClassificationModel}
 
 
@@ -80,16 +85,30 @@ class Classifier:
 
     def predict_encoded(self, encoded: DataFrame) -> DataFrame:
         """`predict` for rows that `Featurizer.encode` has made."""
+        if len(self.spec.classes) != 2:
+            raise ValueError(f"a score needs two classes, not {self.spec.classes}")
         scored = with_score(self.featurizer.vectorize(encoded), self.trees)
         return with_prediction(scored.drop("features"))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write trees, category codes and spec to a new folder; an existing model is kept safe."""
+    def identity(self) -> str:
+        """A digest that saving and loading keep, and that no other fit has."""
+        parts = [self.trees.toDebugString, self.spec.to_json(), self.featurizer.values]
+        return hashlib.sha256(json.dumps(parts).encode()).hexdigest()
+
+    def save(self, spark: SparkSession, path: str, overwrite: bool = False) -> None:
+        """Write trees, category codes and spec to a new folder.
+
+        With `overwrite` it may hold an earlier model, which is replaced, but nothing else.
+        """
         family = next(name for name, kind in _TREE_TYPES.items() if isinstance(self.trees, kind))
-        self.trees.write().session(spark).save(f"{path}/trees")
-        create_file(spark, f"{path}/spec.json", self.spec.to_json())
+        writer = self.trees.write().session(spark)
+        if overwrite:
+            require_only(spark, path, MODEL_ENTRIES)
+            writer.overwrite()
+        writer.save(f"{path}/trees")
+        create_file(spark, f"{path}/spec.json", self.spec.to_json(), overwrite)
         contents = {"family": family, "category_values": self.featurizer.values}
-        create_file(spark, f"{path}/model.json", json.dumps(contents))
+        create_file(spark, f"{path}/model.json", json.dumps(contents), overwrite)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Classifier":

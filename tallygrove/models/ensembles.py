@@ -18,7 +18,14 @@ Trees = RandomForestClassificationModel | GBTClassificationModel
 
 @dataclass(frozen=True)
 class Forest:
-    """Settings of a random forest with Gini impurity and bootstrap samples."""
+    """Settings of a random forest.
+
+    Attributes:
+        bootstrap: whether a tree's sample is drawn with replacement.
+        impurity: 'gini' or 'entropy'.
+        min_gain, min_child_records: what a split must at least gain, and leave in each child.
+        max_memory_mb: the room for the histograms of one pass, which sets how many nodes it grows.
+    """
 
     num_trees: int = 20
     subsampling_rate: float = 1.0
@@ -26,32 +33,39 @@ class Forest:
     max_depth: int = 5
     max_bins: int = 100
     seed: int = 42
+    bootstrap: bool = True
+    impurity: str = "gini"
+    min_gain: float = 0.0
+    min_child_records: int = 1
+    max_memory_mb: int = 256
 
     @property
     def size(self) -> int:
         return self.num_trees
 
     def growth_rule(self, n_features: int) -> "Forest":
-        """A value that is equal for settings that differ at most in how many trees they grow."""
+        """A value that is equal for settings that grow the same trees.
+
+        Forests of different sizes do not: one stream of random numbers serves all their trees.
+        """
         automatic = "sqrt" if self.num_trees > 1 else "all"
         subset = _features_per_split(self.feature_subset, automatic, n_features)
-        return replace(self, num_trees=0, feature_subset=subset)
+        return replace(self, feature_subset=subset)
 
     def estimator(self) -> RandomForestClassifier:
         return _ForestEstimator(
             numTrees=self.num_trees,
             subsamplingRate=self.subsampling_rate,
-            featureSubsetStrategy=self.feature_subset,
-            maxDepth=self.max_depth,
-            maxBins=self.max_bins,
-            seed=self.seed,
+            bootstrap=self.bootstrap,
+            impurity=self.impurity,
             cacheNodeIds=True,
+            **_tree_params(self),
         )
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of gradient-boosted trees with logistic loss."""
+    """Settings of gradient-boosted trees with logistic loss; see also `Forest`."""
 
     num_rounds: int = 20
     max_depth: int = 5
@@ -59,6 +73,9 @@ class Boosting:
     step_size: float = 0.1
     max_bins: int = 100
     seed: int = 42
+    min_gain: float = 0.0
+    min_child_records: int = 1
+    max_memory_mb: int = 256
 
     @property
     def size(self) -> int:
@@ -71,18 +88,26 @@ class Boosting:
 
     def estimator(self) -> GBTClassifier:
         return _BoostingEstimator(
-            maxIter=self.num_rounds,
-            maxDepth=self.max_depth,
-            featureSubsetStrategy=self.feature_subset,
-            stepSize=self.step_size,
-            maxBins=self.max_bins,
-            seed=self.seed,
+            maxIter=self.num_rounds, stepSize=self.step_size, **_tree_params(self)
         )
 
 
 Settings = Forest | Boosting
 
 
+def _tree_params(settings: Settings) -> dict:
+    """The settings that both families have, under Spark's names."""
+    return {
+        "featureSubsetStrategy": settings.feature_subset,
+        "maxDepth": settings.max_depth,
+        "maxBins": settings.max_bins,
+        "seed": settings.seed,
+        "minInfoGain": settings.min_gain,
+        "minInstancesPerNode": settings.min_child_records,
+        "maxMemoryInMB": settings.max_memory_mb,
+    }
+
+
 def param_grid(base: Settings, **options: Sequence) -> tuple[Settings, ...]:
     """`base` with every combination of the options; the last option varies fastest."""
     known = [field.name for field in fields(base)]
@@ -134,6 +159,7 @@ def first_trees(trees: Trees, size: int) -> Trees:
         size_param = trees.maxIter
     for param, value in trees.extractParamMap({size_param: size}).items():
         part.set(part.getParam(param.name), value)
+    part._java_obj.set(whole.getParam(size_param.name), size)
     return part
 
 

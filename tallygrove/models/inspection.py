@@ -12,8 +12,8 @@ from tallygrove.models.tuning import measure
 from tallygrove.operators.confusion import confusion_counts
 from tallygrove.operators.curves import area_under_roc, f_measure, roc_points, threshold_counts
 from tallygrove.operators.encoding import field_cells
+from tallygrove.operators.profiling import exact_quantiles
 from tallygrove.operators.ranking import by_falling, top_k, with_rank
-from tallygrove.operators.sketches import quantile_cuts
 from tallygrove.session import materialize, shuffle_partitions, small_table
 
 
@@ -95,13 +95,12 @@ def partial_dependence(classifier: Classifier, records: DataFrame, n_bins: int =
     """`(feature, value, n_records, mean_score)`: the mean score if every record had that value.
 
     Importances say how much a numeric feature matters; this shows in which direction. The values
-    tried are the feature's extremes and the cuts between its `n_bins` equally filled bins.
+    tried are the feature's extremes and the exact cuts between its `n_bins` equally filled bins.
     """
     spec, records = classifier.spec, materialize(records)
-    cuts = quantile_cuts(records, spec.numeric, n_bins, with_extremes=True)
     trials = [
         F.struct(*map(F.lit, (name, spec.features.index(name), value)))
-        for name, value in cuts.select("feature", "cut_value").distinct().collect()
+        for name, value in exact_quantiles(records, spec.numeric, n_bins).collect()
     ]
     if not trials:
         raise ValueError("partial dependence needs records")

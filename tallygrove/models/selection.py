@@ -11,7 +11,7 @@ from tallygrove.functions.metrics import Confusion
 from tallygrove.models.classifier import Classifier
 from tallygrove.models.ensembles import Boosting, Settings
 from tallygrove.models.inspection import importance_by_feature, loss_history
-from tallygrove.models.training import TrainingSet, with_two_classes
+from tallygrove.models.training import TrainingSet, room_for_fits, with_two_classes
 from tallygrove.models.tuning import fold_of, measure, split_fold
 from tallygrove.operators.confusion import CELLS, confusion_counts
 from tallygrove.operators.curves import apply_threshold, best_threshold, f_measure, threshold_counts
@@ -28,10 +28,11 @@ def out_of_fold_scores(
 
     def score_fold(fold: int) -> DataFrame:
         fitting, held_out = split_fold(records, fold, n_folds)
-        training = TrainingSet.prepare(fitting, spec, settings.max_bins, concurrent_fits=n_folds)
-        return training.fit(settings).predict(held_out, ["line_id", "fold"]).drop("prediction")
+        classifier = TrainingSet.prepare(fitting, spec).fit(settings)
+        return classifier.predict(held_out, ["line_id", "fold"]).drop("prediction")
 
-    folds = run_concurrently(records.sparkSession, score_fold, range(n_folds), n_folds)
+    at_once = min(n_folds, room_for_fits(records))
+    folds = run_concurrently(records.sparkSession, score_fold, range(n_folds), at_once)
     return reduce(DataFrame.union, folds)
 
 
@@ -44,7 +45,7 @@ def eliminate_features(
     `dropped` after the round (ties to the earlier name), `n_valid` and the round's `valid_auc`.
     """
     spark = fitting.sparkSession
-    training = TrainingSet.prepare(fitting, spec, settings.max_bins)
+    training = TrainingSet.prepare(fitting, with_two_classes(spec, fitting))
     rounds, remaining = [], spec.features
     while remaining:
         classifier = training.restricted_to(remaining).fit(settings)
@@ -87,7 +88,7 @@ def stop_early(
     Spark can neither continue a fit nor report the round at which its own early stop gave up. So
     `first_attempt` rounds are grown, and twice as many each time the loss is still falling.
     """
-    training = TrainingSet.prepare(fitting, spec, settings.max_bins)
+    training = TrainingSet.prepare(fitting, with_two_classes(spec, fitting))
     held_out = materialize(training.featurizer.transform(validation))
     n_valid = held_out.count()
     if not n_valid:
@@ -119,7 +120,7 @@ def compare_cutoffs(classifier: Classifier, train: DataFrame, test: DataFrame) -
     """The cut-off 0.5 ('default') beside the one with the best training F-measure ('best_f').
 
     Each `rule` has its `threshold` and `train_f`, and the confusion counts and `test_f` that it
-    gives on the test records, which play no part in choosing it.
+    gives on the test records, which play no part in choosing it. Without any, they are all 0.
     """
     counts = materialize(threshold_counts(classifier.predict(train)))
     at_half = counts.where(F.col("threshold") >= 0.5).agg(F.min_by(f_measure(), "threshold"))
@@ -127,10 +128,13 @@ def compare_cutoffs(classifier: Classifier, train: DataFrame, test: DataFrame) -
         ("default", 0.5, at_half.first()[0] or 0.0),
         ("best_f", *best_threshold(counts).first()),
     ]
-    names = ["rule", "threshold", "train_f"]
-    each_rule = F.inline(F.array(*[F.struct(*map(F.lit, rule)) for rule in rules])).alias(*names)
-    called = apply_threshold(classifier.predict(test).select("*", each_rule), F.col("threshold"))
+    each_rule = F.inline(F.array(*[F.struct(*map(F.lit, rule[:2])) for rule in rules]))
+    tried = classifier.predict(test).select("*", each_rule.alias("rule", "threshold"))
+    outcomes = confusion_counts(apply_threshold(tried, F.col("threshold")), ["rule"])
+    table = small_table(train.sparkSession, rules, "rule string, threshold double, train_f double")
     matrix = Confusion.of_columns()
-    return confusion_counts(called, names).select(
-        *names, matrix.total().alias("n_test"), *CELLS, matrix.f1().alias("test_f")
+    return (
+        table.join(outcomes, "rule", "left")
+        .fillna(0, list(CELLS))
+        .select(*table.columns, matrix.total().alias("n_test"), *CELLS, matrix.f1().alias("test_f"))
     )

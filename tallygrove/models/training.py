@@ -1,31 +1,36 @@
-"""Fitting a binary classifier on typed records.
+"""Fitting a classifier on typed records.
 
-Records hold a unique `line_id` and the spec's fields as `parse_records` returns them.
+Records hold a unique `line_id` and the spec's fields as `parse_records` returns them. A fit
+depends on those records and its settings alone: not on file splits, cores or other running fits.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from math import ceil
+from math import ceil, sqrt
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler, VectorSlicer
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import VectorSlicer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.models.classifier import Classifier, Featurizer
 from tallygrove.models.ensembles import Settings
 from tallygrove.operators.encoding import field_cells
-from tallygrove.operators.frequencies import most_frequent
-from tallygrove.operators.ranking import by_falling, top_k_per_group
 from tallygrove.session import materialize
 from tallygrove.spec import TableSpec
 
+# A model holds every value of a category, and a tree needs a bin for each in every node.
+MAX_FIELD_VALUES = 5_000
+
 # Every task builds and ships a full set of histograms for each tree level, so tiny tasks waste
 # time; huge ones do not stay cached.
-_MIN_ROWS_PER_TASK = 5_000
+_MIN_ROWS_PER_TASK = 4_000
 _MAX_ROWS_PER_TASK = 250_000
 
 
+class TooManyValuesError(ValueError):
+    """A field has more different values than a model can hold."""
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Records encoded once, for any number of fits."""
@@ -35,26 +40,18 @@ class TrainingSet:
     n_records: int
 
     @classmethod
-    def prepare(
-        cls, records: DataFrame, spec: TableSpec, max_bins: int, concurrent_fits: int = 1
-    ) -> "TrainingSet":
+    def prepare(cls, records: DataFrame, spec: TableSpec) -> "TrainingSet":
         """Learn category codes from `records` alone and store their feature vectors.
 
-        Bootstrap samples depend on where a row lies, so rows are placed by `line_id`, sorted and
-        checkpointed. A fit then gives the same trees however the input was split, and also after
-        an executor is lost. Sorting by content makes neighbours take the same paths through the
-        trees, which saves about a quarter of a forest's fitting time.
+        Sorting by content makes neighbours take the same paths through the trees, which saves
+        about a quarter of a forest's fitting time.
         """
-        spec = with_two_classes(spec, records)
-        values, n_records = _frequent_values(records, spec, max_bins - 1)
-        if not n_records:
-            raise ValueError("there are no usable records to fit a model on")
+        spec = with_classes(spec, records)
+        values, n_records = category_values(records, spec)
         featurizer = Featurizer(spec, values)
-        cores = records.sparkSession.sparkContext.defaultParallelism
-        n_tasks = _task_count(n_records, min(cores, ceil(2 * cores / concurrent_fits)))
-        encoded = featurizer.encode(records, ["line_id"]).repartition(n_tasks, "line_id")
         slots = [spec.features.index(name) for name in spec.categorical + spec.numeric]
-        placed = encoded.sortWithinPartitions(*[F.get("features", i) for i in slots], "label")
+        order = [*[F.get("features", slot) for slot in slots], "label"]
+        placed = place_records(featurizer.encode(records, ["line_id"]), n_records, order)
         vectors = featurizer.vectorize(placed.select("label", "features"))
         return cls(featurizer, materialize(vectors), n_records)
 
@@ -70,70 +67,80 @@ class TrainingSet:
     def fit(self, settings: Settings) -> Classifier:
         """Fit one model. It computes only the probability, since each further output of a
         `pyspark.ml` model costs another conversion of every row."""
+        settings = with_enough_bins(settings, self.featurizer.values)
         estimator = settings.estimator().setRawPredictionCol("").setPredictionCol("")
         trees = estimator.fit(self.vectors)
         return Classifier(self.featurizer, trees).truncated(settings.size)
 
 
+def place_records(records: DataFrame, n_records: int, order: Sequence[Column | str]) -> DataFrame:
+    """Deal records out by `line_id` and sort them, in a layout that follows from their number.
+
+    Bootstrap samples depend on where a row lies. Once this layout is stored, a fit gives the same
+    trees on any cluster, and also after an executor is lost. The number of tasks and their size
+    grow alike, until the size reaches its limit.
+    """
+    n_tasks = max(sqrt(n_records / _MIN_ROWS_PER_TASK), n_records / _MAX_ROWS_PER_TASK)
+    return records.repartition(ceil(n_tasks), "line_id").sortWithinPartitions(*order)
+
+
 def room_for_fits(records: DataFrame) -> int:
     """How many fits on `records` can keep their cached copies in the cluster at the same time."""
     cores = records.sparkSession.sparkContext.defaultParallelism
     return max(1, cores * _MAX_ROWS_PER_TASK // max(records.count(), 1))
 
 
-def _task_count(n_records: int, cores: int) -> int:
-    """Whole waves of tasks on `cores`, or less than one wave if the tasks would be tiny."""
-    waves = ceil(n_records / (cores * _MAX_ROWS_PER_TASK))
-    return min(waves * cores, ceil(n_records / _MIN_ROWS_PER_TASK))
+def with_enough_bins(settings: Settings, values: Mapping[str, Sequence[str]]) -> Settings:
+    """`settings` with a bin for every value of the largest category, and one for the extra code."""
+    n_codes = max(map(len, values.values()), default=0) + 1
+    return replace(settings, max_bins=max(settings.max_bins, n_codes))
 
 
-def with_two_classes(spec: TableSpec, records: DataFrame) -> TableSpec:
+def with_classes(spec: TableSpec, records: DataFrame) -> TableSpec:
     """The spec, checked for fitting on `records`. If it declares no classes, they are taken from
-    the records, and the rarer one becomes the positive class."""
+    the records by falling frequency, so the rarer of two becomes the positive class."""
     spec.require_columns(records.columns)
-    if spec.label and not spec.classes:
-        head = most_frequent(records.groupBy(spec.label).count(), spec.label, 3).orderBy("rank")
-        spec = replace(spec, classes=[row[spec.label] for row in head.collect()])
-    if not spec.label or len(spec.classes) != 2:
-        raise ValueError(f"a classifier needs a label with two classes, not {spec.classes}")
-    return spec
+    if not spec.label:
+        raise ValueError("a classifier needs a spec with a label")
+    if spec.classes:
+        return spec
+    return replace(spec, classes=list(_value_counts(records, [spec.label])[spec.label]))
 
 
-def _frequent_values(
-    records: DataFrame, spec: TableSpec, limit: int
-) -> tuple[dict[str, list[str]], int]:
-    """Each categorical field's `limit` most frequent values, and the number of records.
+def with_two_classes(spec: TableSpec, records: DataFrame) -> TableSpec:
+    """`with_classes` for whatever speaks of a positive class: scores, curves and searches."""
+    spec = with_classes(spec, records)
+    if len(spec.classes) != 2:
+        raise ValueError(f"a binary classifier needs a label with two classes, not {spec.classes}")
+    return spec
 
-    A tree has one bin per code. If a field has more values than there are bins, the rarest share
-    the code of missing and unseen values; that also bounds what is collected here.
-    """
-    cells = field_cells(records, [*spec.categorical, spec.label])
-    counts = cells.where(F.col("value").isNotNull()).groupBy("field", "value").count()
-    head = top_k_per_group(counts, ["field"], by_falling("count", "value"), max(limit, 2)).collect()
-    head.sort(key=lambda row: row["rank"])
-    values = {
-        field: [row["value"] for row in head if row["field"] == field][:limit]
-        for field in spec.categorical
-    }
-    return values, sum(row["count"] for row in head if row["field"] == spec.label)
 
+def category_values(records: DataFrame, spec: TableSpec) -> tuple[dict[str, list[str]], int]:
+    """All values of each categorical field in code order, and the number of records."""
+    counts = _value_counts(records, [*spec.categorical, spec.label])
+    n_records = sum(counts[spec.label].values())
+    if not n_records:
+        raise ValueError("there are no usable records to fit a model on")
+    return {field: list(counts[field]) for field in spec.categorical}, n_records
 
-def fit_classifier(records: DataFrame, spec: TableSpec, settings: Settings) -> Classifier:
-    """Fit a random forest or boosted trees, as `settings` say, on all of `records`."""
-    return TrainingSet.prepare(materialize(records), spec, settings.max_bins).fit(settings)
 
+def _value_counts(records: DataFrame, fields: Sequence[str]) -> dict[str, dict[str, int]]:
+    """Each field's values by falling count, ties in code point order. Values are never merged."""
+    cells = field_cells(records, fields).where(F.col("value").isNotNull())
+    # If this cuts anything off, some field is over the limit among the rows that do arrive.
+    rows = cells.groupBy("field", "value").count().take(len(fields) * MAX_FIELD_VALUES + 1)
+    counts: dict[str, dict[str, int]] = {field: {} for field in fields}
+    for field, value, count in sorted(rows, key=lambda row: (-row["count"], row["value"])):
+        counts[field][value] = count
+    if crowded := [field for field in fields if len(counts[field]) > MAX_FIELD_VALUES]:
+        raise TooManyValuesError(
+            f"{', '.join(crowded)} has over {MAX_FIELD_VALUES} values; "
+            "group them first, or make the field pass_through"
+        )
+    return counts
 
-def build_pipeline(spec: TableSpec, settings: Settings) -> Pipeline:
-    """The same encoding and model as an unfitted `pyspark.ml` pipeline, for use with other tools.
 
-    Its indexer collects whole dictionaries, so every field must have fewer values than bins.
-    """
-    codes = [f"{field}_code" for field in spec.categorical]
-    return Pipeline(
-        stages=[
-            StringIndexerModel.from_labels(list(spec.classes), spec.label, "label"),
-            StringIndexer(inputCols=spec.categorical, outputCols=codes, handleInvalid="keep"),
-            VectorAssembler(inputCols=spec.numeric + codes, outputCol="features"),
-            settings.estimator(),
-        ]
-    )
+def fit_classifier(records: DataFrame, spec: TableSpec, settings: Settings) -> Classifier:
+    """Fit a binary random forest or boosted trees, as `settings` say, on all of `records`."""
+    records = materialize(records)
+    return TrainingSet.prepare(records, with_two_classes(spec, records)).fit(settings)

@@ -1,13 +1,14 @@
 """Grid search by k-fold cross-validation.
 
-Candidates that differ only in their number of trees, or in the name of the same feature subset,
-share one fit: the largest is grown and the others are its first trees. For the default forest
-grid that makes 3 fits per fold instead of 27, and 6 for the boosting grid.
+A candidate's result is that of fitting it alone. Candidates share a fit only where that is exact:
+if they merely name the same feature subset differently, or if one is the first boosting rounds of
+another. For the default forest grid that makes 9 fits per fold instead of 27, and 6 for boosting.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import astuple, dataclass, fields
 from functools import reduce
+from math import ceil
 from statistics import fmean
 from typing import NamedTuple
 
@@ -19,14 +20,14 @@ from tallygrove.models.classifier import Classifier, with_prediction, with_score
 from tallygrove.models.ensembles import Settings
 from tallygrove.models.training import TrainingSet, room_for_fits, with_two_classes
 from tallygrove.operators.confusion import confusion_counts
-from tallygrove.operators.curves import roc_auc, threshold_counts
+from tallygrove.operators.curves import roc_auc, running_counts, score_counts
 from tallygrove.session import materialize, run_concurrently, small_table
 from tallygrove.spec import TableSpec
 
 # The metrics that a search can maximize.
 METRICS = ("auc", "accuracy", "weighted_f1", "weighted_precision")
 
-_SQL_TYPES = {int: "int", float: "double", str: "string"}
+_SQL_TYPES = {int: "int", float: "double", str: "string", bool: "boolean"}
 
 
 def fold_of(n_folds: int, hashed: bool = False) -> Column:
@@ -48,22 +49,33 @@ def split_fold(
 
 def measure(scored: DataFrame, metric: str, by: Sequence[str] = ()) -> DataFrame:
     """`(*by, n_rows, value)` for one of `METRICS`, from rows with `label` and `score`."""
+    return _measure_counts(_counts_for(metric, scored, by), metric, by)
+
+
+def _counts_for(metric: str, scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """All that a metric needs of scored rows: counts per score, or just four counts."""
+    if metric == "auc":
+        return score_counts(scored, by)
+    return confusion_counts(with_prediction(scored), by)
+
+
+def _measure_counts(counts: DataFrame, metric: str, by: Sequence[str]) -> DataFrame:
     if metric == "auc":
-        summary = roc_auc(threshold_counts(scored, by), by)
+        counts = roc_auc(running_counts(counts, by), by)
         n_rows, value = F.col("n_pos") + F.col("n_neg"), F.col("auc")
     else:
-        summary, matrix = confusion_counts(with_prediction(scored), by), Confusion.of_columns()
+        matrix = Confusion.of_columns()
         n_rows, value = matrix.total(), SUMMARY_METRICS[metric](matrix)
-    return summary.select(*by, n_rows.alias("n_rows"), value.alias("value"))
+    return counts.select(*by, n_rows.alias("n_rows"), value.alias("value"))
 
 
 class FoldFit(NamedTuple):
-    """One fit, the candidates that it serves, and their `(label, size, score)` on held-out rows."""
+    """One fit, the candidates that it serves, and their held-out counts by `size`."""
 
     candidates: Sequence[Settings]
     fold: int
     n_fit: int
-    scores: DataFrame
+    counts: DataFrame
 
 
 class FoldResult(NamedTuple):
@@ -124,6 +136,7 @@ class CrossValidation:
         parallelism: the most fits that run at once. Tree levels are short jobs with pauses
             between them, which other fits can fill. But each running fit caches its own copy of
             the records, so fewer run as the records come to fill the cluster by themselves.
+            Results never depend on it.
     """
 
     spec: TableSpec
@@ -140,18 +153,32 @@ class CrossValidation:
 
     def tune(self, records: DataFrame, grid: Sequence[Settings]) -> Tuned:
         """Choose the highest mean over the folds, ties to the earliest candidate, and refit it."""
-        if len({type(candidate) for candidate in grid}) != 1:
+        (tuned,) = self.tune_each(records, [grid])
+        return tuned
+
+    def tune_each(self, records: DataFrame, grids: Sequence[Sequence[Settings]]) -> list[Tuned]:
+        """`tune` for several grids, which share the prepared folds and one pool of fits."""
+        if any(len(set(map(type, grid))) != 1 for grid in grids):
             raise ValueError("a grid needs candidates of exactly one model family")
         records = materialize(records)
-        by_fold = dict.fromkeys(range(self.n_folds), grid)
+        candidates = [candidate for grid in grids for candidate in grid]
+        by_fold = dict.fromkeys(range(self.n_folds), candidates)
         results = self.evaluate(self.fit_folds(records, by_fold))
-        means = {}
-        for candidate in grid:
+        training = TrainingSet.prepare(records, self.spec)
+
+        def mean_of(candidate: Settings) -> float | None:
             values = [r.value for r in results if r.candidate == candidate and r.value is not None]
-            means[candidate] = fmean(values) if values else None
-        best = max(means, key=lambda candidate: means[candidate] or 0.0)
-        training = TrainingSet.prepare(records, self.spec, best.max_bins)
-        return Tuned(self.metric, means, best, training.fit(best), training.n_records)
+            return fmean(values) if values else None
+
+        def finish(grid: Sequence[Settings]) -> Tuned:
+            means = {candidate: mean_of(candidate) for candidate in grid}
+            best = max(means, key=lambda candidate: means[candidate] or 0.0)
+            return Tuned(self.metric, means, best, training.fit(best), training.n_records)
+
+        return run_concurrently(records.sparkSession, finish, grids, self._fits_at_once(records))
+
+    def _fits_at_once(self, records: DataFrame) -> int:
+        return min(self.parallelism, room_for_fits(records))
 
     def fit_folds(
         self,
@@ -174,33 +201,33 @@ class CrossValidation:
         ]
         # The longest fits go first so that none is left running alone at the end.
         fits.sort(key=lambda fit: fit[1][0].size * fit[1][0].max_depth, reverse=True)
-        concurrent_fits = min(self.parallelism, max(len(fits), 1), room_for_fits(records))
 
-        def prepare(key: tuple[int, int]) -> tuple[TrainingSet, DataFrame]:
-            fold, max_bins = key
+        def prepare(fold: int) -> tuple[TrainingSet, DataFrame]:
             fitting, held_out = split_fold(records, fold, self.n_folds, self.hashed_folds)
-            training = TrainingSet.prepare(fitting, spec, max_bins, concurrent_fits)
+            training = TrainingSet.prepare(fitting, spec)
             # Every task that scores has to unpack the models first, so few tasks are best.
-            held_out = held_out.coalesce(training.vectors.rdd.getNumPartitions())
-            return training, materialize(training.featurizer.transform(held_out))
+            n_tasks = ceil(training.vectors.rdd.getNumPartitions() / self.n_folds)
+            return training, materialize(training.featurizer.transform(held_out.coalesce(n_tasks)))
 
-        keys = sorted({(fold, group[0].max_bins) for fold, group in fits})
-        prepared = dict(zip(keys, run_concurrently(spark, prepare, keys), strict=True))
+        folds = sorted({fold for fold, _ in fits})
+        prepared = dict(zip(folds, run_concurrently(spark, prepare, folds), strict=True))
 
         def fit_group(fit: tuple[int, list[Settings]]) -> FoldFit:
             fold, group = fit
-            training, held_out = prepared[fold, group[0].max_bins]
+            training, held_out = prepared[fold]
             scores = _score_sizes(training.fit(group[0]), {c.size for c in group}, held_out)
-            fitted = FoldFit(group, fold, training.n_records, materialize(scores))
+            counts = materialize(_counts_for(self.metric, scores, ["size"]))
+            fitted = FoldFit(group, fold, training.n_records, counts)
             on_fitted(fitted)
             return fitted
 
-        return run_concurrently(spark, fit_group, fits, concurrent_fits)
+        return run_concurrently(spark, fit_group, fits, self._fits_at_once(records))
 
     def evaluate(self, fits: Sequence[FoldFit]) -> list[FoldResult]:
         """The metric of every candidate behind `fits`, all from one grouped query."""
-        tagged = [fit.scores.withColumn("fit", F.lit(number)) for number, fit in enumerate(fits)]
-        rows = measure(reduce(DataFrame.union, tagged), self.metric, ["fit", "size"]).collect()
+        tagged = [fit.counts.withColumn("fit", F.lit(number)) for number, fit in enumerate(fits)]
+        counts = reduce(DataFrame.union, tagged)
+        rows = _measure_counts(counts, self.metric, ["fit", "size"]).collect()
         outcomes = {(number, size): (n_rows, value) for number, size, n_rows, value in rows}
         return [
             FoldResult(member, fit.fold, fit.n_fit, *outcomes.get((number, member.size), (0, None)))
@@ -212,7 +239,8 @@ class CrossValidation:
 def _score_sizes(classifier: Classifier, sizes: set[int], vectors: DataFrame) -> DataFrame:
     """`(label, size, score)`: the vectors scored by the first trees, for each size in one pass."""
     for size in sizes:
-        vectors = with_score(vectors, classifier.truncated(size).trees, str(size))
+        model = classifier if size == max(sizes) else classifier.truncated(size)
+        vectors = with_score(vectors, model.trees, str(size))
     scores = vectors.unpivot("label", [str(size) for size in sizes], "size", "score")
     return scores.withColumn("size", F.col("size").cast("int"))
 

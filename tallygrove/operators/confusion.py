@@ -1,7 +1,7 @@
-"""Metrics of hard 0/1 predictions.
+"""Metrics of hard predictions.
 
 `confusion_counts` makes the one pass over a table with `label` and `prediction`; the other
-functions work on its small result.
+functions work on its small result. `class_report` is for any number of classes.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.functions.metrics import SUMMARY_METRICS, Confusion, is_class
+from tallygrove.session import materialize
 
 # Each cell of the confusion matrix with its label and prediction.
 CELLS = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
@@ -66,3 +67,40 @@ def hard_label_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         matrix.fpr().alias("fpr"),
         matrix.hard_label_auc().alias("auc"),
     )
+
+
+def class_report(predictions: DataFrame, classes: Sequence[str]) -> DataFrame:
+    """The confusion matrix of `true_class` and `predicted_class`, which is among `classes`.
+
+    Every true class that occurs has a row per class, with its `count` and its total `n_true`.
+    All rows repeat the metrics of `with_summary_metrics`: precision is 0 for a class that is
+    never predicted, and the false positive rate is null if there is only one true class.
+    """
+    counts = materialize(predictions.groupBy("true_class", "predicted_class").count())
+    by_truth = counts.groupBy("true_class").agg(
+        F.sum("count").alias("n_true"),
+        F.map_from_entries(F.collect_list(F.struct("predicted_class", "count"))).alias("row"),
+    )
+    by_call = counts.groupBy(F.col("predicted_class").alias("true_class")).agg(
+        F.sum("count").alias("n_called")
+    )
+    n_true, total = F.col("n_true"), counts.agg(F.sum("count")).first()[0] or 0
+    tp = F.zeroifnull(F.try_element_at("row", F.col("true_class")))
+    fp = F.zeroifnull("n_called") - tp
+    one_class = Confusion(tp, fp, n_true - tp, total - n_true - fp)
+    rates = {
+        "accuracy": one_class.recall(),
+        "weighted_f1": one_class.f1(),
+        "weighted_precision": one_class.precision(),
+        "weighted_tpr": one_class.tpr(),
+        "weighted_fpr": one_class.fpr(),
+    }
+    means = [F.try_divide(F.sum(n_true * rate), F.lit(total)) for rate in rates.values()]
+    metrics = by_truth.join(by_call, "true_class", "left").agg(*means).first()
+    return by_truth.withColumn("predicted_class", F.explode(F.lit(list(classes)))).select(
+        "true_class",
+        "predicted_class",
+        F.zeroifnull(F.try_element_at("row", F.col("predicted_class"))).alias("count"),
+        "n_true",
+        *[F.lit(v).cast("double").alias(name) for name, v in zip(rates, metrics, strict=True)],
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallygrove.functions.fields import is_finite
 from tallygrove.functions.metrics import is_class
 from tallygrove.operators.ranking import with_running_sums
+from tallygrove.session import small_table
 
 
 def rankable(scored: DataFrame) -> DataFrame:
@@ -37,7 +38,12 @@ def threshold_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per group and distinct score, as `threshold`, with the positive and negative rows
     that score exactly that (`pos`, `neg`), at least that (`tp`, `fp`) and in all (`n_pos`,
     `n_neg`)."""
-    sums = with_running_sums(score_counts(scored, by), [F.desc("score")], ["pos", "neg"], by)
+    return running_counts(score_counts(scored, by), by)
+
+
+def running_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """`threshold_counts` from the result of `score_counts`. A null score is above all others."""
+    sums = with_running_sums(counts, [F.desc_nulls_first("score")], ["pos", "neg"], by)
     return sums.withColumnsRenamed(
         {
             "score": "threshold",
@@ -158,6 +164,27 @@ def roc_points(counts: DataFrame) -> DataFrame:
     )
 
 
+def model_curves(scored: DataFrame, models: Sequence[str]) -> DataFrame:
+    """The ROC and F-measure curves of each of `models`, which `scored` names in `model`.
+
+    There is a row per distinct score and, even for a model without rows, an origin with a null
+    threshold. A rate whose denominator is 0 is null.
+    """
+    columns = ["model", "threshold", "n_pos", "n_neg", "tp", "fp"]
+    no_rows = small_table(
+        scored.sparkSession,
+        [(model, None, 0, 0) for model in models],
+        "model string, score double, pos bigint, neg bigint",
+    )
+    counts = running_counts(score_counts(scored, ["model"]).union(no_rows), ["model"])
+    return counts.select(
+        *columns,
+        F.try_divide("tp", "n_pos").alias("tpr"),
+        F.try_divide("fp", "n_neg").alias("fpr"),
+        f_measure().alias("f_measure"),
+    )
+
+
 def thinned_roc_points(
     counts: DataFrame, by: Sequence[str] = (), max_points: int = 1000
 ) -> DataFrame:

@@ -65,7 +65,8 @@ def inline_code(field: str, values: Sequence[str]) -> Column:
 def declared_label(spec: TableSpec) -> Column:
     """`label`: the position of a record's class among the spec's classes."""
     code = F.nullifzero(position_in(F.col(spec.label), spec.classes)) - 1.0
-    return code.alias("label", metadata=_nominal(len(spec.classes)))
+    # Spark's classifiers insist on two classes, even if only one occurs.
+    return code.alias("label", metadata=_nominal(max(len(spec.classes), 2)))
 
 
 def _nominal(n_values: int) -> dict:
@@ -111,7 +112,8 @@ class TableEncoder:
         extra_code = entries.where(F.col("value").isNull()).first()["code"]
         lookup = entries.select(F.col("value").alias(field), F.col("code").alias("_code"))
         code = F.coalesce("_code", F.lit(extra_code))
-        return join_lookup(records, lookup, field).withColumn(field, code).drop("_code")
+        coded = join_lookup(records, lookup, field).withColumn(field, code).drop("_code")
+        return coded.withMetadata(field, _nominal(int(extra_code) + 1))
 
 
 def _values_in_code_order(head: DataFrame) -> dict[str, list[str | None]]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallygrove.functions.fields import null_if_marked, parse_decimal
 from tallygrove.operators.curves import area_under_roc, threshold_counts
 from tallygrove.operators.encoding import declared_label, field_cells
+from tallygrove.operators.ranking import with_running_sums
 from tallygrove.operators.records import non_blank, split_fields
 from tallygrove.session import small_table
 from tallygrove.spec import TableSpec
@@ -75,3 +76,13 @@ def numeric_separation(records: DataFrame, spec: TableSpec) -> DataFrame:
 def _cells_with(column: str) -> Column:
     """The number of cells for which `column` is not null."""
     return F.sum(F.when(F.col(column).isNotNull(), F.col("count")).otherwise(0))
+
+
+def exact_quantiles(records: DataFrame, features: Sequence[str], n_bins: int) -> DataFrame:
+    """`(field, value)`: each numeric feature's minimum, and each value at which the share of the
+    records up to it reaches another multiple of `1 / n_bins`."""
+    counts = field_cells(records, features).groupBy("field", "value").count()
+    sums = with_running_sums(counts, ["value"], ["count"], ["field"])
+    up_to, below = F.col("running_count"), F.col("running_count") - F.col("count")
+    filled, filled_below = (F.floor(n * n_bins / F.col("total_count")) for n in (up_to, below))
+    return sums.where((below == 0) | (filled > filled_below)).select("field", "value")

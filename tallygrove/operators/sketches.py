@@ -111,22 +111,16 @@ def vocabulary_growth(
     )
 
 
-def quantile_cuts(
-    records: DataFrame, features: Sequence[str], n_bins: int = 100, with_extremes: bool = False
-) -> DataFrame:
+def quantile_cuts(records: DataFrame, features: Sequence[str], n_bins: int = 100) -> DataFrame:
     """`(feature, cut_no, cut_value, n_records)`: values of each numeric feature that divide it
-    into `n_bins` about equally filled bins. A cut repeats where one value is common.
-
-    `with_extremes` adds the minimum as cut 0 and the maximum as cut `n_bins`.
-    """
+    into `n_bins` about equally filled bins. A cut repeats where one value is common."""
     summaries = {name: _quantile_sketch(name) for name in features} | {"_records": _count("*")}
     sketches = _summarize(records, [], summaries).where(F.col("_records") > 0)
-    numbers = range(n_bins + 1) if with_extremes else range(1, n_bins)
-    cuts = _quantiles("sketch", [number / n_bins for number in numbers])
+    cuts = _quantiles("sketch", [number / n_bins for number in range(1, n_bins)])
     return (
         sketches.unpivot("_records", list(features), "feature", "sketch")
         .select("feature", F.posexplode(cuts).alias("cut_no", "cut_value"), "_records")
-        .withColumn("cut_no", F.col("cut_no") + numbers.start)
+        .withColumn("cut_no", F.col("cut_no") + 1)
         .withColumnRenamed("_records", "n_records")
     )
 

@@ -1,9 +1,15 @@
-"""Queries that fit income classifiers on the census tables; no fit sees a test record."""
+"""Queries that fit classifiers, mostly of census incomes; no fit sees a test record."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallygrove.jobs.classification import by_model, score_newest_versions, search_report
-from tallygrove.models import inspection, selection
+from tallygrove.jobs.classification import (
+    export_portable_model,
+    held_out_curves,
+    score_newest_versions,
+    search_report,
+)
+from tallygrove.models import anatomy, inspection, selection
 from tallygrove.models.classifier import Classifier
 from tallygrove.models.ensembles import (
     BOOSTING_GRID,
@@ -11,17 +17,33 @@ from tallygrove.models.ensembles import (
     DEFAULT_FOREST,
     FOREST_GRID,
     Boosting,
+    Forest,
     Settings,
 )
+from tallygrove.models.multiclass import fit_multiclass, predict_classes
 from tallygrove.models.resumable import resume_search
 from tallygrove.models.training import TrainingSet, fit_classifier
 from tallygrove.models.tuning import CrossValidation, split_fold
-from tallygrove.operators.curves import roc_points, threshold_counts
+from tallygrove.operators.confusion import class_report
+from tallygrove.operators.encoding import conform
 from tallygrove.operators.projection import rename_columns
 from tallygrove.plans.inputs import held_out_records, training_records
 from tallygrove.session import materialize, run_concurrently, scratch_path
 from tallygrove.sources.tables import read_spread_table
-from tallygrove.spec import CENSUS
+from tallygrove.spec import CENSUS, Role, TableSpec
+
+# Every tree sees every record once, so that a node's counts can be checked against the data.
+AUDITABLE_FOREST = Forest(bootstrap=False, impurity="entropy", min_gain=0.001, min_child_records=20)
+
+ORDER_STATUS = TableSpec(
+    fields={
+        "o_orderkey": Role.PASS_THROUGH,
+        "o_totalprice": Role.NUMERIC,
+        "order_day": Role.NUMERIC,
+        "o_orderpriority": Role.CATEGORICAL,
+        "o_orderstatus": Role.LABEL,
+    }
+)
 
 
 def _stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +56,7 @@ def _fit(spark: SparkSession, data_dir: str, settings: Settings) -> Classifier:
 
 
 def _training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
-    return TrainingSet.prepare(_stored_records(spark, data_dir), CENSUS, DEFAULT_FOREST.max_bins)
+    return TrainingSet.prepare(_stored_records(spark, data_dir), CENSUS)
 
 
 def _tune_by_f1(spark: SparkSession, data_dir: str, grid: tuple[Settings, ...]) -> DataFrame:
@@ -82,9 +104,11 @@ def held_out_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ROC curves of the default forest and boosted trees on the same test records."""
     training, test = _training_set(spark, data_dir), held_out_records(spark, data_dir)
     forest, boosted = run_concurrently(spark, training.fit, [DEFAULT_FOREST, DEFAULT_BOOSTING])
-    scored = by_model({"forest": forest.predict(test), "boosting": boosted.predict(test)})
-    points = roc_points(threshold_counts(scored, ["model"]))
-    return points.select("model", "threshold", "n_pos", "n_neg", "fpr", "tpr")
+    points = held_out_curves({"forest": forest, "boosting": boosted}, test)
+    # An origin is (0, 0) even where a class has no test record.
+    at_origin = F.when(F.isnull("threshold"), 0.0)
+    rates = [at_origin.otherwise(F.col(rate)).alias(rate) for rate in ("fpr", "tpr")]
+    return points.select("model", "threshold", "n_pos", "n_neg", *rates)
 
 
 def forest_threshold_choice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,3 +169,34 @@ def boosting_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     fitting, validation = split_fold(_stored_records(spark, data_dir), fold=0, n_folds=3)
     _, history = selection.stop_early(fitting, validation, CENSUS, Boosting(num_rounds=50))
     return history
+
+
+def portable_model_job(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
+    """Save the default forest as a standard pipeline; score the test records before and after."""
+    train, test = training_records(spark, data_dir), held_out_records(spark, data_dir)
+    return export_portable_model(train, test, model_path or scratch_path(spark, "portable-model"))
+
+
+def forest_tree_nodes(
+    spark: SparkSession, data_dir: str, settings: Forest = AUDITABLE_FOREST
+) -> DataFrame:
+    """Every node of a forest with its rule, training counts, impurity and gain, for an audit."""
+    return anatomy.tree_nodes(spark, _fit(spark, data_dir, settings))
+
+
+def score_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test record's default forest score, split into a base rate and a part per feature."""
+    forest = _fit(spark, data_dir, DEFAULT_FOREST)
+    return anatomy.score_contributions(forest, held_out_records(spark, data_dir), ["line_id"])
+
+
+def order_status_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well price, date and priority tell an order's status, on a held-out third of orders."""
+    day = F.unix_date(F.col("o_orderdate").cast("date"))
+    orders = read_spread_table(spark, data_dir, "orders").withColumn("order_day", day)
+    records = conform(orders, ORDER_STATUS).withColumn("line_id", F.col("o_orderkey"))
+    fitting, held_out = split_fold(records, fold=0, n_folds=3, hashed=True)
+    forest = fit_multiclass(fitting, ORDER_STATUS, DEFAULT_FOREST)
+    return class_report(predict_classes(forest, held_out), forest.spec.classes)

@@ -1,6 +1,6 @@
 """Writing result tables and reports."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallygrove.sources.storage import list_names
 
@@ -19,6 +19,12 @@ _CSV_WRITING = {
 _CSV_READING = _CSV_WRITING | {"nullValue": "\0"}
 
 
+def require_only(spark: SparkSession, path: str, entries: tuple[str, ...]) -> None:
+    """Refuse a path that holds anything but an earlier result, whose names begin with `entries`."""
+    if others := [name for name in list_names(spark, path) if not name.startswith(entries)]:
+        raise FileExistsError(f"{path} is not an earlier result: it holds {others[0]}")
+
+
 def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """Save `rows` in place of an earlier result and return them as read back from `path`.
 
@@ -26,8 +32,7 @@ def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> Dat
     mistyped argument cannot wipe out a folder.
     """
     spark = rows.sparkSession
-    if others := [name for name in list_names(spark, path) if not name.startswith(_TABLE_ENTRIES)]:
-        raise FileExistsError(f"{path} is not an earlier result: it holds {others[0]}")
+    require_only(spark, path, _TABLE_ENTRIES)
     is_csv = file_format == "csv"
     rows.write.save(path, file_format, mode="overwrite", **(_CSV_WRITING if is_csv else {}))
     return spark.read.load(path, file_format, rows.schema, **(_CSV_READING if is_csv else {}))

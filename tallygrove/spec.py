@@ -95,6 +95,13 @@ class TableSpec:
         """The same layout with some features turned into pass-through fields."""
         return replace(self, fields={**self.fields, **dict.fromkeys(features, Role.PASS_THROUGH)})
 
+    def predicting(self, field: str) -> "TableSpec":
+        """The same layout with a categorical field as the label; the old label is not used."""
+        if field not in self.categorical:
+            raise ValueError(f"{field!r} is not one of the categorical fields {self.categorical}")
+        others = self.ignoring(self.named(Role.LABEL)).fields
+        return replace(self, fields={**others, field: Role.LABEL}, classes=(), label_suffix="")
+
     def require_columns(self, columns: Sequence[str]) -> None:
         """Refuse a table that lacks one of the declared fields."""
         if missing := [name for name in self.fields if name not in columns]:

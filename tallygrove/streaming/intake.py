@@ -9,11 +9,16 @@ from tallygrove.operators.intake import newest_versions, validate_messages
 from tallygrove.operators.records import accepted, rejected
 from tallygrove.session import cached, materialize
 from tallygrove.sources.incremental import IncrementalTable
+from tallygrove.sources.storage import publish_file, read_file
 from tallygrove.sources.tables import SCHEMAS, spread
 from tallygrove.spec import CENSUS, TableSpec
 from tallygrove.streaming.feed import StreamJob, first_deliveries
 
 
+class ModelChangedError(ValueError):
+    """A scoring stream was restarted with another model than it began with."""
+
+
 def _quarantine_table(spark: SparkSession, state_path: str) -> IncrementalTable:
     """Invalid messages with their reasons, each once."""
     schema = "message_id bigint, reason string, field string, value string"
@@ -53,13 +58,16 @@ class RecordUpsert(StreamJob):
 
 class MessageScoring(StreamJob):
     """`(message_id, record_id, score, prediction)`: each valid message, scored exactly once by
-    the model saved at `model_path`."""
+    the model saved at `model_path`. A state folder belongs to the model that first used it."""
 
     input_schema = SCHEMAS["census_intake"]
 
     def __init__(self, spark: SparkSession, state_path: str, model_path: str) -> None:
         super().__init__(spark, state_path)
         self.classifier = Classifier.load(spark, model_path)
+        identity, pin = self.classifier.identity(), f"{state_path}/model-identity"
+        if not publish_file(spark, pin, identity) and read_file(spark, pin) != identity:
+            raise ModelChangedError(f"{state_path} holds the scores of another model")
         schema = "message_id bigint, record_id bigint, score double, prediction double"
         self.scores = IncrementalTable(spark, f"{state_path}/scores", schema)
         self.quarantine = _quarantine_table(spark, state_path)

@@ -2,6 +2,7 @@
 
 import csv
 import json
+from collections import Counter
 from itertools import count
 from pathlib import Path
 
@@ -134,6 +135,31 @@ def test_the_study_saves_what_it_returns(run, train, held_out, tmp_path):
     assert parameters == {("forest", "num_trees"), ("boosting", "max_depth")}
     assert len(read_report(tmp_path / "report" / "importances")) == 2 * 14
 
+    curves = read_report(tmp_path / "report" / "curves")
+    for row in rows:
+        scored = run("score", held_out, tmp_path / "report" / "models" / row.model, "--labelled")
+        n = Counter((record.label, record.prediction) for record in scored)
+        assert (row.tp, row.fp, row.fn, row.tn) == (n[1, 1], n[0, 1], n[1, 0], n[0, 0])
+        thresholds = [point["threshold"] for point in curves if point["model"] == row.model]
+        assert thresholds.count("") == 1
+        assert sorted(map(float, filter(None, thresholds))) == sorted({r.score for r in scored})
+
+
+def test_listing_and_explaining_a_tuned_forest(run, train, held_out, tmp_path):
+    model = tmp_path / "model"
+    run("tune", train, held_out, "--grid", '{"num_trees": [3]}', "--save-model", model)
+    roots = [node for node in run("nodes", model) if node.node_no == 1]
+    parts = run("explain", write_lines(tmp_path / "new" / "a.txt", [census_line(False)]), model)
+    assert parts[0].base == pytest.approx(sum(n.n_pos / n.n_records for n in roots) / 3)
+    assert parts[0].score == pytest.approx(parts[0].base + sum(p.contribution for p in parts))
+
+
+def test_classifying_by_another_field(spark, run, train, held_out, tmp_path):
+    rows = run("classify", train, held_out, tmp_path / "classes", "--target", "marital_status")
+    saved = spark.read.parquet(str(tmp_path / "classes")).collect()
+    outcomes = Counter((row.true_class, row.predicted_class) for row in saved)
+    assert {row[:2]: row["count"] for row in rows if row["count"]} == outcomes
+
 
 def test_training_then_scoring_files_and_a_stream(run, train, tmp_path):
     model = tmp_path / "model"

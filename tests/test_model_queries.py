@@ -184,3 +184,62 @@ def test_boosting_stops_at_the_first_small_gain(run):
     assert last_gain < 0.001 or len(rows) == 50
     (kept,) = [row.valid_loss for row in rows if row.is_kept]
     assert 0.25 < kept == min(row.valid_loss for row in rows) < min(rows[0].valid_loss, 0.45)
+
+
+def test_the_portable_model_scores_every_test_record_alike_after_reloading(run, held_out_labels):
+    rows = run(models.portable_model_job)
+    assert_rows([row[:2] for row in rows], held_out_labels.items())
+    assert all(r.score == r.fitted_score and r.prediction == (r.score > 0.5) for r in rows)
+    assert 0.85 < auc(rows) < 0.95
+
+
+def test_the_listed_rules_send_the_training_records_where_the_nodes_say(run, typical_dir):
+    nodes = {(node.tree_no, node.node_no): node for node in run(models.forest_tree_nodes)}
+    records = f"SELECT label, {', '.join(CENSUS.features)} FROM {census_sql.TRAINING_RECORDS}"
+    n_records, n_pos = Counter(), Counter()
+    for label, *values in sql_rows(typical_dir, records):
+        record = dict(zip(CENSUS.features, values, strict=True))
+        for tree_no in range(20):
+            key = (tree_no, 1)
+            while node := nodes.get(key):
+                n_records[key], n_pos[key] = n_records[key] + 1, n_pos[key] + label
+                value = "?" if record.get(node.feature) is None else record[node.feature]
+                if node.threshold is None:
+                    goes_left = value in (node.left_values or "").split(", ")
+                else:
+                    goes_left = value <= node.threshold
+                key = (tree_no, 2 * node.node_no + (not goes_left))
+    for (tree_no, node_no), node in nodes.items():
+        key = tree_no, node_no
+        assert (node.n_records, node.n_pos) == (n_records[key], n_pos[key])
+        assert node.n_records >= 20
+        shares = [n / node.n_records for n in (node.n_pos, node.n_records - node.n_pos) if n]
+        assert node.impurity == pytest.approx(-sum(p * np.log2(p) for p in shares))
+        if node.feature:
+            children = [nodes[tree_no, 2 * node_no + side] for side in (0, 1)]
+            left_over = sum(c.impurity * c.n_records for c in children) / node.n_records
+            assert 0.001 <= node.gain == pytest.approx(node.impurity - left_over)
+
+
+def test_contributions_add_up_to_the_forests_scores(run, forest_rows):
+    rows, totals, weights = run(models.score_contributions), Counter(), Counter()
+    for row in rows:
+        totals[row.line_id] += row.contribution
+        weights[row.feature] += abs(row.contribution) / len(forest_rows)
+    assert len({row[:2] for row in rows}) == len(rows) == 14 * len(forest_rows)
+    expected = [(row.line_id, row.score) for row in forest_rows]
+    assert_rows({(row.line_id, row.score) for row in rows}, expected)
+    assert_rows([(line_id, rows[0].base + total) for line_id, total in totals.items()], expected)
+    assert weights["marital_status"] + weights["relationship"] > 0.08 > 8 * weights["fnlwgt"]
+
+
+def test_order_status_is_judged_on_a_third_of_the_orders(run, typical_dir):
+    rows = run(models.order_status_forest)
+    ((n_orders, n_classes),) = sql_rows(
+        typical_dir, "SELECT count(*), count(DISTINCT o_orderstatus) FROM orders"
+    )
+    n_held_out = sum(row["count"] for row in rows)
+    n_right = sum(row["count"] for row in rows if row.true_class == row.predicted_class)
+    assert len(rows) == n_classes**2 == 9
+    assert n_held_out == pytest.approx(n_orders / 3, rel=0.05)
+    assert rows[0].accuracy == pytest.approx(n_right / n_held_out)

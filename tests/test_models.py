@@ -9,15 +9,19 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from tallygrove.jobs.classification import held_out_curves
 from tallygrove.models import inspection, selection
 from tallygrove.models.classifier import Classifier
 from tallygrove.models.ensembles import BOOSTING_GRID, FOREST_GRID, Boosting, Forest, param_grid
+from tallygrove.models.portable import fit_pipeline
 from tallygrove.models.resumable import SearchChangedError, resume_search
-from tallygrove.models.training import TrainingSet, build_pipeline, fit_classifier
+from tallygrove.models.training import MAX_FIELD_VALUES, TrainingSet, fit_classifier
 from tallygrove.models.tuning import CrossValidation, share_fits, split_fold
 from tallygrove.session import small_table
+from tallygrove.sources.text_files import read_identified_lines, read_records
 from tallygrove.spec import TableSpec
-from tests.support import assert_rows, pairwise_auc
+from tallygrove.streaming.intake import MessageScoring, ModelChangedError
+from tests.support import assert_rows, pairwise_auc, write_lines
 
 FRUIT = TableSpec(
     {"colour": "categorical", "size": "numeric", "noise": "numeric", "state": "label"},
@@ -27,15 +31,25 @@ SCHEMA = "line_id bigint, colour string, size double, noise double, state string
 SMALL_MODELS = [Forest(num_trees=5, max_depth=3), Boosting(num_rounds=3, max_depth=2)]
 
 
-@pytest.fixture(scope="module")
-def fruit(spark):
+def fruit_rows(n_rows):
     """Ripe if large and red or of unknown colour, with one label in twenty flipped."""
     chance, rows = random.Random(3), []
-    for line_id in range(-50, 350):
+    for line_id in range(-50, n_rows - 50):
         colour, size = chance.choice(["red", "red", "green", "", None]), chance.randrange(10)
         is_ripe = (colour in ("red", None) and size > 3) != (chance.random() < 0.05)
         rows.append((line_id, colour, size, chance.randrange(5), FRUIT.classes[is_ripe]))
-    return small_table(spark, rows, SCHEMA)
+    return rows
+
+
+@pytest.fixture(scope="module")
+def fruit(spark):
+    return small_table(spark, fruit_rows(400), SCHEMA)
+
+
+@pytest.fixture(scope="module")
+def harvest(spark):
+    """Enough fruit for a fit to span several tasks."""
+    return small_table(spark, fruit_rows(30_000), SCHEMA)
 
 
 @pytest.fixture
@@ -79,14 +93,58 @@ def test_a_forest_scores_in_a_session_that_has_used_observations(spark, fruit):
     assert len(scores(fit_classifier(records, FRUIT, SMALL_MODELS[0]), records)) == 400
 
 
-def test_missing_unseen_and_overflowing_categories_share_one_code(spark, fruit):
-    colour = F.when(F.col("line_id") % 2 == 0, F.concat(F.lit("rare"), "line_id")).otherwise("red")
-    training = TrainingSet.prepare(fruit.withColumn("colour", colour), FRUIT, max_bins=4)
-    assert training.featurizer.values == {"colour": ["red", "rare-10", "rare-12"]}
-    colours = ["red", None, "unseen", "rare8"]
-    new = small_table(spark, [(0, colour, 1, 1, "ripe") for colour in colours], SCHEMA)
-    assert [row.features[2] for row in training.featurizer.transform(new).collect()] == [0, 3, 3, 3]
-    assert len(scores(training.fit(Forest(num_trees=2, max_bins=4)), new)) == 4
+def test_only_missing_and_unseen_categories_share_a_code(spark, fruit):
+    featurizer = TrainingSet.prepare(fruit, FRUIT).featurizer
+    assert sorted(featurizer.values["colour"]) == ["", "green", "red"]
+    new = small_table(spark, [(0, c, 1, 1, "ripe") for c in ("red", None, "unseen")], SCHEMA)
+    assert [row.features[2] for row in featurizer.transform(new).collect()] == [0, 3, 3]
+
+
+@pytest.mark.parametrize("settings", [Forest(), Boosting(num_rounds=2)])
+def test_a_field_with_more_values_than_bins_keeps_them_all(spark, settings):
+    rows = [(i, f"shade {i % 150}", 1, i % 7, FRUIT.classes[i % 150 % 2]) for i in range(3000)]
+    records = small_table(spark, rows, SCHEMA)
+    classifier = fit_classifier(records, FRUIT, settings)
+    assert len(classifier.featurizer.values["colour"]) == 150
+    assert all(row.prediction == row.label for row in scores(classifier, records))
+
+
+@pytest.mark.parametrize("fit", [fit_classifier, fit_pipeline])
+def test_a_field_with_too_many_values_is_named(harvest, fit):
+    colour = F.pmod("line_id", F.lit(MAX_FIELD_VALUES + 1)).cast("string")
+    with pytest.raises(ValueError, match="colour has over"):
+        fit(harvest.withColumn("colour", colour), FRUIT, Forest())
+
+
+def test_tree_settings_reach_the_fit(fruit):
+    shared = {"min_gain": 0.01, "min_child_records": 7, "max_memory_mb": 64}
+    both = Forest(2, bootstrap=False, impurity="entropy", **shared), Boosting(1, **shared)
+    forest, boosted = (fit_classifier(fruit, FRUIT, settings).trees for settings in both)
+    assert (forest.getBootstrap(), forest.getImpurity()) == (False, "entropy")
+    for trees in (forest, boosted):
+        found = trees.getMinInfoGain(), trees.getMinInstancesPerNode(), trees.getMaxMemoryInMB()
+        assert found == tuple(shared.values())
+
+
+def test_a_scoring_stream_refuses_a_swapped_model(spark, fruit, tmp_path):
+    model, state = str(tmp_path / "model"), str(tmp_path / "state")
+    forest = fit_classifier(fruit, FRUIT, SMALL_MODELS[0])
+    forest.save(spark, model)
+    for _ in range(2):
+        assert MessageScoring(spark, state, model).classifier.identity() == forest.identity()
+    forest.truncated(2).save(spark, model, overwrite=True)
+    with pytest.raises(ModelChangedError):
+        MessageScoring(spark, state, model)
+    with pytest.raises(FileExistsError):
+        forest.save(spark, state, overwrite=True)
+
+
+def test_cutoffs_and_origins_do_not_need_test_records(fruit):
+    classifier, nothing = fit_classifier(fruit, FRUIT, SMALL_MODELS[0]), fruit.limit(0)
+    rules = selection.compare_cutoffs(classifier, fruit, nothing).drop("threshold", "train_f")
+    assert_rows(rules, [(rule, 0, 0, 0, 0, 0, 0.0) for rule in ("default", "best_f")])
+    curves = held_out_curves({"a": classifier, "b": classifier}, nothing)
+    assert_rows(curves, [(model, None, 0, 0, 0, 0, None, None, None) for model in "ab"])
 
 
 @pytest.mark.parametrize("settings", SMALL_MODELS)
@@ -121,13 +179,13 @@ def test_without_declared_classes_the_rarer_one_is_positive(fruit):
 
 
 def test_the_first_rounds_of_boosting_are_the_shorter_fit(fruit):
-    training = TrainingSet.prepare(fruit, FRUIT, 100)
+    training = TrainingSet.prepare(fruit, FRUIT)
     longer, shorter = (training.fit(Boosting(n, 2, feature_subset="sqrt")) for n in (4, 2))
     assert_rows(scores(longer.truncated(2), fruit), scores(shorter, fruit))
 
 
 def test_the_first_trees_of_a_forest_score_as_their_mean(fruit):
-    training = TrainingSet.prepare(fruit, FRUIT, 100)
+    training = TrainingSet.prepare(fruit, FRUIT)
     forest, sample = training.fit(SMALL_MODELS[0]), fruit.limit(8)
     expected = [
         (float(np.mean([t.predictProbability(row.features)[1] for t in forest.trees.trees[:2]])),)
@@ -137,14 +195,14 @@ def test_the_first_trees_of_a_forest_score_as_their_mean(fruit):
 
 
 def test_the_standard_pipeline_fits_the_same_model(fruit):
-    model = build_pipeline(FRUIT, SMALL_MODELS[1]).fit(fruit)
-    expected = model.transform(fruit).select("line_id", "label", vector_to_array("probability")[1])
+    model = fit_pipeline(fruit, FRUIT, SMALL_MODELS[1])
+    expected = model.transform(fruit).select("line_id", vector_to_array("probability")[1])
     classifier = fit_classifier(fruit, FRUIT, SMALL_MODELS[1])
-    assert_rows(classifier.predict(fruit, ["line_id"]).drop("prediction"), expected.collect())
+    assert_rows([(row.line_id, row.score) for row in scores(classifier, fruit)], expected.collect())
 
 
 def test_loss_history_is_the_log_loss_of_each_shorter_model(fruit):
-    training = TrainingSet.prepare(fruit, FRUIT, 100)
+    training = TrainingSet.prepare(fruit, FRUIT)
     boosted = training.fit(SMALL_MODELS[1])
     expected = [
         -np.mean([np.log(r.score if r.label else 1 - r.score) for r in scores(model, fruit)])
@@ -159,29 +217,34 @@ def test_a_grid_refuses_settings_of_the_other_family():
 
 
 def test_default_grids_share_their_fits():
-    assert [len(family) for family in share_fits(FOREST_GRID, 14)] == [9, 9, 9]
+    assert [len(family) for family in share_fits(FOREST_GRID, 14)] == [3] * 9
     assert sorted(len(family) for family in share_fits(BOOSTING_GRID, 14)) == [3, 3, 3, 6, 6, 6]
-    assert len(share_fits(FOREST_GRID, 100)) == 6
+    assert len(share_fits(FOREST_GRID, 100)) == 18
     assert len(share_fits([Forest(num_trees=1), Forest(num_trees=2)], 14)) == 2
 
 
 @pytest.mark.parametrize("metric", ["auc", "accuracy"])
-def test_a_search_equals_fitting_every_candidate_on_every_fold(spark, fruit, fits, metric):
-    grid = param_grid(Boosting(), num_rounds=[1, 2], max_depth=[1, 2])
+@pytest.mark.parametrize(
+    ("family", "size", "fits_per_fold"), [(Boosting(), "num_rounds", 2), (Forest(), "num_trees", 4)]
+)
+def test_a_search_equals_fitting_every_candidate_on_every_fold(
+    spark, fruit, fits, metric, family, size, fits_per_fold
+):
+    grid = param_grid(family, **{size: [2, 3]}, max_depth=[1, 2])
     tuned = CrossValidation(FRUIT, metric, n_folds=2).tune(fruit, grid)
-    assert len(fits) == 2 * 2 + 1
+    assert len(fits) == 2 * fits_per_fold + 1
 
     expected = dict.fromkeys(grid, 0.0)
     for fitting, held_out in (split_fold(fruit, fold, 2, hashed=True) for fold in (0, 1)):
-        training = TrainingSet.prepare(fitting, FRUIT, 100)
+        training = TrainingSet.prepare(fitting, FRUIT)
         for candidate in grid:
             rows = scores(training.fit(candidate), held_out)
             accuracy = np.mean([row.label == row.prediction for row in rows])
             expected[candidate] += (auc(rows) if metric == "auc" else accuracy) / 2
     assert tuned.means == pytest.approx(expected)
     assert tuned.best == max(grid, key=lambda candidate: round(expected[candidate], 12))
-    assert (tuned.n_train, tuned.classifier.trees.getNumTrees) == (400, tuned.best.num_rounds)
-    best = [("num_rounds", str(tuned.best.num_rounds)), ("max_depth", str(tuned.best.max_depth))]
+    assert (tuned.n_train, tuned.classifier.trees.getNumTrees) == (400, tuned.best.size)
+    best = [(size, str(tuned.best.size)), ("max_depth", str(tuned.best.max_depth))]
     assert_rows(tuned.best_params(spark), best)
 
 
@@ -201,12 +264,12 @@ def test_a_resumed_search_fits_only_what_is_missing(fruit, tmp_path, fits):
     grid = param_grid(Forest(max_depth=2), num_trees=[2, 4])
     validation, path = CrossValidation(FRUIT), str(tmp_path)
     first = resume_search(fruit, validation, grid, path, folds=[1]).collect()
-    assert (len(first), len(fits)) == (2, 1)
+    assert (len(first), len(fits)) == (2, 2)
     second = resume_search(fruit.repartition(3), validation, grid, path).collect()
-    assert (len(second), len(fits)) == (6, 3)
+    assert (len(second), len(fits)) == (6, 6)
     assert {row for row in second if row.run_no == 1} == set(first)
     assert_rows(resume_search(fruit, validation, grid, path), second)
-    assert len(fits) == 3
+    assert len(fits) == 6
 
     one_changed = fruit.withColumn("size", F.col("size") + (F.col("line_id") == 7).cast("int"))
     for changed in [
@@ -219,6 +282,46 @@ def test_a_resumed_search_fits_only_what_is_missing(fruit, tmp_path, fits):
             resume_search(*changed, path)
 
 
+def test_a_search_depends_neither_on_stops_nor_on_concurrency(harvest, tmp_path):
+    grid = param_grid(Forest(num_trees=3, max_depth=3), subsampling_rate=[0.5, 1.0])
+    at_once, in_turn = (CrossValidation(FRUIT, n_folds=2, parallelism=n) for n in (9, 1))
+    straight = resume_search(harvest, at_once, grid, str(tmp_path / "straight"))
+    resume_search(harvest.repartition(3), in_turn, grid, str(tmp_path / "resumed"), folds=[0])
+    resumed = resume_search(harvest, in_turn, grid, str(tmp_path / "resumed"))
+    assert sorted(resumed.drop("run_no").collect()) == sorted(straight.drop("run_no").collect())
+
+
+def test_lines_keep_their_ids_and_a_search_resumes_under_other_splits(spark, tmp_path, configure):
+    lines = [", ".join(map(str, row[1:])) for row in fruit_rows(400)]
+    for name, part in (("b.txt", lines[150:]), ("a.txt", lines[:150]), ("empty.txt", [])):
+        folder = write_lines(tmp_path / "fruit" / name, part)
+
+    def search(name, folds=None):
+        assert_rows(read_identified_lines(spark, folder), enumerate(lines, 1))
+        records, validation = read_records(spark, folder, FRUIT), CrossValidation(FRUIT, n_folds=2)
+        results = resume_search(records, validation, SMALL_MODELS[:1], str(tmp_path / name), folds)
+        return sorted(results.drop("run_no").collect())
+
+    straight, _ = search("straight"), search("resumed", folds=[0])
+    configure("spark.sql.files.maxPartitionBytes", "700")
+    assert search("resumed") == straight
+
+
+def test_several_grids_share_their_prepared_folds(fruit, monkeypatch):
+    calls, prepare = [], TrainingSet.prepare
+    monkeypatch.setattr(TrainingSet, "prepare", lambda *given: calls.append(1) or prepare(*given))
+    searches = CrossValidation(FRUIT).tune_each(fruit, [[settings] for settings in SMALL_MODELS])
+    assert [tuned.best for tuned in searches] == SMALL_MODELS
+    assert len(calls) == 3 + 1
+
+
+def test_partial_dependence_tries_exact_quantiles(fruit, harvest):
+    classifier = fit_classifier(fruit, FRUIT, SMALL_MODELS[0])
+    records = harvest.withColumn("noise", F.col("line_id") + 51.0)
+    tried = inspection.partial_dependence(classifier, records, n_bins=3).where("feature = 'noise'")
+    assert_rows(tried.select("value"), [(1.0,), (10_000.0,), (20_000.0,), (30_000.0,)])
+
+
 def test_donors_are_a_permutation_of_the_whole_table(fruit, many_partitions):
     pairs = inspection.with_donors(fruit, "line_id", seed=1).select("line_id", "donated")
     takers, donors = zip(*pairs.collect(), strict=True)
