@@ -1,13 +1,13 @@
 """Handling Arrow batches of texts inside tasks, in bounded memory."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.llm.columns import or_empty
@@ -16,10 +16,20 @@ BLOCK_BYTES = 2 * 2**20
 
 # Each row counts for this much besides its text, which bounds the rows of a block too.
 _ROW_BYTES = 512
+_BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 BlockFunction = Callable[[pa.Array], pa.Array]
 
 
+def limit_batch_size(spark: SparkSession) -> None:
+    """Have Spark send Python about one block at a time, unless the session names a size itself.
+
+    Its own batches are many times as large, and both sides hold several copies of one.
+    """
+    if spark.conf.get(_BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(_BATCH_SIZE_SETTING, BLOCK_BYTES * 3 // 4)
+
+
 def block_slices(texts: pa.Array) -> Iterator[slice]:
     """Cut texts into runs of about `BLOCK_BYTES`. A text itself is never cut."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES
@@ -39,6 +49,7 @@ def map_texts(text: Column | str, start_task: Callable[[], BlockFunction], kind:
         for texts in batches:
             yield from (compute(texts[rows]) for rows in block_slices(texts))
 
+    limit_batch_size(SparkSession.active())
     # The mark only keeps Spark from computing the column a second time for a filter on it.
     return F.arrow_udf(run, kind).asNondeterministic()(or_empty(text))
 
@@ -83,9 +94,6 @@ class Words:
         is_word = (pc.binary_length(words.distinct).to_numpy() > 0)[words.codes]
         return cls(words.distinct, words.codes[is_word], words.text_of_word[is_word], len(texts))
 
-    def distinct_strings(self) -> list[str]:
-        return self.distinct.to_numpy(zero_copy_only=False).tolist()
-
     def count_per_text(self) -> np.ndarray:
         return np.bincount(self.text_of_word, minlength=self.n_texts)
 
@@ -100,21 +108,22 @@ class WordMemo:
     Frequent words turn up early, so there is no need to evict any.
     """
 
-    _WORDS_PER_CALL = 2048
+    _WORDS_PER_CALL = 1024
 
-    def __init__(self, compute: Callable[[Sequence[str]], Iterable], capacity: int = 400_000):
-        self._compute = compute
+    def __init__(self, capacity: int = 400_000):
         self._capacity = capacity
-        self._known: dict = {}
-
-    def __call__(self, words: Sequence[str]) -> list:
-        values = list(map(self._known.get, words))
-        missing = [index for index, value in enumerate(values) if value is None]
-        for chunk in batched(missing, self._WORDS_PER_CALL):
-            new_words = [words[index] for index in chunk]
-            results = list(self._compute(new_words))
-            for index, result in zip(chunk, results, strict=True):
-                values[index] = result
-            if len(self._known) < self._capacity:
-                self._known.update(zip(new_words, results, strict=True))
-        return values
+        self._words: list[pa.Array] = []
+        self._values: list[pa.Array] = []
+
+    def apply(self, compute: Callable[[list[str]], pa.Array], words: pa.Array) -> pa.Array:
+        """The values of some distinct words, calling `compute` only for the new ones."""
+        known = pa.chunked_array(self._words, words.type)
+        places = pc.index_in(words, known).fill_null(-1).to_numpy().copy()
+        new_words = words.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(new_words))
+        strings = new_words.to_numpy(zero_copy_only=False)
+        computed = [compute(list(chunk)) for chunk in batched(strings, self._WORDS_PER_CALL)]
+        values = pa.concat_arrays(self._values + computed)
+        if len(known) < self._capacity:
+            self._words, self._values = [*self._words, new_words], [values]
+        return values.take(places)

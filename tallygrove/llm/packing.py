@@ -102,7 +102,7 @@ class DocumentEncoder:
         self.vocabulary_size = max(self._tokenizer.get_vocab_size(), end_id + 1)
         self.id_type = np.dtype("<u2") if self.vocabulary_size <= 2**16 else _TOKEN_ID
         self._end = np.array([end_id], self.id_type)
-        self._memo = WordMemo(self._encode_whole)
+        self._memo = WordMemo()
         (whole,), (by_word,) = self._encode_whole([self._PROBE]), self._encode_words([self._PROBE])
         self._works_by_word = whole == by_word
 
@@ -120,7 +120,9 @@ class DocumentEncoder:
     def _encode_words(self, texts: pa.Array | Sequence[str]) -> list[bytes]:
         # Letters and punctuation never share a token, and apart they make far fewer words.
         words = Words.split(pc.replace_substring_regex(texts, r"([a-zA-Z])([.,!?])", r"\1 \2"))
-        encoded = pa.array(self._memo(words.distinct_strings()), pa.large_binary())
+        encoded = self._memo.apply(
+            lambda new: pa.array(self._encode_whole(new), pa.large_binary()), words.distinct
+        )
         per_text = pa.LargeListArray.from_arrays(
             offsets_of(words.count_per_text()), encoded.take(words.codes)
         )

@@ -76,7 +76,7 @@ class PieceCounter:
         for piece, score in scores.items():
             self._automaton.add_word(piece, (len(piece), score))
         self._automaton.make_automaton()
-        self._memo = WordMemo(lambda words: [self.count_word(SPACE_MARK + word) for word in words])
+        self._memo = WordMemo()
 
     def count_word(self, word: str) -> int:
         """The number of tokens on the best path through `word`."""
@@ -108,12 +108,15 @@ class PieceCounter:
         """The number of tokens of each text."""
         spaced = pc.replace_substring(texts, SPACE_MARK, " ")
         words = Words.from_lists(pc.split_pattern(spaced, " "))
-        totals = words.sum_per_text(np.array(self._memo(words.distinct_strings())))
+        totals = words.sum_per_text(self._memo.apply(self._count_words, words.distinct).to_numpy())
         # Splitting finds an empty word before a leading space and in an empty text.
         opens_empty = pc.or_(pc.starts_with(spaced, " "), pc.equal(spaced, ""))
         totals -= opens_empty.to_numpy(zero_copy_only=False) * self.count_word(SPACE_MARK)
         return pa.array(totals.astype(np.int64))
 
+    def _count_words(self, words: list[str]) -> pa.Array:
+        return pa.array([self.count_word(SPACE_MARK + word) for word in words])
+
 
 def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     """`(doc_id, n_bytes, n_tokens)` for every row, without a shuffle.

@@ -50,15 +50,15 @@ class ToxicityModel:
         coefficients = np.array(self.coefficients, np.float32)
 
         def start_task():
-            landmarks = Landmarks(kernel, words)
-            memo = WordMemo(
-                lambda new: np.einsum("wl,l", landmarks.similarities(new), coefficients).tolist()
-            )
+            landmarks, memo = Landmarks(kernel, words), WordMemo()
+
+            def value_of(new_words: list[str]) -> pa.Array:
+                return pa.array(np.einsum("wl,l", landmarks.similarities(new_words), coefficients))
 
             def judge(texts: pa.Array) -> pa.StructArray:
                 sentences = Sentences.split(texts)
-                values = memo(sentences.words.to_numpy(zero_copy_only=False).tolist())
-                sums, sentence_nos = sentences.best_of_each_text(np.array(values))
+                values = memo.apply(value_of, sentences.words).to_numpy().astype(np.float64)
+                sums, sentence_nos = sentences.best_of_each_text(values)
                 columns = [sums + bias, sentences.words_of(sentence_nos)]
                 return pa.StructArray.from_arrays(columns, ["margin", "words"])
 
