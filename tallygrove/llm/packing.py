@@ -34,6 +34,7 @@ _PIECE_COLUMNS = (
     "offset bigint, curve_key bigint, token_ids binary"
 )
 _TOKEN_ID = np.dtype("<u4")
+_IS_MARK = bytes(byte in b"!#$%&*,.?" for byte in range(256))
 
 
 def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
@@ -90,10 +91,11 @@ class Curve:
 class DocumentEncoder:
     """Turns texts into token ids, each followed by `end_id`.
 
-    If the tokenizer drops white space, as a probe shows, each different word is encoded only once.
+    If the tokenizer marks word ends, ignores case and white space and keeps punctuation apart, as
+    a probe shows, then each different word is encoded only once.
     """
 
-    _PROBE = "Two  words,\nthen more.\t 12 éclairs' end... "
+    _PROBE = "Two  words,\nthen MORE!\t 12 éclairs' a# b$ c% d& e* f? end... "
 
     def __init__(self, tokenizer_json: str, end_id: int):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -103,30 +105,45 @@ class DocumentEncoder:
         self.id_type = np.dtype("<u2") if self.vocabulary_size <= 2**16 else _TOKEN_ID
         self._end = np.array([end_id], self.id_type)
         self._memo = WordMemo()
-        (whole,), (by_word,) = self._encode_whole([self._PROBE]), self._encode_words([self._PROBE])
-        self._works_by_word = whole == by_word
+        self._ends_word = np.zeros(self.vocabulary_size, bool)
+        self._works_by_word = False
+        if mark := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            vocabulary = self._tokenizer.get_vocab()
+            self._ends_word[[i for token, i in vocabulary.items() if token.endswith(mark)]] = True
+            by_word = self._encode_by_word(pa.array([self._PROBE]))
+            self._works_by_word = by_word == [self._ids(self._PROBE).tobytes()]
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         if self._works_by_word:
-            encoded = self._encode_words(texts)
+            encoded = (np.frombuffer(ids, self.id_type) for ids in self._encode_by_word(texts))
         else:
-            encoded = self._encode_whole(texts.to_pylist())
-        return [np.concatenate([np.frombuffer(ids, self.id_type), self._end]) for ids in encoded]
-
-    def _encode_whole(self, texts: Sequence[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, self.id_type).tobytes() for encoding in encodings]
-
-    def _encode_words(self, texts: pa.Array | Sequence[str]) -> list[bytes]:
-        # Letters and punctuation never share a token, and apart they make far fewer words.
-        words = Words.split(pc.replace_substring_regex(texts, r"([a-zA-Z])([.,!?])", r"\1 \2"))
-        encoded = self._memo.apply(
-            lambda new: pa.array(self._encode_whole(new), pa.large_binary()), words.distinct
-        )
+            encoded = map(self._ids, texts.to_pylist())
+        return [np.concatenate([ids, self._end]) for ids in encoded]
+
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, self.id_type)
+
+    def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
+        words = Words.split(_detach_punctuation(texts))
+        spelled = words.distinct
+        folded = pc.if_else(pc.utf8_is_alpha(spelled), pc.ascii_lower(spelled), spelled)
+        forms = pc.dictionary_encode(folded)
+        encoded = self._memo.apply(self._encode_words, forms.dictionary).take(forms.indices)
         per_text = pa.LargeListArray.from_arrays(
             offsets_of(words.count_per_text()), encoded.take(words.codes)
         )
-        return pc.binary_join(per_text, pa.scalar(b"", pa.large_binary())).to_pylist()
+        return pc.binary_join(per_text, pa.scalar(b"", encoded.type)).to_pylist()
+
+    def _encode_words(self, words: list[str]) -> pa.Array:
+        """Words of letters alone are encoded in one go, and taken apart at their end marks."""
+        plain = [word for word in words if word.lower().isalpha()]
+        ids = self._ids(" ".join(plain))
+        ends = ((np.flatnonzero(self._ends_word[ids]) + 1) * ids.itemsize).tolist()
+        parts = map(ids.tobytes().__getitem__, map(slice, [0, *ends], ends))
+        found = dict(zip(plain, parts, strict=True)) if len(ends) == len(plain) else {}
+        encoded = [found.get(word) or self._ids(word).tobytes() for word in words]
+        return pa.array(encoded, pa.large_binary())
 
 
 def pack_documents(
@@ -192,6 +209,18 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _detach_punctuation(texts: pa.Array) -> pa.Array:
+    """Put a space between an ASCII letter and a mark after it, which leaves far fewer words."""
+    contents = texts.cast(pa.large_binary()).to_pylist()
+    joined = b"".join(contents)
+    data = np.frombuffer(joined, np.uint8)
+    marks = np.flatnonzero(np.frombuffer(joined.translate(_IS_MARK), bool))
+    gaps = marks[(data[marks - 1] | 0x20) - ord("a") < 26]
+    offsets = offsets_of(list(map(len, contents)))
+    buffers = offsets + np.searchsorted(gaps, offsets), np.insert(data, gaps, ord(" "))
+    return pa.LargeStringArray.from_buffers(len(texts), *map(pa.py_buffer, buffers))
+
+
 def _encode_block(encoder: DocumentEncoder, curve: Curve, texts: pa.Array) -> pa.StructArray:
     documents = encoder.encode(texts)
     columns = {
