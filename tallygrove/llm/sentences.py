@@ -40,7 +40,8 @@ class Sentences:
         marked = pc.binary_join_element_wise(pc.replace_substring(texts, "\n", ". "), ".", "")
         raw = Words.split(marked)
         if pc.max(pc.binary_length(raw.distinct)).as_py() > _MAX_WORD_CHARS:
-            raw = Words.split(pc.replace_substring_regex(marked, rf"\S{{{_MAX_WORD_CHARS}}}", r"\0 "))
+            too_long = rf"\S{{{_MAX_WORD_CHARS}}}"
+            raw = Words.split(pc.replace_substring_regex(marked, too_long, r"\0 "))
         plain = pc.replace_substring_regex(pc.utf8_lower(raw.distinct), r"[^\pL\pM\pN]+", "")
 
         closes = pc.is_in(pc.utf8_slice_codeunits(raw.distinct, -1), pa.array(list(".!?")))
@@ -73,6 +74,13 @@ class Sentences:
         members = self.members[expand_ranges(self.bounds[sentence_nos], sizes)]
         return pa.ListArray.from_arrays(offsets_of(sizes), self.words.take(members))
 
+    def having(self, wanted: pa.Array) -> pa.ListArray:
+        """For each text, the words of its sentences that have one of the `wanted` words."""
+        is_wanted = pc.is_in(self.words, wanted).to_numpy(zero_copy_only=False)
+        chosen = np.flatnonzero(np.logical_or.reduceat(is_wanted[self.members], self.bounds[:-1]))
+        offsets = np.append(np.searchsorted(chosen, self.first_of_text), len(chosen))
+        return pa.ListArray.from_arrays(offsets, self.words_of(chosen))
+
     def words_of_each_text(self) -> pa.ListArray:
         """The distinct words of each text."""
         sizes = np.diff(self.bounds[self.first_of_text], append=len(self.members))

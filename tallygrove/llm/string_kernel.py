@@ -26,7 +26,7 @@ class SubsequenceKernel:
     length: int = 3
     max_gaps: int = 2
     decay: float = 0.7
-    degree: int = 4
+    degree: int = 2
 
     def __post_init__(self) -> None:
         if self.length < 2 or not 0 <= self.max_gaps < 2**_GAP_BITS:
@@ -54,7 +54,8 @@ class SubsequenceKernel:
         weights = np.add.reduceat(decays[ordered & 2**_GAP_BITS - 1], starts)
         entries = ordered[starts] >> _GAP_BITS
         word_nos, subsequences = entries >> _HASH_BITS, entries & 2**_HASH_BITS - 1
-        return word_nos, subsequences, weights / np.sqrt(np.bincount(word_nos, weights**2))[word_nos]
+        norms = np.sqrt(np.bincount(word_nos, weights**2))
+        return word_nos, subsequences, weights / norms[word_nos]
 
 
 class Landmarks:
@@ -81,10 +82,7 @@ class Landmarks:
         shape = len(words), len(self._words)
         cells = word_nos[own] * shape[1] + self._numbers[other]
         cosines = np.bincount(cells, products, shape[0] * shape[1]).astype(np.float32)
-        powers = cosines.copy()
-        for _ in range(1, self._kernel.degree):
-            powers *= cosines
-        return powers.reshape(shape)
+        return cosines.reshape(shape) ** self._kernel.degree
 
     def whitening(self) -> np.ndarray:
         """The matrix that turns `similarities` into Nyström features, whose dot products

@@ -6,19 +6,19 @@ features from a few hundred landmark words. Its margin is then a sum of one valu
 task computes that value once for each different word.
 
 A text is as toxic as its worst sentence. Labels may be on sentences or on longer texts. Every
-sentence of a clean text is clean, while a toxic text is represented by its worst sentence, which
-is chosen anew after each fit (the MI-SVM of Andrews et al., 2002).
+sentence of a clean text is clean. A toxic text is represented by its worst sentence, which is
+chosen anew after each fit (the MI-SVM of Andrews et al., 2002), and by those with a sure cue.
 """
 
 from collections import Counter
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from itertools import batched, chain
-from math import log
+from math import log, log1p
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrove.llm.batches import WordMemo, map_texts, offsets_of
@@ -33,6 +33,10 @@ THRESHOLD = 0.3
 _SLOPE = 4.0
 # The share of toxic texts that is expected among those with a truly toxic word.
 _CUE_PRECISION = 0.95
+# The log-likelihood ratios from which a word is a cue at all, and a sure one.
+_FAIR_EVIDENCE, _SURE_EVIDENCE = 6.0, 8.0
+
+Sentence = tuple[str, ...]
 
 
 @dataclass(frozen=True)
@@ -72,7 +76,11 @@ class ToxicityModel:
         return 1 / (1 + odds)
 
     def score_documents(self, docs: DataFrame) -> DataFrame:
-        """`(doc_id, score)` for every row, without a shuffle."""
+        """`(doc_id, score)` for every row, without a shuffle.
+
+        Equal texts score alike, and ids may be null or repeat. However long a text is, one toxic
+        sentence anywhere in it is enough.
+        """
         return docs.select("doc_id", self.score("text").alias("score"))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -98,7 +106,7 @@ class ToxicityTrainer:
     n_landmarks: int = 320
     rounds: int = 3
     sentences_per_round: int = 4_000
-    cost: float = 10.0
+    cost: float = 3.0
 
     def fit(self, docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         """Learn from the texts that `labels`, which is `(doc_id, label)`, marks as 1 or 0.
@@ -107,86 +115,99 @@ class ToxicityTrainer:
         """
         sample = labelled_sample(docs, labels, self.max_labelled)
         sample = store(sample.groupBy("text").agg(F.max("label").alias("label")), "labelled")
-        model = self._first_guess(sample)
-        clean: set[tuple[str, ...]] = set()
-        for rounds_left in range(self.rounds if model.landmarks else 0, 0, -1):
-            toxic, suspicious = self._choose_sentences(sample, model)
-            clean.update(suspicious)
-            room = min(self.n_landmarks // 2, self.n_landmarks - len(model.landmarks)) // rounds_left
-            landmarks = model.landmarks + _look_alikes(model, suspicious, room)
-            model = self._refit(replace(model, landmarks=landmarks), toxic, sorted(clean))
+        cues = self._find_cues(sample)
+        model = ToxicityModel(self.kernel, tuple(cues), tuple(map(log1p, cues.values())))
+        if not cues:
+            return model
+
+        sure = pa.array([word for word in cues if cues[word] >= _SURE_EVIDENCE], pa.string())
+        with_cue = _per_text(lambda sentences: sentences.having(sure), "array<array<string>>")
+        cued = self._draw(sample.where("label = 1").select(F.explode(with_cue).alias("words")))
+        clean: set[Sentence] = set()
+        for _ in range(self.rounds):
+            judged = sample.select("label", model.worst_sentence("text").alias("worst"))
+            worst = store(judged.select("label", "worst.*"), "sentences")
+            suspicious = self._draw(worst.where("label = 0"), F.round("margin", 4).desc())
+            clean |= suspicious
+            added = _look_alikes(model, suspicious, self.n_landmarks // 2 // self.rounds)
+            toxic = cued | self._draw(worst.where("label = 1"))
+            model = self._solve(model.landmarks + added, sorted(toxic), sorted(clean))
         return model
 
-    def _first_guess(self, sample: DataFrame) -> ToxicityModel:
-        """A model of the words that best explain why texts are toxic.
+    def _find_cues(self, sample: DataFrame) -> dict[str, float]:
+        """The words that best explain why texts are toxic, with their evidence.
 
-        A word's evidence is the log-likelihood ratio of being toxic to being neutral. Every toxic
-        text votes for its word with the most, so words that merely keep its company get no votes.
+        Evidence is the log-likelihood ratio of a word being toxic to its being neutral. Every
+        toxic text votes for its word with the most. A word without votes counts its toxic texts
+        only once per winning word, or else every rare word of a much copied text would pass.
         """
         toxic_share = sample.agg(F.avg("label")).first()[0]
         if toxic_share in (None, 0, 1):
-            return ToxicityModel(self.kernel)
+            return {}
         precision = max(_CUE_PRECISION, (1 + toxic_share) / 2)
-        surprise = F.when(F.col("label") == 1, log(precision / toxic_share)).otherwise(
-            log((1 - precision) / (1 - toxic_share))
-        )
-        words = map_texts(
-            "text", lambda: lambda texts: Sentences.split(texts).words_of_each_text(), "array<string>"
-        )
+
+        def evidence(n_toxic: Column) -> Column:
+            against = F.col("n_clean") * log((1 - toxic_share) / (1 - precision))
+            return n_toxic * log(precision / toxic_share) - against
 
         def uses(texts: DataFrame) -> DataFrame:
-            listed = texts.select(F.xxhash64("text").alias("text_hash"), "label", words.alias("words"))
+            words = _per_text(Sentences.words_of_each_text, "array<string>").alias("words")
+            listed = texts.select(F.xxhash64("text").alias("text_hash"), "label", words)
             return listed.select("text_hash", "label", F.explode("words").alias("word"))
 
-        evidence = F.round(F.sum(surprise), 6).alias("evidence")
-        cues = uses(sample).groupBy("word").agg(evidence).where("evidence > 0 AND word != ''")
-        votes = (
-            uses(sample.where("label = 1"))
-            .join(cues.hint("merge"), "word")
-            .groupBy("text_hash")
-            .agg(F.max(F.struct("evidence", "word")).alias("cue"))
-            .groupBy("cue")
-            .count()
+        counts = uses(sample).groupBy("word").agg(F.sum("label"), F.sum(1 - F.col("label")))
+        suspects = (
+            counts.toDF("word", "n_toxic", "n_clean")
+            .withColumn("evidence", evidence(F.col("n_toxic")))
+            .where("evidence > 0 AND word != ''")
         )
-        chosen = votes.orderBy(F.desc("count"), F.desc("cue")).take(self.n_landmarks // 2)
-        landmarks = tuple(row.cue.word for row in chosen)
-        return ToxicityModel(self.kernel, landmarks, tuple(log(1 + row.cue.evidence) for row in chosen))
-
-    def _choose_sentences(self, sample: DataFrame, model: ToxicityModel) -> tuple[list, list]:
-        """The worst sentences of toxic texts and of the most suspicious clean texts."""
-        worst = store(
-            sample.select("label", model.worst_sentence("text").alias("worst")).select(
-                "label", F.round("worst.margin", 4).alias("margin"), F.sort_array("worst.words").alias("words")
-            ),
-            "sentences",
+        winner = F.max(F.struct("evidence", "word")).over(Window.partitionBy("text_hash"))["word"]
+        cues = (
+            uses(sample.where("label = 1"))
+            .join(suspects.hint("merge"), "word")
+            .withColumn("winner", winner)
+            .groupBy("word", "evidence", "n_clean")
+            .agg(
+                F.count_if(F.col("word") == F.col("winner")).alias("votes"),
+                F.size(F.collect_set("winner")).alias("n_winners"),
+            )
+            .where((F.col("votes") > 0) | (evidence(F.col("n_winners")) >= _FAIR_EVIDENCE))
         )
-
-        def first(label: int, order: Column) -> list[tuple[str, ...]]:
-            ranked = worst.where(F.col("label") == label).orderBy(order, "words")
-            return list(dict.fromkeys(tuple(row.words) for row in ranked.take(self.sentences_per_round)))
-
-        return first(1, F.xxhash64("words")), first(0, F.desc("margin"))
-
-    def _refit(self, model: ToxicityModel, toxic: list, clean: list) -> ToxicityModel:
-        landmarks = Landmarks(self.kernel, model.landmarks)
+        best = cues.orderBy(F.desc("evidence"), "word").select("word", "evidence")
+        return dict(best.take(self.n_landmarks // 2))
+
+    def _draw(self, sentences: DataFrame, *priority: Column) -> set[Sentence]:
+        """At most `sentences_per_round` of some rows' `words`, by `priority` and then by hash."""
+        tidy = sentences.withColumn("words", F.sort_array("words"))
+        drawn = tidy.orderBy(*priority, F.xxhash64("words")).take(self.sentences_per_round)
+        return {tuple(row.words) for row in drawn}
+
+    def _solve(
+        self, words: tuple[str, ...], toxic: list[Sentence], clean: list[Sentence]
+    ) -> ToxicityModel:
+        landmarks = Landmarks(self.kernel, words)
         whitening = landmarks.whitening()
         features = np.concatenate(
             [_sentence_kernel(landmarks, part) @ whitening for part in batched(toxic + clean, 256)]
         )
         weights, bias = fit_svm(features, np.arange(len(features)) < len(toxic), self.cost)
-        return replace(model, coefficients=tuple((whitening @ weights).tolist()), bias=bias)
+        return ToxicityModel(self.kernel, words, tuple((whitening @ weights).tolist()), bias)
+
+
+def _per_text(extract: Callable[[Sentences], pa.Array], kind: str) -> Column:
+    return map_texts("text", lambda: lambda texts: extract(Sentences.split(texts)), kind)
 
 
-def _sentence_kernel(landmarks: Landmarks, sentences: Sequence[Sequence[str]]) -> np.ndarray:
+def _sentence_kernel(landmarks: Landmarks, sentences: Sequence[Sentence]) -> np.ndarray:
     starts = offsets_of(list(map(len, sentences)))[:-1]
     return np.add.reduceat(landmarks.similarities(list(chain(*sentences))), starts)
 
 
-def _look_alikes(model: ToxicityModel, clean: list, limit: int) -> tuple[str, ...]:
+def _look_alikes(model: ToxicityModel, clean: set[Sentence], limit: int) -> tuple[str, ...]:
     """The words of clean sentences that the model most takes for toxic, landmarks aside."""
     uses = Counter(chain(*clean))
-    words = sorted(uses.keys() - {"", *model.landmarks})
-    landmarks = Landmarks(model.kernel, model.landmarks)
-    values = chain(*(landmarks.similarities(part) @ model.coefficients for part in batched(words, 2048)))
-    harm = {word: value * log(2 + uses[word]) for word, value in zip(words, values, strict=True)}
-    return tuple(sorted(words, key=harm.get, reverse=True)[:limit])
+    landmarks, harm = Landmarks(model.kernel, model.landmarks), {}
+    for words in batched(sorted(uses.keys() - {"", *model.landmarks}), 2048):
+        values = landmarks.similarities(words) @ model.coefficients
+        harm |= {w: value * log(2 + uses[w]) for w, value in zip(words, values, strict=True)}
+    return tuple(sorted(harm, key=harm.get, reverse=True)[:limit])
