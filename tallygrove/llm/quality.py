@@ -10,6 +10,7 @@ import math
 import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -89,63 +90,96 @@ class QualityModel:
         return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(self.bias), lambda a, b: a + b)))
 
     def score_documents(self, docs: DataFrame) -> DataFrame:
-        """`(doc_id, score)` for every row, without a shuffle."""
+        """`(doc_id, score)` for every row, without a shuffle.
+
+        A null text scores as an empty one, and equal texts score alike. Features are shares, so
+        they mean the same for a very long text. Ids may be null or repeat.
+        """
         described = docs.select("doc_id", text_features("text").alias("features"))
         return described.select("doc_id", self.score(F.col("features")).alias("score"))
 
 
+@dataclass(frozen=True)
+class Adam:
+    """Full-batch Adam on standardized features, with a step that falls to nothing."""
+
+    steps: int = 600
+    learning_rate: float = 0.05
+    l2: float = 1e-4
+
+    def minimize(
+        self, gradient: Callable, positives: np.ndarray, mixture: np.ndarray
+    ) -> np.ndarray:
+        """The weights of the raw features, followed by the bias."""
+        centre, scale = mixture.mean(axis=0), np.maximum(mixture.std(axis=0), 0.01)
+        x_positive, x_mixture = (
+            np.column_stack([(x - centre) / scale, np.ones(len(x))]) for x in (positives, mixture)
+        )
+        weights, mean, square = np.zeros((3, x_mixture.shape[1]))
+        for step in range(1, self.steps + 1):
+            slope = gradient(weights, x_positive, x_mixture) + self.l2 * weights
+            mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
+            move = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+            weights = weights - self.learning_rate * (1 - step / (self.steps + 1)) * move
+        raw = weights[:-1] / scale
+        return np.append(raw, weights[-1] - raw @ centre)
+
+
 @dataclass(frozen=True)
 class PositiveUnlabelled:
     """How a `QualityModel` is fitted.
 
+    All unlabelled rows take part. They are dealt by hash into shards, each shard minimizes the
+    risk in a task of its own, and the shards' weights are averaged.
+
     Attributes:
-        max_examples: the most trusted rows, and the most unlabelled rows, that the weights are
-            fitted on. They are drawn by hash. The prior is estimated from all rows.
+        max_trusted: the most trusted rows that the shards are given; they are drawn by hash.
         prior: the share of good text among the unlabelled, if it is known.
     """
 
-    max_examples: int = 50_000
+    max_trusted: int = 30_000
+    shard_rows: int = 30_000
     prior: float | None = None
-    steps: int = 600
-    learning_rate: float = 0.05
-    l2: float = 1e-4
+    optimizer: Adam = Adam()
 
     def describe(self, docs: DataFrame) -> DataFrame:
         """`(doc_id, lot, features)` for every row, stored, as `fit` takes them."""
         lot = F.xxhash64("doc_id", or_empty()).alias("lot")
-        return store(docs.select("doc_id", lot, text_features("text").alias("features")), "features")
+        features = text_features("text").alias("features")
+        return store(docs.select("doc_id", lot, features), "features")
 
     def fit(self, trusted: DataFrame, unlabelled: DataFrame) -> QualityModel:
-        """Fit on two results of `describe`. If either is empty, every text scores 0.5."""
-        positives, mixture = self._sample(trusted), self._sample(unlabelled)
-        if not len(positives) or not len(mixture):
+        """Fit on two results of `describe`, in which repeated rows count once.
+
+        If either is empty, every text scores 0.5.
+        """
+        trusted, unlabelled = (materialize(rows.distinct()) for rows in (trusted, unlabelled))
+        drawn = _feature_matrix(trusted.orderBy("lot").limit(self.max_trusted).toArrow())
+        n_shards = math.ceil(unlabelled.count() / self.shard_rows)
+        if not len(drawn) or not n_shards:
             return QualityModel((0.0,) * len(FEATURES), 0.0, 0.5)
-        prior = self.prior
-        if prior is None:
-            contrast = self._minimize(_contrast_gradient, positives, mixture, 0.5)
-            prior = estimate_prior(contrast, trusted, unlabelled)
-        return self._minimize(non_negative_risk_gradient, positives, mixture, prior)
-
-    def _sample(self, described: DataFrame) -> np.ndarray:
-        drawn = described.orderBy("lot").limit(self.max_examples).select("features").toArrow()
-        return drawn["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
-
-    def _minimize(
-        self, gradient: Callable, positives: np.ndarray, mixture: np.ndarray, prior: float
-    ) -> QualityModel:
-        """Full-batch Adam on standardized features, with a step that falls to nothing."""
-        centre, scale = mixture.mean(axis=0), np.maximum(mixture.std(axis=0), 0.01)
-        x_positive, x_mixture = (
-            np.column_stack([(x - centre) / scale, np.ones(len(x))]) for x in (positives, mixture)
-        )
-        weights, mean, square = np.zeros((3, len(FEATURES) + 1))
-        for step in range(1, self.steps + 1):
-            slope = gradient(weights, x_positive, x_mixture, prior) + self.l2 * weights
-            mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
-            move = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-            weights = weights - self.learning_rate * (1 - step / (self.steps + 1)) * move
-        raw = weights[:-1] / scale
-        return QualityModel(tuple(raw.tolist()), float(weights[-1] - raw @ centre), prior)
+        positives, optimizer = trusted.sparkSession.sparkContext.broadcast(drawn), self.optimizer
+        dealt = unlabelled.withColumn("shard", F.pmod("lot", F.lit(n_shards)).cast("int"))
+        shards = dealt.repartitionById(n_shards, "shard").groupBy("shard")
+
+        def minimize(gradient: Callable, prior: float) -> QualityModel:
+            def fit_shard(rows: pa.Table) -> pa.Table:
+                slope = partial(gradient, prior=prior)
+                weights = optimizer.minimize(slope, positives.value, _feature_matrix(rows))
+                return pa.table({"weights": [weights]})
+
+            fits = shards.applyInArrow(fit_shard, "weights array<double>")
+            means = [F.avg(F.get("weights", i)) for i in range(len(FEATURES) + 1)]
+            *weights, bias = fits.agg(*means).first()
+            return QualityModel(tuple(weights), bias, prior)
+
+        prior = self.prior or estimate_prior(minimize(_contrast_gradient, 0.5), trusted, unlabelled)
+        return minimize(non_negative_risk_gradient, prior)
+
+
+def _feature_matrix(described: pa.Table) -> np.ndarray:
+    values = described.sort_by("lot")["features"].combine_chunks().flatten()
+    return values.to_numpy().reshape(-1, len(FEATURES))
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -153,11 +187,11 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def _contrast_gradient(
-    weights: np.ndarray, positives: np.ndarray, mixture: np.ndarray, share: float
+    weights: np.ndarray, positives: np.ndarray, mixture: np.ndarray, prior: float
 ) -> np.ndarray:
     """The gradient of a logistic regression that tells trusted rows from unlabelled ones."""
     pull = (_sigmoid(positives @ weights) - 1) @ positives / len(positives)
-    return share * pull + (1 - share) * _sigmoid(mixture @ weights) @ mixture / len(mixture)
+    return prior * pull + (1 - prior) * _sigmoid(mixture @ weights) @ mixture / len(mixture)
 
 
 def non_negative_risk_gradient(
