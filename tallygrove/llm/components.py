@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     for round_no in count():
         if links.isEmpty():
             break
-        lots = [F.struct(F.xxhash64(end, F.lit(round_no)), F.col(end).alias("name")) for end in "ab"]
+        lots = [F.struct(F.xxhash64(e, F.lit(round_no)), F.col(e).alias("name")) for e in "ab"]
         ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*lots).alias("lot"))
         renaming = materialize(ends.groupBy("node").agg(F.min("lot")["name"].alias("component")))
         renamings.append(renaming)

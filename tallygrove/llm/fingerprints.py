@@ -71,13 +71,14 @@ class BottomK:
             F.coalesce(F.get(b, self.k - 1), F.lit(2**_HASH_BITS)),
             lambda limit: F.filter(a, lambda value: value <= limit),
         )
-        return let(
-            judged,
-            lambda sample: F.when((F.size(sample) > 0) | (F.size(a) == 0), _share_within(sample, b)),
-        )
+
+        def share(sample: Column) -> Column:
+            return F.when((F.size(sample) > 0) | (F.size(a) == 0), _share_within(sample, b))
+
+        return let(judged, share)
 
     def sketch_documents(self, docs: DataFrame) -> DataFrame:
-        """`(doc_id, sketch, n_shingles)` for every row, without a shuffle."""
+        """`(doc_id, sketch, n_shingles)` for every row, repeated or not, without a shuffle."""
         sketched = docs.select("doc_id", self.sketch("text").alias("sketch"))
         return sketched.withColumn("n_shingles", self.distinct_count("sketch"))
 
@@ -90,7 +91,8 @@ class BottomK:
         hashes = parts.select(*by, F.explode_outer("sketch").alias("_hash")).distinct()
         grouped = hashes.select(F.struct(*by).alias("group"), "_hash")
         smallest = top_k_per_group(grouped, ["group"], [F.asc_nulls_last("_hash")], self.k)
-        merged = smallest.groupBy("group").agg(F.sort_array(F.collect_list("_hash")).alias("sketch"))
+        sketch = F.sort_array(F.collect_list("_hash")).alias("sketch")
+        merged = smallest.groupBy("group").agg(sketch)
         return merged.select("group.*", "sketch", self.distinct_count("sketch").alias("n_shingles"))
 
     def _smallest(self, distinct_hashes: Column) -> Column:

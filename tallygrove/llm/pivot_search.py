@@ -98,25 +98,22 @@ def close_links(
     a crowd of near copies. Each split fixes some bits, so this ends, and no row is ever left out.
     """
     n_blocks = table.radius + 1
-    if not 0 < n_blocks <= _BITS or max_cell < 2**table.radius:
-        raise ValueError("the radius must be 0 to 63, and a cell must hold 2**radius rows")
+    if not 0 < n_blocks <= _BITS:
+        raise ValueError(f"the radius must be from 0 to {_BITS - 1}")
     all_bits = fingerprints.sparkSession.range(-1, 0).select(_block_masks(F.col("id"), n_blocks))
     crowded = fingerprints.select(
         F.lit(0).alias("cell"), "fingerprint", all_bits.scalar().alias("masks")
     )
     settled = []
     while True:
-        members = crowded.select("cell", "fingerprint", F.explode("masks").alias("mask")).select(
-            F.xxhash64("cell", "mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("cell"),
-            "fingerprint",
-        )
+        block = F.xxhash64("cell", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+        copies = crowded.select("cell", "fingerprint", F.explode("masks").alias("mask"))
+        members = copies.select(block.alias("cell"), "fingerprint")
         varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
         cells = members.groupBy("cell").agg(F.count("*").alias("n_rows"), varying)
-        too_large = materialize(
-            cells.where(F.col("n_rows") > max_cell).select(
-                "cell", _block_masks(F.col("varying"), n_blocks).alias("masks")
-            )
-        )
+        masks = _block_masks(F.col("varying"), n_blocks).alias("masks")
+        needs_split = (F.col("n_rows") > max_cell) & (F.bit_count("varying") >= n_blocks)
+        too_large = materialize(cells.where(needs_split).select("cell", masks))
         if too_large.isEmpty():
             settled.append(members)
             break

@@ -11,6 +11,7 @@ Values derived from the key appear in query plans, so guard plans and event logs
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame
@@ -176,8 +177,8 @@ def _date(value: Column, permute: Permute) -> Column:
     def written(places: Column) -> Column:
         number = F.get(places, 0) * _DAY_RADICES[1] + F.get(places, 1)
         day = F.date_add(F.lit(_FIRST_DAY), number.cast("int"))
-        layouts = map(F.lit, ("%1$04d-%2$02d-%3$02d", "%2$02d/%3$02d/%1$04d", "%3$02d.%2$02d.%1$04d"))
-        return F.printf(by_layout(*layouts), F.year(day), F.month(day), F.day(day))
+        layouts = "%1$04d-%2$02d-%3$02d", "%2$02d/%3$02d/%1$04d", "%3$02d.%2$02d.%1$04d"
+        return F.printf(by_layout(*map(F.lit, layouts)), F.year(day), F.month(day), F.day(day))
 
     def rewrite(number: Column) -> Column:
         places = F.array(F.floor(number / _DAY_RADICES[1]), number % _DAY_RADICES[1])
@@ -244,7 +245,7 @@ def restore(docs: DataFrame, key: str) -> DataFrame:
 def _rewrite(docs: DataFrame, cipher: Feistel) -> DataFrame:
     def replace(value: Column) -> Column:
         def attempt(form: Format) -> Column:
-            new = form.rewrite(value, lambda places, bases: cipher.permute(places, bases, form.kind))
+            new = form.rewrite(value, partial(cipher.permute, domain=form.kind))
             outcome = F.struct(F.lit(form.kind).alias("kind"), value.alias("old"), new.alias("new"))
             return F.when(value.rlike(rf"\A(?:{form.pattern})\z"), outcome)
 

@@ -1,7 +1,7 @@
 """The named corpus queries. Each applies one operator to all of `documents` in a table folder."""
 
 import os
-import warnings
+from warnings import warn
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,7 +73,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in ten-word windows of `benchmark`, and of which items."""
+    """How many words of each document lie in ten-word windows of which `benchmark` items."""
     docs = read_spread_table(spark, data_dir, "documents")
     report = contamination_report(docs, read_table(spark, data_dir, "benchmark"))
     return report.select(
@@ -108,7 +108,7 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     key = spark.conf.get(PSEUDONYM_KEY_SETTING, None)
     if not key:
         key = "public trial key"
-        warnings.warn(f"anyone can undo these pseudonyms: set {PSEUDONYM_KEY_SETTING}", stacklevel=2)
+        warn(f"anyone can undo these pseudonyms: set {PSEUDONYM_KEY_SETTING}", stacklevel=2)
     return pseudonymize(read_spread_table(spark, data_dir, "documents"), key)
 
 

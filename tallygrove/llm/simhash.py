@@ -96,9 +96,8 @@ class SimHashDedup:
         fingerprint = simhash("text", self.shingle_words).alias("fingerprint")
         rows = store(docs.select(fingerprint, document_key()), "fingerprints")
         rank = F.struct(F.isnull("document.doc_id").alias("lacks_id"), "document")
-        distinct = materialize(
-            rows.groupBy("fingerprint").agg(F.min(rank).alias("first"), F.count("*").alias("n_rows"))
-        )
+        summary = F.min(rank).alias("first"), F.count("*").alias("n_rows")
+        distinct = materialize(rows.groupBy("fingerprint").agg(*summary))
 
         links = close_links(distinct, PivotTable(self.max_distance), self.max_cell)
         components = connected_components(links).toDF("fingerprint", "component")
