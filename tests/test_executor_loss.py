@@ -5,16 +5,7 @@ from pyspark.sql import functions as F
 
 from tallygrove.plans import census, models, score_log, text
 from tallygrove.session import cached
-from tests.support import assert_rows
-
-
-def lose_executor_data(spark) -> None:
-    """Forget all shuffle output and cached blocks, as if every executor had been replaced."""
-    context = spark.sparkContext._jsc
-    environment = context.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for rdd_id in context.getPersistentRDDs().keySet().toArray():
-        environment.blockManager().master().removeRdd(rdd_id, True)
+from tests.support import assert_rows, lose_executor_data
 
 
 def test_the_simulated_loss_forces_work_to_be_redone(spark):

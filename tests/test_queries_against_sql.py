@@ -1,5 +1,7 @@
 """Every named query that has a DuckDB statement gives the same columns and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallygrove.plans import census, census_sql, score_log, score_log_sql, text, text_sql
@@ -17,17 +19,31 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize(("query", "statement"), CASES)
-def test_typical_tables(spark, typical_dir, query, statement):
-    assert_matches_sql(query(spark, typical_dir), typical_dir, statement)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, typical_dir, awkward_dir, empty_dir):
+    """The selected comparisons, run several at a time, because small jobs leave most cores idle."""
+    # Small tables stay spread out and off the broadcast path here, like large ones.
+    strained = spark.newSession()
+    strained.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    strained.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    strained.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    settings = {
+        "typical": (spark, typical_dir),
+        "awkward": (strained, awkward_dir),
+        "empty": (spark, empty_dir),
+    }
 
+    def compare(query, statement, tables):
+        session, folder = settings[tables]
+        assert_matches_sql(query(session, folder), folder, statement)
 
-@pytest.mark.parametrize(("query", "statement"), CASES)
-def test_awkward_tables(spark, awkward_dir, many_partitions, configure, query, statement):
-    configure("spark.sql.session.timeZone", "Pacific/Auckland")
-    assert_matches_sql(query(spark, awkward_dir), awkward_dir, statement)
+    selected = [test for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {test.name: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("query", "statement"), CASES)
-def test_empty_tables(spark, empty_dir, query, statement):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, statement)
+@pytest.mark.parametrize("tables", ["typical", "awkward", "empty"])
+def test_a_query_equals_its_statement(request, comparisons, query, statement, tables):
+    comparisons[request.node.name].result()
