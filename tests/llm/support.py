@@ -60,15 +60,5 @@ def words_of(text: str | None, pattern: str = r"[^\x20\x09-\x0D]+") -> list[str]
     return re.findall(pattern, (text or "").translate(_LOWER))
 
 
-def groups_of(nodes: Iterable, links: Iterable[tuple]) -> set[frozenset]:
-    """The connected components, by merging sets."""
-    group = {node: {node} for node in nodes}
-    for a, b in links:
-        if group[a] is not group[b]:
-            group[a] |= group[b]
-            group.update(dict.fromkeys(group[b], group[a]))
-    return set(map(frozenset, group.values()))
-
-
 def assert_native(result: DataFrame) -> None:
     assert not re.search("Python|Pandas|Arrow", result._jdf.queryExecution().toString())

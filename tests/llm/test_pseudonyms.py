@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallygrove.llm.feistel import Feistel
 from tallygrove.llm.pseudonyms import pseudonymize, restore
 from tallygrove.session import small_table
+from tests.llm.brute_force import is_card_number
 from tests.llm.support import ODD_ROWS, assert_native, documents
 from tests.support import assert_rows
 
@@ -37,11 +38,6 @@ def digits(text):
     return re.sub(r"\D", "", text)
 
 
-def is_card_number(text):
-    doubled = (int(digit) << place % 2 for place, digit in enumerate(digits(text)[::-1]))
-    return sum(sum(divmod(number, 10)) for number in doubled) % 10 == 0
-
-
 def test_the_network_permutes_a_whole_mixed_radix_domain(spark):
     domain = [list(number) for number in product(range(3), range(10), range(7))]
     numbers, radices = small_table(spark, zip(domain), "plain array<int>"), F.lit([3, 10, 7])

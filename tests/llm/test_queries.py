@@ -14,9 +14,8 @@ from tokenizers import Tokenizer
 from tallygrove.llm import queries
 from tallygrove.llm.__main__ import main
 from tallygrove.llm.queries_sql import BENCHMARK_CONTAMINATION
+from tests.llm.brute_force import close_groups, fingerprint_of, is_card_number
 from tests.llm.support import words_of
-from tests.llm.test_pseudonyms import is_card_number
-from tests.llm.test_simhash import close_groups, fingerprint_of
 from tests.support import assert_matches_sql, assert_rows, pairwise_auc, sql_rows
 
 pytestmark = pytest.mark.slow

@@ -1,41 +1,23 @@
 """Fingerprints, the pivot search and the groups, against comparing all pairs."""
 
 import random
-from itertools import combinations, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from xxhash import xxh64_intdigest
 
 from tallygrove.llm.components import connected_components
 from tallygrove.llm.pivot_search import PivotTable, close_links
 from tallygrove.llm.simhash import SimHashDedup
 from tallygrove.session import small_table
-from tests.llm.support import ROWS, documents, groups_of, prose, words_of
+from tests.llm.brute_force import close_groups, fingerprint_of, groups_of, signed
+from tests.llm.support import ROWS, documents, prose
 from tests.support import assert_rows
 
 NEAR_COPIES = [(i, f"{prose(55, 900)} {'more ' * (i % 3)}{i}") for i in range(50, 56)]
 
 
-def signed(value):
-    return (value + 2**63) % 2**64 - 2**63
-
-
-def fingerprint_of(text):
-    words = words_of(text)
-    shingles = [" ".join(words[i : i + 3]) for i in range(max(len(words) - 2, bool(words)))]
-    hashes = [xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
-    is_set = [2 * sum(h >> bit & 1 for h in hashes) > len(hashes) for bit in range(64)]
-    return signed(sum(flag << bit for bit, flag in enumerate(is_set)))
-
-
-def close_groups(fingerprints, radius=3):
-    pairs = combinations(set(fingerprints), 2)
-    close = ((a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= radius)
-    return groups_of(fingerprints, close)
-
-
 def crowded_fingerprints():
     """Many small clusters and one that holds half of all rows."""
     chance = random.Random(1)
