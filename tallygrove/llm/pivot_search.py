@@ -121,8 +121,10 @@ def close_links(
         settled.append(members.where(F.isnull("masks")).drop("masks"))
         crowded = members.where(F.isnotnull("masks"))
 
-    dealt = reduce(DataFrame.union, settled).repartition("cell").sortWithinPartitions("cell")
-    return dealt.mapInArrow(table.link_cells, "a bigint, b bigint")
+    dealt = reduce(DataFrame.union, settled).repartition("cell")
+    # Which links a task keeps follows its row order, and a repeated task must keep the same ones.
+    ordered = dealt.sortWithinPartitions("cell", "fingerprint")
+    return ordered.mapInArrow(table.link_cells, "a bigint, b bigint")
 
 
 def _block_masks(varying: Column, n_blocks: int) -> Column:
