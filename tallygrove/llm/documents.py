@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallygrove.llm.columns import or_empty
 from tallygrove.operators.joins import broadcast_if_small
+from tallygrove.session import materialize
 
 
 def document_key() -> Column:
@@ -48,17 +49,23 @@ def is_held_out(n_folds: int, fold: int) -> Column:
     return remainder.eqNullSafe(fold).alias("held_out")
 
 
+def lowest_lots(rows: DataFrame, lot: Column, limit: int) -> DataFrame:
+    """The `limit` rows with the lowest `lot`, which is a 64-bit hash that differs between rows.
+
+    Lots far too high to win are dropped first, or every task would offer `limit` rows of its own.
+    """
+    share = (2 * limit + 100) / max(rows.count(), 1)
+    return rows.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot).limit(limit)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int, seed: int = 42) -> DataFrame:
     """`(doc_id, text, label)` for at most `limit` ids of `labels`, which is `(doc_id, label)`.
 
     The ids are drawn by hash, so the sample does not depend on partitioning. Labels other than
     0 and 1 are ignored, and an id that has both counts as 1.
     """
-    usable = labels.where(F.col("label").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "semi")
-    drawn = (
-        usable.groupBy("doc_id")
-        .agg(F.max("label").cast("int").alias("label"))
-        .orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id")
-        .limit(limit)
-    )
+    present = docs.select("doc_id").hint("merge")
+    usable = labels.where(F.col("label").isin(0, 1)).join(present, "doc_id", "semi")
+    by_id = materialize(usable.groupBy("doc_id").agg(F.max("label").cast("int").alias("label")))
+    drawn = lowest_lots(by_id, F.xxhash64("doc_id", F.lit(seed)), limit)
     return docs.select("doc_id", or_empty().alias("text")).join(F.broadcast(drawn), "doc_id")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tallygrove.llm.batches import map_texts
 from tallygrove.llm.columns import or_empty
+from tallygrove.llm.documents import lowest_lots
 from tallygrove.session import materialize, store
 
 # Signs of junk that hold in any language. Each is a share from 0 to 1.
@@ -154,7 +155,7 @@ class PositiveUnlabelled:
         If either is empty, every text scores 0.5.
         """
         trusted, unlabelled = (materialize(rows.distinct()) for rows in (trusted, unlabelled))
-        drawn = _feature_matrix(trusted.orderBy("lot").limit(self.max_trusted).toArrow())
+        drawn = _feature_matrix(lowest_lots(trusted, F.col("lot"), self.max_trusted).toArrow())
         n_shards = math.ceil(unlabelled.count() / self.shard_rows)
         if not len(drawn) or not n_shards:
             return QualityModel((0.0,) * len(FEATURES), 0.0, 0.5)
