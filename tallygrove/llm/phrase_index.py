@@ -19,6 +19,7 @@ from tallygrove.session import materialize
 # So many of a phrase's rarest terms have their whole lists intersected. The lists of its other
 # terms are then read only for the documents that are left.
 _LEADING_TERMS = 2
+_MAX_FILTER_TERMS = 256
 
 
 def terms_of(text: Column | str) -> Column:
@@ -81,7 +82,7 @@ class PhraseIndex:
                 F.posexplode("terms").alias("slot", "term"),
             )
         )
-        postings = self.postings.join(self._small(slots.select("term").distinct()), "term", "semi")
+        postings = self._postings_of(slots.select("term").distinct())
         shift = F.explode(F.sequence(F.lit(0), F.lit(slop))).alias("shift")
         candidates = materialize(self._candidates(postings, slots, shift))
 
@@ -100,6 +101,13 @@ class PhraseIndex:
             "phrase_id", "document", "start", end.alias("end")
         )
 
+    def _postings_of(self, terms: DataFrame) -> DataFrame:
+        """A few terms become a filter, with which the scan skips the pages of all others."""
+        terms = self._small(terms)
+        if len(few := terms.take(_MAX_FILTER_TERMS + 1)) <= _MAX_FILTER_TERMS:
+            return self.postings.where(F.col("term").isin([row.term for row in few]))
+        return self.postings.join(terms, "term", "semi")
+
     def _candidates(self, postings: DataFrame, slots: DataFrame, shift: Column) -> DataFrame:
         """`(phrase_id, document, start)` where the lists of a phrase's rarest terms all agree."""
         frequencies = self._small(postings.groupBy("term").count())
