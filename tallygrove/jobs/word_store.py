@@ -15,12 +15,16 @@ def open_word_store(spark: SparkSession, path: str) -> IncrementalTable:
 
 def merge_load(store: IncrementalTable, load: str, lines: DataFrame) -> bool:
     """Count `(received_at, value)` lines and merge them in: known words are updated and new ones
-    inserted. A load whose name is already recorded is not even read; the result tells which."""
+    inserted. A load whose name is already recorded is not even read; the result tells which.
+
+    Only the load's own words are written. The table merges them with the rest as it is read, and
+    for good after every few loads.
+    """
     day = F.to_date("received_at")
     occurrences = positioned_tokens(lines, keep=["received_at"]).select(
         "word", F.lit(1).alias("count"), day.alias("first_seen"), day.alias("last_seen")
     )
-    return store.apply(load, _merge_words(occurrences), compact=True)
+    return store.apply(load, _merge_words(occurrences))
 
 
 def monthly_loads(lines: DataFrame) -> dict[str, DataFrame]:
