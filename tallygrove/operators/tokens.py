@@ -32,6 +32,13 @@ def explode_lines(texts: DataFrame, content: str, keep: Sequence[str] = ()) -> D
     return lines.withColumn("line_no", F.col("line_no").cast("bigint"))
 
 
+def evenly_dealt_lines(texts: DataFrame, content: str, large_bytes: int = 2**20) -> DataFrame:
+    """`explode_lines` where one text may outweigh all others: only large texts' lines move."""
+    is_large = F.octet_length(content) > large_bytes
+    staying, moving = (explode_lines(texts.where(kind), content) for kind in (~is_large, is_large))
+    return staying.union(moving.hint("rebalance"))
+
+
 def _line_count(pieces: str) -> Column:
     return F.zeroifnull(F.array_size(pieces) - (F.element_at(pieces, -1) == "").cast("int"))
 

@@ -12,11 +12,17 @@ from tallygrove.operators import frequencies, phrases, sketches, word_usage
 from tallygrove.operators.keyword_graph import rank_keywords
 from tallygrove.operators.ranking import by_falling, top_k_per_group
 from tallygrove.operators.stop_words import content_pairs, expand_stop_words, remove_stop_words
-from tallygrove.operators.tokens import explode_chars, next_tokens, numbered_lines, with_line_id
+from tallygrove.operators.tokens import (
+    evenly_dealt_lines,
+    explode_chars,
+    next_tokens,
+    numbered_lines,
+    with_line_id,
+)
 from tallygrove.plans.inputs import document_lines, english_stop_words, post_lines, uploaded_lines
 from tallygrove.session import scratch_path
 from tallygrove.sources.stop_words import builtin_stop_words
-from tallygrove.sources.tables import read_table, spread
+from tallygrove.sources.tables import read_spread_table, read_table
 
 
 def file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,9 +106,8 @@ def text_files_report(
     spark: SparkSession, data_dir: str, output_path: str | None = None
 ) -> DataFrame:
     """Save the letter, word, bigram and content-word tables of the uploads; return their heads."""
-    # One upload is one row. Unless there are many splits, it can outweigh all the others.
     return frequency_report(
-        spread(uploaded_lines(spark, data_dir), splits_per_core=8),
+        evenly_dealt_lines(read_spread_table(spark, data_dir, "post_files"), "content"),
         english_stop_words(spark, data_dir),
         output_path or scratch_path(spark, "text-report"),
     )

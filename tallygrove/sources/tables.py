@@ -45,8 +45,8 @@ def read_spread_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spread(scan, n_splits=n_splits)
 
 
-def spread(scan: DataFrame, splits_per_core: float = 0.5, n_splits: int | None = None) -> DataFrame:
-    """Deal the rows of a scan out to all cores, unless it has more than `splits_per_core`.
+def spread(scan: DataFrame, n_splits: int | None = None) -> DataFrame:
+    """Deal the rows of a scan out to all cores, unless it has splits for over half of them.
 
     A compressed text file or a Parquet row group is read by one task, which would then do all
     the parsing as well. A large input has splits enough and is never shuffled.
@@ -54,4 +54,4 @@ def spread(scan: DataFrame, splits_per_core: float = 0.5, n_splits: int | None =
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if n_splits is None:
         n_splits = scan.rdd.getNumPartitions()
-    return scan if n_splits > splits_per_core * cores else scan.repartition(cores)
+    return scan if n_splits > cores / 2 else scan.repartition(cores)
