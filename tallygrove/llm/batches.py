@@ -7,7 +7,7 @@ from itertools import batched, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.llm.columns import or_empty
@@ -19,15 +19,18 @@ _ROW_BYTES = 512
 _BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 BlockFunction = Callable[[pa.Array], pa.Array]
+Summarizer = Callable[[Iterator[pa.Array]], Iterator[pa.RecordBatch]]
 
 
-def limit_batch_size(spark: SparkSession) -> None:
-    """Have Spark send Python about one block at a time, unless the session names a size itself.
+def _text_for_tasks(spark: SparkSession, text: Column | str) -> Column:
+    """The text as Python can take it: never null, and with U+FFFD for bytes that are not UTF-8.
 
+    Spark is also told to send about one block at a time, unless the session names a size itself.
     Its own batches are many times as large, and both sides hold several copies of one.
     """
     if spark.conf.get(_BATCH_SIZE_SETTING, None) is None:
         spark.conf.set(_BATCH_SIZE_SETTING, BLOCK_BYTES * 3 // 4)
+    return F.make_valid_utf8(or_empty(text))
 
 
 def block_slices(texts: pa.Array) -> Iterator[slice]:
@@ -49,9 +52,18 @@ def map_texts(text: Column | str, start_task: Callable[[], BlockFunction], kind:
         for texts in batches:
             yield from (compute(texts[rows]) for rows in block_slices(texts))
 
-    limit_batch_size(SparkSession.active())
     # The mark only keeps Spark from computing the column a second time for a filter on it.
-    return F.arrow_udf(run, kind).asNondeterministic()(or_empty(text))
+    return F.arrow_udf(run, kind).asNondeterministic()(_text_for_tasks(SparkSession.active(), text))
+
+
+def summarize_texts(docs: DataFrame, summarize: Summarizer, schema: str) -> DataFrame:
+    """The rows that `summarize` makes of each task's blocks of texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return summarize(batch[0][rows] for batch in batches for rows in block_slices(batch[0]))
+
+    texts = docs.select(_text_for_tasks(docs.sparkSession, "text").alias("text"))
+    return texts.mapInArrow(run, schema)
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

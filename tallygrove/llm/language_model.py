@@ -9,7 +9,7 @@ A false positive gives an unseen n-gram a count, so probabilities can sum to som
 Tokens are those of `tallygrove.llm.unigrams`.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from math import ceil
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tallygrove.llm.batches import BLOCK_BYTES, block_slices, map_texts, offsets_of, run_starts
+from tallygrove.llm.batches import BLOCK_BYTES, map_texts, offsets_of, run_starts, summarize_texts
 from tallygrove.llm.bloom import LogFrequencyBloom, mix, scale
 from tallygrove.llm.columns import or_empty
 from tallygrove.llm.documents import document_key, keyed_texts
@@ -29,16 +29,21 @@ from tallygrove.session import store
 
 BROADCAST_LIMIT_BYTES = 128 * 2**20
 
-_MIN_SHARDS = 256
+_MIN_SHARDS = 16
 _TEXT_BYTES_PER_SHARD = 16 * 2**20
+_MAX_TASKS = 200_000
+_GATHERED_BYTES_AT_ONCE = 8 * 2**20
 # A task sums up its buffered counts when it has this many.
 _BUFFERED_KEYS = 1_500_000
+_SHARD_COLUMNS = "shard int, n_words bigint, n_tokens bigint, n_distinct bigint, bits binary"
 
+# Distinct keys in ascending order, with their counts.
 Tally = tuple[np.ndarray, np.ndarray]
+KeyLookup = Callable[[np.ndarray], np.ndarray]
 
 
 class NGrams:
-    """The n-grams of a block of texts: their distinct `keys`, and which ends at each token.
+    """The n-grams of a block of texts: for each order, the key of the one that ends at each token.
 
     Unigram keys are even and all others odd. A text's first word follows an end token, and no
     n-gram reaches further back than that.
@@ -61,7 +66,7 @@ class NGrams:
         """The distinct keys in ascending order, and how often each occurs."""
         return np.unique(self._occurrences, return_counts=True)
 
-    def spread(self, value_of_keys) -> np.ndarray:
+    def spread(self, value_of_keys: KeyLookup) -> np.ndarray:
         """`value_of_keys(distinct keys)` by order and token; 0 where there is no n-gram."""
         keys, places = np.unique(self._occurrences, return_inverse=True)
         values = np.zeros(self.exists.shape)
@@ -83,10 +88,10 @@ class Smoothing:
     prior_share: float = 0.5
     bloom: LogFrequencyBloom = LogFrequencyBloom()
 
-    def log_probabilities(self, unigram_mass: float, levels_of_keys, texts: pa.Array) -> pa.Array:
-        """The log10 probability of each text, given a function that probes the filter."""
+    def log_probabilities(self, unigram_mass: float, probe: KeyLookup, texts: pa.Array) -> pa.Array:
+        """The log10 probability of each text, given a function that finds the levels of keys."""
         grams = NGrams(texts, self.order)
-        counts = grams.spread(lambda keys: self.bloom.counts_of(levels_of_keys(keys)))
+        counts = grams.spread(lambda keys: self.bloom.counts_of(probe(keys)))
         probability = np.minimum((counts[0] + ADDED_COUNT) / unigram_mass, 1)
         for n in range(1, self.order):
             history = np.roll(counts[n - 1], 1) * grams.exists[n]
@@ -117,24 +122,20 @@ class BloomLanguageModel:
         def build(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _build_shard(smoothing.bloom, key[0].as_py(), batches)
 
-        shards = store(
-            docs.select(or_empty().alias("text"))
-            .mapInArrow(
-                partial(_count_ngrams, smoothing.order, n_shards),
-                "shard bigint, keys binary, counts binary",
-            )
-            .groupBy("shard")
-            .applyInArrow(
-                build, "shard bigint, n_words bigint, n_tokens bigint, n_distinct bigint, bits binary"
-            ),
-            "ngram-filter",
-        )
+        count = partial(_count_ngrams, smoothing.order, n_shards)
+        tallies = summarize_texts(docs, count, "shard int, keys binary, counts binary")
+        dealt = tallies.repartitionById(min(n_shards, _MAX_TASKS), "shard")
+        shards = store(dealt.groupBy("shard").applyInArrow(build, _SHARD_COLUMNS), "ngram-filter")
         totals = [F.zeroifnull(F.sum(name)) for name in ("n_words", "n_tokens", "n_distinct")]
         n_words, n_tokens, n_distinct = shards.agg(*totals).first()
         return cls(smoothing, shards, n_shards, 8 * n_words, n_tokens, n_distinct)
 
     def score(self, docs: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-        """`(document, score)` for every row: the log10 probability of its whole text."""
+        """`(document, score)` for every row: the log10 probability of its whole text.
+
+        `document.doc_id` is the row's id. A null or empty text scores as a lone end token, and
+        repeated rows each get the same score.
+        """
         unigram_mass = self.n_tokens + ADDED_COUNT * (self.n_distinct + 1)
         score_block = partial(self.smoothing.log_probabilities, unigram_mass)
         if self.n_bytes > broadcast_limit:
@@ -154,14 +155,14 @@ class BloomLanguageModel:
         bounds = offsets_of(sizes)
         words = np.zeros(bounds[-1], np.uint64)
         # In portions, because a result is held several times over on its way to Python.
-        n_portions = ceil(self.n_bytes / _TEXT_BYTES_PER_SHARD)
+        n_portions = ceil(self.n_bytes / _GATHERED_BYTES_AT_ONCE)
         for portion in range(n_portions):
             part = self.shards.where(F.col("shard") % n_portions == portion)
             for shard, bits in part.select("shard", "bits").collect():
                 words[bounds[shard] : bounds[shard + 1]] = np.frombuffer(bits, np.uint64)
         return words, bounds
 
-    def _score_at_shards(self, docs: DataFrame, score_block) -> DataFrame:
+    def _score_at_shards(self, docs: DataFrame, score_block: Callable) -> DataFrame:
         """Blocks of texts send their distinct keys to the shards and get the levels back.
 
         A hot n-gram is asked for once per block. A shard that many blocks ask is copied to
@@ -170,7 +171,8 @@ class BloomLanguageModel:
         order, bloom, n_shards = self.smoothing.order, self.smoothing.bloom, self.n_shards
         n_bytes = _text_bytes(docs) + 1
         n_blocks = ceil(n_bytes / BLOCK_BYTES)
-        n_lanes = ceil(n_bytes * order / _TEXT_BYTES_PER_SHARD / n_shards + n_blocks / _BUFFERED_KEYS)
+        load = n_bytes * order / (n_shards * _TEXT_BYTES_PER_SHARD)
+        n_lanes = ceil(load + n_blocks / _BUFFERED_KEYS)
 
         def ask(block: pa.Table) -> pa.Table:
             keys, _ = NGrams(block["text"].combine_chunks(), order).tally()
@@ -192,14 +194,15 @@ class BloomLanguageModel:
             return block.select(["doc_id", "text_hash"]).append_column("score", scores)
 
         block = F.pmod(F.xxhash64("document"), F.lit(n_blocks)).alias("block")
-        blocks = keyed_texts(docs).select(block, "document.*", "text")
-        requests = blocks.groupBy("block").applyInArrow(ask, "shard long, keys binary, block long")
+        text = F.make_valid_utf8("text").alias("text")
+        blocks = keyed_texts(docs).select(block, "document.*", text)
+        requests = blocks.groupBy("block").applyInArrow(ask, "shard int, keys binary, block long")
         lanes = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_lanes - 1))).alias("lane")
         answers = (
             requests.withColumn("lane", F.col("block") % n_lanes)
             .groupBy("shard", "lane")
             .cogroup(self.shards.select("shard", lanes, "bits").groupBy("shard", "lane"))
-            .applyInArrow(answer, "block bigint, shard bigint, levels binary")
+            .applyInArrow(answer, "block bigint, shard int, levels binary")
         )
         id_type = docs.schema["doc_id"].dataType.simpleString()
         return (
@@ -227,26 +230,25 @@ def _by_shard(n_shards: int, keys: np.ndarray, **others: np.ndarray) -> dict:
     """Columns with one row per shard, from ascending keys and arrays that go with them."""
     shards = scale(keys, n_shards)
     starts = run_starts(shards)
-    return {"shard": shards[starts]} | {
+    return {"shard": shards[starts].astype(np.int32)} | {
         name: [part.tobytes() for part in np.split(values, starts[1:])]
         for name, values in {"keys": keys, **others}.items()
     }
 
 
 def _count_ngrams(
-    order: int, n_shards: int, batches: Iterator[pa.RecordBatch]
+    order: int, n_shards: int, blocks: Iterator[pa.Array]
 ) -> Iterator[pa.RecordBatch]:
     def summed(tallies: list[Tally]) -> pa.RecordBatch:
         keys, counts = _sum_tallies(tallies)
         return pa.record_batch(_by_shard(n_shards, keys, counts=counts.astype(np.uint32)))
 
     buffered = []
-    for batch in batches:
-        for rows in block_slices(batch["text"]):
-            buffered.append(NGrams(batch["text"][rows], order).tally())
-            if sum(len(keys) for keys, _ in buffered) >= _BUFFERED_KEYS:
-                yield summed(buffered)
-                buffered = []
+    for texts in blocks:
+        buffered.append(NGrams(texts, order).tally())
+        if sum(len(keys) for keys, _ in buffered) >= _BUFFERED_KEYS:
+            yield summed(buffered)
+            buffered = []
     if buffered:
         yield summed(buffered)
 
@@ -261,7 +263,7 @@ def _build_shard(
         keys, counts = _sum_tallies([(keys, counts), (new_keys, new_counts)])
     words, unigram_counts = bloom.build(keys, counts), counts[keys & 1 == 0]
     row = {
-        "shard": shard,
+        "shard": np.int32(shard),
         "n_words": len(words),
         "n_tokens": int(unigram_counts.sum()),
         "n_distinct": len(unigram_counts),

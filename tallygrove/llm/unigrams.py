@@ -15,8 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrove.llm.batches import Words, block_slices, map_texts, offsets_of
-from tallygrove.llm.columns import or_empty
+from tallygrove.llm.batches import Words, map_texts, offsets_of, summarize_texts
 from tallygrove.llm.documents import document_key
 from tallygrove.session import store
 
@@ -50,9 +49,7 @@ class UnigramModel:
     @classmethod
     def fit(cls, docs: DataFrame) -> "UnigramModel":
         """Count every token of every row."""
-        partial_counts = docs.select(or_empty().alias("text")).mapInArrow(
-            _count_tokens, "token string, count bigint"
-        )
+        partial_counts = summarize_texts(docs, _count_tokens, "token string, count bigint")
         counts = store(partial_counts.groupBy("token").agg(F.sum("count").alias("count")), "tokens")
         return cls(counts, *counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first())
 
@@ -100,12 +97,10 @@ class UnigramModel:
         )
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in block_slices(batch["text"]):
-            tokens = split_tokens(batch["text"][rows])
-            counts = np.bincount(tokens.codes, minlength=len(tokens.distinct))
-            yield pa.record_batch({"token": tokens.distinct, "count": counts}).filter(counts > 0)
+def _count_tokens(blocks: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
+    for tokens in map(split_tokens, blocks):
+        counts = np.bincount(tokens.codes, minlength=len(tokens.distinct))
+        yield pa.record_batch({"token": tokens.distinct, "count": counts}).filter(counts > 0)
 
 
 def _score_frequent(head: pa.Table, texts: pa.Array) -> pa.StructArray:
