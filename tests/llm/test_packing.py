@@ -3,10 +3,13 @@
 from itertools import chain, pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tallygrove.llm.packing import assemble_sequences, hilbert_keys, pack_documents
+from tallygrove.llm.packing import DocumentEncoder, assemble_sequences, hilbert_keys, pack_documents
 from tallygrove.llm.queries import PACKING_TOKENIZER, tokenizer_path
 from tests.llm.support import ROWS, documents, prose
 from tests.support import assert_rows
@@ -49,6 +52,20 @@ def test_full_sequences_give_back_every_document(spark, many_partitions, name):
     assert list(chain(*(s.doc_ids for s in sequences))) == [piece.doc_id for piece in pieces]
 
 
+def test_encoding_word_by_word_equals_encoding_whole_texts():
+    tokenizer = Tokenizer.from_file(WORD_TOKENIZER)
+    encoder = DocumentEncoder(tokenizer.to_str(), end_id=1)
+    tricky = [*"aJsSİΣé1'.,!# \n\u030c\u00a0\u0958", "<|endoftext|>", "<|ENDOFTEXT|>"]
+
+    @settings(max_examples=500, deadline=None, database=None)
+    @given(st.lists(st.text() | st.lists(st.sampled_from(tricky)).map("".join), min_size=1))
+    def check(texts):
+        expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in texts]
+        assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == expected
+
+    check()
+
+
 def test_documents_of_one_topic_lie_together_however_the_input_is_split(spark):
     shifts = [str.maketrans("aeiou", vowels) for vowels in ("aeiou", "yxqqy", "αειου")]
     docs = documents(spark, [(i, prose(i, 400).translate(shifts[i % 3])) for i in range(60)])

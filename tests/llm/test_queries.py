@@ -9,11 +9,13 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallygrove.llm import queries
-from tallygrove.llm.__main__ import main
+from tallygrove.llm.__main__ import QUERIES, main
 from tallygrove.llm.queries_sql import BENCHMARK_CONTAMINATION
+from tallygrove.session import small_table
 from tests.llm.brute_force import close_groups, fingerprint_of, is_card_number
 from tests.llm.support import words_of
 from tests.support import assert_matches_sql, assert_rows, pairwise_auc, sql_rows
@@ -135,3 +137,26 @@ def test_the_command_line_saves_a_result(spark, typical_dir, texts, tmp_path):
     main(["viterbi_token_counts", typical_dir, str(tmp_path)])
     saved = spark.read.parquet(str(tmp_path)).select("doc_id", "n_bytes")
     assert_rows(saved, [(doc_id, len(text.encode())) for doc_id, text in texts.items()])
+
+
+@pytest.fixture(scope="module")
+def barren_dir(spark, tmp_path_factory):
+    """Hardly anything but nulls, and one text that is deliberately not valid UTF-8."""
+    folder = tmp_path_factory.mktemp("barren")
+    raw = small_table(spark, [(None, None), (1, None), (2, b"a\xff b")], "id bigint, text binary")
+    rows = raw.withColumn("text", F.col("text").cast("string"))
+    labels = [(None, 1, 1), (1, 1, 0), (2, None, 1), (2, None, 1)]
+    tables = {
+        "documents": rows.toDF("doc_id", "text"),
+        "benchmark": rows.toDF("item_id", "text"),
+        "labels": small_table(spark, labels, "doc_id bigint, quality int, toxic int"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_every_row_of_barren_tables_gets_a_result(spark, barren_dir, configure, query):
+    configure(queries.PSEUDONYM_KEY_SETTING, "made up for the test")
+    assert_rows([row[:1] for row in query(spark, barren_dir).collect()], [(None,), (1,), (2,)])
