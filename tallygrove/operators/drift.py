@@ -1,4 +1,4 @@
-"""How far the features of groups of new records lie from those of reference records, exactly."""
+"""How far the features of groups of new records lie from those of baseline records, exactly."""
 
 from collections.abc import Sequence
 
@@ -11,16 +11,16 @@ from tallygrove.spec import TableSpec
 
 
 def feature_drift(
-    reference: DataFrame, records: DataFrame, spec: TableSpec, by: Sequence[str]
+    baseline: DataFrame, records: DataFrame, spec: TableSpec, by: Sequence[str]
 ) -> DataFrame:
-    """`(*by, feature, n_records, n_reference, distance)`; `distance` is null without a reference.
+    """`(*by, feature, n_records, n_baseline, distance)`; `distance` is null without a baseline.
 
     It is the Kolmogorov-Smirnov distance for a numeric feature, and the total variation distance
     for a categorical one, where missing is a value. Both can be read off at a group's own values
-    alone, so the reference's values are never repeated for every group.
+    alone, so the baseline's values are never repeated for every group.
     """
     own = materialize(_value_counts(records, spec, by))
-    known = _value_counts(reference, spec).union(own.select("feature", "value", F.lit(0)))
+    known = _value_counts(baseline, spec).union(own.select("feature", "value", F.lit(0)))
     totals = known.groupBy("feature", "value").agg(F.sum("count").alias("base"))
     both = with_running_sums(own, ["value"], ["count"], [*by, "feature"]).join(
         with_running_sums(totals, ["value"], ["base"], ["feature"]).hint("merge"),
@@ -37,7 +37,7 @@ def feature_drift(
     is_numeric = F.col("feature").isin(spec.numeric)
     return both.groupBy(*by, "feature").agg(
         F.max("total_count").alias("n_records"),
-        F.max("total_base").alias("n_reference"),
+        F.max("total_base").alias("n_baseline"),
         F.when(is_numeric, widest_gap).otherwise(variation).alias("distance"),
     )
 

@@ -127,7 +127,7 @@ def weekly_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = intake.select("message_id", week_start("received_at").alias("week"), "value")
     records = accepted(validate_messages(messages.distinct(), CENSUS))
     drift = feature_drift(training_records(spark, data_dir), records, CENSUS, ["week"])
-    return rename_columns(drift, {"n_records": "n_messages", "n_reference": "n_train"})
+    return rename_columns(drift, {"n_records": "n_messages", "n_baseline": "n_train"})
 
 
 def orders_prepare_by_spec(spark: SparkSession, data_dir: str) -> DataFrame:

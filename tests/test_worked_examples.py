@@ -74,11 +74,11 @@ def test_stop_word_candidates(spark, usage):
 
 def test_feature_drift(spark):
     spec, schema = TableSpec({"n": "numeric", "c": "categorical"}), "week int, n double, c string"
-    reference = small_table(spark, [(0, 1, "a"), (0, 2, "a"), (0, 3, "b"), (0, 4, None)], schema)
+    baseline = small_table(spark, [(0, 1, "a"), (0, 2, "a"), (0, 3, "b"), (0, 4, None)], schema)
     new = small_table(spark, [(1, 3.5, None), (1, 9, "z"), (2, 1, "a")], schema)
-    # In week 1, three quarters of the reference lie below all new numbers.
+    # In week 1, three quarters of the baseline lie below all new numbers.
     expected = [(1, "n", 2, 4, 0.75), (1, "c", 2, 4, 0.75)]
     expected += [(2, "n", 1, 4, 0.75), (2, "c", 1, 4, 0.5)]
-    assert_rows(feature_drift(reference, new, spec, ["week"]), expected)
+    assert_rows(feature_drift(baseline, new, spec, ["week"]), expected)
     undefined = [(*row[:3], 0, None) for row in expected]
-    assert_rows(feature_drift(reference.limit(0), new, spec, ["week"]), undefined)
+    assert_rows(feature_drift(baseline.limit(0), new, spec, ["week"]), undefined)
