@@ -16,6 +16,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -32,7 +33,7 @@ BROADCAST_LIMIT_BYTES = 128 * 2**20
 _MIN_SHARDS = 16
 _TEXT_BYTES_PER_SHARD = 16 * 2**20
 _MAX_TASKS = 200_000
-_GATHERED_BYTES_AT_ONCE = 8 * 2**20
+_PORTION_BYTES = 8 * 2**20
 # A task sums up its buffered counts when it has this many.
 _BUFFERED_KEYS = 1_500_000
 _SHARD_COLUMNS = "shard int, n_words bigint, n_tokens bigint, n_distinct bigint, bits binary"
@@ -140,27 +141,37 @@ class BloomLanguageModel:
         score_block = partial(self.smoothing.log_probabilities, unigram_mass)
         if self.n_bytes > broadcast_limit:
             return self._score_at_shards(docs, score_block)
-        shared = docs.sparkSession.sparkContext.broadcast(self._gather())
-        probe = self.smoothing.bloom.probe
-        score = map_texts(
-            "text", lambda: partial(score_block, partial(probe, *shared.value)), "double"
-        )
+        score_here = partial(score_block, self._broadcast())
+        score = map_texts("text", lambda: score_here, "double")
         return docs.select(document_key(), score.alias("score"))
 
-    def _gather(self) -> tuple[np.ndarray, np.ndarray]:
-        """All shards end to end, and their bounds. A shard without keys is one empty word."""
-        sizes = np.ones(self.n_shards, np.int64)
+    def _broadcast(self) -> KeyLookup:
+        """Broadcast the filter and return the function with which tasks probe ascending keys.
+
+        It goes in portions of neighbouring shards, so this process never holds all of it. A shard
+        without keys is one empty word.
+        """
+        sizes, bloom = np.ones(self.n_shards, np.int64), self.smoothing.bloom
         for shard, n_words in self.shards.select("shard", "n_words").collect():
             sizes[shard] = n_words
         bounds = offsets_of(sizes)
-        words = np.zeros(bounds[-1], np.uint64)
-        # In portions, because a result is held several times over on its way to Python.
-        n_portions = ceil(self.n_bytes / _GATHERED_BYTES_AT_ONCE)
-        for portion in range(n_portions):
-            part = self.shards.where(F.col("shard") % n_portions == portion)
-            for shard, bits in part.select("shard", "bits").collect():
-                words[bounds[shard] : bounds[shard + 1]] = np.frombuffer(bits, np.uint64)
-        return words, bounds
+        firsts = run_starts(8 * bounds[:-1] // _PORTION_BYTES).tolist()
+
+        def broadcast(first: int, end: int) -> Broadcast:
+            local = bounds - bounds[first]
+            words = np.zeros(local[end], np.uint64)
+            for row in self.shards.where(F.col("shard").between(first, end - 1)).collect():
+                words[local[row.shard] : local[row.shard + 1]] = np.frombuffer(row.bits, np.uint64)
+            return self.shards.sparkSession.sparkContext.broadcast((words, local))
+
+        portions = list(map(broadcast, firsts, [*firsts[1:], self.n_shards]))
+
+        def probe(keys: np.ndarray) -> np.ndarray:
+            parts = np.split(keys, np.searchsorted(scale(keys, len(sizes)), firsts[1:]))
+            pairs = zip(portions, parts, strict=True)
+            return np.concatenate([bloom.probe(*portion.value, part) for portion, part in pairs])
+
+        return probe
 
     def _score_at_shards(self, docs: DataFrame, score_block: Callable) -> DataFrame:
         """Blocks of texts send their distinct keys to the shards and get the levels back.
