@@ -94,17 +94,19 @@ class Landmarks:
 
 def fit_svm(features: np.ndarray, is_positive: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
     """The weights and bias of a linear SVM with squared hinge loss, by Newton's method."""
-    signs = np.where(is_positive, 1.0, -1.0)
-    signed = np.column_stack([features, np.ones(len(features))]) * signs[:, None]
+    signed = np.column_stack([features, np.ones(len(features))])
+    signed *= np.where(is_positive, 1.0, -1.0)[:, None]
 
     def objective(weights: np.ndarray) -> float:
         return weights @ weights + cost * np.sum(np.maximum(1 - signed @ weights, 0) ** 2)
 
     weights = np.zeros(signed.shape[1])
     while True:
-        inside = signed[signed @ weights < 1]
-        curvature = inside.T @ inside + np.eye(len(weights)) / cost
-        step = np.linalg.solve(curvature, inside.sum(axis=0)) - weights
+        curvature, pull = np.eye(len(weights)) / cost, np.zeros(len(weights))
+        for rows in np.array_split(signed, len(signed) // 2048 + 1):
+            inside = rows[rows @ weights < 1]
+            curvature, pull = curvature + inside.T @ inside, pull + inside.sum(axis=0)
+        step = np.linalg.solve(curvature, pull) - weights
         goal = objective(weights) * (1 - 1e-9)
         trials = (weights + step / 2**halvings for halvings in range(20))
         if (better := next((trial for trial in trials if objective(trial) < goal), None)) is None:

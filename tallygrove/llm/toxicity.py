@@ -186,7 +186,7 @@ class ToxicityTrainer:
         self, words: tuple[str, ...], toxic: list[Sentence], clean: list[Sentence]
     ) -> ToxicityModel:
         landmarks = Landmarks(self.kernel, words)
-        whitening = landmarks.whitening()
+        whitening = landmarks.whitening().astype(np.float32)
         features = np.concatenate(
             [_sentence_kernel(landmarks, part) @ whitening for part in batched(toxic + clean, 256)]
         )
