@@ -2,6 +2,7 @@
 
 from functools import reduce
 from operator import or_
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,27 +17,31 @@ _SHARDS_PER_TASK = 32
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, *keys: str, broadcast_limit: int = BROADCAST_LIMIT_BYTES
+    rows: DataFrame,
+    lookup: DataFrame,
+    *keys: str,
+    how: Literal["left", "inner", "semi", "anti"] = "left",
+    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
-    """Left-join `rows` to `lookup`, which has at most one row per key.
+    """Join `rows` to `lookup`, which has one row per key, or a few.
 
     The lookup is computed and measured first. If it is within `broadcast_limit` bytes it is
     broadcast and `rows` stay where they are; otherwise both are shuffled with hot keys split.
     A hot key's rows are told apart by their other columns, so keep a row id among those.
     """
     lookup = materialize(lookup)
-    if _size_in_bytes(lookup) <= broadcast_limit:
-        return rows.join(F.broadcast(lookup), list(keys), "left")
-    return _salted_join(rows, lookup, list(keys))
+    if size_in_bytes(lookup) <= broadcast_limit:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return _salted_join(rows, lookup, list(keys), how)
 
 
 def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Store and measure one side of a join: broadcast within `limit` bytes, shuffled beyond."""
     table = materialize(table)
-    return table.hint("broadcast" if _size_in_bytes(table) <= limit else "merge")
+    return table.hint("broadcast" if size_in_bytes(table) <= limit else "merge")
 
 
-def _size_in_bytes(table: DataFrame) -> int:
+def size_in_bytes(table: DataFrame) -> int:
     """Roughly what the rows take in memory. A nested cell counts as long as its text."""
     texts = [
         F.zeroifnull(F.octet_length(F.col(name).cast("string")))
@@ -47,7 +52,7 @@ def _size_in_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(row_size)).first()[0] or 0
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str]) -> DataFrame:
+def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
     """Deal each hot key's rows over several shards and copy its lookup row to all of them."""
     n_shards = _SHARDS_PER_TASK * shuffle_partitions(rows.sparkSession)
     counts = rows.groupBy(on).count()
@@ -64,4 +69,4 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str]) -> DataFrame
     copied = lookup.join(hot_keys, on, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), shards - 1)).alias("_shard")
     )
-    return dealt.join(copied.hint("merge"), [*on, "_shard"], "left").drop("_shard")
+    return dealt.join(copied.hint("merge"), [*on, "_shard"], how).drop("_shard")

@@ -87,6 +87,15 @@ def test_lookup_join_keeps_every_row_once(spark, limit, join):
     assert join in final_plan(joined)
 
 
+@pytest.mark.parametrize("how", ["inner", "semi", "anti"])
+def test_a_split_lookup_join_equals_the_plain_join(spark, how):
+    names = [("hot", "Hot"), ("hot", "Warm"), ("k3", "Three"), (None, "Null")]
+    rows = small_table(spark, ROWS, SCHEMA)
+    lookup = small_table(spark, names, "key string, name string")
+    joined = join_lookup(rows, lookup, "key", how=how, broadcast_limit=0)
+    assert_rows(joined, rows.join(lookup, "key", how).collect())
+
+
 @pytest.mark.parametrize("hot_key", [0, None])
 def test_lookup_join_splits_a_hot_key(spark, hot_key):
     key = F.when(F.col("id") % 2 == 0, hot_key).otherwise(F.col("id"))
