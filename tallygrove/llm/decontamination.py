@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallygrove.llm.columns import indices, let
 from tallygrove.llm.documents import document_key, drop_documents
 from tallygrove.llm.phrase_index import PhraseIndex, terms_of
-from tallygrove.operators.joins import broadcast_if_small
+from tallygrove.operators.joins import join_lookup
 from tallygrove.session import materialize, scratch_path
 
 WINDOW_WORDS = 10
@@ -62,10 +62,9 @@ def contamination_report(
         .groupBy("document")
         .agg(F.sum("n_hit").alias("n_hit"))
     )
+    phrases, limit = matches.select("document", "phrase_id").distinct(), index.broadcast_limit
     items = (
-        matches.select("document", "phrase_id")
-        .distinct()
-        .join(broadcast_if_small(sources), "phrase_id")
+        join_lookup(phrases, sources, "phrase_id", how="inner", broadcast_limit=limit)
         .groupBy("document")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallygrove.llm.columns import ALPHANUMERIC_WORD, words
 from tallygrove.llm.documents import keyed_texts
-from tallygrove.operators.joins import BROADCAST_LIMIT_BYTES, broadcast_if_small
+from tallygrove.operators.joins import BROADCAST_LIMIT_BYTES, join_lookup, size_in_bytes
 from tallygrove.operators.ranking import top_k_per_group
 from tallygrove.session import materialize
 
@@ -34,7 +34,8 @@ class PhraseIndex:
     Attributes:
         postings: `(term, document, position)` for every word, positions counting from 0.
         broadcast_limit: the most bytes of phrases or candidates that are broadcast to the
-            postings. Beyond that the postings are shuffled, with the same result.
+            postings. Beyond that the postings are shuffled, with the lists of frequent terms and
+            the candidates of common phrases split over many tasks. The result is the same.
     """
 
     postings: DataFrame
@@ -86,11 +87,10 @@ class PhraseIndex:
         shift = F.explode(F.sequence(F.lit(0), F.lit(slop))).alias("shift")
         candidates = materialize(self._candidates(postings, slots, shift))
 
-        wanted = candidates.join(self._small(slots.select("*", shift)), "phrase_id").withColumn(
+        wanted = self._join(candidates, slots.select("*", shift), "phrase_id").withColumn(
             "position", F.col("start") + F.col("slot") + F.col("shift")
         )
-        documents = self._small(candidates.select("document.text_hash").distinct())
-        nearby = postings.join(documents, F.col("document.text_hash") == F.col("text_hash"), "semi")
+        nearby = self._thinned(postings, candidates)
         found = wanted.join(nearby.hint("merge"), ["document", "position", "term"])
         # A group holds at most length x (slop + 1) entries.
         placed = found.groupBy("phrase_id", "document", "start", "length").agg(
@@ -103,22 +103,23 @@ class PhraseIndex:
 
     def _postings_of(self, terms: DataFrame) -> DataFrame:
         """A few terms become a filter, with which the scan skips the pages of all others."""
-        terms = self._small(terms)
+        terms = materialize(terms)
         if len(few := terms.take(_MAX_FILTER_TERMS + 1)) <= _MAX_FILTER_TERMS:
             return self.postings.where(F.col("term").isin([row.term for row in few]))
-        return self.postings.join(terms, "term", "semi")
+        return self._join(self.postings, terms, "term", "semi")
 
     def _candidates(self, postings: DataFrame, slots: DataFrame, shift: Column) -> DataFrame:
         """`(phrase_id, document, start)` where the lists of a phrase's rarest terms all agree."""
-        frequencies = self._small(postings.groupBy("term").count())
-        counted = slots.join(frequencies, "term", "left")
+        counted = self._join(slots, postings.groupBy("term").count(), "term", "left")
         by_rarity = [F.asc_nulls_first("count"), "slot"]
         rarest = materialize(top_k_per_group(counted, ["phrase_id"], by_rarity, _LEADING_TERMS))
         absent = rarest.where(F.col("count").isNull()).select("phrase_id")
         leading = rarest.join(absent, "phrase_id", "anti").select(*slots.columns, shift)
+        # Overlapping phrases share their rare terms, so these stay few when the phrases do not.
+        rare_postings = self._postings_of(leading.select("term").distinct())
         start = F.col("position") - F.col("slot") - F.col("shift")
         return (
-            postings.join(self._small(leading), "term")
+            self._join(rare_postings, leading, "term")
             .where(start >= 0)
             .groupBy("phrase_id", "document", start.alias("start"), "length")
             .count()
@@ -126,8 +127,19 @@ class PhraseIndex:
             .select("phrase_id", "document", "start")
         )
 
-    def _small(self, table: DataFrame) -> DataFrame:
-        return broadcast_if_small(table, self.broadcast_limit)
+    def _thinned(self, postings: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Only the postings of the candidates' texts, if these are few enough to be broadcast.
+
+        Otherwise all stay: a shuffle by text would bring all copies of one to the same task.
+        """
+        hashes = materialize(candidates.select("document.text_hash").distinct())
+        if size_in_bytes(hashes) > self.broadcast_limit:
+            return postings
+        is_candidate = F.col("document.text_hash") == F.col("text_hash")
+        return postings.join(F.broadcast(hashes), is_candidate, "semi")
+
+    def _join(self, rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        return join_lookup(rows, lookup, key, how=how, broadcast_limit=self.broadcast_limit)
 
 
 def _earliest_placement(found: Column) -> Column:

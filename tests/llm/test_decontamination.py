@@ -1,6 +1,7 @@
 """Phrase search and contamination reports, against scanning every position."""
 
 import random
+import re
 from dataclasses import replace
 
 import pytest
@@ -10,7 +11,7 @@ from tallygrove.llm.decontamination import contamination_report, drop_contaminat
 from tallygrove.llm.phrase_index import PhraseIndex, terms_of
 from tallygrove.session import small_table
 from tests.llm.support import ROWS, assert_native, documents, prose, words_of
-from tests.support import assert_rows
+from tests.support import assert_rows, final_plan
 
 ITEM = "item_id bigint, text string"
 PASSAGE = prose(77, 25)
@@ -74,6 +75,25 @@ def test_the_report_equals_a_full_scan(spark):
     assert_native(report)
 
 
+def test_a_benchmark_too_large_to_broadcast_gives_the_same_report(spark, tmp_path):
+    docs = documents(spark, LEAKY)
+    index = replace(PhraseIndex.build(docs, str(tmp_path / "index")), broadcast_limit=-1)
+    unseen = (99, " ".join(f"word{i}" for i in range(300)))
+    report = contamination_report(docs, small_table(spark, [*ITEMS, unseen], ITEM), index=index)
+    assert_rows(report, [expected_report(*row) for row in LEAKY])
+
+
+def test_shuffled_postings_never_meet_by_term_phrase_or_text_alone(spark, tmp_path):
+    docs = documents(spark, [(i, PASSAGE) for i in range(30)])
+    index = replace(PhraseIndex.build(docs, str(tmp_path / "index")), broadcast_limit=-1)
+    texts = [PASSAGE, *(f"word{i}" for i in range(300))]
+    phrases = small_table(spark, enumerate(texts), "phrase_id int, text string")
+    matches = index.search(phrases.withColumn("terms", terms_of("text")))
+    by_one_hot_key = r"hashpartitioning\([^,]*(term|phrase_id|text_hash)[^,]*, \d"
+    assert not re.search(by_one_hot_key, final_plan(matches))
+    assert_rows(matches.select("document.doc_id", "start", "end"), [(i, 0, 25) for i in range(30)])
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     clean = [row for row in LEAKY if not expected_report(*row)[-1]]
     kept = drop_contaminated(documents(spark, LEAKY), small_table(spark, ITEMS, ITEM))
