@@ -7,6 +7,7 @@ FF1, but it is not FF1 and has had no cryptanalysis.
 """
 
 import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 
 from tallygrove.llm.columns import let
 
+# From digits and their radices to other digits.
+Permute = Callable[[Column, Column], Column]
+
 _ROUNDS = 10
 
 

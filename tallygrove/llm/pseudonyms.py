@@ -18,14 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.llm.columns import let, or_empty
-from tallygrove.llm.feistel import Feistel
+from tallygrove.llm.dates import DATE, ISO_DATE, permute_date
+from tallygrove.llm.feistel import Feistel, Permute
 from tallygrove.operators.projection import with_computed_once
 
-Permute = Callable[[Column, Column], Column]
-
 _ALPHABETS = (digits, ascii_uppercase, ascii_lowercase)
-# The 73,049 days from 1900 to 2099, as two digits.
-_FIRST_DAY, _DAY_RADICES = "1900-01-01", [17, 4297]
 # Areas 001 to 899 without 666, groups 01 to 99 and serials 0001 to 9999.
 _SSN_RADICES, _UNUSED_AREA = [898, 99, 9999], 666
 # The lowest octet of one, two and three digits, and how many there are.
@@ -162,43 +159,16 @@ def _phone(value: Column, permute: Permute) -> Column:
     return let(_numbers(value, r"\d"), rewrite)
 
 
-def _date(value: Column, permute: Permute) -> Column:
-    """A day gets the same pseudonym as 2024-12-31, 12/31/2024 and 31.12.2024."""
-    is_iso, is_american = value.contains("-"), value.contains("/")
-
-    def by_layout(iso: Column, american: Column, european: Column) -> Column:
-        return F.when(is_iso, iso).when(is_american, american).otherwise(european)
-
-    def day_number(parts: Column) -> Column:
-        a, b, c = (F.get(parts, i) for i in range(3))
-        iso = F.concat_ws("-", by_layout(a, c, c), by_layout(b, a, b), by_layout(c, b, a))
-        return F.datediff(iso.try_cast("date"), F.lit(_FIRST_DAY))
-
-    def written(places: Column) -> Column:
-        number = F.get(places, 0) * _DAY_RADICES[1] + F.get(places, 1)
-        day = F.date_add(F.lit(_FIRST_DAY), number.cast("int"))
-        layouts = "%1$04d-%2$02d-%3$02d", "%2$02d/%3$02d/%1$04d", "%3$02d.%2$02d.%1$04d"
-        return F.printf(by_layout(*map(F.lit, layouts)), F.year(day), F.month(day), F.day(day))
-
-    def rewrite(number: Column) -> Column:
-        places = F.array(F.floor(number / _DAY_RADICES[1]), number % _DAY_RADICES[1])
-        return F.when(number.isNotNull(), let(permute(places, F.lit(_DAY_RADICES)), written))
-
-    return let(let(_numbers(value), day_number), rewrite)
-
-
 def _email(value: Column, permute: Permute) -> Column:
     """The domain stays."""
     mailbox = _scramble(F.substring_index(value, "@", 1), permute)
     return F.concat_ws("@", mailbox, F.substring_index(value, "@", -1))
 
 
-def _standalone(pattern: str) -> str:
+def _standalone(pattern: str, end: str = r"(?!\w|[./-]\d)") -> str:
     """A number that is not part of a word or of a longer, punctuated number."""
-    return rf"(?<![\w+])(?<!\d[./-])(?:{pattern})(?!\w|[./-]\d)"
-
+    return rf"(?<![\w+])(?<!\d[./-])(?:{pattern}){end}"
 
-_YEAR = r"(?:19|20)\d\d"
 
 # Where two formats match at one place, the earlier one wins.
 FORMATS = (
@@ -214,7 +184,7 @@ FORMATS = (
         _card,
     ),
     Format("ssn", _standalone(r"\d{3}-\d\d-\d{4}"), _ssn),
-    Format("date", _standalone(rf"{_YEAR}-\d\d-\d\d|\d\d/\d\d/{_YEAR}|\d\d\.\d\d\.{_YEAR}"), _date),
+    Format("date", _standalone(DATE) + "|" + _standalone(ISO_DATE, r"(?=T\d\d)"), permute_date),
     Format("ipv4", _standalone(r"\d{1,3}(?:\.\d{1,3}){3}"), _ipv4),
     Format(
         "phone",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallygrove.llm.feistel import Feistel
 from tallygrove.llm.pseudonyms import pseudonymize, restore
-from tallygrove.session import small_table
+from tallygrove.session import materialize, small_table
 from tests.llm.brute_force import is_card_number
 from tests.llm.support import ODD_ROWS, assert_native, documents
 from tests.support import assert_rows
@@ -26,14 +26,26 @@ VALID = {
 }
 LOOK_ALIKES = (
     "4111111111111112 GB83WEST12345698765432 666-45-6789 123-00-6789 2023-02-29 31.04.2020 "
-    "256.1.1.1 01.2.3.4 1.2.3.4.5 v4111111111111111 version 2.0. 12345 a@b"
+    "256.1.1.1 01.2.3.4 1.2.3.4.5 v4111111111111111 version 2.0. 12345 a@b "
+    "13/13/2020, 30 February 2020, Apr 31, 2021, 0.5.2020, 5 Marches 2020"
 )
+DATE_LAYOUTS = (
+    "%Y-%m-%dT12:00|%Y/%m/%d|%m/%d/%Y|%d/%m/%Y|%-m/%-d/%Y|%-d/%-m/%Y|%d.%m.%Y|%-d.%-m.%Y|%d-%m-%Y|"
+    "%m-%d-%Y|%d %b %Y|%-d %b %Y|%d %B %Y|%-d %B %Y|%b %d, %Y|%b %-d, %Y|%B %d, %Y|%B %-d, %Y"
+).split("|")
 
 
 def shape(text):
     return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub(r"\d", "0", text)))
 
 
+def parses(text, layout):
+    try:
+        return datetime.strptime(text, layout.replace("%-", "%")).strftime(layout) == text
+    except ValueError:
+        return False
+
+
 def digits(text):
     return re.sub(r"\D", "", text)
 
@@ -69,6 +81,28 @@ def test_pseudonyms_are_valid_values_of_the_same_format_and_stay_linked(spark):
     assert new["email"][0].endswith("@mail.example.com")
 
 
+def test_dates_keep_their_layout_and_widths_and_can_be_restored(spark):
+    days = [date(1900, 1, 1) + timedelta(n) for n in range(0, 73_049, 1733)]
+    dates = [(layout, day.strftime(layout)) for layout in DATE_LAYOUTS for day in days]
+    rows = list(enumerate(text for _, text in dates))
+    hidden = materialize(pseudonymize(documents(spark, rows), KEY))
+    results = sorted(hidden.collect())
+    for (layout, text), row in zip(dates, results, strict=True):
+        assert (shape(row.text), row.n_date) == (shape(text), 1)
+        assert any(parses(row.text, other) for other in [layout, *DATE_LAYOUTS])
+    assert len({row.text for row in results}) == len({text for _, text in dates})
+    assert sum(row[:2] in rows for row in results) < 3
+    assert_rows(restore(hidden, KEY).select("doc_id", "text"), rows)
+
+
+def test_a_day_stays_linked_across_layouts_that_fit_every_day(spark):
+    layouts = ["%Y-%m-%d", "%Y-%m-%dT08:30:00Z", "%Y/%m/%d", "%d-%m-%Y", "%d %b %Y", "%b %d, %Y"]
+    docs = documents(spark, enumerate(map(date(1987, 6, 23).strftime, layouts)))
+    texts = [row.text for row in sorted(pseudonymize(docs, KEY).collect())]
+    (day,) = set(map(datetime.strptime, texts, layouts))
+    assert day != datetime(1987, 6, 23)
+
+
 def test_only_the_right_key_restores_the_texts(spark):
     days = [str(date(1900, 1, 1) + timedelta(n)) for n in range(0, 73_049, 211)]
     rows = list(enumerate(f"{', '.join(v)}; {LOOK_ALIKES}" for v in [*VALID.values(), days]))
