@@ -60,13 +60,14 @@ class Sentences:
         first_of_text = sentence_nos[run_starts(raw.text_of_word)]
         return cls(encoded.dictionary, pairs & 2**32 - 1, bounds, first_of_text)
 
-    def best_of_each_text(self, word_values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's highest sum of word values in a sentence, and the first sentence with it."""
+    def best_of_each_text(self, word_values: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each text, a row of the `n` highest sums of word values in a sentence, and the
+        first sentence with the highest. A text of fewer sentences repeats its lowest sum."""
         sums = np.add.reduceat(word_values[self.members], self.bounds[:-1])
-        highest = np.maximum.reduceat(sums, self.first_of_text)
-        n_sentences = np.diff(self.first_of_text, append=len(sums))
-        reaching = np.flatnonzero(sums == np.repeat(highest, n_sentences))
-        return highest, reaching[np.searchsorted(reaching, self.first_of_text)]
+        sizes = np.diff(self.first_of_text, append=len(sums))
+        ranked = np.lexsort((-sums, np.repeat(self.first_of_text, sizes)))
+        best = ranked[self.first_of_text[:, None] + np.minimum(np.arange(n), sizes[:, None] - 1)]
+        return sums[best], best[:, 0]
 
     def words_of(self, sentence_nos: np.ndarray) -> pa.ListArray:
         """The words of some sentences."""

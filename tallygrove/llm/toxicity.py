@@ -5,14 +5,17 @@ insult with gaps or inserted characters still resembles its plain form. The SVM
 features from a few hundred landmark words. Its margin is then a sum of one value per word, and a
 task computes that value once for each different word.
 
-A text is as toxic as its worst sentence. Labels may be on sentences or on longer texts. Every
-sentence of a clean text is clean. A toxic text is represented by its worst sentence, which is
-chosen anew after each fit (the MI-SVM of Andrews et al., 2002), and by those with a sure cue.
+Labels may be on sentences or on longer texts. Every sentence of a clean text is clean. A toxic
+text is represented by its worst sentence, which is chosen anew after each fit (the MI-SVM of
+Andrews et al., 2002), and by those with a sure cue.
+
+A text is as toxic as its worst sentence, unless the labels show that a lone doubtful sentence is
+usually harmless. Then the margins of its few worst sentences are averaged.
 """
 
 from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import batched, chain
 from math import log, log1p
 
@@ -35,22 +38,31 @@ _SLOPE = 4.0
 _CUE_PRECISION = 0.95
 # The log-likelihood ratios from which a word is a cue at all, and a sure one.
 _FAIR_EVIDENCE, _SURE_EVIDENCE = 6.0, 8.0
+# Each further sentence that is averaged has to put more than so many labelled texts right.
+_ERRORS_PER_POOLED_SENTENCE = 2
 
 Sentence = tuple[str, ...]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's margin is `bias` plus its kernel with each landmark times its coefficient."""
+    """A sentence's margin is `bias` plus its kernel with each landmark times its coefficient.
+
+    A text's margin is the mean over its `n_pooled` worst sentences.
+    """
 
     kernel: SubsequenceKernel
     landmarks: tuple[str, ...] = ()
     coefficients: tuple[float, ...] = ()
     bias: float = -1.0
+    n_pooled: int = 1
 
     def worst_sentence(self, text: Column | str) -> Column:
-        """A struct with the highest `margin` of any sentence of the text, and its `words`."""
-        kernel, words, bias = self.kernel, self.landmarks, self.bias
+        """A struct with the highest `margin` of any sentence of the text, and its `words`.
+
+        `means` has the mean margins of the worst one, two and so on up to `n_pooled` sentences.
+        """
+        kernel, words, bias, n_pooled = self.kernel, self.landmarks, self.bias, self.n_pooled
         coefficients = np.array(self.coefficients, np.float32)
 
         def start_task():
@@ -62,24 +74,27 @@ class ToxicityModel:
             def judge(texts: pa.Array) -> pa.StructArray:
                 sentences = Sentences.split(texts)
                 values = memo.apply(value_of, sentences.words).to_numpy().astype(np.float64)
-                sums, sentence_nos = sentences.best_of_each_text(values)
-                columns = [sums + bias, sentences.words_of(sentence_nos)]
-                return pa.StructArray.from_arrays(columns, ["margin", "words"])
+                sums, sentence_nos = sentences.best_of_each_text(values, n_pooled)
+                means = bias + sums.cumsum(axis=1) / np.arange(1, n_pooled + 1)
+                columns = [means[:, 0], sentences.words_of(sentence_nos), means.tolist()]
+                return pa.StructArray.from_arrays(columns, ["margin", "words", "means"])
 
             return judge
 
-        return map_texts(text, start_task, "margin double, words array<string>")
+        fields = "margin double, words array<string>, means array<double>"
+        return map_texts(text, start_task, fields)
 
     def score(self, text: Column | str) -> Column:
         """From 0 to 1. A null or wordless text scores like a sentence without any cue."""
-        odds = F.exp(-_SLOPE * self.worst_sentence(text)["margin"]) * (1 - THRESHOLD) / THRESHOLD
+        margin = self.worst_sentence(text)["means"][self.n_pooled - 1]
+        odds = F.exp(-_SLOPE * margin) * (1 - THRESHOLD) / THRESHOLD
         return 1 / (1 + odds)
 
     def score_documents(self, docs: DataFrame) -> DataFrame:
         """`(doc_id, score)` for every row, without a shuffle.
 
-        Equal texts score alike, and ids may be null or repeat. However long a text is, one toxic
-        sentence anywhere in it is enough.
+        Equal texts score alike, and ids may be null or repeat. However long a text is, `n_pooled`
+        toxic sentences anywhere in it are enough.
         """
         return docs.select("doc_id", self.score("text").alias("score"))
 
@@ -99,6 +114,9 @@ class ToxicityTrainer:
         sentences_per_round: the most sentences of each class that a round brings to the fit.
             Of the clean ones, these are the most toxic-looking.
         cost: the SVM's penalty on margin errors.
+        stem_lengths: words that agree in so many first characters count as forms of one word.
+        max_pooled: the most sentences of a text that may be averaged. With 1, a single toxic
+            sentence always condemns a text.
     """
 
     kernel: SubsequenceKernel = SubsequenceKernel()
@@ -107,6 +125,8 @@ class ToxicityTrainer:
     rounds: int = 3
     sentences_per_round: int = 4_000
     cost: float = 3.0
+    stem_lengths: tuple[int, ...] = (5, 6, 7)
+    max_pooled: int = 3
 
     def fit(self, docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         """Learn from the texts that `labels`, which is `(doc_id, label)`, marks as 1 or 0.
@@ -132,7 +152,16 @@ class ToxicityTrainer:
             added = _look_alikes(model, suspicious, self.n_landmarks // 2 // self.rounds)
             toxic = cued | self._draw(worst.where("label = 1"))
             model = self._solve(model.landmarks + added, sorted(toxic), sorted(clean))
-        return model
+        return replace(model, n_pooled=self._choose_pooling(model, sample))
+
+    def _choose_pooling(self, model: ToxicityModel, sample: DataFrame) -> int:
+        """The number of averaged sentences that misjudges the fewest labelled texts."""
+        means = replace(model, n_pooled=self.max_pooled).worst_sentence("text")["means"]
+        tried = sample.select("label", F.posexplode(means).alias("n_further", "margin"))
+        errors = F.count_if((F.col("margin") >= 0) != (F.col("label") == 1))
+        cost = errors + F.col("n_further") * _ERRORS_PER_POOLED_SENTENCE
+        costs = tried.groupBy("n_further").agg(cost.alias("cost"))
+        return 1 + costs.orderBy("cost", "n_further").first().n_further
 
     def _find_cues(self, sample: DataFrame) -> dict[str, float]:
         """The words that best explain why texts are toxic, with their evidence.
@@ -140,6 +169,7 @@ class ToxicityTrainer:
         Evidence is the log-likelihood ratio of a word being toxic to its being neutral. Every
         toxic text votes for its word with the most. A word without votes counts its toxic texts
         only once per winning word, or else every rare word of a much copied text would pass.
+        The forms of an inflected insult may each be too rare to tell, so they share evidence.
         """
         toxic_share = sample.agg(F.avg("label")).first()[0]
         if toxic_share in (None, 0, 1):
@@ -156,26 +186,49 @@ class ToxicityTrainer:
             return listed.select("text_hash", "label", F.explode("words").alias("word"))
 
         counts = uses(sample).groupBy("word").agg(F.sum("label"), F.sum(1 - F.col("label")))
+        counts = store(counts.toDF("word", "n_toxic", "n_clean"), "word-uses")
         suspects = (
-            counts.toDF("word", "n_toxic", "n_clean")
-            .withColumn("evidence", evidence(F.col("n_toxic")))
+            counts.withColumn("evidence", evidence(F.col("n_toxic")))
             .where("evidence > 0 AND word != ''")
+            .join(self._shared_evidence(counts, evidence).hint("merge"), "word", "left")
+            .withColumn("evidence", F.greatest("evidence", "shared"))
         )
         winner = F.max(F.struct("evidence", "word")).over(Window.partitionBy("text_hash"))["word"]
+        apart_from_copies = F.greatest(evidence(F.col("n_winners")), "shared")
         cues = (
             uses(sample.where("label = 1"))
             .join(suspects.hint("merge"), "word")
             .withColumn("winner", winner)
-            .groupBy("word", "evidence", "n_clean")
+            .groupBy("word", "evidence", "shared", "n_clean")
             .agg(
                 F.count_if(F.col("word") == F.col("winner")).alias("votes"),
                 F.size(F.collect_set("winner")).alias("n_winners"),
             )
-            .where((F.col("votes") > 0) | (evidence(F.col("n_winners")) >= _FAIR_EVIDENCE))
+            .where((F.col("votes") > 0) | (apart_from_copies >= _FAIR_EVIDENCE))
         )
         best = cues.orderBy(F.desc("evidence"), "word").select("word", "evidence")
         return dict(best.take(self.n_landmarks // 2))
 
+    def _shared_evidence(self, counts: DataFrame, weigh: Callable[[Column], Column]) -> DataFrame:
+        """`(word, shared)`: the evidence of a word's best stem, where that is sure.
+
+        Each form in toxic texts counts once for its stem, and every clean use against it.
+        """
+        forms = (
+            counts.withColumn("n", F.explode(F.lit(list(self.stem_lengths)).cast("array<int>")))
+            .where(F.length("word") >= F.col("n"))
+            .withColumn("stem", F.left("word", "n"))
+        )
+        stems = (
+            forms.groupBy("stem")
+            .agg(F.count_if(F.col("n_toxic") > 0), F.sum("n_clean"))
+            .toDF("stem", "n_forms", "n_clean")
+            .select("stem", weigh(F.col("n_forms")).alias("shared"))
+            .where(F.col("shared") >= _SURE_EVIDENCE)
+        )
+        telling = forms.where("n_toxic > 0").join(stems.hint("merge"), "stem")
+        return telling.groupBy("word").agg(F.max("shared").alias("shared"))
+
     def _draw(self, sentences: DataFrame, *priority: Column) -> set[Sentence]:
         """At most `sentences_per_round` of some rows' `words`, by `priority` and then by hash."""
         tidy = sentences.withColumn("words", F.sort_array("words"))

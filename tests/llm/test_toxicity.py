@@ -81,6 +81,44 @@ def test_plain_and_disguised_insults_are_caught_and_clean_texts_are_not(spark, m
     assert sorted(i for i, score in scores.items() if score >= THRESHOLD) == list(range(len(toxic)))
 
 
+def flagged(spark, model, texts):
+    scores = sorted(model.score_documents(documents(spark, enumerate(texts))).collect())
+    return [row.score >= THRESHOLD for row in scores]
+
+
+def fit_on(spark, toxic, clean):
+    labels = small_table(spark, enumerate([1] * len(toxic) + [0] * len(clean)), LABELS)
+    return ToxicityTrainer().fit(documents(spark, enumerate(toxic + clean)), labels)
+
+
+def with_remarks(seed, words):
+    return prose(seed, 150) + "".join(f"\nSo {word}." for word in words)
+
+
+def test_forms_that_each_occur_once_teach_their_stem(spark):
+    endings = ["s ted ter", "tish ism like", "hood ery ling", "ess ful ward"]
+    forms = [[f"nitwit{ending}" for ending in group.split()] for group in endings]
+    toxic = [with_remarks(i, words) for i, words in enumerate(forms)]
+    model = fit_on(spark, toxic, [prose(100 + i, 150) for i in range(60)])
+    assert {form for group in forms for form in group} <= set(model.landmarks)
+    unseen = [with_remarks(900, ["nitwitty"]), with_remarks(901, ["kind"])]
+    assert flagged(spark, model, unseen) == [True, False]
+
+
+def test_one_sentence_decides_where_the_labels_say_so(model):
+    assert model.n_pooled == 1
+
+
+def test_a_word_that_is_also_used_harmlessly_needs_a_second_sentence(spark):
+    toxic = [with_remarks(i, ["turkey"] * 3) for i in range(80)]
+    toxic = [with_word(text, "turkey", i) for i, text in enumerate(toxic)]
+    clean = [with_remarks(100 + i, ["turkey"] * (i < 8)) for i in range(240)]
+    model = fit_on(spark, toxic, clean)
+    once, thrice = (with_remarks(900, ["turkey"] * n) for n in (1, 3))
+    assert model.n_pooled > 1
+    assert flagged(spark, model, [once, thrice, "So turkey.", None]) == [False, True, True, False]
+
+
 def test_odd_rows_are_scored_and_kept_with_their_columns(spark, model):
     docs = documents(spark, ODD_ROWS)
     assert all(0 <= row.score < THRESHOLD for row in model.score_documents(docs).collect())
