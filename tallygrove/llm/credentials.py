@@ -103,8 +103,9 @@ MAX_GAP = 256
 def find_credentials(
     docs: DataFrame, rules: Sequence[Rule] = RULES, max_gap: int = MAX_GAP
 ) -> DataFrame:
-    """`(document, kind, role, start, end, is_linked)` for every reported part.
+    """`(document, kind, role, start, end, match_start, is_linked)` for every reported part.
 
+    The value begins at `start`; the whole match, with a name such as `token=`, at `match_start`.
     Offsets are code points, `end` exclusive. `is_linked` says that a complementary part lies in
     the same scope with at most `max_gap` characters between the two. Parts that overlap do not
     count, as one string is no evidence for itself. Repeated rows are reported once.
@@ -129,7 +130,7 @@ def find_credentials(
     linked = (
         reaching.withColumn("suits_secret", is_secret)
         .join(offered.hint("merge"), ["document", "scope", "bin", "suits_secret"], "left")
-        .groupBy("document", "kind", "role", "start", "end")
+        .groupBy("document", "kind", "role", "start", "end", "match_start")
         .agg(F.coalesce(F.bool_or(gap.between(0, max_gap)), F.lit(False)).alias("is_linked"))
     )
     strong_kinds = [rule.kind for rule in rules if not rule.is_weak]
@@ -141,7 +142,8 @@ def scan_documents(
 ) -> DataFrame:
     """`(doc_id, spans)` for every row: its reported parts by start, then in the order of `rules`.
 
-    A span has `start`, `end`, `kind`, `role` and `is_linked`. A null or empty text has none.
+    A span has `start`, `end`, `match_start`, `kind`, `role` and `is_linked`. A null or empty text
+    has none.
     """
     spans = _spans_per_document(docs, rules, max_gap)
     return (
@@ -166,7 +168,7 @@ def redact_credentials(
 
 
 def _scoped_parts(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """`(document, kind, role, start, end, scope)` for every match that is long enough."""
+    """`(document, kind, role, start, end, match_start, scope)` for each long enough match."""
     if len({rule.kind for rule in (*rules, _SCOPE_END)}) <= len(rules):
         raise ValueError("every rule needs a kind of its own")
     text = F.col("text")
@@ -177,13 +179,17 @@ def _scoped_parts(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
     rows = keyed_texts(docs).select("document", F.inline(matches)).distinct()
     end = F.sum("advance").over(Window.partitionBy("document", "kind").orderBy("number"))
-    located = rows.withColumn("end", end).withColumn("start", F.col("end") - F.col("length"))
+    located = (
+        rows.withColumn("end", end)
+        .withColumn("start", F.col("end") - F.col("length"))
+        .withColumn("match_start", F.col("end") - F.col("match_length"))
+    )
     is_boundary = F.col("role") == _SCOPE_END.role
     scope = F.count_if(is_boundary).over(Window.partitionBy("document").orderBy("start"))
     return (
         located.withColumn("scope", scope)
         .where(F.col("is_valid") & ~is_boundary)
-        .select("document", "kind", "role", "start", "end", "scope")
+        .select("document", "kind", "role", "start", "end", "match_start", "scope")
     )
 
 
@@ -208,6 +214,7 @@ def _matches(text: Column, rule: Rule) -> Column:
                 number.alias("number"),
                 (F.length(piece.gap) + F.length(piece.whole)).alias("advance"),
                 F.length(piece.value).alias("length"),
+                F.length(piece.whole).alias("match_length"),
                 (F.length(piece.value) >= rule.min_length).alias("is_valid"),
             ),
         )
@@ -223,7 +230,9 @@ def _spans_per_document(docs: DataFrame, rules: Sequence[Rule], max_gap: int) ->
     rule_no = F.array_position(F.lit([rule.kind for rule in rules]), F.col("kind"))
     earlier = Window.partitionBy("document").orderBy("start", "rule_no")
     covered_to = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    span = F.struct("start", "rule_no", "end", "kind", "role", "is_linked", "covered_to")
+    span = F.struct(
+        "start", "rule_no", "end", "kind", "role", "is_linked", "covered_to", "match_start"
+    )
     return broadcast_if_small(
         find_credentials(docs, rules, max_gap)
         .withColumn("rule_no", rule_no)

@@ -122,7 +122,7 @@ def test_strong_credential_spans(run, texts):
     expected = []
     for doc_id, text in texts.items():
         spans = sorted(
-            (m.start(1), number, f"{kind}:{m.start(1)}:{m.end(1)}")
+            (m.start(), number, f"{kind}:{m.start()}:{m.end()}")
             for number, (kind, pattern, shortest) in enumerate(kinds)
             for m in re.finditer(pattern, text, re.ASCII)
             if len(m[1]) >= shortest
@@ -133,6 +133,19 @@ def test_strong_credential_spans(run, texts):
     assert_rows([row[:5] for row in run(queries.credential_spans)], expected)
 
 
+def test_an_assignment_span_begins_with_its_name(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = {
+        "\U0001f600 Token = 'madeup' token=short": "assign:2:17",
+        "secret=" + "ab" * 12: "assign:0:31,hex:7:31",
+        "f" * 23 + "apikey:madeup": "hex:0:24,assign:23:36",
+    }
+    rows = small_table(spark, enumerate(cases), "doc_id bigint, text string")
+    rows.write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.credential_spans(spark, str(tmp_path)).select("spans", "base_sha256")
+    assert_rows(found, [(s, hashlib.sha256(s.encode()).hexdigest()) for s in cases.values()])
+
+
 def test_the_command_line_saves_a_result(spark, typical_dir, texts, tmp_path):
     main(["viterbi_token_counts", typical_dir, str(tmp_path)])
     saved = spark.read.parquet(str(tmp_path)).select("doc_id", "n_bytes")
