@@ -163,6 +163,13 @@ def first_trees(trees: Trees, size: int) -> Trees:
     return part
 
 
+def subset_size(settings: Settings, n_features: int) -> int:
+    """How many features a split chooses from, be they given by name, number or share."""
+    named = replace(settings, feature_subset=settings.feature_subset.lower())
+    subset = named.growth_rule(n_features).feature_subset
+    return min(int(subset), n_features) if subset.isdigit() else ceil(float(subset) * n_features)
+
+
 def _features_per_split(subset: str, automatic: str, n_features: int) -> str:
     """Named subset strategies as a count, since different names often mean the same number."""
     counts = {

@@ -2,18 +2,25 @@
 
 Records hold a unique `line_id` and the spec's fields as `parse_records` returns them. A fit
 depends on those records and its settings alone: not on file splits, cores or other running fits.
+
+`pyspark.ml` visits every record for every tree and level, and caches arrays per record. So
+binary fits on many records count whole blocks of binned records instead; see `models.growth`.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from math import ceil, sqrt
+from threading import Lock
 
 from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallygrove.models.assembly import assemble
+from tallygrove.models.binning import MAX_BINS, BinnedRecords
 from tallygrove.models.classifier import Classifier, Featurizer
-from tallygrove.models.ensembles import Settings
+from tallygrove.models.ensembles import Settings, first_trees
+from tallygrove.models.growth import Tree, grow_trees, score_blocks
 from tallygrove.operators.encoding import field_cells
 from tallygrove.session import materialize
 from tallygrove.spec import TableSpec
@@ -26,11 +33,29 @@ MAX_FIELD_VALUES = 5_000
 _MIN_ROWS_PER_TASK = 4_000
 _MAX_ROWS_PER_TASK = 250_000
 
+# Counting in blocks pays only while each node of a level has many rows in a block.
+MIN_BLOCKWISE_RECORDS = 100_000
+_MAX_BLOCKWISE_DEPTH = 8
+_BINNED_ROWS_PER_CORE = 10_000_000
+
 
 class TooManyValuesError(ValueError):
     """A field has more different values than a model can hold."""
 
 
+@dataclass(frozen=True)
+class BlockwiseClassifier(Classifier):
+    """A classifier that still knows the bins that its trees were grown on."""
+
+    grown: Sequence[Tree]
+    binned: BinnedRecords
+    settings: Settings
+
+    def score_sizes(self, sizes: set[int], vectors: DataFrame) -> DataFrame:
+        """`(label, size, score)` for vectors that many fits on the same records will score."""
+        return score_blocks(self.grown, self.settings, sizes, self.binned.binned_alike(vectors))
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Records encoded once, for any number of fits."""
@@ -39,6 +64,10 @@ class TrainingSet:
     vectors: DataFrame
     n_records: int
 
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "_binnings", {})
+        object.__setattr__(self, "_binning_lock", Lock())
+
     @classmethod
     def prepare(cls, records: DataFrame, spec: TableSpec) -> "TrainingSet":
         """Learn category codes from `records` alone and store their feature vectors.
@@ -69,9 +98,34 @@ class TrainingSet:
         `pyspark.ml` model costs another conversion of every row."""
         settings = with_enough_bins(settings, self.featurizer.values)
         estimator = settings.estimator().setRawPredictionCol("").setPredictionCol("")
+        if self.fits_blockwise(settings):
+            # Copying an estimator makes Spark check its parameters.
+            estimator, binned = estimator.copy(), self._binned(settings)
+            grown = grow_trees(binned, settings)
+            trees = first_trees(assemble(grown, binned, settings, estimator), settings.size)
+            return BlockwiseClassifier(self.featurizer, trees, grown, binned, settings)
         trees = estimator.fit(self.vectors)
         return Classifier(self.featurizer, trees).truncated(settings.size)
 
+    def fits_blockwise(self, settings: Settings) -> bool:
+        """Whether a fit works on blocks of binned records."""
+        return (
+            self.n_records >= MIN_BLOCKWISE_RECORDS
+            and len(self.featurizer.spec.classes) == 2
+            and 0 < settings.max_depth <= _MAX_BLOCKWISE_DEPTH
+            and with_enough_bins(settings, self.featurizer.values).max_bins <= MAX_BINS
+        )
+
+    def _binned(self, settings: Settings) -> BinnedRecords:
+        """The records binned once for all fits with the same bins and seed."""
+        key = settings.max_bins, settings.seed
+        values, spec = self.featurizer.values, self.featurizer.spec
+        with self._binning_lock:
+            if key not in self._binnings:
+                n_codes = [len(values[field]) + 1 for field in spec.categorical]
+                self._binnings[key] = BinnedRecords.of(self.vectors, self.n_records, n_codes, *key)
+            return self._binnings[key]
+
 
 def place_records(records: DataFrame, n_records: int, order: Sequence[Column | str]) -> DataFrame:
     """Deal records out by `line_id` and sort them, in a layout that follows from their number.
@@ -84,10 +138,11 @@ def place_records(records: DataFrame, n_records: int, order: Sequence[Column | s
     return records.repartition(ceil(n_tasks), "line_id").sortWithinPartitions(*order)
 
 
-def room_for_fits(records: DataFrame) -> int:
+def room_for_fits(records: DataFrame, blockwise: bool = False) -> int:
     """How many fits on `records` can keep their cached copies in the cluster at the same time."""
     cores = records.sparkSession.sparkContext.defaultParallelism
-    return max(1, cores * _MAX_ROWS_PER_TASK // max(records.count(), 1))
+    rows_per_core = _BINNED_ROWS_PER_CORE if blockwise else _MAX_ROWS_PER_TASK
+    return max(1, cores * rows_per_core // max(records.count(), 1))
 
 
 def with_enough_bins(settings: Settings, values: Mapping[str, Sequence[str]]) -> Settings:

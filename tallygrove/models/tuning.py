@@ -18,7 +18,12 @@ from pyspark.sql import functions as F
 from tallygrove.functions.metrics import SUMMARY_METRICS, Confusion
 from tallygrove.models.classifier import Classifier, with_prediction, with_score
 from tallygrove.models.ensembles import Settings
-from tallygrove.models.training import TrainingSet, room_for_fits, with_two_classes
+from tallygrove.models.training import (
+    BlockwiseClassifier,
+    TrainingSet,
+    room_for_fits,
+    with_two_classes,
+)
 from tallygrove.operators.confusion import confusion_counts
 from tallygrove.operators.curves import roc_auc, running_counts, score_counts
 from tallygrove.session import materialize, run_concurrently, small_table
@@ -175,10 +180,11 @@ class CrossValidation:
             best = max(means, key=lambda candidate: means[candidate] or 0.0)
             return Tuned(self.metric, means, best, training.fit(best), training.n_records)
 
-        return run_concurrently(records.sparkSession, finish, grids, self._fits_at_once(records))
+        at_once = self._fits_at_once(records, all(map(training.fits_blockwise, candidates)))
+        return run_concurrently(records.sparkSession, finish, grids, at_once)
 
-    def _fits_at_once(self, records: DataFrame) -> int:
-        return min(self.parallelism, room_for_fits(records))
+    def _fits_at_once(self, records: DataFrame, blockwise: bool) -> int:
+        return min(self.parallelism, room_for_fits(records, blockwise))
 
     def fit_folds(
         self,
@@ -221,7 +227,8 @@ class CrossValidation:
             on_fitted(fitted)
             return fitted
 
-        return run_concurrently(spark, fit_group, fits, self._fits_at_once(records))
+        blockwise = all(prepared[fold][0].fits_blockwise(group[0]) for fold, group in fits)
+        return run_concurrently(spark, fit_group, fits, self._fits_at_once(records, blockwise))
 
     def evaluate(self, fits: Sequence[FoldFit]) -> list[FoldResult]:
         """The metric of every candidate behind `fits`, all from one grouped query."""
@@ -238,6 +245,8 @@ class CrossValidation:
 
 def _score_sizes(classifier: Classifier, sizes: set[int], vectors: DataFrame) -> DataFrame:
     """`(label, size, score)`: the vectors scored by the first trees, for each size in one pass."""
+    if isinstance(classifier, BlockwiseClassifier):
+        return classifier.score_sizes(sizes, vectors)
     for size in sizes:
         model = classifier if size == max(sizes) else classifier.truncated(size)
         vectors = with_score(vectors, model.trees, str(size))
