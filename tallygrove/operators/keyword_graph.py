@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.operators.joins import join_lookup
-from tallygrove.session import cached, materialize
+from tallygrove.session import cached, materialize, store
 
 # Scores are two numbers per word, so this many make a broadcast of some tens of megabytes.
 BROADCAST_LIMIT_WORDS = 1_000_000
 
 _ITERATIONS_PER_CHECKPOINT = 2
+# Few enough to be sorted in memory.
+_LINKS_PER_TASK = 2_000_000
 
 
 def undirected_edges(pairs: DataFrame) -> DataFrame:
@@ -38,43 +40,73 @@ def rank_keywords(
 ) -> DataFrame:
     """`(word, strength, score)` after exactly `iterations` steps from a score of 1.
 
-    The edges are placed once and stay; only scores move. With at most `broadcast_limit` words,
-    edges are placed by target and scores are broadcast, so a step needs no shuffle, and no word
-    can have more edges than that limit. With more words, edges are placed by source, a hub's in
-    shards of about `shard_size`, and a step shuffles scores and per-task partial sums.
+    The edges are placed once and stay; only scores move. Those of the best-connected words, at
+    most `broadcast_limit`, are broadcast. Their edges, which in text are most of all, are placed
+    by target and summed without a shuffle, and no target has more of them than that limit. The
+    edges of any other words are placed by source, in shards of about `shard_size`, and a step
+    shuffles their scores and per-task partial sums.
     """
-    edges = materialize(undirected_edges(pairs))
-    words = materialize(
+    edges = store(undirected_edges(pairs), "edges")
+    words = store(
         edges.groupBy("word")
         .agg(F.sum("weight").alias("strength"), F.count("*").alias("degree"))
-        .withColumn("source", F.monotonically_increasing_id())
+        .withColumn("source", F.monotonically_increasing_id()),
+        "words",
     )
-    is_small = words.count() <= broadcast_limit
+    # A graph with n edges has fewer than the root of 2n different degrees.
+    words_by_degree = dict(words.groupBy("degree").count().collect())
+    rare_degree = _highest_degree_beyond(words_by_degree, broadcast_limit)
+    is_hub = F.col("degree") > rare_degree
     n_shards = F.ceil(F.col("degree") / shard_size)
 
+    share = (F.col("weight") / F.col("strength")).alias("share")
+    outgoing = join_lookup(edges, words, "word").select("source", "degree", "neighbour", share)
     targets = words.select(F.col("word").alias("neighbour"), F.col("source").alias("target"))
-    links = join_lookup(join_lookup(edges, words, "word"), targets, "neighbour").select(
-        "source",
-        F.pmod(F.xxhash64("target"), n_shards).alias("shard"),
-        "target",
-        (F.col("weight") / F.col("strength")).alias("share"),
-    )
-    placement = ["target"] if is_small else ["source", "shard"]
-    links = materialize(links)
-    n_tasks = max(links.rdd.getNumPartitions(), 1)
-    links = links.repartition(n_tasks, *placement).sortWithinPartitions(*placement)
+    links = join_lookup(store(outgoing, "outgoing"), targets, "neighbour")
+    links = store(links.drop("neighbour"), "links")
+    n_links = sum(degree * n_words for degree, n_words in words_by_degree.items())
+    n_tasks = max(links.rdd.getNumPartitions(), n_links // _LINKS_PER_TASK + 1)
+    links = links.withColumn("shard", F.pmod(F.xxhash64("target"), n_shards))
+
+    def placed(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.drop("degree").repartition(n_tasks, *keys).sortWithinPartitions(*keys)
+
+    hub_links = placed(links.where(is_hub).drop("shard"), "target")
+    rare_links = placed(links.where(~is_hub), "source", "shard")
 
     every_shard = F.explode(F.sequence(F.lit(0), n_shards - 1))
-    next_score = (1 - damping) + damping * F.sum(F.col("score") * F.col("share"))
+    flow = F.col("score") * F.col("share")
     scores = words.select("source", "degree", F.lit(1.0).alias("score"))
-    with cached(links):
+    with cached(hub_links), cached(rare_links):
         for iteration in range(1, iterations + 1):
-            if is_small:
-                flows = links.join(F.broadcast(scores), "source")
-            else:
-                flows = links.join(scores.withColumn("shard", every_shard).hint("merge"), placement)
             # The graph is symmetric, so counting a word's incoming edges gives its degree again.
-            scores = flows.groupBy("target").agg(F.count("*"), next_score).toDF(*scores.columns)
-            if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
+            inflows = (
+                hub_links.join(F.broadcast(scores.where(is_hub)), "source")
+                .groupBy("target")
+                .agg(F.count("*").alias("degree"), F.sum(flow).alias("flow"))
+            )
+            if rare_degree:
+                rare_scores = scores.where(~is_hub).withColumn("shard", every_shard)
+                from_rare = rare_links.join(rare_scores.hint("merge"), ["source", "shard"])
+                inflows = (
+                    inflows.union(from_rare.select("target", F.lit(1), flow))
+                    .groupBy("target")
+                    .agg(F.sum("degree").alias("degree"), F.sum("flow").alias("flow"))
+                )
+            next_score = (1 - damping) + damping * F.col("flow")
+            scores = inflows.select("target", "degree", next_score).toDF(*scores.columns)
+            if rare_degree:
+                # The next step reads the scores twice.
+                scores = store(scores, "scores")
+            elif iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
                 scores = materialize(scores)
     return words.join(scores.hint("merge"), "source").select("word", "strength", "score")
+
+
+def _highest_degree_beyond(words_by_degree: dict[int, int], limit: int) -> int:
+    """The lowest degree that at most `limit` words exceed; 0 if there are no more words."""
+    for degree in sorted(words_by_degree, reverse=True):
+        limit -= words_by_degree[degree]
+        if limit < 0:
+            return degree
+    return 0

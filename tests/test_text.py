@@ -138,7 +138,10 @@ def test_top_content_words_of_documents(spark, typical_dir):
     assert_rows(text.top_content_words(spark, typical_dir), expected)
 
 
-@pytest.mark.parametrize("options", [{}, {"broadcast_limit": 0, "shard_size": 4}])
+@pytest.mark.parametrize(
+    "options",
+    [{}, {"broadcast_limit": 0, "shard_size": 4}, {"broadcast_limit": 2, "shard_size": 1}],
+)
 def test_keyword_scores_equal_plain_iteration_around_a_hub(spark, many_partitions, options):
     pairs = [("hub", f"w{i}", 1 + i % 3) for i in range(30)]
     pairs += [("w1", "hub", 2), ("w1", "w2", 5), ("hub", "hub", 9), ("far", "off", 1)]
@@ -156,3 +159,22 @@ def test_keyword_scores_equal_plain_iteration_around_a_hub(spark, many_partition
     table = small_table(spark, pairs, "word string, next_word string, count bigint")
     expected = [(word, strength[word], score) for word, score in scores.items()]
     assert_rows(rank_keywords(table, iterations=3, **options), expected)
+
+
+def test_a_large_vocabulary_does_not_make_steps_shuffle_the_edges_of_hubs(spark, many_partitions):
+    pairs = [(f"hub{i}", f"hub{j}", 1 + i * j % 7) for i in range(400) for j in range(i)]
+    pairs.append(("hub0", "rare", 1))
+    table = small_table(spark, pairs, "word string, next_word string, count bigint")
+    context = spark.sparkContext._jsc.sc()
+
+    def shuffled_so_far():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    def shuffled(iterations, limit):
+        before = shuffled_so_far()
+        rank_keywords(table, iterations, broadcast_limit=limit)
+        return shuffled_so_far() - before
+
+    with_hubs, without = (shuffled(3, limit) - shuffled(1, limit) for limit in (400, 0))
+    assert with_hubs < without / 2
