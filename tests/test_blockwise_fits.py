@@ -12,6 +12,7 @@ from tallygrove.models import anatomy, binning, inspection, training
 from tallygrove.models.classifier import Classifier
 from tallygrove.models.ensembles import Boosting, Forest
 from tallygrove.models.training import TrainingSet
+from tallygrove.models.tuning import CrossValidation
 from tallygrove.session import small_table
 from tests.support import assert_rows
 from tests.test_models import FRUIT, SCHEMA, scores
@@ -115,3 +116,15 @@ def test_many_records_are_fitted_in_blocks(spark, orchard, monkeypatch):
     monkeypatch.setattr(JavaEstimator, "_fit", None)
     forest = TrainingSet.prepare(records, FRUIT).fit(WHOLE_FOREST).trees
     assert forest._java_obj.trees()[0].rootNode().impurityStats().count() == 17 * 6001
+
+
+@pytest.mark.parametrize("metric", ["auc", "weighted_f1"])
+def test_a_search_in_blocks_equals_that_with_spark(orchard, monkeypatch, metric):
+    validation = CrossValidation(FRUIT, metric, n_folds=2)
+    grids = [[replace(WHOLE_FOREST, max_depth=2)], [Boosting(1, 2), Boosting(2, 2)]]
+    expected = validation.tune_each(orchard, grids)
+    monkeypatch.setattr(training, "MIN_BLOCKWISE_RECORDS", 1)
+    monkeypatch.setattr(JavaEstimator, "_fit", None)
+    for found, wanted in zip(validation.tune_each(orchard, grids), expected, strict=True):
+        assert found.means == pytest.approx(wanted.means)
+        assert found.best == wanted.best
