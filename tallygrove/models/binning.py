@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,15 +34,15 @@ class BinnedRecords:
 
     @classmethod
     def of(
-        cls, vectors: DataFrame, n_records: int, n_codes: Sequence[int], max_bins: int, seed: int
+        cls, encoded: DataFrame, n_records: int, n_codes: Sequence[int], max_bins: int, seed: int
     ) -> "BinnedRecords":
-        """Bin every vector. As in `pyspark.ml`, the bin edges come from 10,000 or `max_bins`
-        squared of them, whichever is more."""
+        """Bin every encoded record. As in `pyspark.ml`, the bin edges come from 10,000 or
+        `max_bins` squared of them, whichever is more."""
         share = min(1.0, max(max_bins**2, 10_000) / n_records)
-        drawn = np.array([row.features.toArray() for row in vectors.sample(share, seed).collect()])
+        drawn = np.array([row.features for row in encoded.sample(share, seed).collect()])
         numeric = drawn.T[: drawn.shape[1] - len(n_codes)]
         thresholds = [_thresholds(values, max_bins) for values in numeric]
-        return cls(_stored_blocks(vectors, thresholds), thresholds, n_codes, n_records)
+        return cls(_stored_blocks(encoded, thresholds), thresholds, n_codes, n_records)
 
     @property
     def n_bins(self) -> list[int]:
@@ -63,7 +64,7 @@ class BinnedRecords:
 
 
 def _stored_blocks(vectors: DataFrame, thresholds: Sequence[Sequence[float]]) -> DataFrame:
-    """One row per block, with the arguments of `unpack`."""
+    """One row per block, with the arguments of `unpack`. `features` may be vectors or arrays."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
@@ -79,8 +80,9 @@ def _stored_blocks(vectors: DataFrame, thresholds: Sequence[Sequence[float]]) ->
             row = {"first_row": [first], "n_rows": [cells.shape[1]], "cells": [cells.tobytes()]}
             yield pa.record_batch({"partition": batch["partition"][:1], **row})
 
-    features = vector_to_array("features").alias("features")
-    rows = vectors.select("label", features, F.spark_partition_id().alias("partition"))
+    if isinstance(vectors.schema["features"].dataType, VectorUDT):
+        vectors = vectors.withColumn("features", vector_to_array("features"))
+    rows = vectors.select("label", "features", F.spark_partition_id().alias("partition"))
     schema = "partition int, first_row bigint, n_rows bigint, cells binary"
     return materialize(rows.mapInArrow(pack, schema))
 

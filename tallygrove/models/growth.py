@@ -1,8 +1,9 @@
 """Growing binary forests and boosted trees on binned records, one Spark job per tree level.
 
 Tasks count their blocks into a histogram per open node, a shuffle sums each node's histograms and
-picks its split, and only the splits reach the driver. The rules for splitting are those of
-`pyspark.ml`, but the random draws are not. All sums are exact, so their order does not matter.
+picks its split, and no record reaches the driver. The rules for splitting are those of
+`pyspark.ml`, but the random draws are not. All sums are exact, so their order does not matter,
+and fits that share their passes over the blocks get the trees that each would get alone.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -17,20 +18,27 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from tallygrove.models.binning import BinnedRecords
-from tallygrove.models.ensembles import Boosting, Settings, subset_size
+from tallygrove.models.ensembles import Boosting, Forest, Settings, subset_size
 from tallygrove.models.histograms import (
+    MAX_DRAWS,
     Block,
     Frontier,
     Histograms,
     Split,
+    TreeKey,
     best_split,
     class_histograms,
     residual_histograms,
+    running_margins,
     unpack,
     with_round,
 )
 
 _ROUNDS_PER_CHECKPOINT = 25
+# Each boosting fit of a team adds its cohorts to the cached blocks.
+_MAX_BOOSTING_TEAM = 6
+
+Node = tuple[TreeKey, int]
 
 
 @dataclass
@@ -58,16 +66,31 @@ def impurity_of(settings: Settings) -> str:
     return "variance" if isinstance(settings, Boosting) else settings.impurity.lower()
 
 
-def grow_trees(records: BinnedRecords, settings: Settings) -> list[Tree]:
-    """The trees of one ensemble, each grown on all blocks."""
+def form_teams(fits: Sequence[Settings]) -> list[tuple[Settings, ...]]:
+    """Group the fits that can grow together: a few of one family, with the same bins and seed."""
+    alike: dict[tuple, list[Settings]] = {}
+    for settings in fits:
+        alike.setdefault((type(settings), settings.max_bins, settings.seed), []).append(settings)
+    room = {Forest: MAX_DRAWS, Boosting: _MAX_BOOSTING_TEAM}
+    return [team for (kind, *_), members in alike.items() for team in batched(members, room[kind])]
+
+
+def grow_trees(
+    records: BinnedRecords, team: Sequence[Settings], leaf_impurities: bool
+) -> list[list[Tree]]:
+    """The trees of each fit of a team, all grown on all blocks.
+
+    Boosting needs another pass per round for `leaf_impurities`, on which no score depends.
+    """
     blocks = records.blocks().persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if isinstance(settings, Boosting):
-            return _boost(blocks, records, settings)
-        trees = {number: Tree() for number in range(settings.num_trees)}
-        draw = settings.subsampling_rate, settings.bootstrap, settings.seed
-        _grow(blocks, records, settings, trees, partial(class_histograms, *draw))
-        return list(trees.values())
+        if isinstance(team[0], Boosting):
+            trees = _boost(blocks, records, team, leaf_impurities)
+        else:
+            trees = {(fit, n): Tree() for fit, s in enumerate(team) for n in range(s.num_trees)}
+            draws = [(settings.subsampling_rate, settings.bootstrap) for settings in team]
+            _grow(blocks, records, team, trees, partial(class_histograms, draws, team[0].seed))
+        return [[trees[fit, n] for n in range(settings.size)] for fit, settings in enumerate(team)]
     finally:
         blocks.unpersist()
 
@@ -82,10 +105,8 @@ def score_blocks(
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (unpack(**row) for batch in batches for row in batch.to_pylist()):
             labels = block.labels.astype(float)
-            for size, (splits, steps) in enumerate(rounds, 1):
-                block = with_round(splits, steps, block)
+            for size, margins in enumerate(running_margins(rounds, block), 1):
                 if size in sizes:
-                    margins = block.margins
                     scores = 1 / (1 + np.exp(-2 * margins)) if is_boosted else margins / size
                     columns = [labels, np.full(len(labels), size, np.int32), scores]
                     yield pa.record_batch(columns, ["label", "size", "score"])
@@ -93,18 +114,23 @@ def score_blocks(
     return stored.mapInArrow(score, "label double, size int, score double")
 
 
-def _boost(blocks: RDD[Block], records: BinnedRecords, settings: Boosting) -> list[Tree]:
-    trees = [Tree(settings.step_size if number else 1.0) for number in range(settings.num_rounds)]
-    earlier, count = blocks, partial(residual_histograms, settings.max_depth)
+def _boost(
+    blocks: RDD[Block], records: BinnedRecords, team: Sequence[Boosting], leaf_impurities: bool
+) -> dict[TreeKey, Tree]:
+    trees, earlier = {}, blocks
     try:
-        for number, tree in enumerate(trees):
+        for number in range(max(settings.num_rounds for settings in team)):
+            fits = [fit for fit, settings in enumerate(team) if number < settings.num_rounds]
             if number:
-                last = trees[number - 1]
-                earlier, blocks = blocks, blocks.map(partial(with_round, last.splits, last.steps()))
+                last = {fit: trees[fit, number - 1] for fit in fits}
+                moves = {fit: (tree.splits, tree.steps()) for fit, tree in last.items()}
+                earlier, blocks = blocks, blocks.map(partial(with_round, moves))
                 blocks.persist(StorageLevel.MEMORY_AND_DISK)
                 if number % _ROUNDS_PER_CHECKPOINT == 0:
                     blocks.checkpoint()
-            _grow(blocks, records, settings, {number: tree}, count)
+            added = {(fit, number): Tree(team[fit].step_size if number else 1.0) for fit in fits}
+            _grow(blocks, records, team, added, residual_histograms, leaf_impurities)
+            trees |= added
             if number:
                 earlier.unpersist()
         return trees
@@ -116,39 +142,67 @@ def _boost(blocks: RDD[Block], records: BinnedRecords, settings: Boosting) -> li
 def _grow(
     blocks: RDD[Block],
     records: BinnedRecords,
-    settings: Settings,
-    trees: Mapping[int, Tree],
+    team: Sequence[Settings],
+    trees: Mapping[TreeKey, Tree],
     count: Callable[[Block, Frontier, int], Histograms],
+    count_leaves: bool = False,
 ) -> None:
-    """Grow `trees` side by side, then merge sibling leaves that predict the same."""
+    """Grow `trees` side by side, then merge sibling leaves that predict the same.
+
+    Where boosting uses every feature in every node, only the smaller of two siblings is counted.
+    The histogram of the other is what that leaves of their parent's.
+    """
     n_features, width = len(records.n_bins), max(records.n_bins)
-    pick = partial(
-        best_split,
-        n_numeric=len(records.thresholds),
-        impurity=impurity_of(settings),
-        min_gain=settings.min_gain,
-        min_child_records=settings.min_child_records,
-    )
-    per_split = subset_size(settings, n_features)
-    nodes_per_pass = max(1, settings.max_memory_mb * 2**20 // (per_split * width * 3 * 8))
-
-    def features_of(number: int, node: int) -> list[int]:
-        chance = np.random.default_rng([settings.seed % 2**64, 0, number, node])
-        return sorted(chance.permutation(n_features)[:per_split].tolist())
-
-    open_nodes = [(number, 1) for number in trees]
-    for _ in range(settings.max_depth):
-        passes, open_nodes = list(batched(open_nodes, nodes_per_pass)), []
+    picks = [
+        partial(
+            best_split,
+            n_numeric=len(records.thresholds),
+            impurity=impurity_of(settings),
+            min_gain=settings.min_gain,
+            min_child_records=settings.min_child_records,
+        )
+        for settings in team
+    ]
+    per_split = [subset_size(settings, n_features) for settings in team]
+    room = min(settings.max_memory_mb for settings in team) * 2**20
+    nodes_per_pass = max(1, room // (max(per_split) * width * 3 * 8))
+    subtracting = {
+        fit
+        for fit, settings in enumerate(team)
+        if isinstance(settings, Boosting) and per_split[fit] == n_features
+    }
+
+    def may_split(key: TreeKey, node: int) -> bool:
+        return node.bit_length() <= team[key[0]].max_depth
+
+    def features_of(key: TreeKey, node: int) -> list[int]:
+        fit, number = key
+        chance = np.random.default_rng([team[fit].seed % 2**64, 0, number, node])
+        return sorted(chance.permutation(n_features)[: per_split[fit]].tolist())
+
+    # Each with its parent's histogram if its sibling's is to be derived.
+    open_nodes: dict[Node, np.ndarray | None] = {(key, 1): None for key in trees}
+    while open_nodes:
+        passes, open_nodes = list(map(dict, batched(open_nodes.items(), nodes_per_pass))), {}
+        keeping = subtracting if len(passes) == 1 else set()
         for nodes in passes:
-            frontier = {number: (dict(trees[number].splits), {}) for number in dict(nodes)}
-            for number, node in nodes:
-                frontier[number][1][node] = features_of(number, node)
-            for number, node, split, own, left in _split_all(blocks, frontier, width, count, pick):
-                trees[number].stats[node] = own
-                if split:
-                    trees[number].splits[node] = split
-                    trees[number].stats |= {2 * node: left, 2 * node + 1: own - left}
-                    open_nodes += [(number, 2 * node), (number, 2 * node + 1)]
+            frontier = {key: (dict(trees[key].splits), {}) for key in dict(nodes.keys())}
+            for key, node in nodes:
+                frontier[key][1][node] = features_of(key, node)
+            summed = _sum_histograms(blocks, frontier, width, count)
+            choices = _choose(summed, frontier, nodes, picks, keeping)
+            for key, node, split, own, left, kept in choices:
+                tree = trees[key]
+                tree.stats[node] = own
+                if not (split and may_split(key, node)):
+                    continue
+                children = {2 * node: left, 2 * node + 1: own - left}
+                tree.splits[node] = split
+                tree.stats |= children
+                if count_leaves or may_split(key, 2 * node):
+                    smaller = 2 * node + int(2 * left[0] > own[0])
+                    counted = children if kept is None else [smaller]
+                    open_nodes |= {(key, child): kept for child in counted}
     for tree in trees.values():
         for node in sorted(tree.splits, reverse=True):
             children = {2 * node, 2 * node + 1}
@@ -156,14 +210,13 @@ def _grow(
                 del tree.splits[node], tree.stats[2 * node], tree.stats[2 * node + 1]
 
 
-def _split_all(
+def _sum_histograms(
     blocks: RDD[Block],
     frontier: Frontier,
     width: int,
     count: Callable[[Block, Frontier, int], Histograms],
-    pick: Callable[[np.ndarray, list[int]], tuple],
-) -> list[tuple]:
-    """For each open node: its tree's number, the node, and what `pick` makes of its histogram."""
+) -> RDD[tuple[Node, np.ndarray]]:
+    """The histogram of each open node over all blocks."""
 
     def count_task(task: Iterable[Block]) -> Histograms:
         totals = {}
@@ -172,11 +225,26 @@ def _split_all(
                 totals[key] = totals[key] + histogram if key in totals else histogram
         return iter(totals.items())
 
-    def choose(summed: tuple[tuple[int, int], np.ndarray]):
-        (number, node), histogram = summed
-        _, features = frontier[number]
-        return number, node, *pick(histogram, features[node])
-
     n_nodes = sum(len(nodes) for _, nodes in frontier.values())
-    n_tasks = min(n_nodes, n_nodes * blocks.getNumPartitions() // 1000 + 1)
-    return blocks.mapPartitions(count_task).reduceByKey(add, n_tasks).map(choose).collect()
+    n_tasks = min(n_nodes * blocks.getNumPartitions() // 1000 + 1, blocks.getNumPartitions())
+    return blocks.mapPartitions(count_task).reduceByKey(add, min(n_nodes, n_tasks))
+
+
+def _choose(
+    summed: RDD[tuple[Node, np.ndarray]],
+    frontier: Frontier,
+    parents: Mapping[Node, np.ndarray | None],
+    picks: Sequence[Callable[[np.ndarray, list[int]], tuple]],
+    keeping: set[int],
+) -> list[tuple]:
+    """For each counted or derived node: its tree, the node, what its fit's pick makes of its
+    histogram and, if the fit is among `keeping`, that histogram."""
+
+    def choose(counted: tuple[Node, np.ndarray]) -> Iterator[tuple]:
+        (key, node), histogram = counted
+        (fit, _), (_, features), parent = key, frontier[key], parents[key, node]
+        sibling = {} if parent is None else {node ^ 1: parent - histogram}
+        for member, own in {node: histogram, **sibling}.items():
+            yield key, member, *picks[fit](own, features[node]), own if fit in keeping else None
+
+    return summed.flatMap(choose).collect()

@@ -6,8 +6,9 @@ forest, and the count, sum and sum of squares of the residuals in boosting.
 
 import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import cache
+from functools import cache, lru_cache, reduce
 from math import exp, factorial
+from operator import or_
 from typing import NamedTuple
 
 import numpy as np
@@ -19,25 +20,45 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A feature, the bins that lead from node n to node 2n rather than 2n + 1, and the gain.
 # A numeric feature's bins are a `range` from 0.
 Split = tuple[int, Sequence[int], float]
-# By tree number: the splits so far, and the features that each open node may use.
-Frontier = Mapping[int, tuple[Mapping[int, Split], Mapping[int, list[int]]]]
-# By tree number and node.
-Histograms = Iterator[tuple[tuple[int, int], np.ndarray]]
+# The place of a fit among those that grow together, and the number of one of its trees.
+TreeKey = tuple[int, int]
+# By tree: the splits so far, and the features to count in each open node.
+Frontier = Mapping[TreeKey, tuple[Mapping[int, Split], Mapping[int, list[int]]]]
+# By tree and node.
+Histograms = Iterator[tuple[tuple[TreeKey, int], np.ndarray]]
+# The rate at which a forest samples records, and whether it does so with replacement.
+Draw = tuple[float, bool]
 
 # Residuals are rounded to multiples of this, which doubles add up without rounding.
 _RESIDUAL_STEP = 2.0**-20
 # A block's count and its sum of residuals, each of at most 4, share one 64-bit integer.
 MAX_BLOCK_ROWS = 2**18
 _ONE_RECORD = 2**42
+# So do a block's counts under the draws of several forests.
+MAX_DRAWS = 3
+_BITS_PER_DRAW = 21
+# A record's lot has 32 bits. The last of them seldom matter for how often it is drawn.
+_MINOR_LOT_BITS = 20
+
+
+class Cohorts(NamedTuple):
+    """Records that have the same label and met the same leaves, and so have the same margin."""
+
+    of_rows: np.ndarray
+    labels: np.ndarray
+    margins: np.ndarray
 
 
 class Block(NamedTuple):
-    """Records at a `place`: their partition and first row. `bins` has a row per feature."""
+    """Records at a `place`: their partition and first row. `bins` has a row per feature.
+
+    After the first round of boosting, `cohorts` has an entry for each fit that goes on.
+    """
 
     place: tuple[int, int]
     labels: np.ndarray
     bins: np.ndarray
-    margins: np.ndarray | None = None
+    cohorts: Mapping[int, Cohorts] | None = None
 
 
 def unpack(partition: int, first_row: int, n_rows: int, cells: bytes) -> Block:
@@ -47,87 +68,195 @@ def unpack(partition: int, first_row: int, n_rows: int, cells: bytes) -> Block:
 
 
 def class_histograms(
-    rate: float, bootstrap: bool, seed: int, block: Block, frontier: Frontier, width: int
+    draws: Sequence[Draw], seed: int, block: Block, frontier: Frontier, width: int
 ) -> Histograms:
-    """A tree's sample follows from its number and the block's place, so it need not be kept."""
-    leaves, n_rows = _leaf_finder(block), len(block.labels)
+    """A tree's sample follows from its number and the block's place, so it need not be kept.
+
+    Trees of the same number draw the same lots in every forest. So one count serves a node in all
+    of them, once it is corrected by the rows in which their nodes differ.
+    """
+    masks_of, copies_of, n_rows = _node_finder(block), _copy_counter(draws), len(block.labels)
     cells = block.bins + block.labels.astype(np.min_scalar_type(2 * width - 1)) * width
-    odds = [exp(-rate) * rate**k / factorial(k) for k in range(12)] if bootstrap else [1 - rate]
-    limits = (np.cumsum(odds) * 2**32).astype(int).tolist()
-    for number, (splits, open_nodes) in frontier.items():
+    for number in {number for _, number in frontier}:
         chance = np.random.PCG64([seed % 2**64, 1, number, *block.place])
-        lots = chance.random_raw(n_rows // 2 + 1).view(np.uint32)[:n_rows]
-        copies = np.zeros(n_rows, np.uint8)
-        for limit in limits[: np.searchsorted(limits, lots.max(), "right")]:
-            copies += (lots >= limit).view(np.uint8)
-        for node, rows in leaves(splits, copies > 0):
-            if node in open_nodes:
-                weights = copies.take(rows).astype(float)
-                columns = (cells[feature].take(rows) for feature in open_nodes[node])
-                sums = [np.bincount(column, weights, 2 * width) for column in columns]
-                yield (number, node), np.array(sums, float).reshape(-1, 2, width)
-
-
-def residual_histograms(depth: int, block: Block, frontier: Frontier, width: int) -> Histograms:
+        copies = copies_of(chance.random_raw(n_rows // 2 + 1).view(np.uint32)[:n_rows])
+        count_node = _node_counter(cells, copies, 2 * width)
+        for fit in range(len(draws)):
+            splits, open_nodes = frontier.get((fit, number), ({}, {}))
+            masks = masks_of(splits)
+            for node, features in open_nodes.items():
+                sums = count_node(node, features, masks[node])
+                counts = (sums >> (fit * _BITS_PER_DRAW)) & (2**_BITS_PER_DRAW - 1)
+                yield ((fit, number), node), counts.astype(float).reshape(-1, 2, width)
+
+
+def _node_counter(cells: np.ndarray, copies: np.ndarray, width: int) -> Callable[..., np.ndarray]:
+    """A function that sums a node's `copies` by bin, starting from its last sums if that pays."""
+    drawn, counted = np.packbits(copies > 0), {}
+
+    def count_node(node: int, features: list[int], mask: np.ndarray) -> np.ndarray:
+        mask = mask & drawn
+        last_mask, sums = counted.get((node, *features), (0, 0))
+        changed = mask ^ last_mask
+        n_changed = np.count_nonzero(changed)
+        if 2 * n_changed >= np.count_nonzero(mask):
+            rows = _rows(mask, len(copies))
+            sums = _sums_by_bin(cells, features, rows, copies[rows], width)
+        elif n_changed:
+            rows = _rows(changed, len(copies))
+            terms = np.where(np.unpackbits(mask)[rows], copies[rows], -copies[rows])
+            sums = sums + _sums_by_bin(cells, features, rows, terms, width)
+        counted[node, *features] = mask, sums
+        return sums
+
+    return count_node
+
+
+def _copy_counter(draws: Sequence[Draw]) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from lots to how often each draw takes their records, in one integer per lot."""
+    rises = []
+    for fit, (rate, bootstrap) in enumerate(draws):
+        odds = [exp(-rate) * rate**k / factorial(k) for k in range(12)] if bootstrap else [1 - rate]
+        rises += [(int(limit), 1 << (fit * _BITS_PER_DRAW)) for limit in np.cumsum(odds) * 2**32]
+    limits, increments = np.array(sorted(rises)).T
+    totals = np.append(0, increments.cumsum())
+
+    def search(lots: np.ndarray) -> np.ndarray:
+        return totals[np.searchsorted(limits, lots, "right")]
+
+    starts = np.arange(0, 2**32, 2**_MINOR_LOT_BITS)
+    is_settled = search(starts) == search(starts + 2**_MINOR_LOT_BITS - 1)
+    by_leading_bits = np.where(is_settled, search(starts), -1)
+
+    def copies_of(lots: np.ndarray) -> np.ndarray:
+        copies = by_leading_bits.take(lots >> _MINOR_LOT_BITS)
+        unsettled = np.flatnonzero(copies < 0)
+        copies[unsettled] = search(lots[unsettled])
+        return copies
+
+    return copies_of
+
+
+def residual_histograms(block: Block, frontier: Frontier, width: int) -> Histograms:
     """The first tree fits the labels as -1 and 1, later ones the slope of the logistic loss.
 
-    No split depends on the squares. They are summed by bin only for children at the full `depth`,
-    which get no histogram of their own; elsewhere the first bin holds their total.
+    No split depends on the squares, so the first bin holds their total.
     """
-    ((number, (splits, open_nodes)),) = frontier.items()
-    residuals = 2.0 * block.labels - 1
-    if block.margins is not None:
-        residuals = 4 * residuals / (1 + np.exp(2 * residuals * block.margins))
-    for node, rows in _leaf_finder(block)(splits):
-        if node not in open_nodes:
-            continue
-        steps = np.rint(residuals.take(rows) / _RESIDUAL_STEP)
+    masks_of = _node_finder(block)
+    for (fit, number), (splits, open_nodes) in frontier.items():
+        cohorts, masks = _cohorts(block, fit), masks_of(splits)
+        residuals = 2.0 * cohorts.labels - 1
+        if number:
+            residuals = 4 * residuals / (1 + np.exp(2 * residuals * cohorts.margins))
+        steps = np.rint(residuals / _RESIDUAL_STEP)
         terms, squares = steps.astype(np.int64) + _ONE_RECORD, np.ceil(steps**2 * _RESIDUAL_STEP)
-        tallies = np.zeros((len(open_nodes[node]), width), np.int64)
-        square_sums = np.zeros(tallies.shape)
-        square_sums[:, 0] = squares.sum()
-        for slot, feature in enumerate(open_nodes[node]):
-            column = block.bins[feature].take(rows).astype(np.intp)
-            np.add.at(tallies[slot], column, terms)
-            if node.bit_length() == depth:
-                square_sums[slot] = np.bincount(column, squares, width)
-        counts = (tallies + _ONE_RECORD // 2) // _ONE_RECORD
-        sums = (tallies - counts * _ONE_RECORD) * _RESIDUAL_STEP
-        yield (number, node), np.stack([counts, sums, square_sums * _RESIDUAL_STEP], axis=1)
-
-
-def with_round(splits: Mapping[int, Split], steps: Mapping[int, float], block: Block) -> Block:
-    """The block with the step of each record's leaf added to its margin."""
-    margins = np.zeros(len(block.labels)) if block.margins is None else block.margins.copy()
-    for node, rows in _leaf_finder(block)(splits):
-        margins[rows] += steps[node]
-    return Block(block.place, block.labels, block.bins, margins)
-
-
-def _leaf_finder(block: Block) -> Callable[..., Iterator[tuple[int, np.ndarray]]]:
-    """A function from a tree's splits, and a mask of the rows it uses, to each leaf's rows."""
-    n_rows = len(block.labels)
+        for node, features in open_nodes.items():
+            rows = _rows(masks[node], len(block.labels))
+            members = cohorts.of_rows[rows].astype(np.intp)
+            tallies = _sums_by_bin(block.bins, features, rows, terms[members], width)
+            counts = (tallies + _ONE_RECORD // 2) // _ONE_RECORD
+            histogram = np.zeros((len(features), 3, width))
+            histogram[:, 0] = counts
+            histogram[:, 1] = (tallies - counts * _ONE_RECORD) * _RESIDUAL_STEP
+            histogram[:, 2, 0] = squares[members].sum() * _RESIDUAL_STEP
+            yield ((fit, number), node), histogram
+
+
+def _sums_by_bin(
+    bins: np.ndarray, features: list[int], rows: np.ndarray | slice, terms: np.ndarray, width: int
+) -> np.ndarray:
+    """For each feature and bin, the sum of the terms of those `rows` that fall into it."""
+    sums = np.zeros((len(features), width), np.int64)
+    for slot, feature in enumerate(features):
+        np.add.at(sums[slot], bins[feature][rows].astype(np.intp), terms)
+    return sums
+
+
+def _cohorts(block: Block, fit: int) -> Cohorts:
+    if block.cohorts is None:
+        return Cohorts(block.labels, np.arange(2, dtype=np.uint8), np.zeros(2))
+    return block.cohorts[fit]
+
+
+def with_round(
+    trees: Mapping[int, tuple[Mapping[int, Split], Mapping[int, float]]], block: Block
+) -> Block:
+    """The block with each fit's cohorts divided by the splits of a tree and moved by its steps."""
+    masks_of, n_rows, divided = _node_finder(block), len(block.labels), {}
+    for fit, (splits, steps) in trees.items():
+        earlier, masks = _cohorts(block, fit), masks_of(splits)
+        of_rows, numbers = np.empty(n_rows, np.uint32), np.empty(len(earlier.labels), np.uint32)
+        labels, margins, n_cohorts = [], [], 0
+        for leaf in masks.keys() - splits.keys():
+            rows = _rows(masks[leaf], n_rows)
+            members, is_met = earlier.of_rows[rows].astype(np.intp), np.zeros(len(numbers), bool)
+            is_met[members] = True
+            (met,) = is_met.nonzero()
+            numbers[met] = np.arange(n_cohorts, n_cohorts + len(met))
+            of_rows[rows] = numbers[members]
+            labels.append(earlier.labels[met])
+            margins.append(earlier.margins[met] + steps[leaf])
+            n_cohorts += len(met)
+        of_rows = of_rows.astype(np.min_scalar_type(n_cohorts))
+        divided[fit] = Cohorts(of_rows, np.concatenate(labels), np.concatenate(margins))
+    return Block(block.place, block.labels, block.bins, divided)
+
+
+def running_margins(
+    trees: Sequence[tuple[Mapping[int, Split], Mapping[int, float]]], block: Block
+) -> Iterator[np.ndarray]:
+    """After each tree, every record's sum of the steps of the leaves that it has met."""
+    masks_of, n_rows = _node_finder(block), len(block.labels)
+    margins = np.zeros(n_rows)
+    for splits, steps in trees:
+        masks = masks_of(splits)
+        leaves = [node for node in masks if node not in splits]
+        # The place of a record's leaf is put together bit by bit, from the masks that set the bit.
+        places = np.zeros(n_rows, np.min_scalar_type(len(leaves)))
+        for bit in range((len(leaves) - 1).bit_length()):
+            setting = [masks[leaf] for place, leaf in enumerate(leaves) if place & 2**bit]
+            is_set = np.unpackbits(reduce(or_, setting), count=n_rows)
+            places += is_set * places.dtype.type(2**bit)
+        margins = margins + np.array([steps[leaf] for leaf in leaves]).take(places)
+        yield margins
+
+
+def _node_finder(block: Block) -> Callable[[Mapping[int, Split]], dict[int, np.ndarray]]:
+    """A function from a tree's splits to the rows of each node, as a mask with a bit per row."""
+    every_row = np.packbits(np.ones(len(block.labels), bool))
 
     @cache
     def in_bin(feature: int, code: int) -> np.ndarray:
         return np.packbits(block.bins[feature] == code)
 
-    def goes_left(feature: int, bins: Sequence[int]) -> np.ndarray:
+    @lru_cache(maxsize=512)
+    def goes_left(feature: int, bins: range | frozenset[int]) -> np.ndarray:
         if isinstance(bins, range):
             return np.packbits(block.bins[feature] < len(bins))
-        return np.bitwise_or.reduce([in_bin(feature, code) for code in bins])
-
-    def leaves(splits: Mapping[int, Split], used: np.ndarray | None = None):
-        pending = [(1, np.packbits(np.ones(n_rows, bool) if used is None else used))]
-        while pending:
-            node, mask = pending.pop()
-            if node in splits:
-                left = mask & goes_left(*splits[node][:2])
-                pending += [(2 * node, left), (2 * node + 1, mask ^ left)]
-            else:
-                yield node, np.unpackbits(mask, count=n_rows).view(bool).nonzero()[0]
-
-    return leaves
+        return reduce(or_, [in_bin(feature, code) for code in bins])
+
+    def masks_of(splits: Mapping[int, Split]) -> dict[int, np.ndarray]:
+        masks = {1: every_row}
+        for node, (feature, bins, _) in sorted(splits.items()):
+            is_left = goes_left(feature, bins if isinstance(bins, range) else frozenset(bins))
+            masks[2 * node] = masks[node] & is_left
+            masks[2 * node + 1] = masks[node] ^ masks[2 * node]
+        return masks
+
+    return masks_of
+
+
+def _rows(mask: np.ndarray, n_rows: int) -> np.ndarray | slice:
+    """An index for the rows of a mask. That of all rows is a slice, which copies nothing.
+
+    Most nodes of a deep level are small, so their masks are unpacked only where they have rows.
+    """
+    if 2 * np.count_nonzero(mask) < len(mask):
+        (filled,) = (mask != 0).nonzero()
+        (bits,) = np.unpackbits(mask[filled]).view(bool).nonzero()
+        return bits + (8 * (filled - np.arange(len(filled))))[bits >> 3]
+    is_member = np.unpackbits(mask, count=n_rows).view(bool)
+    return slice(None) if is_member.all() else is_member.nonzero()[0]
 
 
 def size_and_impurity(stats: np.ndarray, kind: str) -> tuple[np.ndarray, np.ndarray]:

@@ -9,10 +9,10 @@ binary fits on many records count whole blocks of binned records instead; see `m
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from math import ceil, sqrt
 from threading import Lock
 
-from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,8 +44,8 @@ class TooManyValuesError(ValueError):
 
 
 @dataclass(frozen=True)
-class BlockwiseClassifier(Classifier):
-    """A classifier that still knows the bins that its trees were grown on."""
+class GrownEnsemble:
+    """Trees with the bins that they were grown on: enough to score, without a Spark model."""
 
     grown: Sequence[Tree]
     binned: BinnedRecords
@@ -56,21 +56,26 @@ class BlockwiseClassifier(Classifier):
         return score_blocks(self.grown, self.settings, sizes, self.binned.binned_alike(vectors))
 
 
+@dataclass(frozen=True)
+class BlockwiseClassifier(GrownEnsemble, Classifier):
+    """A classifier that still knows the bins that its trees were grown on."""
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Records encoded once, for any number of fits."""
 
     featurizer: Featurizer
-    vectors: DataFrame
+    encoded: DataFrame
     n_records: int
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "_binnings", {})
-        object.__setattr__(self, "_binning_lock", Lock())
+        object.__setattr__(self, "_lock", Lock())
 
     @classmethod
     def prepare(cls, records: DataFrame, spec: TableSpec) -> "TrainingSet":
-        """Learn category codes from `records` alone and store their feature vectors.
+        """Learn category codes from `records` alone and store their labels and features.
 
         Sorting by content makes neighbours take the same paths through the trees, which saves
         about a quarter of a forest's fitting time.
@@ -78,20 +83,29 @@ class TrainingSet:
         spec = with_classes(spec, records)
         values, n_records = category_values(records, spec)
         featurizer = Featurizer(spec, values)
-        slots = [spec.features.index(name) for name in spec.categorical + spec.numeric]
-        order = [*[F.get("features", slot) for slot in slots], "label"]
-        placed = place_records(featurizer.encode(records, ["line_id"]), n_records, order)
-        vectors = featurizer.vectorize(placed.select("label", "features"))
-        return cls(featurizer, materialize(vectors), n_records)
+        encoded = featurizer.encode(records, ["line_id"])
+        leading_codes, other_slots = _content_order(featurizer)
+        order = ["_codes", *other_slots, "label"]
+        placed = place_records(encoded.withColumn("_codes", leading_codes), n_records, order)
+        return cls(featurizer, materialize(placed.select("label", "features")), n_records)
+
+    @property
+    def vectors(self) -> DataFrame:
+        """The records as `pyspark.ml` takes them, stored at first use. Blocks do without them."""
+        with self._lock:
+            return self._vectors
+
+    @cached_property
+    def _vectors(self) -> DataFrame:
+        return materialize(self.featurizer.vectorize(self.encoded))
 
     def restricted_to(self, features: Sequence[str]) -> "TrainingSet":
         """The same records with only some of their features, without encoding them again."""
         slots = self.featurizer.spec.features
         spec = self.featurizer.spec.ignoring(set(slots) - set(features))
-        indices = [slots.index(name) for name in spec.features]
-        slicer = VectorSlicer(inputCol="features", outputCol="sliced", indices=indices)
-        vectors = slicer.transform(self.vectors).select("label", F.col("sliced").alias("features"))
-        return TrainingSet(replace(self.featurizer, spec=spec), vectors, self.n_records)
+        kept = F.array(*[F.get("features", slots.index(name)) for name in spec.features])
+        encoded = self.encoded.withColumn("features", kept)
+        return TrainingSet(replace(self.featurizer, spec=spec), encoded, self.n_records)
 
     def fit(self, settings: Settings) -> Classifier:
         """Fit one model. It computes only the probability, since each further output of a
@@ -101,12 +115,22 @@ class TrainingSet:
         if self.fits_blockwise(settings):
             # Copying an estimator makes Spark check its parameters.
             estimator, binned = estimator.copy(), self._binned(settings)
-            grown = grow_trees(binned, settings)
+            (grown,) = grow_trees(binned, [settings], leaf_impurities=True)
             trees = first_trees(assemble(grown, binned, settings, estimator), settings.size)
             return BlockwiseClassifier(self.featurizer, trees, grown, binned, settings)
         trees = estimator.fit(self.vectors)
         return Classifier(self.featurizer, trees).truncated(settings.size)
 
+    def grow_together(self, team: Sequence[Settings]) -> list[GrownEnsemble]:
+        """Blockwise fits that `form_teams` has grouped, in shared passes over the records."""
+        team = [with_enough_bins(settings, self.featurizer.values) for settings in team]
+        for settings in team:
+            # Copying an estimator makes Spark check its parameters.
+            settings.estimator().copy()
+        binned = self._binned(team[0])
+        fits = zip(grow_trees(binned, team, leaf_impurities=False), team, strict=True)
+        return [GrownEnsemble(grown, binned, settings) for grown, settings in fits]
+
     def fits_blockwise(self, settings: Settings) -> bool:
         """Whether a fit works on blocks of binned records."""
         return (
@@ -120,13 +144,28 @@ class TrainingSet:
         """The records binned once for all fits with the same bins and seed."""
         key = settings.max_bins, settings.seed
         values, spec = self.featurizer.values, self.featurizer.spec
-        with self._binning_lock:
+        with self._lock:
             if key not in self._binnings:
                 n_codes = [len(values[field]) + 1 for field in spec.categorical]
-                self._binnings[key] = BinnedRecords.of(self.vectors, self.n_records, n_codes, *key)
+                self._binnings[key] = BinnedRecords.of(self.encoded, self.n_records, n_codes, *key)
             return self._binnings[key]
 
 
+def _content_order(featurizer: Featurizer) -> tuple[Column, list[Column]]:
+    """Keys that sort by categories, then by numbers. A sort is quickest on its first key, so that
+    one has as many category codes for its digits as fit."""
+    spec = featurizer.spec
+    names = spec.categorical + spec.numeric
+    slots = {name: F.get("features", spec.features.index(name)) for name in names}
+    leading_codes, span = F.lit(0).cast("bigint"), 1
+    for name in spec.categorical:
+        n_codes = len(featurizer.values[name]) + 1
+        span *= n_codes
+        if span < 2**63:
+            leading_codes = leading_codes * n_codes + slots.pop(name).cast("bigint")
+    return leading_codes, list(slots.values())
+
+
 def place_records(records: DataFrame, n_records: int, order: Sequence[Column | str]) -> DataFrame:
     """Deal records out by `line_id` and sort them, in a layout that follows from their number.
 

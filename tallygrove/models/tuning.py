@@ -3,11 +3,14 @@
 A candidate's result is that of fitting it alone. Candidates share a fit only where that is exact:
 if they merely name the same feature subset differently, or if one is the first boosting rounds of
 another. For the default forest grid that makes 9 fits per fold instead of 27, and 6 for boosting.
+
+On many records, which are fitted in blocks, a forest is also the first trees of a larger one, and
+a fold's fits share their passes over the records: 5 for the forest grid, and 90 for boosting.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import astuple, dataclass, fields
-from functools import reduce
+from dataclasses import astuple, dataclass, fields, replace
+from functools import partial, reduce
 from math import ceil
 from statistics import fmean
 from typing import NamedTuple
@@ -17,13 +20,9 @@ from pyspark.sql import functions as F
 
 from tallygrove.functions.metrics import SUMMARY_METRICS, Confusion
 from tallygrove.models.classifier import Classifier, with_prediction, with_score
-from tallygrove.models.ensembles import Settings
-from tallygrove.models.training import (
-    BlockwiseClassifier,
-    TrainingSet,
-    room_for_fits,
-    with_two_classes,
-)
+from tallygrove.models.ensembles import Forest, Settings
+from tallygrove.models.growth import form_teams
+from tallygrove.models.training import TrainingSet, room_for_fits, with_two_classes
 from tallygrove.operators.confusion import confusion_counts
 from tallygrove.operators.curves import roc_auc, running_counts, score_counts
 from tallygrove.session import materialize, run_concurrently, small_table
@@ -83,6 +82,14 @@ class FoldFit(NamedTuple):
     counts: DataFrame
 
 
+class _Team(NamedTuple):
+    """Fits on one fold that run as one, each with the candidates that it serves."""
+
+    served: Mapping[Settings, Sequence[Settings]]
+    fold: int
+    blockwise: bool
+
+
 class FoldResult(NamedTuple):
     """How one candidate did on one fold; `value` is None where the metric is undefined."""
 
@@ -200,35 +207,43 @@ class CrossValidation:
         spark = records.sparkSession
         # Settled before the folds are cut, so that the positive class is the same in all.
         spec = with_two_classes(self.spec, records)
-        fits = [
-            (fold, group)
-            for fold, candidates in candidates_by_fold.items()
-            for group in share_fits(candidates, len(spec.features))
-        ]
-        # The longest fits go first so that none is left running alone at the end.
-        fits.sort(key=lambda fit: fit[1][0].size * fit[1][0].max_depth, reverse=True)
 
         def prepare(fold: int) -> tuple[TrainingSet, DataFrame]:
             fitting, held_out = split_fold(records, fold, self.n_folds, self.hashed_folds)
             training = TrainingSet.prepare(fitting, spec)
             # Every task that scores has to unpack the models first, so few tasks are best.
-            n_tasks = ceil(training.vectors.rdd.getNumPartitions() / self.n_folds)
-            return training, materialize(training.featurizer.transform(held_out.coalesce(n_tasks)))
+            n_tasks = ceil(training.encoded.rdd.getNumPartitions() / self.n_folds)
+            encoded = training.featurizer.encode(held_out.coalesce(n_tasks))
+            if all(map(training.fits_blockwise, candidates_by_fold[fold])):
+                return training, encoded
+            return training, materialize(training.featurizer.vectorize(encoded))
 
-        folds = sorted({fold for fold, _ in fits})
+        folds = sorted(fold for fold, candidates in candidates_by_fold.items() if candidates)
         prepared = dict(zip(folds, run_concurrently(spark, prepare, folds), strict=True))
-
-        def fit_group(fit: tuple[int, list[Settings]]) -> FoldFit:
-            fold, group = fit
-            training, held_out = prepared[fold]
-            scores = _score_sizes(training.fit(group[0]), {c.size for c in group}, held_out)
-            counts = materialize(_counts_for(self.metric, scores, ["size"]))
-            fitted = FoldFit(group, fold, training.n_records, counts)
-            on_fitted(fitted)
-            return fitted
-
-        blockwise = all(prepared[fold][0].fits_blockwise(group[0]) for fold, group in fits)
-        return run_concurrently(spark, fit_group, fits, self._fits_at_once(records, blockwise))
+        teams = [
+            team
+            for fold, (training, _) in prepared.items()
+            for team in _teams(fold, candidates_by_fold[fold], training)
+        ]
+        # The longest fits go first so that none is left running alone at the end.
+        teams.sort(key=lambda team: max(s.size * s.max_depth for s in team.served), reverse=True)
+
+        def fit_team(team: _Team) -> list[FoldFit]:
+            training, held_out = prepared[team.fold]
+            if team.blockwise:
+                scorers = [grown.score_sizes for grown in training.grow_together(list(team.served))]
+            else:
+                scorers = [partial(_score_sizes, training.fit(s)) for s in team.served]
+            fits = []
+            for group, score_sizes in zip(team.served.values(), scorers, strict=True):
+                scores = score_sizes({candidate.size for candidate in group}, held_out)
+                counts = materialize(_counts_for(self.metric, scores, ["size"]))
+                fits.append(FoldFit(group, team.fold, training.n_records, counts))
+                on_fitted(fits[-1])
+            return fits
+
+        at_once = self._fits_at_once(records, all(team.blockwise for team in teams))
+        return [fit for fits in run_concurrently(spark, fit_team, teams, at_once) for fit in fits]
 
     def evaluate(self, fits: Sequence[FoldFit]) -> list[FoldResult]:
         """The metric of every candidate behind `fits`, all from one grouped query."""
@@ -243,10 +258,20 @@ class CrossValidation:
         ]
 
 
+def _teams(fold: int, candidates: Sequence[Settings], training: TrainingSet) -> list[_Team]:
+    """Blockwise fits run together where they can; those of `pyspark.ml` each run alone."""
+    n_features = len(training.featurizer.spec.features)
+    in_blocks = list(filter(training.fits_blockwise, candidates))
+    others = [candidate for candidate in candidates if candidate not in in_blocks]
+    served = {group[0]: group for group in share_fits(in_blocks, n_features, blockwise=True)}
+    return [
+        *(_Team({s: served[s] for s in team}, fold, True) for team in form_teams(list(served))),
+        *(_Team({group[0]: group}, fold, False) for group in share_fits(others, n_features)),
+    ]
+
+
 def _score_sizes(classifier: Classifier, sizes: set[int], vectors: DataFrame) -> DataFrame:
     """`(label, size, score)`: the vectors scored by the first trees, for each size in one pass."""
-    if isinstance(classifier, BlockwiseClassifier):
-        return classifier.score_sizes(sizes, vectors)
     for size in sizes:
         model = classifier if size == max(sizes) else classifier.truncated(size)
         vectors = with_score(vectors, model.trees, str(size))
@@ -254,9 +279,17 @@ def _score_sizes(classifier: Classifier, sizes: set[int], vectors: DataFrame) ->
     return scores.withColumn("size", F.col("size").cast("int"))
 
 
-def share_fits(candidates: Sequence[Settings], n_features: int) -> list[list[Settings]]:
-    """Group the candidates that one fit can serve; each group starts with its largest member."""
+def share_fits(
+    candidates: Sequence[Settings], n_features: int, blockwise: bool = False
+) -> list[list[Settings]]:
+    """Group the candidates that one fit can serve; each group starts with its largest member.
+
+    In a `blockwise` fit a tree's draws follow from its number, whatever the size of its forest.
+    """
     groups: dict[Settings, list[Settings]] = {}
     for candidate in sorted(dict.fromkeys(candidates), key=lambda c: c.size, reverse=True):
-        groups.setdefault(candidate.growth_rule(n_features), []).append(candidate)
+        rule = candidate.growth_rule(n_features)
+        if blockwise and isinstance(rule, Forest) and rule.num_trees > 1:
+            rule = replace(rule, num_trees=1)
+        groups.setdefault(rule, []).append(candidate)
     return list(groups.values())

@@ -8,9 +8,9 @@ import pytest
 from pyspark.ml.wrapper import JavaEstimator
 from pyspark.sql import functions as F
 
-from tallygrove.models import anatomy, binning, inspection, training
-from tallygrove.models.classifier import Classifier
-from tallygrove.models.ensembles import Boosting, Forest
+from tallygrove.models import anatomy, binning, growth, inspection, training
+from tallygrove.models.classifier import Classifier, Featurizer
+from tallygrove.models.ensembles import Boosting, Forest, param_grid
 from tallygrove.models.training import TrainingSet
 from tallygrove.models.tuning import CrossValidation
 from tallygrove.session import small_table
@@ -48,6 +48,20 @@ def fit_blockwise(prepared, monkeypatch):
     return fit
 
 
+@pytest.fixture
+def passes(monkeypatch):
+    """Fit everything in blocks, and note the frontier of each pass over them."""
+    seen, sum_histograms = [], growth._sum_histograms
+
+    def noted(blocks, frontier, *others):
+        seen.append(frontier)
+        return sum_histograms(blocks, frontier, *others)
+
+    monkeypatch.setattr(training, "MIN_BLOCKWISE_RECORDS", 1)
+    monkeypatch.setattr(growth, "_sum_histograms", noted)
+    return seen
+
+
 def leftmost_impurities(classifier):
     path = [classifier.trees._java_obj.trees()[1].rootNode()]
     while path[-1].numDescendants():
@@ -128,3 +142,36 @@ def test_a_search_in_blocks_equals_that_with_spark(orchard, monkeypatch, metric)
     for found, wanted in zip(validation.tune_each(orchard, grids), expected, strict=True):
         assert found.means == pytest.approx(wanted.means)
         assert found.best == wanted.best
+
+
+@pytest.mark.parametrize(
+    "team",
+    [
+        [Forest(6, 0.5, max_depth=3), Forest(4, 0.6, max_depth=3), Forest(5, 0.7, bootstrap=False)],
+        [Boosting(3, 2), Boosting(2, 3, "sqrt", step_size=0.3)],
+    ],
+)
+def test_fits_grown_together_get_the_trees_of_each_alone(prepared, fit_blockwise, team):
+    for settings, together in zip(team, prepared.grow_together(team), strict=True):
+        alone = [(tree.splits, tree.steps()) for tree in fit_blockwise(settings).grown]
+        assert [(tree.splits, tree.steps()) for tree in together.grown] == alone
+
+
+def test_a_study_shares_passes_and_builds_models_only_of_its_winners(orchard, passes, monkeypatch):
+    built, assemble = [], training.assemble
+    monkeypatch.setattr(training, "assemble", lambda *a: built.append(a[2]) or assemble(*a))
+    monkeypatch.setattr(Featurizer, "vectorize", None)
+    grids = [
+        param_grid(Forest(max_depth=1), num_trees=[2, 3], subsampling_rate=[0.5, 1.0]),
+        param_grid(Boosting(1, 1), feature_subset=["auto", "sqrt"]),
+    ]
+    searches = CrossValidation(FRUIT, n_folds=2).tune_each(orchard, grids)
+    assert sorted(built, key=repr) == sorted((tuned.best for tuned in searches), key=repr)
+    in_folds, refitting = 2 * 2, 1 + 2
+    assert len(passes) == in_folds + refitting
+
+
+def test_records_are_stored_in_the_order_of_their_content(prepared):
+    for part in prepared.encoded.rdd.glom().collect():
+        keys = [(row.features[2], *row.features[:2], row.label) for row in part]
+        assert keys == sorted(keys)
