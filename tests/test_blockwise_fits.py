@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallygrove.models import anatomy, binning, growth, inspection, training
 from tallygrove.models.classifier import Classifier, Featurizer
 from tallygrove.models.ensembles import Boosting, Forest, param_grid
+from tallygrove.models.resumable import resume_search
 from tallygrove.models.training import TrainingSet
 from tallygrove.models.tuning import CrossValidation
 from tallygrove.session import small_table
@@ -175,3 +176,12 @@ def test_records_are_stored_in_the_order_of_their_content(prepared):
     for part in prepared.encoded.rdd.glom().collect():
         keys = [(row.features[2], *row.features[:2], row.label) for row in part]
         assert keys == sorted(keys)
+
+
+def test_smaller_forests_are_served_by_the_largest(orchard, passes):
+    validation = CrossValidation(FRUIT, "weighted_f1", n_folds=2)
+    small, large = param_grid(Forest(max_depth=2), num_trees=[2, 5])
+    together = validation.evaluate(validation.fit_folds(orchard, {0: [small, large]}))
+    assert [len(frontier) for frontier in passes] == [5, 5]
+    (alone,) = validation.evaluate(validation.fit_folds(orchard, {0: [small]}))
+    assert alone in together
