@@ -185,3 +185,13 @@ def test_smaller_forests_are_served_by_the_largest(orchard, passes):
     assert [len(frontier) for frontier in passes] == [5, 5]
     (alone,) = validation.evaluate(validation.fit_folds(orchard, {0: [small]}))
     assert alone in together
+
+
+def test_a_search_in_blocks_resumes_with_the_passes_of_its_missing_fold(orchard, passes, tmp_path):
+    grid = param_grid(Forest(max_depth=1), num_trees=[2, 3], subsampling_rate=[0.5, 1.0])
+    search = orchard, CrossValidation(FRUIT, "accuracy", n_folds=2), grid, str(tmp_path / "search")
+    stored = set(resume_search(*search, folds=[0]).collect())
+    assert (len(stored), len(passes)) == (4, 1)
+    finished = set(resume_search(*search).collect())
+    assert (len(finished), len(passes)) == (8, 2)
+    assert stored < finished
