@@ -18,6 +18,7 @@ from tallygrove.session import materialize
 MAX_BINS = 256
 
 _MIN_ROWS_PER_TASK = 500_000
+_MIN_ROWS_PER_LIGHT_TASK = 1_000_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
 
@@ -48,10 +49,13 @@ class BinnedRecords:
     def n_bins(self) -> list[int]:
         return [*(len(edges) + 1 for edges in self.thresholds), *self.n_codes]
 
-    def blocks(self) -> RDD[Block]:
-        """The blocks, several to a task, since each task ships a full set of histograms."""
-        stored = self.table.rdd
-        busy = min(stored.context.defaultParallelism, self.n_records // _MIN_ROWS_PER_TASK + 1)
+    def blocks(self, light: bool = False) -> RDD[Block]:
+        """The blocks, several to a task, since each task ships a full set of histograms.
+
+        `light` passes, which serve only a few trees, need more rows to be worth starting a task.
+        """
+        stored, least = self.table.rdd, _MIN_ROWS_PER_LIGHT_TASK if light else _MIN_ROWS_PER_TASK
+        busy = min(stored.context.defaultParallelism, self.n_records // least + 1)
         n_tasks = max(busy, self.n_records // _MAX_ROWS_PER_TASK)
         return stored.coalesce(n_tasks).map(lambda row: unpack(*row))
 

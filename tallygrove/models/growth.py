@@ -82,9 +82,10 @@ def grow_trees(
 
     Boosting needs another pass per round for `leaf_impurities`, on which no score depends.
     """
-    blocks = records.blocks().persist(StorageLevel.MEMORY_AND_DISK)
+    is_boosted = isinstance(team[0], Boosting)
+    blocks = records.blocks(light=is_boosted).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if isinstance(team[0], Boosting):
+        if is_boosted:
             trees = _boost(blocks, records, team, leaf_impurities)
         else:
             trees = {(fit, n): Tree() for fit, s in enumerate(team) for n in range(s.num_trees)}

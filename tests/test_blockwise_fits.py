@@ -195,3 +195,10 @@ def test_a_search_in_blocks_resumes_with_the_passes_of_its_missing_fold(orchard,
     finished = set(resume_search(*search).collect())
     assert (len(finished), len(passes)) == (8, 2)
     assert stored < finished
+
+
+def test_boosting_starts_fewer_tasks_than_a_forest(prepared, fit_blockwise):
+    binned = replace(fit_blockwise(Boosting(1, 1)).binned, n_records=900_000)
+    assert binned.blocks(light=True).getNumPartitions() == 1
+    cores = prepared.encoded.sparkSession.sparkContext.defaultParallelism
+    assert binned.blocks().getNumPartitions() == min(2, cores)
