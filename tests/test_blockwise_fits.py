@@ -202,3 +202,11 @@ def test_boosting_starts_fewer_tasks_than_a_forest(prepared, fit_blockwise):
     assert binned.blocks(light=True).getNumPartitions() == 1
     cores = prepared.encoded.sparkSession.sparkContext.defaultParallelism
     assert binned.blocks().getNumPartitions() == min(2, cores)
+
+
+def test_boosting_on_all_features_counts_only_the_smaller_sibling(prepared, passes):
+    (ensemble,) = prepared.grow_together([Boosting(1, 2)])
+    (tree,) = ensemble.grown
+    smaller = min((2, 3), key=lambda node: tree.stats[node][0])
+    assert [list(frontier[0, 0][1]) for frontier in passes] == [[1], [smaller]]
+    assert tree.splits.keys() == {1, 2, 3}
