@@ -44,7 +44,7 @@ def by_model(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def search_report(tuned: Tuned, test: DataFrame, test_metric: str) -> DataFrame:
     """The table of a search plus `test_<test_metric>`, which only the winner has."""
-    value = measure(tuned.classifier.predict(test), test_metric).first()["value"]
+    value = measure(tuned.classifier.labelled_scores(test), test_metric).first()["value"]
     on_test = F.when(F.col("is_best"), F.lit(value).cast("double"))
     return tuned.table(test.sparkSession).withColumn(f"test_{test_metric}", on_test)
 

@@ -90,6 +90,10 @@ class Classifier:
         scored = with_score(self.featurizer.vectorize(encoded), self.trees)
         return with_prediction(scored.drop("features"))
 
+    def labelled_scores(self, records: DataFrame) -> DataFrame:
+        """`(label, score)` for the records of a known class, which is all that a metric needs."""
+        return self.predict(records).select("label", "score").dropna(subset="label")
+
     def identity(self) -> str:
         """A digest that saving and loading keep, and that no other fit has."""
         parts = [self.trees.toDebugString, self.spec.to_json(), self.featurizer.values]

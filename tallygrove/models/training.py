@@ -60,6 +60,14 @@ class GrownEnsemble:
 class BlockwiseClassifier(GrownEnsemble, Classifier):
     """A classifier that still knows the bins that its trees were grown on."""
 
+    def labelled_scores(self, records: DataFrame) -> DataFrame:
+        """Score whole blocks, where Spark's model would walk every tree for every record.
+
+        The records are stored first: parsing and encoding are much slower in one stage than in two.
+        """
+        encoded = self.featurizer.encode(materialize(records)).dropna(subset="label")
+        return self.score_sizes({self.trees.getNumTrees}, encoded).drop("size")
+
 
 @dataclass(frozen=True)
 class TrainingSet:

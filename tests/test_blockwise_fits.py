@@ -5,15 +5,16 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.wrapper import JavaEstimator
+from pyspark.ml.wrapper import JavaEstimator, JavaTransformer
 from pyspark.sql import functions as F
 
+from tallygrove.jobs.classification import search_report
 from tallygrove.models import anatomy, binning, growth, inspection, training
 from tallygrove.models.classifier import Classifier, Featurizer
 from tallygrove.models.ensembles import Boosting, Forest, param_grid
 from tallygrove.models.resumable import resume_search
 from tallygrove.models.training import TrainingSet
-from tallygrove.models.tuning import CrossValidation
+from tallygrove.models.tuning import CrossValidation, Tuned, measure
 from tallygrove.session import small_table
 from tests.support import assert_rows
 from tests.test_models import FRUIT, SCHEMA, scores
@@ -210,3 +211,17 @@ def test_boosting_on_all_features_counts_only_the_smaller_sibling(prepared, pass
     smaller = min((2, 3), key=lambda node: tree.stats[node][0])
     assert [list(frontier[0, 0][1]) for frontier in passes] == [[1], [smaller]]
     assert tree.splits.keys() == {1, 2, 3}
+
+
+@pytest.mark.parametrize(
+    ("settings", "metric"), [(Forest(4, max_depth=2), "auc"), (Boosting(2, 2), "accuracy")]
+)
+def test_a_winner_is_tried_on_blocks(orchard, fit_blockwise, monkeypatch, settings, metric):
+    winner = fit_blockwise(settings)
+    of_unknown_class = orchard.where("line_id < 9").withColumn("state", F.lit("rotten"))
+    test = orchard.where("line_id < 300").replace("brown", "unseen").union(of_unknown_class)
+    expected = measure(winner.predict(test), metric).first()["value"]
+    monkeypatch.setattr(JavaTransformer, "_transform", None)
+    tuned = Tuned(metric, {settings: 0.5}, settings, winner, 6001)
+    assert search_report(tuned, test, metric).first()[-1] == pytest.approx(expected, abs=1e-12)
+    assert search_report(tuned, of_unknown_class, metric).first()[-1] is None
