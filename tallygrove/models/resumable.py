@@ -2,11 +2,12 @@
 
 import hashlib
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import astuple, fields, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from tallygrove.models.ensembles import Settings
 from tallygrove.models.tuning import CrossValidation, FoldFit, fixed_settings, settings_schema
@@ -38,11 +39,14 @@ def resume_search(
         f"{validation.metric} double, fingerprint string"
     )
     table = IncrementalTable(spark, path, schema)
-    fingerprint = _fingerprint(records, validation, grid)
 
     # At most one row per candidate and fold.
     stored = table.read().collect()
-    if any(row["fingerprint"] != fingerprint for row in stored):
+    for row_hash in _row_hashes(records, ["line_id", *validation.spec.names]):
+        fingerprint = _fingerprint(records, row_hash, validation, grid)
+        if all(row["fingerprint"] == fingerprint for row in stored):
+            break
+    else:
         raise SearchChangedError(f"the input or the grid has changed since {path} was started")
     n_settings = len(fields(grid[0]))
     finished = {(row[:n_settings], row["fold"]) for row in stored}
@@ -63,10 +67,21 @@ def resume_search(
     return table.read().drop("fingerprint", *fixed_settings(grid))
 
 
-def _fingerprint(records: DataFrame, validation: CrossValidation, grid: Sequence[Settings]) -> str:
+def _row_hashes(records: DataFrame, names: Sequence[str]) -> Iterator[Column]:
+    """The hashes of a record that a stored search may have been started with, quickest first.
+
+    JSON is slow to write, but it suits fields of any type, and earlier versions always used it.
+    """
+    if all(isinstance(field.dataType, AtomicType) for field in records.select(*names).schema):
+        # A hash skips nulls, so it has to be told where they are.
+        yield F.xxhash64(*names, *map(F.isnull, names))
+    yield F.xxhash64(F.to_json(F.struct(*names)))
+
+
+def _fingerprint(
+    records: DataFrame, row_hash: Column, validation: CrossValidation, grid: Sequence[Settings]
+) -> str:
     """A digest of all that the results depend on. Row order and parallelism do not count."""
-    # JSON keeps track of which field is null; hashing the columns directly would not.
-    row_hash = F.xxhash64(F.to_json(F.struct("line_id", *validation.spec.names)))
     count, checksum = records.agg(F.count("*"), F.sum(row_hash.cast("decimal(38, 0)"))).first()
     settings = [repr(replace(validation, parallelism=1)), *sorted(set(map(repr, grid)))]
     return hashlib.sha256(repr([count, checksum, *settings]).encode()).hexdigest()

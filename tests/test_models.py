@@ -282,6 +282,31 @@ def test_a_resumed_search_fits_only_what_is_missing(fruit, tmp_path, fits):
             resume_search(*changed, path)
 
 
+def test_a_moved_null_is_noticed_without_writing_records_as_json(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(F, "to_json", None)
+    spec = replace(FRUIT, fields={**FRUIT.fields, "farm": "pass_through", "shop": "pass_through"})
+    schema = f"{SCHEMA}, farm string, shop string"
+    first, moved = (
+        small_table(spark, [(*row, *origin) for row in fruit_rows(60)], schema)
+        for origin in [("north", None), (None, "north")]
+    )
+    search = CrossValidation(spec, "accuracy"), SMALL_MODELS[:1], str(tmp_path), [0]
+    assert resume_search(first, *search).count() == 1
+    monkeypatch.undo()
+    with pytest.raises(SearchChangedError):
+        resume_search(moved, *search)
+
+
+def test_a_search_that_was_started_with_json_hashes_resumes(fruit, tmp_path, monkeypatch):
+    search = fruit, CrossValidation(FRUIT, "accuracy", n_folds=2), SMALL_MODELS[:1], str(tmp_path)
+    json_hash = F.xxhash64(F.to_json(F.struct("line_id", *FRUIT.names)))
+    monkeypatch.setattr("tallygrove.models.resumable._row_hashes", lambda *_: [json_hash])
+    resume_search(*search, folds=[0])
+    monkeypatch.undo()
+    for _ in range(2):
+        assert_rows(resume_search(*search).select("fold", "run_no"), [(0, 1), (1, 2)])
+
+
 def test_a_search_depends_neither_on_stops_nor_on_concurrency(harvest, tmp_path):
     grid = param_grid(Forest(num_trees=3, max_depth=3), subsampling_rate=[0.5, 1.0])
     at_once, in_turn = (CrossValidation(FRUIT, n_folds=2, parallelism=n) for n in (9, 1))
