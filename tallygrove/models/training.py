@@ -82,14 +82,17 @@ class TrainingSet:
         object.__setattr__(self, "_lock", Lock())
 
     @classmethod
-    def prepare(cls, records: DataFrame, spec: TableSpec) -> "TrainingSet":
+    def prepare(
+        cls, records: DataFrame, spec: TableSpec, tallies: DataFrame | None = None
+    ) -> "TrainingSet":
         """Learn category codes from `records` alone and store their labels and features.
+        Their `value_tallies`, if at hand, save a pass over them.
 
         Sorting by content makes neighbours take the same paths through the trees, which saves
         about a quarter of a forest's fitting time.
         """
         spec = with_classes(spec, records)
-        values, n_records = category_values(records, spec)
+        values, n_records = category_values(records, spec, tallies)
         featurizer = Featurizer(spec, values)
         encoded = featurizer.encode(records, ["line_id"])
         leading_codes, other_slots = _content_order(featurizer)
@@ -206,7 +209,8 @@ def with_classes(spec: TableSpec, records: DataFrame) -> TableSpec:
         raise ValueError("a classifier needs a spec with a label")
     if spec.classes:
         return spec
-    return replace(spec, classes=list(_value_counts(records, [spec.label])[spec.label]))
+    counts = _value_counts(value_tallies(records, [spec.label]), [spec.label])
+    return replace(spec, classes=list(counts[spec.label]))
 
 
 def with_two_classes(spec: TableSpec, records: DataFrame) -> TableSpec:
@@ -217,20 +221,29 @@ def with_two_classes(spec: TableSpec, records: DataFrame) -> TableSpec:
     return spec
 
 
-def category_values(records: DataFrame, spec: TableSpec) -> tuple[dict[str, list[str]], int]:
+def value_tallies(records: DataFrame, fields: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """`(*by, field, value, count)`: how often each of the fields has each value."""
+    cells = field_cells(records, fields, by).where(F.col("value").isNotNull())
+    return cells.groupBy(*by, "field", "value").count()
+
+
+def category_values(
+    records: DataFrame, spec: TableSpec, tallies: DataFrame | None = None
+) -> tuple[dict[str, list[str]], int]:
     """All values of each categorical field in code order, and the number of records."""
-    counts = _value_counts(records, [*spec.categorical, spec.label])
+    fields = [*spec.categorical, spec.label]
+    counts = _value_counts(value_tallies(records, fields) if tallies is None else tallies, fields)
     n_records = sum(counts[spec.label].values())
     if not n_records:
         raise ValueError("there are no usable records to fit a model on")
     return {field: list(counts[field]) for field in spec.categorical}, n_records
 
 
-def _value_counts(records: DataFrame, fields: Sequence[str]) -> dict[str, dict[str, int]]:
+def _value_counts(tallies: DataFrame, fields: Sequence[str]) -> dict[str, dict[str, int]]:
     """Each field's values by falling count, ties in code point order. Values are never merged."""
-    cells = field_cells(records, fields).where(F.col("value").isNotNull())
+    totals = tallies.groupBy("field", "value").agg(F.sum("count").alias("count"))
     # If this cuts anything off, some field is over the limit among the rows that do arrive.
-    rows = cells.groupBy("field", "value").count().take(len(fields) * MAX_FIELD_VALUES + 1)
+    rows = totals.take(len(fields) * MAX_FIELD_VALUES + 1)
     counts: dict[str, dict[str, int]] = {field: {} for field in fields}
     for field, value, count in sorted(rows, key=lambda row: (-row["count"], row["value"])):
         counts[field][value] = count

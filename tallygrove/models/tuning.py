@@ -22,7 +22,7 @@ from tallygrove.functions.metrics import SUMMARY_METRICS, Confusion
 from tallygrove.models.classifier import Classifier, with_prediction, with_score
 from tallygrove.models.ensembles import Forest, Settings
 from tallygrove.models.growth import form_teams
-from tallygrove.models.training import TrainingSet, room_for_fits, with_two_classes
+from tallygrove.models.training import TrainingSet, room_for_fits, value_tallies, with_two_classes
 from tallygrove.operators.confusion import confusion_counts
 from tallygrove.operators.curves import roc_auc, running_counts, score_counts
 from tallygrove.session import materialize, run_concurrently, small_table
@@ -175,8 +175,10 @@ class CrossValidation:
         records = materialize(records)
         candidates = [candidate for grid in grids for candidate in grid]
         by_fold = dict.fromkeys(range(self.n_folds), candidates)
-        results = self.evaluate(self.fit_folds(records, by_fold))
-        training = TrainingSet.prepare(records, self.spec)
+        settled = replace(self, spec=with_two_classes(self.spec, records))
+        tallies = settled._fold_tallies(records)
+        results = self.evaluate(settled.fit_folds(records, by_fold, tallies=tallies))
+        training = TrainingSet.prepare(records, settled.spec, tallies)
 
         def mean_of(candidate: Settings) -> float | None:
             values = [r.value for r in results if r.candidate == candidate and r.value is not None]
@@ -193,16 +195,23 @@ class CrossValidation:
     def _fits_at_once(self, records: DataFrame, blockwise: bool) -> int:
         return min(self.parallelism, room_for_fits(records, blockwise))
 
+    def _fold_tallies(self, records: DataFrame) -> DataFrame:
+        """`value_tallies` by `fold`, from which those of any set of folds can be summed."""
+        in_folds = records.withColumn("fold", fold_of(self.n_folds, self.hashed_folds))
+        coded = [*self.spec.categorical, self.spec.label]
+        return materialize(value_tallies(in_folds, coded, ["fold"]))
+
     def fit_folds(
         self,
         records: DataFrame,
         candidates_by_fold: Mapping[int, Sequence[Settings]],
         on_fitted: Callable[[FoldFit], object] = lambda fit: None,
+        tallies: DataFrame | None = None,
     ) -> list[FoldFit]:
         """Fit each fold's candidates without its held-out records, and score those.
 
-        Each fold learns its own category codes. `on_fitted` hears of each fit as soon as it is
-        done, possibly from several threads at once.
+        Each fold learns its own category codes, from the `tallies` of the other folds' values.
+        `on_fitted` hears of each fit as soon as it is done, possibly from several threads at once.
         """
         spark = records.sparkSession
         # Settled before the folds are cut, so that the positive class is the same in all.
@@ -210,7 +219,7 @@ class CrossValidation:
 
         def prepare(fold: int) -> tuple[TrainingSet, DataFrame]:
             fitting, held_out = split_fold(records, fold, self.n_folds, self.hashed_folds)
-            training = TrainingSet.prepare(fitting, spec)
+            training = TrainingSet.prepare(fitting, spec, tallies.where(F.col("fold") != fold))
             # Every task that scores has to unpack the models first, so few tasks are best.
             n_tasks = ceil(training.encoded.rdd.getNumPartitions() / self.n_folds)
             encoded = training.featurizer.encode(held_out.coalesce(n_tasks))
@@ -219,6 +228,8 @@ class CrossValidation:
             return training, materialize(training.featurizer.vectorize(encoded))
 
         folds = sorted(fold for fold, candidates in candidates_by_fold.items() if candidates)
+        if folds and tallies is None:
+            tallies = self._fold_tallies(records)
         prepared = dict(zip(folds, run_concurrently(spark, prepare, folds), strict=True))
         teams = [
             team

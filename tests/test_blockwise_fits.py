@@ -14,7 +14,7 @@ from tallygrove.models.classifier import Classifier, Featurizer
 from tallygrove.models.ensembles import Boosting, Forest, param_grid
 from tallygrove.models.resumable import resume_search
 from tallygrove.models.training import TrainingSet
-from tallygrove.models.tuning import CrossValidation, Tuned, measure
+from tallygrove.models.tuning import CrossValidation, Tuned, measure, split_fold
 from tallygrove.session import small_table
 from tests.support import assert_rows
 from tests.test_models import FRUIT, SCHEMA, scores
@@ -225,3 +225,24 @@ def test_a_winner_is_tried_on_blocks(orchard, fit_blockwise, monkeypatch, settin
     tuned = Tuned(metric, {settings: 0.5}, settings, winner, 6001)
     assert search_report(tuned, test, metric).first()[-1] == pytest.approx(expected, abs=1e-12)
     assert search_report(tuned, of_unknown_class, metric).first()[-1] is None
+
+
+def test_one_count_gives_each_fold_the_codes_of_its_own_records(orchard, passes, monkeypatch):
+    colour = F.when(F.col("line_id") % 6 == 0, "blue").otherwise(F.col("colour"))
+    records = orchard.withColumn("colour", colour)
+    parts = [split_fold(records, 0, 2)[0], split_fold(records, 1, 2)[0], records]
+    expected = [training.category_values(part, FRUIT) for part in parts]
+    assert ["blue" in values["colour"] for values, _ in expected] == [False, True, True]
+
+    counts, sets, cells, prepare = [], [], training.field_cells, TrainingSet.prepare
+
+    def noted(*given):
+        sets.append(prepared := prepare(*given))
+        return prepared
+
+    monkeypatch.setattr(training, "field_cells", lambda *a: counts.append(1) or cells(*a))
+    monkeypatch.setattr(TrainingSet, "prepare", noted)
+    validation = CrossValidation(FRUIT, "accuracy", n_folds=2, hashed_folds=False)
+    validation.tune(records, [Forest(2, max_depth=1)])
+    assert len(counts) == 1
+    assert {s.n_records: s.featurizer.values for s in sets} == {n: v for v, n in expected}
