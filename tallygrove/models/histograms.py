@@ -7,7 +7,7 @@ forest, and the count, sum and sum of squares of the residuals in boosting.
 import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import cache, lru_cache, reduce
-from math import exp, factorial
+from math import exp, factorial, prod
 from operator import or_
 from typing import NamedTuple
 
@@ -39,6 +39,8 @@ MAX_DRAWS = 3
 _BITS_PER_DRAW = 21
 # A record's lot has 32 bits. The last of them seldom matter for how often it is drawn.
 _MINOR_LOT_BITS = 20
+# Two features are counted as one if the rows outnumber their pairs of bins by this many.
+_MIN_SPARE_ROWS = 1_500
 
 
 class Cohorts(NamedTuple):
@@ -76,48 +78,108 @@ def class_histograms(
     of them, once it is corrected by the rows in which their nodes differ.
     """
     masks_of, copies_of, n_rows = _node_finder(block), _copy_counter(draws), len(block.labels)
-    cells = block.bins + block.labels.astype(np.min_scalar_type(2 * width - 1)) * width
+    sum_by_bin = _bin_counter(block.bins, width, block.labels)
+    lowest_lots = sorted((_lot_limits(*draw)[0], fit) for fit, draw in enumerate(draws))
     for number in {number for _, number in frontier}:
         chance = np.random.PCG64([seed % 2**64, 1, number, *block.place])
-        copies = copies_of(chance.random_raw(n_rows // 2 + 1).view(np.uint32)[:n_rows])
-        count_node = _node_counter(cells, copies, 2 * width)
-        for fit in range(len(draws)):
+        lots = chance.random_raw(n_rows // 2 + 1).view(np.uint32)[:n_rows]
+        count_node = _node_counter(sum_by_bin, copies_of(lots))
+        for lowest_lot, fit in lowest_lots:
             splits, open_nodes = frontier.get((fit, number), ({}, {}))
-            masks = masks_of(splits)
+            masks, drawn = masks_of(splits), np.packbits(lots >= lowest_lot)
             for node, features in open_nodes.items():
-                sums = count_node(node, features, masks[node])
+                sums = count_node(node, features, masks[node], drawn)
                 counts = (sums >> (fit * _BITS_PER_DRAW)) & (2**_BITS_PER_DRAW - 1)
-                yield ((fit, number), node), counts.astype(float).reshape(-1, 2, width)
+                yield ((fit, number), node), counts.astype(float)
 
 
-def _node_counter(cells: np.ndarray, copies: np.ndarray, width: int) -> Callable[..., np.ndarray]:
-    """A function that sums a node's `copies` by bin, starting from its last sums if that pays."""
-    drawn, counted = np.packbits(copies > 0), {}
+def _node_counter(
+    sum_by_bin: Callable[..., np.ndarray], copies: np.ndarray
+) -> Callable[..., np.ndarray]:
+    """A function that sums a node's `copies` by bin, starting from its last sums if that pays.
 
-    def count_node(node: int, features: list[int], mask: np.ndarray) -> np.ndarray:
+    It visits only the rows that are `drawn`, which must be among those of the call before.
+    """
+    counted = {}
+
+    def count_node(
+        node: int, features: list[int], mask: np.ndarray, drawn: np.ndarray
+    ) -> np.ndarray:
         mask = mask & drawn
         last_mask, sums = counted.get((node, *features), (0, 0))
-        changed = mask ^ last_mask
+        changed = (mask ^ last_mask) & drawn
         n_changed = np.count_nonzero(changed)
-        if 2 * n_changed >= np.count_nonzero(mask):
+        if 4 * n_changed >= 3 * np.count_nonzero(mask):
             rows = _rows(mask, len(copies))
-            sums = _sums_by_bin(cells, features, rows, copies[rows], width)
+            sums = sum_by_bin(features, rows, copies[rows])
         elif n_changed:
             rows = _rows(changed, len(copies))
-            terms = np.where(np.unpackbits(mask)[rows], copies[rows], -copies[rows])
-            sums = sums + _sums_by_bin(cells, features, rows, terms, width)
+            terms = copies[rows]
+            terms = np.where(np.unpackbits(mask)[rows], terms, -terms)
+            sums = sums + sum_by_bin(features, rows, terms)
         counted[node, *features] = mask, sums
         return sums
 
     return count_node
 
 
+def _bin_counter(
+    bins: np.ndarray, width: int, labels: np.ndarray | None = None
+) -> Callable[[list[int], np.ndarray | slice, np.ndarray], np.ndarray]:
+    """A function that sums the terms of some rows by feature, by label if given, and by bin.
+
+    Visiting the rows is what takes time. So in a large node one visit serves a wide and a narrow
+    feature: it fills the table of their pairs of bins, whose margins are the two histograms.
+    """
+    n_labels, n_bins = 1 if labels is None else 2, [top + 1 for top in bins.max(axis=1).tolist()]
+
+    @lru_cache(maxsize=128)
+    def cells_of(*features: int) -> tuple[np.ndarray, list[int]]:
+        shape = [n_labels, *(n_bins[feature] for feature in features)]
+        kind = np.min_scalar_type(prod(shape))
+        cells = np.zeros(bins.shape[1], kind) if labels is None else labels.astype(kind)
+        for feature in features:
+            cells *= n_bins[feature]
+            cells += bins[feature]
+        return cells, shape
+
+    def sum_by_bin(features: list[int], rows: np.ndarray | slice, terms: np.ndarray) -> np.ndarray:
+        sums = np.zeros((len(features), n_labels, width), np.int64)
+        waiting = sorted((n_bins[feature], feature, slot) for slot, feature in enumerate(features))
+        while waiting:
+            n_wide, wide, slot = waiting.pop()
+            if waiting and len(terms) >= n_labels * n_wide * waiting[0][0] + _MIN_SPARE_ROWS:
+                n_narrow, narrow, other_slot = waiting.pop(0)
+                table = _sums_by_cell(*cells_of(narrow, wide), rows, terms)
+                sums[slot, :, :n_wide] = table.sum(axis=1)
+                sums[other_slot, :, :n_narrow] = table.sum(axis=2)
+            else:
+                sums[slot, :, :n_wide] = _sums_by_cell(*cells_of(wide), rows, terms)
+        return sums
+
+    return sum_by_bin
+
+
+def _sums_by_cell(
+    cells: np.ndarray, shape: list[int], rows: np.ndarray | slice, terms: np.ndarray
+) -> np.ndarray:
+    """For each cell of a table, the sum of the terms of those `rows` that fall into it."""
+    sums = np.zeros(prod(shape), np.int64)
+    np.add.at(sums, cells[rows].astype(np.intp), terms)
+    return sums.reshape(shape)
+
+
+def _lot_limits(rate: float, bootstrap: bool) -> list[int]:
+    """The lots from which on a record is drawn once, twice and so on."""
+    odds = [exp(-rate) * rate**k / factorial(k) for k in range(12)] if bootstrap else [1 - rate]
+    return [int(limit) for limit in np.cumsum(odds) * 2**32]
+
+
 def _copy_counter(draws: Sequence[Draw]) -> Callable[[np.ndarray], np.ndarray]:
     """A function from lots to how often each draw takes their records, in one integer per lot."""
     rises = []
-    for fit, (rate, bootstrap) in enumerate(draws):
-        odds = [exp(-rate) * rate**k / factorial(k) for k in range(12)] if bootstrap else [1 - rate]
-        rises += [(int(limit), 1 << (fit * _BITS_PER_DRAW)) for limit in np.cumsum(odds) * 2**32]
+    for fit, draw in enumerate(draws):
+        rises += [(limit, 1 << (fit * _BITS_PER_DRAW)) for limit in _lot_limits(*draw)]
     limits, increments = np.array(sorted(rises)).T
     totals = np.append(0, increments.cumsum())
 

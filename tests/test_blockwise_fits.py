@@ -9,7 +9,7 @@ from pyspark.ml.wrapper import JavaEstimator, JavaTransformer
 from pyspark.sql import functions as F
 
 from tallygrove.jobs.classification import search_report
-from tallygrove.models import anatomy, binning, growth, inspection, training
+from tallygrove.models import anatomy, binning, growth, histograms, inspection, training
 from tallygrove.models.classifier import Classifier, Featurizer
 from tallygrove.models.ensembles import Boosting, Forest, param_grid
 from tallygrove.models.resumable import resume_search
@@ -64,6 +64,24 @@ def passes(monkeypatch):
     return seen
 
 
+@pytest.fixture
+def block():
+    """Random bins of four features, the last of which uses a whole byte."""
+    chance = np.random.default_rng(7)
+    labels, *bins = (chance.integers(n, size=20_001, dtype=np.uint8) for n in (2, 1, 9, 40, 256))
+    return histograms.Block((0, 0), labels, np.array(bins))
+
+
+@pytest.fixture
+def visits(monkeypatch):
+    """The shape of the table that each visit to a node's rows fills."""
+    seen, sums_by_cell = [], histograms._sums_by_cell
+    monkeypatch.setattr(
+        histograms, "_sums_by_cell", lambda *given: seen.append(given[1]) or sums_by_cell(*given)
+    )
+    return seen
+
+
 def leftmost_impurities(classifier):
     path = [classifier.trees._java_obj.trees()[1].rootNode()]
     while path[-1].numDescendants():
@@ -246,3 +264,12 @@ def test_one_count_gives_each_fold_the_codes_of_its_own_records(orchard, passes,
     validation.tune(records, [Forest(2, max_depth=1)])
     assert len(counts) == 1
     assert {s.n_records: s.featurizer.values for s in sets} == {n: v for v, n in expected}
+
+
+def test_a_large_node_is_counted_two_features_at_a_time(block, visits):
+    frontier = {(0, 0): ({}, {1: [0, 1, 2, 3]})}
+    ((_, counts),) = histograms.class_histograms([(1.0, False)], 1, block, frontier, 256)
+    assert visits == [[2, 1, 256], [2, 9, 40]]
+    for bins, by_label in zip(block.bins, counts, strict=True):
+        expected = [np.bincount(bins[block.labels == label], minlength=256) for label in (0, 1)]
+        assert np.array_equal(by_label, expected)
