@@ -44,11 +44,15 @@ _MIN_SPARE_ROWS = 1_500
 
 
 class Cohorts(NamedTuple):
-    """Records that have the same label and met the same leaves, and so have the same margin."""
+    """Records that have the same label and met the same leaves, and so have the same margin.
+
+    `residuals` are what the next tree fits, in multiples of `_RESIDUAL_STEP`.
+    """
 
     of_rows: np.ndarray
     labels: np.ndarray
     margins: np.ndarray
+    residuals: np.ndarray
 
 
 class Block(NamedTuple):
@@ -136,11 +140,10 @@ def _bin_counter(
     @lru_cache(maxsize=128)
     def cells_of(*features: int) -> tuple[np.ndarray, list[int]]:
         shape = [n_labels, *(n_bins[feature] for feature in features)]
-        kind = np.min_scalar_type(prod(shape))
-        cells = np.zeros(bins.shape[1], kind) if labels is None else labels.astype(kind)
+        kind, cells = np.min_scalar_type(prod(shape)).type, labels
         for feature in features:
-            cells *= n_bins[feature]
-            cells += bins[feature]
+            own = bins[feature]
+            cells = own if cells is None else cells * kind(n_bins[feature]) + own
         return cells, shape
 
     def sum_by_bin(features: list[int], rows: np.ndarray | slice, terms: np.ndarray) -> np.ndarray:
@@ -204,42 +207,33 @@ def residual_histograms(block: Block, frontier: Frontier, width: int) -> Histogr
 
     No split depends on the squares, so the first bin holds their total.
     """
-    masks_of = _node_finder(block)
+    masks_of, sum_by_bin = _node_finder(block), _bin_counter(block.bins, width)
     for (fit, number), (splits, open_nodes) in frontier.items():
         cohorts, masks = _cohorts(block, fit), masks_of(splits)
-        residuals = 2.0 * cohorts.labels - 1
-        if number:
-            residuals = 4 * residuals / (1 + np.exp(2 * residuals * cohorts.margins))
-        steps = np.rint(residuals / _RESIDUAL_STEP)
-        terms, squares = steps.astype(np.int64) + _ONE_RECORD, np.ceil(steps**2 * _RESIDUAL_STEP)
         for node, features in open_nodes.items():
             rows = _rows(masks[node], len(block.labels))
-            members = cohorts.of_rows[rows].astype(np.intp)
-            tallies = _sums_by_bin(block.bins, features, rows, terms[members], width)
+            steps = cohorts.residuals.take(cohorts.of_rows[rows])
+            squares = np.ceil(steps.astype(float) ** 2 * _RESIDUAL_STEP)
+            tallies = sum_by_bin(features, rows, steps.astype(np.int64) + _ONE_RECORD)[:, 0]
             counts = (tallies + _ONE_RECORD // 2) // _ONE_RECORD
             histogram = np.zeros((len(features), 3, width))
             histogram[:, 0] = counts
             histogram[:, 1] = (tallies - counts * _ONE_RECORD) * _RESIDUAL_STEP
-            histogram[:, 2, 0] = squares[members].sum() * _RESIDUAL_STEP
+            histogram[:, 2, 0] = squares.sum() * _RESIDUAL_STEP
             yield ((fit, number), node), histogram
 
 
-def _sums_by_bin(
-    bins: np.ndarray, features: list[int], rows: np.ndarray | slice, terms: np.ndarray, width: int
-) -> np.ndarray:
-    """For each feature and bin, the sum of the terms of those `rows` that fall into it."""
-    sums = np.zeros((len(features), width), np.int64)
-    for slot, feature in enumerate(features):
-        np.add.at(sums[slot], bins[feature][rows].astype(np.intp), terms)
-    return sums
-
-
 def _cohorts(block: Block, fit: int) -> Cohorts:
     if block.cohorts is None:
-        return Cohorts(block.labels, np.arange(2, dtype=np.uint8), np.zeros(2))
+        signs = np.array([-1.0, 1.0])
+        return Cohorts(block.labels, np.arange(2, dtype=np.uint8), np.zeros(2), _in_steps(signs))
     return block.cohorts[fit]
 
 
+def _in_steps(residuals: np.ndarray) -> np.ndarray:
+    return np.rint(residuals / _RESIDUAL_STEP).astype(np.int32)
+
+
 def with_round(
     trees: Mapping[int, tuple[Mapping[int, Split], Mapping[int, float]]], block: Block
 ) -> Block:
@@ -260,7 +254,10 @@ def with_round(
             margins.append(earlier.margins[met] + steps[leaf])
             n_cohorts += len(met)
         of_rows = of_rows.astype(np.min_scalar_type(n_cohorts))
-        divided[fit] = Cohorts(of_rows, np.concatenate(labels), np.concatenate(margins))
+        labels, margins = np.concatenate(labels), np.concatenate(margins)
+        signs = 2.0 * labels - 1
+        slopes = 4 * signs / (1 + np.exp(2 * signs * margins))
+        divided[fit] = Cohorts(of_rows, labels, margins, _in_steps(slopes))
     return Block(block.place, block.labels, block.bins, divided)
 
 

@@ -273,3 +273,17 @@ def test_a_large_node_is_counted_two_features_at_a_time(block, visits):
     for bins, by_label in zip(block.bins, counts, strict=True):
         expected = [np.bincount(bins[block.labels == label], minlength=256) for label in (0, 1)]
         assert np.array_equal(by_label, expected)
+
+
+def test_boosting_counts_in_pairs_the_residuals_that_its_last_round_left(block, visits):
+    moved = histograms.with_round({0: ({1: (1, range(4), 0.1)}, {2: 0.3, 3: -0.2})}, block)
+    signs, margins = 2.0 * block.labels - 1, np.where(block.bins[1] < 4, 0.3, -0.2)
+    slopes = np.rint(4 * signs / (1 + np.exp(2 * signs * margins)) * 2**20) / 2**20
+    without_margins = moved._replace(cohorts={0: moved.cohorts[0]._replace(margins=None)})
+    frontier = {(0, 1): ({}, {1: [0, 1, 2, 3]})}
+    ((_, histogram),) = histograms.residual_histograms(without_margins, frontier, 256)
+    assert visits == [[1, 1, 256], [1, 9, 40]]
+    for bins, (counts, sums, squares) in zip(block.bins, histogram, strict=True):
+        assert np.array_equal(counts, np.bincount(bins, minlength=256))
+        assert np.array_equal(sums, np.bincount(bins, slopes, minlength=256))
+        assert squares.sum() == pytest.approx((slopes**2).sum())
