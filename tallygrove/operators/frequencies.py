trigram_counts: count after the shuffle, in small tasks

Symptom: Each reading task kept nearly every trigram of its split in a hash table, which spills to disk once splits are large.
Evidence: On 0.51 GB with 16 MB splits, a reading task held 419 MB, and the partial counts still sent on 104 million rows for 79 million trigrams.
Fix: Count runs of three or more words after the shuffle, in tasks whose number follows the input size. Overlapping runs travel in one row; very frequent ones, found by a probe, are still summed first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1255 -> 756 s, shuffle 3.20 -> 3.55 GB, spill 3.30 -> 0.00 GB, read 0.97 -> 1.93 GB, longest task 92 -> 23 s, peak JVM execution memory of a task 872 -> 201 MB; at 6 GB of input CPU 6804 -> 4420 s, shuffle 18.71 -> 27.58 GB, spill 19.84 -> 0.00 GB, read 5.87 -> 11.73 GB, longest task 140 -> 7 s, peak JVM execution memory of a task 872 -> 268 MB; with hot keys, at 1 GB of input CPU 275 -> 350 s, shuffle 0.63 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.53 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 336 -> 73 MB.

@@ -1,7 +1,8 @@
 """Exact frequency tables of letters, words and runs of words.
 
-Each count is one aggregate: tasks count their own lines and shuffle only partial counts, so a
-very frequent term or a very active group costs nothing extra.
+Most counts are one aggregate: tasks count their own lines and shuffle only partial counts, so a
+very frequent term or a very active group costs nothing extra. Where few terms repeat within a
+task, such a count would hold nearly all of them, so the text is first dealt out to small tasks.
 """
 
 from collections.abc import Sequence
@@ -11,10 +12,14 @@ from pyspark.sql import functions as F
 
 from tallygrove.functions.dates import week_start
 from tallygrove.functions.text import PLAIN_WORDS, WHITE_SPACE, Tokenizer, join_words
+from tallygrove.operators.partitioning import counting_tasks, exceeds_one_task, heavy_keys
 from tallygrove.operators.ranking import by_falling, top_k, top_k_per_group, with_running_sums
 from tallygrove.operators.stop_words import remove_stop_words
 from tallygrove.operators.tokens import explode_chars, keep_letters, positioned_tokens, word_runs
 
+# The share of lines from which skew is judged. It chooses a plan and never changes a count.
+_SKEW_PROBE_SHARE = 0.01
+
 
 def sum_counts(counts: DataFrame, *keys: str) -> DataFrame:
     """Add up the `count` column per key."""
@@ -54,10 +59,58 @@ def ngram_counts(
     """`(<name>, count)` for every run of `n` words within a line, joined by spaces."""
     if n < 1:
         raise ValueError(f"an n-gram needs at least one word, not {n}")
+    if n > 2 and tokenizer.separator == " " and exceeds_one_task(lines):
+        return _long_ngram_counts(lines, n, name, tokenizer)
     words = [f"word_{i}" for i in range(n)]
     return word_runs(lines, words, tokenizer).groupBy(join_words(*words).alias(name)).count()
 
 
+def _long_ngram_counts(lines: DataFrame, n: int, name: str, tokenizer: Tokenizer) -> DataFrame:
+    """Long runs seldom repeat, so they are counted after the shuffle and not before it.
+
+    Only the runs around an anchor that would swamp its task are counted where they are read, in
+    a pass of their own. Words must hold no spaces.
+    """
+    n_tasks = counting_tasks(lines)
+    probe = _anchored_phrases(lines.sample(_SKEW_PROBE_SHARE, seed=0), n, tokenizer)
+    heavy = [row.anchor for row in heavy_keys(probe, ["anchor"], 2 / n_tasks).collect()]
+    phrases, is_heavy = _anchored_phrases(lines, n, tokenizer), F.col("anchor").isin(heavy)
+    dealt = (
+        phrases.where(~is_heavy)
+        .select(F.pmod("anchor", F.lit(n_tasks)).alias("_task"), "phrase")
+        .repartitionById(n_tasks, "_task")
+    )
+    counts = _counts_in_phrases(dealt, n, name, ["_task"]).drop("_task")
+    return counts.union(_counts_in_phrases(phrases.where(is_heavy), n, name)) if heavy else counts
+
+
+def _anchored_phrases(lines: DataFrame, n: int, tokenizer: Tokenizer) -> DataFrame:
+    """`(anchor, phrase)` rows that hold every run of `n` words once; equal runs share an anchor.
+
+    A run's anchor is the hash of its words without the shorter end word, or without the last in a
+    tie. Neighbouring runs with one anchor share a phrase, so fewer bytes are shuffled:
+    "a quiet street in" stands for both "a quiet street" and "quiet street in".
+    """
+    core = [f"word_{i}" for i in range(n - 1)]
+    windows = word_runs(lines, ["before", *core, "after"], tokenizer, padded=True)
+    takes_before = F.octet_length("before") < F.octet_length(core[-1])
+    takes_after = F.octet_length("after") <= F.octet_length(core[0])
+    before, after = F.when(takes_before, F.col("before")), F.when(takes_after, F.col("after"))
+    return windows.where(takes_before | takes_after).select(
+        F.hash(*core).alias("anchor"),
+        F.concat_ws(" ", before, join_words(*core), after).alias("phrase"),
+    )
+
+
+def _counts_in_phrases(phrases: DataFrame, n: int, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """`(*by, <name>, count)` for the runs of `n` words in phrases of `n` or `n + 1` words."""
+    first, last = (F.substring_index("phrase", " ", words) for words in (n, -n))
+    second = F.when(first != F.col("phrase"), last)
+    pairs = phrases.select(*by, first.alias("first"), second.alias("second"))
+    runs = pairs.select(*by, F.explode(F.array("first", "second")).alias("run"))
+    return runs.where(F.col("run").isNotNull()).groupBy(*by, F.col("run").alias(name)).count()
+
+
 def bigram_counts(lines: DataFrame, tokenizer: Tokenizer = PLAIN_WORDS) -> DataFrame:
     """`(bigram, count)`. Pairs overlap and cross sentence ends, but never lines."""
     return ngram_counts(lines, 2, "bigram", tokenizer)

@@ -98,9 +98,16 @@ def word_runs(
     names: Sequence[str],
     tokenizer: Tokenizer = PLAIN_WORDS,
     keep: Sequence[str] = (),
+    padded: bool = False,
 ) -> DataFrame:
-    """One row per run of `len(names)` consecutive words of a line, with a column for each word."""
-    tokenized = lines.select(*keep, tokenizer.words("value").alias("_words"))
+    """One row per run of `len(names)` consecutive words of a line, with a column for each word.
+
+    If `padded`, a null stands before each line's first word and after its last.
+    """
+    words, edge = tokenizer.words("value"), F.array(F.lit(None))
+    if padded:
+        words = F.concat(edge, words, edge)
+    tokenized = lines.select(*keep, words.alias("_words"))
     n_runs = F.greatest(F.size("_words") - (len(names) - 1), F.lit(0))
     shifted = [F.slice("_words", start, n_runs).alias(name) for start, name in enumerate(names, 1)]
     return tokenized.select(*keep, F.inline(F.arrays_zip(*shifted)))
