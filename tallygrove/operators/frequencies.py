account_text_profile: shuffle lines by account, count words in place

Symptom: Each reading task kept nearly every pair of account and word of its split in a hash table, which spills to disk once splits are large.
Evidence: On a million lines in 8 MB splits, a reading task held 185 MB and the partial counts still sent on 10.6 million rows.
Fix: Deal the lines out by account before tokenizing, to tasks whose number follows the input size. Heavy accounts, null included, are spread over several tasks, and only their words are merged again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 527 -> 375 s, shuffle 1.98 -> 0.91 GB, spill 1.27 -> 0.00 GB, read 0.50 -> 0.53 GB, longest task 31 -> 4 s, peak JVM execution memory of a task 885 -> 235 MB; at 6 GB of input CPU 3163 -> 1535 s, shuffle 15.13 -> 5.39 GB, spill 10.43 -> 0.00 GB, read 3.01 -> 3.17 GB, longest task 52 -> 6 s, peak JVM execution memory of a task 885 -> 337 MB; with hot keys, at 1 GB of input CPU 537 -> 416 s, shuffle 1.74 -> 0.97 GB, spill 0.13 -> 0.00 GB, read 0.50 -> 0.53 GB, longest task 31 -> 5 s, peak JVM execution memory of a task 885 -> 202 MB.

@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from tallygrove.functions.dates import week_start
 from tallygrove.functions.text import PLAIN_WORDS, WHITE_SPACE, Tokenizer, join_words
-from tallygrove.operators.partitioning import counting_tasks, exceeds_one_task, heavy_keys
+from tallygrove.operators.partitioning import (
+    counting_tasks,
+    deal_groups,
+    exceeds_one_task,
+    heavy_keys,
+)
 from tallygrove.operators.ranking import by_falling, top_k, top_k_per_group, with_running_sums
 from tallygrove.operators.stop_words import remove_stop_words
 from tallygrove.operators.tokens import explode_chars, keep_letters, positioned_tokens, word_runs
@@ -138,10 +143,13 @@ def text_profile(
     """Per group, its numbers of lines, letters, words, distinct words, content words and bigrams.
 
     The text is read once. Every line has exactly one row that no word precedes, which counts the
-    lines; every other row ends a bigram.
+    lines; every other row ends a bigram. Lines are dealt out by group before they are cut into
+    words, so a group's vocabulary is counted in place, unless the group spans several tasks.
     """
-    tokens = lines.select(*by, F.posexplode_outer(tokenizer.words("value")).alias("pos", "word"))
-    vocabulary = tokens.groupBy(*by, "word").agg(
+    dealt = deal_groups(lines.select(*by, "value"), by)
+    words = F.posexplode_outer(tokenizer.words("value")).alias("pos", "word")
+    tokens = dealt.select(*by, "_shard", words)
+    vocabulary = tokens.groupBy(*by, "_shard", "word").agg(
         F.count("word").alias("count"),
         F.count_if(F.zeroifnull("pos") == 0).alias("opened_lines"),
         F.count_if(F.col("pos") > 0).alias("ended_bigrams"),
@@ -149,18 +157,28 @@ def text_profile(
     stop_flags = stop_words.select("word", F.lit(True).alias("is_stop")).distinct()
     letters = F.zeroifnull(F.length(F.regexp_replace("word", f"[{WHITE_SPACE}]", "")))
     content_count = F.when(F.col("is_stop"), 0).otherwise(F.col("count"))
-    return (
+    # A whole group shrinks to one row. A heavy one keeps a row per word, as its shards share words.
+    shared_word = F.when(F.col("_shard").isNotNull(), F.col("word")).alias("_shared_word")
+    parts = (
         vocabulary.join(stop_flags, "word", "left")
-        .groupBy(*by)
+        .groupBy(*by, shared_word)
         .agg(
             F.sum("opened_lines").alias("n_lines"),
             F.sum(F.col("count") * letters).alias("n_letters"),
             F.sum("count").alias("n_words"),
-            F.count("word").alias("n_distinct_words"),
+            F.count(F.when(F.col("_shard").isNull(), F.col("word"))).alias("unshared_words"),
             F.sum(content_count).alias("n_content_words"),
             F.sum("ended_bigrams").alias("n_bigrams"),
         )
     )
+    return parts.groupBy(*by).agg(
+        F.sum("n_lines").alias("n_lines"),
+        F.sum("n_letters").alias("n_letters"),
+        F.sum("n_words").alias("n_words"),
+        (F.zeroifnull(F.sum("unshared_words")) + F.count("_shared_word")).alias("n_distinct_words"),
+        F.sum("n_content_words").alias("n_content_words"),
+        F.sum("n_bigrams").alias("n_bigrams"),
+    )
 
 
 def with_week(lines: DataFrame, timestamp: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,10 @@ from tallygrove.session import shuffle_partitions
 _PREFERRED_TASK_BYTES = 2 * 2**20
 _LARGEST_TASK_BYTES = 6 * 2**20
 
-_MAX_HEAVY_KEYS = 1000
+# Shards reach tasks by hash, so they even out only if each task gets several.
+_SHARDS_PER_TASK = 8
+
+_MAX_HEAVY_KEYS = 10_000
 _UNKNOWN_SIZE = 2**63 - 1
 
 
@@ -48,9 +53,25 @@ def _file_bytes(rows: DataFrame) -> int:
 def heavy_keys(rows: DataFrame, keys: Sequence[str], min_share: float) -> DataFrame:
     """`(*keys, _share)` for the keys that hold over `min_share` of the rows.
 
-    A key also needs over a thousandth of them, so the result is small for any input.
+    A key also needs over a ten-thousandth of them, so the result is small for any input.
     """
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
     shares = counts.select(*keys, share.alias("_share"))
     return shares.where(F.col("_share") > max(min_share, 1 / _MAX_HEAVY_KEYS))
+
+
+def deal_groups(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Bring each group's rows together in one small task, or a heavy group's in several.
+
+    The result is partitioned by `by` and a new column `_shard`, which is null for whole groups.
+    """
+    n_tasks = counting_tasks(rows)
+    n_shards = _SHARDS_PER_TASK * n_tasks
+    heavy = heavy_keys(rows, by, 1 / n_shards).toDF(*[f"_heavy_{key}" for key in by], "_share")
+    matches = [F.equal_null(key, f"_heavy_{key}") for key in by]
+    marked = rows.join(F.broadcast(heavy), reduce(and_, matches, F.lit(True)), "left")
+    # With the input partition in the hash, even endless copies of one row are spread.
+    salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    shard = F.pmod(salt, F.ceil(F.col("_share") * n_shards)).alias("_shard")
+    return marked.select(*rows.columns, shard).repartition(n_tasks, *by, "_shard")

@@ -8,11 +8,12 @@ from collections import Counter
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallygrove.functions.text import Tokenizer
 from tallygrove.operators import frequencies, partitioning
 from tallygrove.plans import text, text_sql
-from tallygrove.session import shuffle_partitions, store
+from tallygrove.session import shuffle_partitions, small_table, store
 from tests.awkward import TEXTS
 from tests.support import assert_matches_sql, assert_rows, final_plan, lines_table, words_of
 
@@ -76,3 +77,44 @@ def test_counting_tasks_grow_with_the_input(spark, monkeypatch):
 def test_a_join_counts_as_large_as_its_files_and_not_as_their_product(spark):
     lines = store(lines_table(spark, VARIED_LINES), "lines")
     assert not partitioning.exceeds_one_task(lines.join(lines, "line_id").join(lines, "line_id"))
+
+
+def test_tasks_that_read_posts_keep_no_table_of_words(spark, typical_dir):
+    plan = final_plan(text.account_text_profile(spark, typical_dir))
+    assert re.search(r"(?s)Generate posexplode.*Exchange hashpartitioning\(account_id", plan)
+    assert not re.search(r"Exchange hashpartitioning\(.*\bword#", plan)
+
+
+def profile_of(texts, stop_words):
+    lines = list(map(words_of, texts))
+    words = [word for line in lines for word in line]
+    letters = re.findall("[a-z]", "".join(words))
+    n_content = sum(word not in stop_words for word in words)
+    n_bigrams = sum(len(line[1:]) for line in lines)
+    return len(lines), len(letters), len(words), len(set(words)), n_content, n_bigrams
+
+
+@pytest.mark.parametrize("heavy", [None, 1])
+def test_profiles_of_whole_and_split_accounts_equal_plain_python(spark, many_partitions, heavy):
+    accounts = {None: [None, "the end"], 1: ["up up"] * 2, 2: [None], 3: ["", "42"], 4: ["a\tb \t"]}
+    accounts |= {5: [None, "?!"] * 200, 6: VARIED_LINES, heavy: [*TEXTS, *VARIED_LINES] * 2}
+    rows = [(account, line) for account, texts in accounts.items() for line in texts]
+    lines = small_table(spark, rows, "account_id bigint, value string")
+    stop_words = small_table(spark, [("the",), ("the",), ("a",), ("",), (None,)], "word string")
+    assert_rows(
+        frequencies.text_profile(lines, stop_words, ["account_id"]),
+        [(account, *profile_of(texts, {"the", "a"})) for account, texts in accounts.items()],
+    )
+    overall = profile_of([line for _, line in rows], {"the", "a"})
+    assert_rows(frequencies.text_profile(lines, stop_words, []), [overall])
+
+
+@pytest.mark.parametrize("value", ["id", "0"])
+def test_a_heavy_group_is_spread_and_the_others_stay_whole(spark, large_files, value):
+    account = F.when(F.col("id") % 2 == 0, F.col("id") % 1000).alias("account")
+    rows = spark.range(20_000, numPartitions=40).select(account, F.expr(value).alias("value"))
+    dealt = partitioning.deal_groups(rows, ["account"])
+    placed = dealt.select("account", F.spark_partition_id().alias("task")).collect()
+    assert len(placed) == 20_000
+    assert max(Counter(row.task for row in placed).values()) < 3_000
+    assert len({row for row in placed if row.account is not None}) == 500
