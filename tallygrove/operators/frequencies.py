trigram_counts: deal out large splits before a buffered shuffle

Symptom: Beyond 200 partitions Spark buffers each task's whole shuffle output, so large splits spilled again as the input grew.
Evidence: 0.51 GB of documents become 98 million rows and 1906 MB of shuffle output, several times the size of the split that made them.
Fix: Where that shuffle is buffered and splits exceed 16 MB, first deal the lines out to tasks of that size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1255 -> 756 s, shuffle 3.20 -> 3.55 GB, spill 3.30 -> 0.00 GB, read 0.97 -> 1.93 GB, longest task 92 -> 23 s, peak JVM execution memory of a task 872 -> 201 MB; at 6 GB of input CPU 6804 -> 4420 s, shuffle 18.71 -> 27.58 GB, spill 19.84 -> 0.00 GB, read 5.87 -> 11.73 GB, longest task 140 -> 7 s, peak JVM execution memory of a task 872 -> 268 MB; with hot keys, at 1 GB of input CPU 275 -> 350 s, shuffle 0.63 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.53 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 336 -> 73 MB.

@@ -17,6 +17,7 @@ from tallygrove.operators.partitioning import (
     deal_groups,
     exceeds_one_task,
     heavy_keys,
+    in_small_splits,
 )
 from tallygrove.operators.ranking import by_falling, top_k, top_k_per_group, with_running_sums
 from tallygrove.operators.stop_words import remove_stop_words
@@ -79,7 +80,8 @@ def _long_ngram_counts(lines: DataFrame, n: int, name: str, tokenizer: Tokenizer
     n_tasks = counting_tasks(lines)
     probe = _anchored_phrases(lines.sample(_SKEW_PROBE_SHARE, seed=0), n, tokenizer)
     heavy = [row.anchor for row in heavy_keys(probe, ["anchor"], 2 / n_tasks).collect()]
-    phrases, is_heavy = _anchored_phrases(lines, n, tokenizer), F.col("anchor").isin(heavy)
+    is_heavy = F.col("anchor").isin(heavy)
+    phrases = _anchored_phrases(in_small_splits(lines.select("value"), n_tasks), n, tokenizer)
     dealt = (
         phrases.where(~is_heavy)
         .select(F.pmod("anchor", F.lit(n_tasks)).alias("_task"), "phrase")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.session import shuffle_partitions
@@ -13,6 +13,8 @@ from tallygrove.session import shuffle_partitions
 # Bytes of input files per task. A table of counts can take over 20 times its compressed text.
 _PREFERRED_TASK_BYTES = 2 * 2**20
 _LARGEST_TASK_BYTES = 6 * 2**20
+# The same for a task that counts nothing, but has to buffer what it shuffles.
+_BUFFERED_SPLIT_BYTES = 16 * 2**20
 
 # Shards reach tasks by hash, so they even out only if each task gets several.
 _SHARDS_PER_TASK = 8
@@ -32,13 +34,32 @@ def counting_tasks(rows: DataFrame) -> int:
     It is never below the session's, which also serves for rows that come from no files.
     """
     spark, size = rows.sparkSession, _file_bytes(rows)
-    # Beyond this many partitions, Spark buffers and sorts a task's shuffle output instead of
-    # streaming it to files. So tasks grow to their largest size before their number passes it.
-    streamed = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
-    preferred = min(math.ceil(size / _PREFERRED_TASK_BYTES), streamed)
+    # Tasks grow to their largest size before there are too many of them to stream to.
+    preferred = min(math.ceil(size / _PREFERRED_TASK_BYTES), _streamed_partitions(spark))
     return max(preferred, math.ceil(size / _LARGEST_TASK_BYTES), shuffle_partitions(spark))
 
 
+def in_small_splits(rows: DataFrame, n_tasks: int) -> DataFrame:
+    """Ready `rows` for a step that makes many rows of each and shuffles them to `n_tasks`.
+
+    If Spark has to buffer that shuffle, large splits are dealt out first, while they are compact.
+    """
+    n_splits = math.ceil(_file_bytes(rows) / _BUFFERED_SPLIT_BYTES)
+    if n_tasks > _streamed_partitions(rows.sparkSession) and rows.rdd.getNumPartitions() < n_splits:
+        return rows.repartition(n_splits, _salt(rows))
+    return rows
+
+
+def _streamed_partitions(spark: SparkSession) -> int:
+    """Up to so many, a task streams its shuffle output to files; beyond, it buffers all of it."""
+    return int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+
+
+def _salt(rows: DataFrame) -> Column:
+    """With the input partition in the hash, even endless copies of one row are spread."""
+    return F.xxhash64(F.spark_partition_id(), *rows.columns)
+
+
 def _file_bytes(rows: DataFrame) -> int:
     """Taken from the file listing that Spark already has, so nothing is read."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
@@ -71,7 +92,5 @@ def deal_groups(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     heavy = heavy_keys(rows, by, 1 / n_shards).toDF(*[f"_heavy_{key}" for key in by], "_share")
     matches = [F.equal_null(key, f"_heavy_{key}") for key in by]
     marked = rows.join(F.broadcast(heavy), reduce(and_, matches, F.lit(True)), "left")
-    # With the input partition in the hash, even endless copies of one row are spread.
-    salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    shard = F.pmod(salt, F.ceil(F.col("_share") * n_shards)).alias("_shard")
+    shard = F.pmod(_salt(rows), F.ceil(F.col("_share") * n_shards)).alias("_shard")
     return marked.select(*rows.columns, shard).repartition(n_tasks, *by, "_shard")

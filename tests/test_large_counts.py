@@ -59,6 +59,19 @@ def test_a_very_frequent_trigram_is_counted_before_the_shuffle(spark, large_file
     assert re.search(r"Exchange hashpartitioning.*\n.*partial_count", final_plan(counts))
 
 
+@pytest.mark.parametrize(
+    ("tasks", "splits", "is_dealt"), [(201, 1, True), (201, 3, False), (20, 1, False)]
+)
+def test_large_splits_are_dealt_out_only_before_a_buffered_shuffle(
+    spark, large_files, configure, tasks, splits, is_dealt
+):
+    configure("spark.sql.shuffle.partitions", str(tasks))
+    texts = ["buy it now"] * 500 + [None, *TEXTS, *VARIED_LINES]
+    counts = frequencies.ngram_counts(lines_table(spark, texts).repartition(splits), 3)
+    assert_rows(counts, ngrams_of(texts, 3))
+    assert final_plan(counts).count("SPARK_PARTITION_ID") == is_dealt
+
+
 def test_words_that_hold_spaces_are_not_cut_again(spark, large_files):
     lines = lines_table(spark, ["a b\tc\td", "a\tb c\td\te"])
     counts = frequencies.ngram_counts(lines, 3, tokenizer=Tokenizer(separator="\t"))
